@@ -9,10 +9,12 @@ from pathlib import Path
 _SHARED_TABLES = Path(__file__).with_name("converted_feed.sql")
 
 
+def with_shared_tables(query: str) -> str:
+    """A whole statement in which ``query`` can use the tables of ``converted_feed.sql``."""
+    return f"{_SHARED_TABLES.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def expected_sql(job: Callable) -> str | None:
-    """The ``.sql`` file that is named after the job and lies beside it, as a whole statement."""
+    """The statement in the ``.sql`` file that lies beside the job and is named after it, if any."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not own.exists():
-        return None
-    shared, query = (path.read_text(encoding="utf-8") for path in (_SHARED_TABLES, own))
-    return f"{shared}SELECT * FROM (\n{query})"
+    return with_shared_tables(own.read_text(encoding="utf-8")) if own.exists() else None

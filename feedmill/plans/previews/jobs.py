@@ -1,4 +1,4 @@
-"""Each subject table of the current delivery as a DataFrame, with a typed column per attribute."""
+"""Each table as a reader of its snapshot would get it, with a typed column per attribute."""
 
 from __future__ import annotations
 
@@ -48,4 +48,5 @@ def table_individual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preview(tables: FeedTables, name: str) -> DataFrame:
-    return build_subject(tables.current_rows, tables.dictionary.subject(name), AS_OF)
+    table = build_subject(tables.current_rows, tables.dictionary.subject(name), AS_OF)
+    return table.replace("", None)
