@@ -20,6 +20,9 @@ LANDING_COLUMNS = ("record_id", "delivery", "landed_at")
 
 CONSUMER_KEY = f"{clean_text(CONSUMER_LINK)} AS consumer_key"
 ADDRESS_KEY = f"{clean_text(ADDRESS_LINK)} AS addr_lnk_key"
+HOUSEHOLD_KEY = f"{clean_text(ADDRESS_LINK)} AS hshld_lnk_key"
+
+_LARGE_FAMILY = 24
 
 
 class FeedColumns:
@@ -27,47 +30,83 @@ class FeedColumns:
 
     def __init__(self, feed: DataFrame, allow_missing: bool = False):
         self.types = {name.lower(): physical for name, physical in feed.dtypes}
+        self._feed = feed
         self._allow_missing = allow_missing
 
     def missing(self, sources: Iterable[str]) -> list[str]:
         return sorted({source for source in sources if source.lower() not in self.types})
 
     def cell(self, attribute: Attribute) -> Cell:
-        source_type = self.types.get(attribute.source.lower())
-        if source_type:
-            return Cell(quoted(attribute.source), source_type, attribute.type)
+        physical = self.types.get(attribute.source.lower())
+        if physical:
+            return Cell(quoted(attribute.source), physical, attribute.type, literal(attribute.name))
         if self._allow_missing:
             return Cell("cast(NULL AS string)", "string", attribute.type)
         raise MissingColumnsError(f"the delivery lacks the source column {attribute.source}")
 
     def converted(self, attributes: Iterable[Attribute]) -> list[str]:
-        """A converted, named column per attribute."""
+        """A converted, named column for each of a few attributes. For hundreds, use ``select``."""
         return [f"{self.cell(entry).value} AS {quoted(entry.column)}" for entry in attributes]
 
+    def select(
+        self,
+        leading: Sequence[str],
+        attributes: Sequence[Attribute],
+        expression: Callable[[Cell], str] = lambda cell: cell.value,
+    ) -> DataFrame:
+        """The ``leading`` SQL columns, then a column with ``expression`` of each attribute's cell.
+
+        A large family of attributes with the same types is converted as one array and spread out
+        afterwards. A separate expression for each would take longer to compile and to warm up than
+        a task needs for its rows.
+        """
+        families: dict[tuple[str, str], list[Attribute]] = {}
+        for attribute in attributes:
+            families.setdefault(self._types_of(attribute), []).append(attribute)
+
+        computed, spread = [], {}
+        for number, family in enumerate(families.values()):
+            if len(family) >= _LARGE_FAMILY:
+                computed.append(f"{self.map_cells(family, expression)} AS _family_{number}")
+                spread |= {entry: f"get(_family_{number}, {at})" for at, entry in enumerate(family)}
+                continue
+            for entry in family:
+                computed.append(f"{expression(self.cell(entry))} AS {quoted(entry.column)}")
+                spread[entry] = quoted(entry.column)
+
+        table = self._feed.selectExpr(*leading, *computed)
+        return table.selectExpr(
+            *map(quoted, table.columns[: len(leading)]),
+            *(f"{spread[entry]} AS {quoted(entry.column)}" for entry in attributes),
+        )
+
     def map_cells(self, attributes: Sequence[Attribute], expression: Callable[[Cell], str]) -> str:
         """An array with ``expression`` of each attribute's cell.
 
         Neighbours of one type share a lambda, so the plan hardly grows with their number.
         """
-        cells = map(self.cell, attributes)
-        runs = [
-            f"transform({array_of(cell.raw for cell in run)}, "
-            f"cell -> {expression(Cell('cell', *types))})"
-            for types, run in groupby(cells, lambda cell: (cell.source_type, cell.target_type))
-        ]
-        return f"concat({', '.join(runs)})" if runs else "array()"
+        arrays = []
+        for types, neighbours in groupby(attributes, self._types_of):
+            run = list(neighbours)
+            cells = array_of(self.cell(attribute).raw for attribute in run)
+            each = expression(Cell("cell", *types, label=name_of("at", run)))
+            arrays.append(f"transform({cells}, (cell, at) -> {each})")
+        return f"concat({', '.join(arrays)})" if len(arrays) > 1 else "".join(arrays) or "array()"
 
     def numbers_where(
         self, attributes: Sequence[Attribute], condition: Callable[[Cell], str]
     ) -> str:
         """The places in ``attributes``, ascending from 0, of the cells that meet the condition."""
         tests = self.map_cells(attributes, condition)
-        return f"array_compact(transform({tests}, (holds, place) -> if(holds <=> true, place, NULL)))"
+        return f"array_compact(transform({tests}, (holds, at) -> if(holds <=> true, at, NULL)))"
 
     def set_flags(self, attributes: Sequence[Attribute], value: int = 1) -> str:
         """The places of the flags that are set: a short array instead of hundreds of columns."""
         return self.numbers_where(attributes, lambda cell: f"{cell.value} = {value}")
 
+    def _types_of(self, attribute: Attribute) -> tuple[str, str]:
+        return self.cell(attribute).source_type, attribute.type
+
 
 def name_of(place: str, attributes: Sequence[Attribute]) -> str:
     """The output name of the attribute at ``place``, an expression that counts from 0."""

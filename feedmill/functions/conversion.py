@@ -19,9 +19,9 @@ def _padded(pattern: str) -> str:
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _INTEGER_TEXT = _padded(r"[+-]?\d++")
 _DECIMAL_TEXT = _padded(_MANTISSA + r"(?:[eE][+-]?\d++)?")
-# Rounding 1e-99999999 would keep a task busy for minutes, so exponents end at four digits.
-_CONVERTIBLE_DECIMAL_TEXT = _padded(_MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?")
-_LONGEST_HARMLESS_DECIMAL = len("1e-9999")
+# Spark takes 0e50 for an overflow, and would spend minutes on rounding 1e-99999999.
+_ZERO_WITH_EXPONENT = _padded(rf"(?=[+-]?[0.]++[eE]|[^eE]++.-0*+\d{{5}}){_MANTISSA}[eE][+-]?\d++")
+_DECIMAL_OF_SANE_SIZE = _padded(_MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?")
 
 _DELETE_CHARACTER = literal("\x7f")
 _WHOLE_PART_AND_FRACTION = literal(r"\A([+-]?)(\d*)\.\d*\z")
@@ -34,6 +34,8 @@ class Cell:
     raw: str
     source_type: str
     target_type: str
+    label: str = literal("the value")
+    """SQL for the attribute's name, for error messages."""
 
     @property
     def value(self) -> str:
@@ -49,16 +51,23 @@ class Cell:
 
     @property
     def _screened(self) -> str:
-        """The raw value without the oddities that Spark's cast would let through."""
+        """The raw value, less the text that Spark's cast would misread or be slow to refuse."""
         raw = self.raw
         if self.source_type == "string" and is_integer(self.target_type):
+            # An overflow costs the cast an exception, and some attributes overflow on most rows.
+            sign_bit = INTEGER_BITS[self.target_type] - 1
+            fits = f"shiftright(try_cast({raw} AS bigint), {sign_bit}) IN (0, -1)"
             # The cast would strip U+007F as if it were padding.
-            return f"replace({raw}, {_DELETE_CHARACTER}, '?')"
+            digits = f"replace({raw}, {_DELETE_CHARACTER}, '?')"
+            return f"CASE WHEN octet_length({raw}) = 1 THEN {raw} WHEN {fits} THEN {digits} END"
         if self.source_type == "string" and is_decimal(self.target_type):
-            # The cast would accept digits of any script. Short ASCII text, which is nearly all
-            # of it, needs no pattern match.
-            is_plain = f"octet_length({raw}) = least(length({raw}), {_LONGEST_HARMLESS_DECIMAL})"
-            return f"if({is_plain} OR {raw} RLIKE {_CONVERTIBLE_DECIMAL_TEXT}, {raw}, NULL)"
+            # The cast would accept digits of any script. ASCII text without an exponent, which is
+            # nearly all of it, needs no pattern match.
+            is_ascii = f"octet_length({raw}) = length({raw})"
+            has_exponent = f"contains({raw}, 'e') OR contains({raw}, 'E')"
+            tamed = f"regexp_replace({raw}, {_ZERO_WITH_EXPONENT}, '0')"
+            matched = f"regexp_extract({tamed}, {_DECIMAL_OF_SANE_SIZE}, 0)"
+            return f"if({is_ascii} AND NOT ({has_exponent}), {raw}, {matched})"
         return raw
 
     @property
@@ -96,9 +105,10 @@ class Cell:
         pattern = _INTEGER_TEXT if is_integer(self.target_type) else _DECIMAL_TEXT
         return f"coalesce({self.raw_text} RLIKE {pattern}, false)"
 
-    def strict_value(self, name: str) -> str:
+    @property
+    def strict_value(self) -> str:
         """The converted value, failing the job where a delivered value would be lost."""
-        message = f"concat({literal(f'{name} is no {self.target_type}: ')}, {self.raw_text})"
+        message = f"concat({self.label}, ' is no {self.target_type}: ', {self.raw_text})"
         return f"coalesce({self.value}, if({self.is_filled}, raise_error({message}), NULL))"
 
     @property

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY
+from feedmill.functions.columns import CONSUMER_KEY, HOUSEHOLD_KEY
 from feedmill.operators.grouping import latest_per_key
 
 
@@ -34,7 +34,6 @@ def sightings(feed: DataFrame, values: Sequence[str]) -> DataFrame:
 
 def households(delivery: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each address's last written record in one delivery, keyed by ``hshld_lnk_key``."""
-    records = delivery.selectExpr(ADDRESS_KEY, "record_id", *values)
-    records = records.withColumnRenamed("addr_lnk_key", "hshld_lnk_key")
+    records = delivery.selectExpr(HOUSEHOLD_KEY, "record_id", *values)
     addressed = records.where("hshld_lnk_key IS NOT NULL")
     return latest_per_key(addressed, ["hshld_lnk_key"], ["record_id"]).drop("record_id")

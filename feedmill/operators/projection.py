@@ -1,4 +1,4 @@
-"""Turn a delivery into a subject table with a single projection: one row out per row in."""
+"""Turn a delivery into a subject table by projection alone: one row out per row in."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from feedmill.dictionary import Attribute, Subject
 from feedmill.errors import MissingColumnsError
 from feedmill.functions.columns import ADDRESS_LINK, CONSUMER_LINK, FeedColumns
+from feedmill.functions.conversion import Cell
 from feedmill.functions.sql import instant, literal, quoted
 from feedmill.functions.text import trimmed
 
@@ -47,6 +48,13 @@ class Rules:
     def links(self) -> tuple[str, str, str]:
         return self.consumer_id, self.address_id, self.household_id or self.address_id
 
+    def value_of(self, cell: Cell) -> str:
+        if cell.target_type == "string":
+            return trimmed(cell.raw_text) if self.trim_text else cell.raw_text
+        if self.cast_policy is CastPolicy.STRICT:
+            return cell.strict_value
+        return cell.legacy_value if self.cast_policy is CastPolicy.LEGACY else cell.value
+
 
 DEFAULT_RULES = Rules()
 
@@ -61,35 +69,6 @@ def check_sources(delivery: DataFrame, subjects: Iterable[Subject], rules: Rules
     return missing
 
 
-def subject_columns(
-    delivery: DataFrame, subject: Subject, load_time: datetime | str, rules: Rules = DEFAULT_RULES
-) -> list[str]:
-    """The table's columns as SQL over the delivery's. ``load_time`` is an instant, or SQL."""
-    check_sources(delivery, [subject], rules)
-    columns = FeedColumns(delivery, rules.allow_missing_sources)
-
-    def value_of(attribute: Attribute) -> str:
-        cell = columns.cell(attribute)
-        if attribute.type == "string":
-            return trimmed(cell.raw_text) if rules.trim_text else cell.raw_text
-        if rules.cast_policy is CastPolicy.STRICT:
-            return cell.strict_value(attribute.name)
-        return cell.legacy_value if rules.cast_policy is CastPolicy.LEGACY else cell.value
-
-    key, address, household = (value_of(Attribute(link, link, "string")) for link in rules.links)
-    values = {
-        subject.key: key,
-        "cret_ts": instant(load_time) if isinstance(load_time, datetime) else load_time,
-        "chnl_cd": literal(rules.channel),
-        "chnl_src_cd": literal(rules.channel_source or rules.channel),
-        "addr_lnk_key": address,
-        "hshld_lnk_key": household,
-        "curr_rcd_ind": literal("Y"),
-        **{attribute.column: value_of(attribute) for attribute in subject.attributes},
-    }
-    return [f"{values[name]} AS {quoted(name)}" for name in subject.schema.names]
-
-
 def build_subject(
     delivery: DataFrame,
     subject: Subject,
@@ -99,6 +78,21 @@ def build_subject(
 ) -> DataFrame:
     """The subject table as it is written, after any ``leading`` SQL columns.
 
-    Blank text is empty here, and null once read back from a standard snapshot.
+    ``load_time`` is an instant, or SQL that gives one per row. Blank text is empty here, and null
+    once read back from a standard snapshot.
     """
-    return delivery.selectExpr(*leading, *subject_columns(delivery, subject, load_time, rules))
+    check_sources(delivery, [subject], rules)
+    columns = FeedColumns(delivery, rules.allow_missing_sources)
+    consumer, address, household = (
+        rules.value_of(columns.cell(Attribute(link, link, "string"))) for link in rules.links
+    )
+    header = [
+        f"{consumer} AS {quoted(subject.key)}",
+        f"{instant(load_time) if isinstance(load_time, datetime) else load_time} AS cret_ts",
+        f"{literal(rules.channel)} AS chnl_cd",
+        f"{literal(rules.channel_source or rules.channel)} AS chnl_src_cd",
+        f"{address} AS addr_lnk_key",
+        f"{household} AS hshld_lnk_key",
+        "'Y' AS curr_rcd_ind",
+    ]
+    return columns.select([*leading, *header], subject.attributes, rules.value_of)

@@ -10,7 +10,7 @@ def join(root: str, *parts: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,10 +25,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    """The names of a folder's entries; none if there is no such folder."""
+    if not is_folder(spark, folder):
         return []
+    file_system, location = _locate(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.dictionary import Attribute, Subject
-from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY, FeedColumns
+from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY, HOUSEHOLD_KEY, FeedColumns
 from feedmill.functions.sql import instant_by_name
 from feedmill.operators.consumers import keyed_records
 from feedmill.operators.grouping import latest_per_key
@@ -62,8 +62,9 @@ class LatestAttributes(StreamJob):
     """Keeps each consumer's newest record, by delivery and then record id, never by arrival."""
 
     def __init__(self, feed: DataFrame, attributes: Sequence[Attribute], location: str):
-        records = keyed_records(feed, [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)])
-        super().__init__(records.withColumnRenamed("addr_lnk_key", "hshld_lnk_key"), location)
+        leading = [CONSUMER_KEY, "delivery", "record_id", HOUSEHOLD_KEY]
+        records = FeedColumns(feed).select(leading, attributes)
+        super().__init__(records.where("consumer_key IS NOT NULL"), location)
         self._table = KeyedTable(self.spark, self.folder("latest"), self._newest)
 
     @staticmethod

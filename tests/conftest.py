@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from feedmill.session import start_session
+from feedmill.sources.tables import FeedTables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,8 @@ def data_dir(data_root) -> str:
 def large_data_dir(data_root) -> str:
     """Large enough for held-out accuracy and sketch errors to mean something."""
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dictionary(spark, data_dir):
+    return FeedTables(spark, data_dir).dictionary

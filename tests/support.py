@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.dictionary import Attribute, Dictionary
 from feedmill.frames import local_table
+from feedmill.functions.text import PADDING
+from feedmill.plans.expected import with_shared_tables
 from feedmill.sources.pointer import Pointer, PointerLine
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -88,6 +94,45 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+class CurrentConsumers:
+    """The current delivery's consumers in key order, converted without Spark."""
+
+    def __init__(self, records: pa.Table):
+        self._records = records
+        self.keys = np.array(records["consumer_key"].to_pylist())
+        self.record_ids = records["record_id"].to_numpy()
+
+    def text(self, attribute: Attribute) -> np.ndarray:
+        delivered = self._records[attribute.source].to_pylist()
+        return np.array([(value or "").strip(PADDING) for value in delivered])
+
+    def flags(self, attributes: Iterable[Attribute]) -> np.ndarray:
+        return self._matrix(attributes, lambda text: bool(re.fullmatch(r"\+?0*1", text)))
+
+    def shares(self, attributes: Iterable[Attribute]) -> np.ndarray:
+        """Values that are missing or outside 0 to 1 become their column's mean."""
+
+        def share(text: str) -> float:
+            if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+                return math.nan
+            value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return float(value) if 0 <= value <= 1 else math.nan
+
+        matrix = self._matrix(attributes, share)
+        return np.where(np.isnan(matrix), np.nanmean(matrix, axis=0), matrix)
+
+    def _matrix(self, attributes, convert) -> np.ndarray:
+        convert = cache(convert)
+        return np.array([list(map(convert, self.text(entry))) for entry in attributes], float).T
+
+
+@cache
+def current_consumers(data_dir: str) -> CurrentConsumers:
+    query = """SELECT DISTINCT consumer_key, consumer_feed.*
+        FROM consumers JOIN consumer_feed USING (record_id)"""
+    return CurrentConsumers(run_sql(data_dir, with_shared_tables(query)).sort_by("consumer_key"))
+
+
 def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ by their rounding."""
     found = actual.toArrow()
