@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +24,10 @@ CONSUMER_KEY = f"{clean_text(CONSUMER_LINK)} AS consumer_key"
 ADDRESS_KEY = f"{clean_text(ADDRESS_LINK)} AS addr_lnk_key"
 HOUSEHOLD_KEY = f"{clean_text(ADDRESS_LINK)} AS hshld_lnk_key"
 
-_LARGE_FAMILY = 24
+# Spark's default for spark.sql.codegen.maxFields. A wider scan costs over twice as much per cell.
+MAX_SCAN_WIDTH = 100
+
+Item = TypeVar("Item")
 
 
 class FeedColumns:
@@ -45,69 +50,44 @@ class FeedColumns:
         raise MissingColumnsError(f"the delivery lacks the source column {attribute.source}")
 
     def converted(self, attributes: Iterable[Attribute]) -> list[str]:
-        """A converted, named column for each of a few attributes. For hundreds, use ``select``."""
+        """A converted, named column per attribute. Hundreds of them are better packed."""
         return [f"{self.cell(entry).value} AS {quoted(entry.column)}" for entry in attributes]
 
-    def select(
-        self,
-        leading: Sequence[str],
-        attributes: Sequence[Attribute],
-        expression: Callable[[Cell], str] = lambda cell: cell.value,
-    ) -> DataFrame:
-        """The ``leading`` SQL columns, then a column with ``expression`` of each attribute's cell.
-
-        A large family of attributes with the same types is converted as one array and spread out
-        afterwards. A separate expression for each would take longer to compile and to warm up than
-        a task needs for its rows.
-        """
-        families: dict[tuple[str, str], list[Attribute]] = {}
-        for attribute in attributes:
-            families.setdefault(self._types_of(attribute), []).append(attribute)
-
-        computed, spread = [], {}
-        for number, family in enumerate(families.values()):
-            if len(family) >= _LARGE_FAMILY:
-                computed.append(f"{self.map_cells(family, expression)} AS _family_{number}")
-                spread |= {entry: f"get(_family_{number}, {at})" for at, entry in enumerate(family)}
-                continue
-            for entry in family:
-                computed.append(f"{expression(self.cell(entry))} AS {quoted(entry.column)}")
-                spread[entry] = quoted(entry.column)
-
-        table = self._feed.selectExpr(*leading, *computed)
-        return table.selectExpr(
-            *map(quoted, table.columns[: len(leading)]),
-            *(f"{spread[entry]} AS {quoted(entry.column)}" for entry in attributes),
-        )
-
     def map_cells(self, attributes: Sequence[Attribute], expression: Callable[[Cell], str]) -> str:
         """An array with ``expression`` of each attribute's cell.
 
         Neighbours of one type share a lambda, so the plan hardly grows with their number.
         """
-        arrays = []
+        arrays, first_no = [], 0
         for types, neighbours in groupby(attributes, self._types_of):
             run = list(neighbours)
             cells = array_of(self.cell(attribute).raw for attribute in run)
-            each = expression(Cell("cell", *types, label=name_of("at", run)))
-            arrays.append(f"transform({cells}, (cell, at) -> {each})")
+            each = expression(Cell("cell", *types, name_of("cell_no", run), f"{first_no} + cell_no"))
+            # A lambda pays for each parameter on every element, used or not.
+            parameters = "(cell, cell_no)" if "cell_no" in each else "cell"
+            arrays.append(f"transform({cells}, {parameters} -> {each})")
+            first_no += len(run)
         return f"concat({', '.join(arrays)})" if len(arrays) > 1 else "".join(arrays) or "array()"
 
-    def numbers_where(
-        self, attributes: Sequence[Attribute], condition: Callable[[Cell], str]
-    ) -> str:
-        """The places in ``attributes``, ascending from 0, of the cells that meet the condition."""
-        tests = self.map_cells(attributes, condition)
-        return f"array_compact(transform({tests}, (holds, at) -> if(holds <=> true, at, NULL)))"
+    def set_flags(self, flags: Sequence[Attribute], value: int = 1, first_no: int = 0) -> str:
+        """The places of the flags that are set, ascending: a short array for many columns."""
 
-    def set_flags(self, attributes: Sequence[Attribute], value: int = 1) -> str:
-        """The places of the flags that are set: a short array instead of hundreds of columns."""
-        return self.numbers_where(attributes, lambda cell: f"{cell.value} = {value}")
+        def place_if_set(cell: Cell) -> str:
+            return f"if({cell.equals_digit(value)}, {first_no} + {cell.place}, -1)"
+
+        return f"array_remove({self.map_cells(flags, place_if_set)}, -1)"
 
     def _types_of(self, attribute: Attribute) -> tuple[str, str]:
         return self.cell(attribute).source_type, attribute.type
 
 
+def scan_slices(columns: Sequence[Item], other_columns: int) -> list[tuple[int, Sequence[Item]]]:
+    """Even slices, each with its first place, that fit a narrow scan beside some other columns."""
+    count = max(1, math.ceil(len(columns) / (MAX_SCAN_WIDTH - other_columns)))
+    bounds = (len(columns) * index // count for index in range(count + 1))
+    return [(start, columns[start:end]) for start, end in pairwise(bounds)]
+
+
 def name_of(place: str, attributes: Sequence[Attribute]) -> str:
     """The output name of the attribute at ``place``, an expression that counts from 0."""
     return f"{array_of(literal(attribute.name) for attribute in attributes)}[{place}]"

@@ -36,6 +36,8 @@ class Cell:
     target_type: str
     label: str = literal("the value")
     """SQL for the attribute's name, for error messages."""
+    place: str = "0"
+    """SQL for the cell's place, from 0, among those that are handled together."""
 
     @property
     def value(self) -> str:
@@ -86,6 +88,13 @@ class Cell:
             return self.raw
         return f"coalesce({self.value_text}, {self.raw_text})"
 
+    def equals_digit(self, digit: int) -> str:
+        """Whether the converted number is this digit. Text of one byte needs no conversion."""
+        converted = f"{self.value} = {digit}"
+        if self.source_type != "string":
+            return converted
+        return f"if(octet_length({self.raw}) > 1, {converted}, {self.raw} = '{digit}')"
+
     @property
     def is_filled(self) -> str:
         if self.source_type == "string":

@@ -1,8 +1,8 @@
-"""A compact view of wide tables: many columns joined into one line of text."""
+"""Many values joined into one line of text, with pipes between them and null as nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,32 +12,25 @@ from feedmill.functions.sql import array_of, literal, quoted
 _BACKSLASH, _QUOTE = literal("\\"), literal('"')
 
 
-def joined_numbers(columns: Iterable[str]) -> str:
-    """The values joined by pipes, with null as an empty field."""
-    texts = array_of(f"cast({quoted(column)} AS string)" for column in columns)
-    return f"array_join({texts}, '|', '')"
+def joined_numbers(*arrays: str) -> str:
+    """The numbers of the arrays, one after another."""
+    texts = (f"array_join(cast({array} AS array<string>), '|', '')" for array in arrays)
+    return f"concat_ws('|', {', '.join(texts)})"
 
 
 def joined_texts(columns: Iterable[str]) -> str:
-    """The values quoted and joined by pipes, so that null, empty text and pipes stay apart."""
+    """The texts, each in quotes so that null, empty text and inner pipes stay apart."""
     escaped = f"replace(cell, {_BACKSLASH}, {_BACKSLASH} || {_BACKSLASH})"
     escaped = f"replace({escaped}, {_QUOTE}, {_BACKSLASH} || {_QUOTE})"
     cells = array_of(map(quoted, columns))
     return f"array_join(transform({cells}, cell -> concat({_QUOTE}, {escaped}, {_QUOTE})), '|', '')"
 
 
-def fold_groups(table: DataFrame, groups: Mapping[str, Sequence[Attribute]]) -> DataFrame:
-    """Replace the columns of each group of attributes by one column, named by its key."""
-    folded = {attribute.column for group in groups.values() for attribute in group}
+def fold_numbers(table: DataFrame, numbers: Sequence[Attribute]) -> DataFrame:
+    """A compact view of a wide table: the attributes become the one column ``numeric_values``."""
+    folded = [attribute.column for attribute in numbers]
+    texts = array_of(f"cast({quoted(column)} AS string)" for column in folded)
     return table.selectExpr(
         *(quoted(column) for column in table.columns if column not in folded),
-        *(
-            f"{joined_numbers(attribute.column for attribute in group)} AS {quoted(name)}"
-            for name, group in groups.items()
-        ),
+        f"{joined_numbers(texts)} AS numeric_values",
     )
-
-
-def fold_numbers(table: DataFrame, numbers: Sequence[Attribute]) -> DataFrame:
-    """Replace the columns of the attributes by the single column ``numeric_values``."""
-    return fold_groups(table, {"numeric_values": numbers})

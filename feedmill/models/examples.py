@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute
 from feedmill.frames import collect_bounded
-from feedmill.functions.columns import FeedColumns
 from feedmill.functions.sql import doubles
-from feedmill.operators.consumers import consumers
+from feedmill.operators.consumers import latest_cells, latest_flags
 from feedmill.workspace import materialize
 
 # The last digit of a key is arbitrary and never changes, so a consumer stays on one side for good.
@@ -25,7 +24,7 @@ def flag_examples(
     delivery: DataFrame, flags: Sequence[Attribute], values: Sequence[str] = ()
 ) -> DataFrame:
     """Stored, per consumer: ``flags``, the numbers of those set; ``is_holdout``; and ``values``."""
-    people = consumers(delivery, [f"{FeedColumns(delivery).set_flags(flags)} AS flags", *values])
+    people = latest_flags(delivery, flags, values)
     return materialize(people.withColumn("is_holdout", F.expr(IS_HOLDOUT)), "examples")
 
 
@@ -41,9 +40,9 @@ class ShareVectors:
 
     @classmethod
     def of(cls, delivery: DataFrame, shares: Sequence[Attribute]) -> ShareVectors:
-        values = FeedColumns(delivery).map_cells(shares, lambda cell: f"double({cell.value})")
-        valid = f"transform({values}, share -> if(share >= 0 AND share <= 1, share, NULL)) AS shares"
-        people = materialize(consumers(delivery, [valid]).drop("record_id"), "shares")
+        converted = latest_cells(delivery, shares, lambda cell: f"double({cell.value})")
+        valid = "transform(cells, share -> if(share >= 0 AND share <= 1, share, NULL)) AS shares"
+        people = materialize(converted.selectExpr("consumer_key", valid), "shares")
 
         moments = (
             people.selectExpr("posexplode(shares) AS (place, share)")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedmill.dictionary import Subject
 from feedmill.errors import MissingDeliveryError
 from feedmill.functions.sql import instant_by_name
-from feedmill.operators.projection import build_subject
-from feedmill.sources.product_zone import ProductZone, replace_partitions
+from feedmill.operators.projection import pack_subject
+from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import TableZone
 
 
@@ -28,13 +28,13 @@ def backfill(
     if unannounced:
         raise MissingDeliveryError(f"the pointer never announced {unannounced}")
     load_times = {name: announced[name].replace(microsecond=0) for name in names}
-    table = build_subject(
+    table = pack_subject(
         raw.feed.where(F.col("delivery").isin(names)),
         subject,
         instant_by_name("delivery", load_times),
         leading=["delivery"],
     )
-    replace_partitions(table, product.folder(subject.name), ["delivery"], product.dialect)
+    product.replace_parts(subject.name, table, by=["delivery"])
 
 
 def read_backfill(subject: Subject, product: ProductZone) -> DataFrame:

@@ -6,11 +6,15 @@ shuffle, so that only what a job needs crosses the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedmill.functions.columns import CONSUMER_KEY, HOUSEHOLD_KEY
+from feedmill.dictionary import Attribute
+from feedmill.functions.columns import CONSUMER_KEY, HOUSEHOLD_KEY, FeedColumns, scan_slices
+from feedmill.functions.conversion import Cell
+from feedmill.functions.sql import struct_of
 from feedmill.operators.grouping import latest_per_key
 
 
@@ -37,3 +41,48 @@ def households(delivery: DataFrame, values: Sequence[str]) -> DataFrame:
     records = delivery.selectExpr(HOUSEHOLD_KEY, "record_id", *values)
     addressed = records.where("hshld_lnk_key IS NOT NULL")
     return latest_per_key(addressed, ["hshld_lnk_key"], ["record_id"]).drop("record_id")
+
+
+def latest_flags(
+    delivery: DataFrame,
+    flags: Sequence[Attribute],
+    values: Sequence[str] = (),
+    key: str = CONSUMER_KEY,
+) -> DataFrame:
+    """Each key's last written record, with ``flags``: the places of the flags that are set."""
+    columns = FeedColumns(delivery)
+    slices = scan_slices(flags, other_columns=3 + len(values))
+    parts = [columns.set_flags(part, first_no=first_no) for first_no, part in slices]
+    return _latest_in_parts(delivery, key, values, parts, "flags")
+
+
+def latest_cells(
+    delivery: DataFrame, attributes: Sequence[Attribute], expression: Callable[[Cell], str]
+) -> DataFrame:
+    """Each consumer's last written record, with ``cells``: ``expression`` of every attribute."""
+    columns = FeedColumns(delivery)
+    slices = scan_slices(attributes, other_columns=3)
+    parts = [columns.map_cells(part, expression) for _, part in slices]
+    return _latest_in_parts(delivery, CONSUMER_KEY, (), parts, "cells")
+
+
+def _latest_in_parts(
+    delivery: DataFrame, key: str, values: Sequence[str], parts: Sequence[str], name: str
+) -> DataFrame:
+    """Each part of an array is scanned by itself; the shuffle by key puts them together again."""
+    records = delivery.selectExpr(key, "record_id", *values, "0 AS part_no", f"{parts[0]} AS part")
+    key_name, *carried = records.columns[:-2]
+    for number, part in enumerate(parts[1:], start=1):
+        scan = delivery.selectExpr(key, "record_id", f"{number} AS part_no", f"{part} AS part")
+        records = records.unionByName(scan, allowMissingColumns=True)
+
+    def last(payload: str, part_no: int) -> str:
+        return f"max_by({payload}, if(part_no = {part_no}, record_id, NULL))"
+
+    whole = f"concat({', '.join(last('part', number) for number in range(len(parts)))})"
+    return (
+        records.where(F.col(key_name).isNotNull())
+        .groupBy(key_name)
+        .agg(F.expr(f"{last(struct_of(carried), 0)} AS latest"), F.expr(f"{whole} AS {name}"))
+        .select(key_name, "latest.*", name)
+    )

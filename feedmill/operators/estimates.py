@@ -100,7 +100,7 @@ def _summarize(
 
 def reach_sketches(feed: DataFrame, interests: Sequence[Attribute]) -> DataFrame:
     """Per delivery and interest, a mergeable ``sketch`` of the households that have it."""
-    has_interest = FeedColumns(feed).map_cells(interests, lambda cell: f"{cell.value} = 1")
+    has_interest = FeedColumns(feed).map_cells(interests, lambda cell: cell.equals_digit(1))
     sketches = array_of(
         f"hll_sketch_agg(if(has_interest[{place}], household, NULL), {SKETCH_BITS})"
         for place in range(len(interests))

@@ -15,9 +15,10 @@ from feedmill.functions.columns import (
     CONSUMER_KEY,
     CONSUMER_LINK,
     FeedColumns,
+    scan_slices,
 )
-from feedmill.functions.sql import array_of, instant_by_name, literal, quoted
-from feedmill.operators.cells import MAX_SCAN_WIDTH, cell_slices, converted_text, explode_slices
+from feedmill.functions.sql import array_of, instant_by_name, quoted
+from feedmill.operators.cells import cell_slices, converted_text, explode_slices
 from feedmill.operators.consumers import keyed_records
 from feedmill.operators.grouping import with_group_totals
 from feedmill.sources.pointer import Pointer
@@ -34,35 +35,37 @@ def compare_schema(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
         subject.name: not columns.missing([*links, *(entry.source for entry in subject.attributes)])
         for subject in dictionary.subjects
     }
+    column_no = {name.lower(): number for number, name in enumerate(delivery.columns)}
 
     def finding(name: str) -> tuple:
         physical_type, subject = columns.types.get(name), subject_of.get(name)
         status = "extra" if name not in required else "present" if physical_type else "missing"
-        return name, status, subject, physical_type, publishable.get(subject)
+        return column_no.get(name), name, status, subject, physical_type, publishable.get(subject)
 
     findings = local_table(
         delivery.sparkSession,
-        map(finding, sorted(required | set(columns.types))),
-        "column_name string, status string, subject string, physical_type string, "
+        map(finding, sorted(required | set(column_no))),
+        "column_no int, column_name string, status string, subject string, physical_type string, "
         "subject_publishable boolean",
     )
-    return findings.join(_null_counts(delivery), "column_name", "left").select(
-        "column_name", "status", "subject", "physical_type", "null_rows", "subject_publishable"
+    null_rows = "if(status = 'missing', NULL, coalesce(null_rows, 0)) AS null_rows"
+    return findings.join(_null_counts(delivery), "column_no", "left").selectExpr(
+        "column_name", "status", "subject", "physical_type", null_rows, "subject_publishable"
     )
 
 
 def _null_counts(delivery: DataFrame) -> DataFrame:
-    def count_slice(names: Sequence[str]) -> DataFrame:
-        labels = array_of(literal(name.lower()) for name in names)
-        filled = array_of(f"count({quoted(name)})" for name in names)
-        return delivery.selectExpr("count(*) rows", f"map_from_arrays({labels}, {filled}) filled")
-
-    names = delivery.columns
-    starts = range(0, len(names), MAX_SCAN_WIDTH)
+    """``null_rows`` by ``column_no``, for the columns that have any."""
+    tests = [f"{quoted(name)} IS NULL" for name in delivery.columns]
+    slices = union_all(
+        delivery.selectExpr(f"{first_no} AS first_no", f"{array_of(part)} AS nulls")
+        for first_no, part in scan_slices(tests, other_columns=0)
+    )
     return (
-        union_all(count_slice(names[start : start + MAX_SCAN_WIDTH]) for start in starts)
-        .selectExpr("rows", "explode(filled) AS (column_name, filled)")
-        .selectExpr("column_name", "rows - filled AS null_rows")
+        slices.selectExpr("first_no", "posexplode(nulls) AS (place, is_null)")
+        .where("is_null")
+        .groupBy(F.expr("first_no + place AS column_no"))
+        .agg(F.count("*").alias("null_rows"))
     )
 
 

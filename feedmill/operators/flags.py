@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedmill.dictionary import Attribute, describe_attributes
 from feedmill.functions.columns import FeedColumns, name_of
 from feedmill.functions.matrices import flag_cooccurrence
-from feedmill.functions.sql import array_of, literal, quoted
-from feedmill.operators.consumers import consumers
+from feedmill.functions.sql import quoted
+from feedmill.operators.consumers import latest_flags
 from feedmill.workspace import materialize
 
 # A flag number that every consumer is given, so that counting flags also counts consumers.
@@ -20,18 +20,13 @@ _EVERYONE = -1
 
 def long_form(delivery: DataFrame, flags: Sequence[Attribute]) -> DataFrame:
     """One row per consumer and set flag, with how many flags of its group the consumer has."""
-    group_of = array_of(literal(flag.group) for flag in flags)
-    set_flags = (
-        consumers(delivery, [f"{FeedColumns(delivery).set_flags(flags)} AS flags"])
-        .selectExpr("consumer_key", "flags", "explode(flags) AS attribute_no")
-        .selectExpr(
-            "consumer_key",
-            "attribute_no",
-            f"size(filter(flags, other -> {group_of}[other] = {group_of}[attribute_no])) in_group",
-        )
-    )
-    return describe_attributes(set_flags, flags).selectExpr(
-        "consumer_key", "output_name", "subject", "attribute_group", "in_group AS flags_in_group"
+    places = latest_flags(delivery, flags).selectExpr("consumer_key", "explode(flags) attribute_no")
+    # The rows are already partitioned by consumer, so this window needs no shuffle of its own.
+    in_group = F.count("*").over(Window.partitionBy("consumer_key", "attribute_group"))
+    return (
+        describe_attributes(places, flags)
+        .select("consumer_key", "output_name", "subject", "attribute_group")
+        .withColumn("flags_in_group", in_group.cast("int"))
     )
 
 
@@ -39,10 +34,9 @@ def overrepresented_flags(
     delivery: DataFrame, flags: Sequence[Attribute], region: Attribute, top: int, min_holders: int
 ) -> DataFrame:
     """Per value of ``region``, the flags with the highest index against all consumers (100)."""
-    columns, area = FeedColumns(delivery), quoted(region.column)
-    values = [*columns.converted([region]), f"{columns.set_flags(flags)} AS flags"]
+    area = quoted(region.column)
     holders = materialize(
-        consumers(delivery, values)
+        latest_flags(delivery, flags, FeedColumns(delivery).converted([region]))
         .selectExpr(area, f"explode(array_append(flags, {_EVERYONE})) AS attribute_no")
         .groupBy(area, "attribute_no")
         .agg(F.count("*").alias("holders")),
@@ -73,7 +67,7 @@ def affinities(
 ) -> DataFrame:
     """Confidence and lift of every interest and purchase that some consumer has together."""
     flags = [*interests, *purchases]
-    people = consumers(delivery, [f"{FeedColumns(delivery).set_flags(flags)} AS flags"])
+    people = latest_flags(delivery, flags)
     return (
         flag_cooccurrence(people, range(len(interests)), range(len(interests), len(flags)))
         .where("with_both > 0")

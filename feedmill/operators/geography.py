@@ -12,7 +12,7 @@ from feedmill import attributes as names
 from feedmill.dictionary import Attribute, Dictionary
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
 from feedmill.functions.sql import quoted
-from feedmill.operators.consumers import consumers
+from feedmill.operators.consumers import consumers, latest_cells
 from feedmill.operators.grouping import with_group_totals, with_running_total
 from feedmill.workspace import materialize
 
@@ -87,13 +87,12 @@ def factor_out_profiles(delivery: DataFrame, attributes: Sequence[Attribute]) ->
     A profile's key is its smallest consumer key. Consumers are grouped by the SHA-256 of their
     values, so the links never carry the wide profile through a shuffle.
     """
-    values = FeedColumns(delivery).map_cells(attributes, lambda cell: cell.value_text)
     people = materialize(
-        consumers(delivery, [f"{values} AS profile"]).selectExpr(
+        latest_cells(delivery, attributes, lambda cell: cell.value_text).selectExpr(
             "consumer_key",
-            "profile",
-            "unhex(sha2(to_json(profile), 256)) AS digest",
-            "size(array_compact(profile)) AS filled_attributes",
+            "cells AS profile",
+            "unhex(sha2(to_json(cells), 256)) AS digest",
+            "size(array_compact(cells)) AS filled_attributes",
         ),
         "profiles",
     )

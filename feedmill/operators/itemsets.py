@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute
 from feedmill.frames import union_all
-from feedmill.functions.columns import FeedColumns, name_of
-from feedmill.operators.consumers import households
+from feedmill.functions.columns import HOUSEHOLD_KEY, name_of
+from feedmill.operators.consumers import latest_flags
 from feedmill.workspace import materialize
 
 
@@ -21,8 +21,8 @@ def frequent_household_sets(
 ) -> DataFrame:
     """Every set of flags that enough households have, judged by each one's last record."""
     baskets = materialize(
-        households(delivery, [f"{FeedColumns(delivery).set_flags(flags)} AS basket"])
-        .groupBy("basket")
+        latest_flags(delivery, flags, key=HOUSEHOLD_KEY)
+        .groupBy(F.col("flags").alias("basket"))
         .agg(F.count("*").alias("weight")),
         "baskets",
     )

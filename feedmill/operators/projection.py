@@ -13,6 +13,7 @@ from feedmill.dictionary import Attribute, Subject
 from feedmill.errors import MissingColumnsError
 from feedmill.functions.columns import ADDRESS_LINK, CONSUMER_LINK, FeedColumns
 from feedmill.functions.conversion import Cell
+from feedmill.functions.packing import convert_packed, packs_of, unpack
 from feedmill.functions.sql import instant, literal, quoted
 from feedmill.functions.text import trimmed
 
@@ -70,13 +71,20 @@ def check_sources(delivery: DataFrame, subjects: Iterable[Subject], rules: Rules
 
 
 def build_subject(
+    delivery: DataFrame, subject: Subject, load_time: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The subject table, with a typed column per attribute."""
+    return unpack(pack_subject(delivery, subject, load_time, rules), packs_of(subject.attributes))
+
+
+def pack_subject(
     delivery: DataFrame,
     subject: Subject,
     load_time: datetime | str,
     rules: Rules = DEFAULT_RULES,
     leading: Sequence[str] = (),
 ) -> DataFrame:
-    """The subject table as it is written, after any ``leading`` SQL columns.
+    """The subject table, packed for writing, after any ``leading`` SQL columns.
 
     ``load_time`` is an instant, or SQL that gives one per row. Blank text is empty here, and null
     once read back from a standard snapshot.
@@ -95,4 +103,5 @@ def build_subject(
         f"{household} AS hshld_lnk_key",
         "'Y' AS curr_rcd_ind",
     ]
-    return columns.select([*leading, *header], subject.attributes, rules.value_of)
+    attributes = convert_packed(columns, subject.attributes, rules.value_of)
+    return delivery.selectExpr(*leading, *header, *attributes)

@@ -7,16 +7,18 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedmill.dictionary import Dictionary, Subject
 from feedmill.errors import EmptyPointerError, MissingDeliveryError, UnknownTableError
 from feedmill.frames import collect_bounded, local_table, run_concurrently, union_all
 from feedmill.functions.columns import LANDING_COLUMNS
-from feedmill.functions.sql import count_true, literal, quoted
-from feedmill.operators.projection import DEFAULT_RULES, Rules, build_subject, check_sources
+from feedmill.functions.packing import packs_of
+from feedmill.functions.sql import literal, quoted
+from feedmill.operators.projection import DEFAULT_RULES, Rules, check_sources, pack_subject
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import Delivery, RawZone, TableZone
 
@@ -56,7 +58,7 @@ def publish(
     started = time.monotonic()
     load_time = load_time or datetime.now(timezone.utc)
     _report_missing(delivery.name, check_sources(delivery.rows, [subject], rules))
-    table = build_subject(delivery.rows, subject, load_time, rules)
+    table = pack_subject(delivery.rows, subject, load_time, rules)
     measured = product.replace(subject.name, table, *(_null_counts(subject) if count_nulls else ()))
     load = Load(
         subject=subject.name,
@@ -114,27 +116,35 @@ def publish_table(
 def serve_requests(
     requests: DataFrame, raw: TableZone, product: ProductZone, dictionary: Dictionary
 ) -> DataFrame:
-    """Run launches in order, each against the raw zone as it was then, and report on each."""
-    outcomes, final = [], {}
-    launches = requests.select("request_id", "subject", "requested_at")
-    for request_id, table, requested_at in sorted(collect_bounded(launches, "publish requests")):
-        moment = requested_at.astimezone(timezone.utc)
+    """Run launches, each against the raw zone as it was then, and report on each.
+
+    A table's launches run in order. Those of different tables can't affect each other, so they
+    overlap.
+    """
+
+    def serve(request: Row) -> tuple:
+        moment = request.requested_at.astimezone(timezone.utc)
         zone = raw.as_of(moment)
+        launch = request.request_id, request.subject, zone.pointer().current
         try:
-            load = publish_table(zone, product, table, dictionary, load_time=moment)
+            load = publish_table(zone, product, request.subject, dictionary, load_time=moment)
         except tuple(_REFUSALS) as refusal:
-            logger.warning("refused request %d: %s", request_id, refusal)
-            result = (_REFUSALS[type(refusal)], 0, 0)
-        else:
-            result = ("published", load.rows_written, load.output_columns)
-            final[table] = request_id
-        outcomes.append((request_id, table, zone.pointer().current, *result))
-    return local_table(
+            logger.warning("refused request %d: %s", request.request_id, refusal)
+            return *launch, _REFUSALS[type(refusal)], 0, 0
+        return *launch, "published", load.rows_written, load.output_columns
+
+    queues: dict[str | None, list[Row]] = {}
+    for request in sorted(collect_bounded(requests, "requests"), key=lambda row: row.request_id):
+        queues.setdefault(request.subject, []).append(request)
+    served = run_concurrently(product.spark, lambda queue: list(map(serve, queue)), queues.values())
+    outcomes = local_table(
         product.spark,
-        outcomes,
+        chain.from_iterable(served),
         "request_id bigint, subject string, delivery string, status string, "
         "rows_written bigint, columns_written int",
-    ).withColumn("is_final", F.col("request_id").isin(list(final.values())))
+    )
+    is_last = "request_id = max(request_id) OVER (PARTITION BY subject, status)"
+    return outcomes.withColumn("is_final", F.expr(f"status = 'published' AND {is_last}"))
 
 
 def combine_feeds(
@@ -143,14 +153,14 @@ def combine_feeds(
     load_time: datetime,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One subject table from deliveries of different schemas, each row led by its ``feed``.
+    """One packed subject table from deliveries of different schemas, each row led by its ``feed``.
 
     Each delivery is converted by its own types first, so that the union coerces nothing.
     """
     for name, rows in feeds.items():
         _report_missing(name, check_sources(rows, [subject], rules))
     return union_all(
-        build_subject(rows, subject, load_time, rules, leading=[f"{literal(name)} AS feed"])
+        pack_subject(rows, subject, load_time, rules, leading=[f"{literal(name)} AS feed"])
         for name, rows in feeds.items()
     )
 
@@ -161,12 +171,16 @@ def _report_missing(delivery: str, sources: list[str]) -> None:
 
 
 def _null_counts(subject: Subject) -> list[Column]:
-    def is_empty(column: str, is_text: bool) -> str:
-        name = quoted(column)
-        return f"({name} IS NULL OR {name} = '')" if is_text else f"{name} IS NULL"
-
-    cells = count_true(is_empty(cell.column, cell.type == "string") for cell in subject.attributes)
+    def is_empty(column: str) -> str:
+        return f"coalesce(string({column}), '') = ''"
+
+    nulls_per_pack = (
+        f"size(filter({pack.sql}, number -> number IS NULL))"
+        if pack.is_array
+        else f"int({is_empty(pack.sql)})"
+        for pack in packs_of(subject.attributes)
+    )
     return [
-        F.expr(f"count_if({is_empty(subject.key, True)}) AS null_keys"),
-        F.expr(f"coalesce(sum({cells}), 0) AS null_cells"),
+        F.expr(f"count_if({is_empty(quoted(subject.key))}) AS null_keys"),
+        F.expr(f"coalesce(sum({' + '.join(nulls_per_pack)}), 0) AS null_cells"),
     ]

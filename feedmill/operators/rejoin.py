@@ -3,56 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.dictionary import Subject
+from feedmill.dictionary import AUDIT_FIELDS, Subject
 from feedmill.frames import run_concurrently, union_all
-from feedmill.functions.sql import quoted, struct_of
+from feedmill.functions.folding import joined_numbers
+from feedmill.functions.packing import pack_columns, packs_of, unpack
+from feedmill.functions.sql import quoted
 from feedmill.sources.product_zone import ProductZone
 from feedmill.workspace import materialize
 
 
-class Rejoined(NamedTuple):
-    profiles: DataFrame
-    """``consumer_key``, ``addr_lnk_key`` and every attribute as a typed column."""
-    ambiguous_keys: DataFrame
-    """``consumer_key`` and each ``subject`` in which it has different rows."""
-
-
-def rejoin_subjects(product: ProductZone, subjects: Sequence[Subject]) -> Rejoined:
-    """Join snapshots on their keys without multiplying repeated ones.
+class RejoinedSubjects:
+    """Snapshots joined on their keys without multiplying repeated ones.
 
     Identical rows count once. A key with different rows in any table is left out, because
     published rows carry nothing to choose by.
     """
-    tables = run_concurrently(
-        product.spark,
-        lambda subject: materialize(_one_row_per_key(product, subject), subject.name),
-        subjects,
-    )
-    ambiguous = union_all(
-        table.where("is_ambiguous").select("consumer_key", F.lit(subject.name).alias("subject"))
-        for subject, table in zip(subjects, tables, strict=True)
-    )
-    first, *others = (table.where("NOT is_ambiguous").drop("is_ambiguous") for table in tables)
-    profiles = reduce(
-        lambda joined, table: joined.join(table.drop("addr_lnk_key").hint("merge"), "consumer_key"),
-        others,
-        first,
-    )
-    return Rejoined(profiles, ambiguous)
+
+    def __init__(self, product: ProductZone, subjects: Sequence[Subject]):
+        self._subjects = subjects
+        self._tables = run_concurrently(
+            product.spark,
+            lambda subject: materialize(_one_row_per_key(product, subject), subject.name),
+            subjects,
+        )
+
+    def profiles(self) -> DataFrame:
+        """``consumer_key``, ``addr_lnk_key`` and every attribute as a typed column."""
+        packs = [pack for subject in self._subjects for pack in packs_of(subject.attributes)]
+        return unpack(self._joined(), packs)
+
+    def folded_profiles(self) -> DataFrame:
+        """The profiles with each subject's numbers joined into the column ``<subject>_values``."""
+        texts, numbers = [], []
+        for subject in self._subjects:
+            packs = packs_of(subject.attributes)
+            texts += [pack.sql for pack in packs if not pack.is_array]
+            joined = joined_numbers(*(pack.sql for pack in packs if pack.is_array))
+            numbers.append(f"{joined} AS {quoted(subject.name + '_values')}")
+        return self._joined().selectExpr("consumer_key", "addr_lnk_key", *texts, *numbers)
+
+    def ambiguous_keys(self) -> DataFrame:
+        """Each ``consumer_key`` that was left out, per ``subject`` in which its rows differ."""
+        return union_all(
+            table.where("is_ambiguous").select("consumer_key", F.lit(subject.name).alias("subject"))
+            for subject, table in zip(self._subjects, self._tables, strict=True)
+        )
+
+    def _joined(self) -> DataFrame:
+        joined, *others = (rows.where("NOT is_ambiguous") for rows in self._tables)
+        for table in others:
+            # Stored, these tables are so well compressed that Spark would broadcast large ones.
+            joined = joined.join(table.drop("addr_lnk_key").hint("merge"), "consumer_key")
+        return joined.drop("is_ambiguous")
 
 
 def _one_row_per_key(product: ProductZone, subject: Subject) -> DataFrame:
     """A key's rows are all equal if their least and greatest are; both combine before a shuffle."""
-    record = struct_of(name for name in subject.schema.names if name != subject.key)
+    record = ", ".join([*(field.name for field in AUDIT_FIELDS), *pack_columns(subject.attributes)])
     return (
         product.read(subject.name, subject.schema)
-        .selectExpr(f"{quoted(subject.key)} AS consumer_key", f"{record} AS record")
+        .selectExpr(f"{quoted(subject.key)} AS consumer_key", f"struct({record}) AS record")
         .where("consumer_key IS NOT NULL")
         .groupBy("consumer_key")
         .agg(F.min("record").alias("lowest"), F.max("record").alias("highest"))
@@ -60,6 +74,6 @@ def _one_row_per_key(product: ProductZone, subject: Subject) -> DataFrame:
             "consumer_key",
             "lowest <> highest AS is_ambiguous",
             "lowest.addr_lnk_key",
-            *(f"lowest.{quoted(attribute.column)}" for attribute in subject.attributes),
+            *(f"lowest.{pack.sql}" for pack in packs_of(subject.attributes)),
         )
     )

@@ -22,8 +22,10 @@ def share_units(feed: DataFrame, distributions: Mapping[str, Sequence[str]]) ->
     columns = FeedColumns(feed)
 
     def total(sources: Sequence[str]) -> str:
-        members = (Attribute(source, source, "decimal(5,2)") for source in sources)
-        return " + ".join(columns.cell(member).value for member in members)
+        members = [Attribute(source, source, "decimal(5,2)") for source in sources]
+        shares = columns.map_cells(members, lambda cell: cell.value)
+        add = "(sum, share) -> cast(sum + share AS decimal(12,2))"
+        return f"aggregate({shares}, cast(0 AS decimal(12,2)), {add})"
 
     totals = ", ".join(f"{literal(name)}, {total(parts)}" for name, parts in distributions.items())
     is_fraction, is_percent = "total BETWEEN 0.95 AND 1.05", "total BETWEEN 95 AND 105"

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from feedmill.frames import union_all
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
-from feedmill.functions.folding import fold_groups
 from feedmill.operators.comparison import snapshot_delta
 from feedmill.operators.consumers import consumers
 from feedmill.operators.grouping import latest_per_key
 from feedmill.operators.parsing import parse_records
 from feedmill.operators.projection import Rules
 from feedmill.operators.publishing import publish_current
-from feedmill.operators.rejoin import rejoin_subjects
+from feedmill.operators.rejoin import RejoinedSubjects
 from feedmill.plans.as_of import AS_OF
 from feedmill.sources.delimited import LOSSLESS
 from feedmill.sources.product_zone import ProductZone
@@ -44,7 +43,7 @@ def export_delimited_text(
     subjects = [tables.dictionary.subject(name) for name in (INDIVIDUAL, SHARES)]
     publish_current(tables.raw_zone, subjects, tables.product, load_time)
     return union_all(
-        tables.product.read_records(subject.name, len(subject.schema)).select(
+        tables.product.read_records(subject.name, subject.schema).select(
             F.lit(subject.name).alias("subject"), "line_text"
         )
         for subject in subjects
@@ -101,6 +100,6 @@ def rejoin_subject_tables(
     tables = FeedTables(spark, data_dir, output_dir)
     subjects = [tables.dictionary.subject(name) for name in PROFILE_ORDER]
     publish_current(tables.raw_zone, subjects, tables.product, load_time)
-    profiles, ambiguous_keys = rejoin_subjects(tables.product, subjects)
-    save_table(ambiguous_keys, tables.output("ambiguous_keys"))
-    return fold_groups(profiles, {f"{table.name}_values": table.numbers for table in subjects})
+    rejoined = RejoinedSubjects(tables.product, subjects)
+    save_table(rejoined.ambiguous_keys(), tables.output("ambiguous_keys"))
+    return rejoined.folded_profiles()

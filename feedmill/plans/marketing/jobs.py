@@ -12,7 +12,7 @@ from feedmill.dictionary import Attribute
 from feedmill.functions.columns import FeedColumns
 from feedmill.functions.folding import fold_numbers
 from feedmill.operators import flags, geography, households
-from feedmill.operators.consumers import consumers
+from feedmill.operators.consumers import consumers, latest_flags
 from feedmill.operators.itemsets import frequent_household_sets
 from feedmill.operators.lookalikes import nearest_seeds
 from feedmill.operators.raking import rake
@@ -151,9 +151,9 @@ def rake_responder_weights(spark: SparkSession, data_dir: str, passes: int = 20)
 def lookalike_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every consumer who isn't a known responder, one with very similar interests."""
     tables = FeedTables(spark, data_dir)
-    interests = FeedColumns(tables.feed).set_flags(tables.dictionary.subject(INTERESTS).attributes)
-    values = [f"{interests} AS flags", f"{_is_responder(tables)} AS is_seed"]
-    return nearest_seeds(consumers(tables.current_rows, values).where("size(flags) > 0"))
+    interests = tables.dictionary.subject(INTERESTS).attributes
+    people = latest_flags(tables.current_rows, interests, [f"{_is_responder(tables)} AS is_seed"])
+    return nearest_seeds(people.where("size(flags) > 0"))
 
 
 def _is_responder(tables: FeedTables) -> str:

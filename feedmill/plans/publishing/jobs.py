@@ -20,7 +20,7 @@ from feedmill.operators.projection import Rules
 from feedmill.operators.publishing import combine_feeds, publish, publish_current, serve_requests
 from feedmill.operators.quarantine import publish_clean_rows, summarize_quarantine
 from feedmill.plans.as_of import AS_OF
-from feedmill.sources.delimited import numbers_as_text
+from feedmill.sources.delimited import numbers_as_text, text_fields
 from feedmill.sources.raw_zone import Delivery, FolderZone
 from feedmill.sources.tables import (
     AGES,
@@ -126,8 +126,7 @@ def publish_across_schemas(
     feeds = {"consumer_feed": tables.raw_zone.current().rows, "typed_feed": tables.typed_feed}
     combined = combine_feeds(feeds, subject, load_time, Rules(allow_missing_sources=True))
     tables.product.replace(subject.name, combined)
-    written = tables.product.read(subject.name, numbers_as_text(combined.schema))
-    return fold_numbers(written, subject.numbers)
+    return _read_folded(tables, subject, "feed")
 
 
 def publish_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -220,6 +219,6 @@ def _publish_folded(tables: FeedTables, name: str, load_time: datetime) -> DataF
     return _read_folded(tables, subject)
 
 
-def _read_folded(tables: FeedTables, subject: Subject) -> DataFrame:
-    written = tables.product.read(subject.name, numbers_as_text(subject.schema))
-    return fold_numbers(written, subject.numbers)
+def _read_folded(tables: FeedTables, subject: Subject, *leading: str) -> DataFrame:
+    schema = numbers_as_text([*text_fields(leading), *subject.schema])
+    return fold_numbers(tables.product.read(subject.name, schema), subject.numbers)

@@ -1,17 +1,22 @@
 """The published format: headerless, pipe-delimited UTF-8 text, parsed by position.
 
-Null is an empty field and empty text is ``""``. Text that holds a pipe, a quote or a line break is
-quoted, with a backslash before inner quotes and backslashes. Times are UTC.
+It is what Spark's CSV writer produces. Null is an empty field and empty text is ``""``. Text that
+holds a pipe, a quote or a line break is quoted, with a backslash before inner quotes and
+backslashes. Times are UTC.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+
+from feedmill.functions.folding import joined_numbers
+from feedmill.functions.sql import literal, quoted, struct_of
 
 
 @dataclass(frozen=True)
@@ -32,35 +37,50 @@ class Dialect:
             "ignoreTrailingWhiteSpace": "false",
         }
 
-    @property
-    def write_options(self) -> dict[str, str]:
-        # The writer quotes a first field that starts with its comment mark, by default "#".
-        return {**self.options, "comment": "\n"}
+    def record(self, columns: Iterable[StructField]) -> str:
+        """SQL for a row's record, without its line end.
+
+        An array of numbers, as in a packed table, gives a field per element. Numbers never need
+        quoting, so only the other columns go through the CSV encoder.
+        """
+        parts = []
+        for is_array, run in groupby(columns, lambda field: isinstance(field.dataType, ArrayType)):
+            names = [field.name for field in run]
+            parts.append(joined_numbers(*map(quoted, names)) if is_array else self._encoded(names))
+        return f"concat_ws('|', {', '.join(parts)})"
+
+    def _encoded(self, columns: list[str]) -> str:
+        # The encoder quotes a first field that starts with its comment mark, by default "#".
+        options = {**self.options, "comment": "\n"}
+        pairs = ", ".join(literal(text) for option in options.items() for text in option)
+        fields = f"to_csv({struct_of(columns)}, map({pairs}))"
+        # The encoder takes a lone null for an empty line and gives nothing, which would drop a field.
+        return fields if len(columns) > 1 else f"if({quoted(columns[0])} IS NULL, '', {fields})"
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        """Read files that this dialect wrote, failing on a record that doesn't fit the schema."""
+        """Read files of this dialect, failing on a record that doesn't fit the schema."""
         reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **self.options)
         if self.keeps_empty_text:
             # An empty field is null whatever the marker; one that no file holds spares "".
             reader = reader.option("nullValue", uuid.uuid4().hex)
         return reader.csv(path)
 
-    def render(self, record: Column) -> Column:
-        """The line that the writer makes of a struct, without its line end."""
-        return F.to_csv(record, self.write_options)
-
 
 STANDARD = Dialect(second_digits=3, keeps_empty_text=False)
 LOSSLESS = Dialect(second_digits=6, keeps_empty_text=True)
 
 
-def numbers_as_text(schema: StructType) -> StructType:
+def text_fields(names: Iterable[str]) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
+def numbers_as_text(fields: Iterable[StructField]) -> StructType:
     """The schema for a reader that only passes numbers on, and so needn't parse them."""
     return StructType(
         [
             StructField(field.name, StringType())
             if isinstance(field.dataType, NumericType)
             else field
-            for field in schema
+            for field in fields
         ]
     )

@@ -5,42 +5,26 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedmill.errors import DefinitionError, OverlappingZonesError
 from feedmill.frames import local_table
 from feedmill.sources import storage
-from feedmill.sources.delimited import LOSSLESS, STANDARD, Dialect
+from feedmill.sources.delimited import LOSSLESS, STANDARD, Dialect, text_fields
 
 # Records may hold line breaks, so a reader can't split a file. This keeps each a task's worth.
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 250_000
 
-_TABLE_COLUMN = "table"
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], dialect: Dialect = STANDARD
-) -> None:
-    """Replace the ``column=value`` folders that ``rows`` fall in, and no others.
-
-    Spark stages the new files and swaps them in only once every task has succeeded.
-    """
-    writer = _writer(rows, dialect).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).save(path)
-
-
-def _writer(rows: DataFrame, dialect: Dialect):
-    options = {**dialect.write_options, "maxRecordsPerFile": MAX_RECORDS_PER_FILE}
-    return rows.write.format("csv").mode("overwrite").options(**options)
-
-
 class ProductZone:
     """Published snapshots under one location.
 
-    A staged zone keeps a table in ``<location>/table=<name>/``, and a failed write leaves the old
+    A staged zone keeps a table in ``<location>/table=<name>/``. Spark's dynamic partition overwrite
+    swaps the new files in only once every task has succeeded, so a failed write leaves the old
     snapshot in place. With ``staged=False`` the folder is ``<location>/<name>/`` and is overwritten
     directly, for loaders with fixed paths and for object-store committers that can't stage.
     """
@@ -54,36 +38,54 @@ class ProductZone:
         self.staged = staged
 
     def folder(self, table: str) -> str:
-        if not _TABLE_NAME.fullmatch(table):
-            raise DefinitionError(f"{table!r} can't be used as a table's folder name")
-        return storage.join(self.location, f"{_TABLE_COLUMN}={table}" if self.staged else table)
+        name = _checked(table)
+        return storage.join(self.location, f"table={name}" if self.staged else name)
 
     def side_folder(self, kind: str, name: str) -> str:
-        """A place for journals and quarantines. Readers of the zone skip names starting with _."""
-        return storage.join(self.location, f"_{kind}", name)
+        """A place for what isn't a snapshot. Readers of the zone skip names that start with _."""
+        return storage.join(self.location, f"_{kind}", _checked(name))
 
     def require_apart_from(self, raw_location: str) -> None:
         if storage.overlap(self.spark, self.location, raw_location):
             raise OverlappingZonesError(f"{self.location} overlaps the raw zone {raw_location}")
 
     def replace(self, table: str, rows: DataFrame, *metrics: Column) -> dict[str, int]:
-        """Make ``rows`` the table's snapshot.
+        """Make ``rows``, which may be packed, the table's snapshot.
 
         Returns ``rows_written`` and the named aggregates in ``metrics``, all measured on the way
         to the files rather than by a second scan.
         """
-        folder = self.folder(table)
         observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows_written"), *metrics)
+        observed = rows.observe(observation, *metrics) if metrics else rows
+        record = F.expr(self.dialect.record(rows.schema)).alias("record")
+        written = self.replace_together(observed.select(F.lit(table).alias("table"), record), [table])
+        return {"rows_written": written[table], **(observation.get if metrics else {})}
+
+    def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:
+        """Replace the tables with each ``record`` routed to its ``table``; return their sizes.
+
+        A staged zone computes ``records`` once for all of them.
+        """
+        folders = {table: self.folder(table) for table in tables}
+        sizes = Observation()
+        counted = records.observe(
+            sizes, *(F.count_if(F.col("table") == table).alias(table) for table in tables)
+        )
         if not self.staged:
-            _writer(observed, self.dialect).save(folder)
-            return observation.get
-        labelled = observed.select("*", F.lit(table).alias(_TABLE_COLUMN))
-        replace_partitions(labelled, self.location, [_TABLE_COLUMN], self.dialect)
-        if observation.get["rows_written"] == 0:
-            # Without a row nothing was staged, so the old snapshot is still there.
-            _writer(rows.limit(0), self.dialect).save(folder)
-        return observation.get
+            for table, folder in folders.items():
+                _text_writer(counted.where(F.col("table") == table).select("record")).save(folder)
+            return sizes.get
+        _staged_writer(counted, ["table"]).save(self.location)
+        for table, folder in folders.items():
+            if sizes.get[table] == 0:
+                # Without a record nothing was staged, so the old snapshot is still there.
+                _text_writer(local_table(self.spark, [], "record string")).save(folder)
+        return sizes.get
+
+    def replace_parts(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
+        """Replace the ``column=value`` folders of a table that ``rows`` fall in, and no others."""
+        record = self.dialect.record(field for field in rows.schema if field.name not in by)
+        _staged_writer(rows.selectExpr(f"{record} AS record", *by), by).save(self.folder(table))
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The table's snapshot; empty if it has never been published."""
@@ -91,8 +93,23 @@ class ProductZone:
             return local_table(self.spark, [], schema.toDDL())
         return self.dialect.read(self.spark, self.folder(table), schema)
 
-    def read_records(self, table: str, width: int) -> DataFrame:
+    def read_records(self, table: str, schema: StructType) -> DataFrame:
         """Each record as ``line_text``, exactly as written, even if it spans several lines."""
-        texts = StructType([StructField(f"field_{place}", StringType()) for place in range(width)])
+        texts = StructType(text_fields(schema.names))
         fields = LOSSLESS.read(self.spark, self.folder(table), texts)
-        return fields.select(self.dialect.render(F.struct("*")).alias("line_text"))
+        return fields.selectExpr(f"{self.dialect.record(texts)} AS line_text")
+
+
+def _checked(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise DefinitionError(f"{name!r} can't be used as a folder name")
+    return name
+
+
+def _text_writer(records: DataFrame) -> DataFrameWriter:
+    writer = records.write.format("text").mode("overwrite")
+    return writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+
+
+def _staged_writer(records: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    return _text_writer(records).option("partitionOverwriteMode", "dynamic").partitionBy(*by)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.errors import EmptyPointerError, MissingDeliveryError
-from feedmill.frames import collect_bounded, run_concurrently
+from feedmill.frames import collect_bounded
 from feedmill.sources import storage
 from feedmill.sources.pointer import Pointer
 
@@ -67,11 +68,11 @@ class FolderZone(RawZone):
     def lay_out(cls, feed: DataFrame, pointer: Pointer, location: str) -> FolderZone:
         """Make a new zone from landed rows. The pointer comes last, once its folders are whole."""
         zone = cls(feed.sparkSession, location)
-        run_concurrently(
-            zone.spark,
-            lambda name: rows_of(feed, name).write.parquet(zone._folder(name)),
-            delivery_names(feed),
-        )
+        feed.withColumn("folder", F.col("delivery")).write.partitionBy("folder").parquet(location)
+        for written in storage.list_names(zone.spark, location):
+            if written.startswith("folder="):
+                name = unquote(written.removeprefix("folder="))
+                storage.rename(zone.spark, storage.join(location, written), zone._folder(name))
         storage.write_new_file(zone.spark, zone.pointer_path, pointer.to_text())
         return zone
 

@@ -42,6 +42,12 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether the two locations are the same, or one lies within the other."""
     first, second = _qualified(spark, first), _qualified(spark, second)

@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 
 from feedmill.dictionary import Attribute, Subject
 from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY, HOUSEHOLD_KEY, FeedColumns
+from feedmill.functions.packing import convert_packed, packs_of, unpack
 from feedmill.functions.sql import instant_by_name
 from feedmill.operators.consumers import keyed_records
 from feedmill.operators.grouping import latest_per_key
-from feedmill.operators.projection import build_subject
+from feedmill.operators.projection import pack_subject
 from feedmill.sources.pointer import Pointer
-from feedmill.sources.product_zone import ProductZone, replace_partitions
+from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.stored_table import KeyedTable
 from feedmill.streaming.batches import StreamJob
 
@@ -33,8 +34,8 @@ class ContinuousPublisher(StreamJob):
 
     def __init__(self, feed: DataFrame, subject: Subject, location: str):
         leading = ["record_id", "delivery"]
-        super().__init__(build_subject(feed, subject, "landed_at", leading=leading), location)
-        self._table = subject.name
+        super().__init__(pack_subject(feed, subject, "landed_at", leading=leading), location)
+        self._subject = subject
         self._product = ProductZone(self.spark, location)
         self._ledger = KeyedTable(self.spark, self.folder("_published_ids"), lambda ids: ids)
 
@@ -48,23 +49,23 @@ class ContinuousPublisher(StreamJob):
             fresh = fresh.join(nearby, "record_id", "left_anti")
         fresh = fresh.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            replace_partitions(fresh, self._product.folder(self._table), ["delivery", "batch_id"])
+            self._product.replace_parts(self._subject.name, fresh, by=["delivery", "batch_id"])
             self._ledger.upsert(fresh.select("record_id"), batch_id)
         finally:
             fresh.unpersist()
 
     def result(self) -> DataFrame:
-        schema = StructType(list(self.rows.schema.toNullable())).add("batch_id", "long")
-        return self._product.read(self._table, schema).select(*self.rows.columns)
+        columns = StructType([*self.rows.schema[:2], *self._subject.schema])
+        return self._product.read(self._subject.name, columns).select(*columns.names)
 
 
 class LatestAttributes(StreamJob):
     """Keeps each consumer's newest record, by delivery and then record id, never by arrival."""
 
     def __init__(self, feed: DataFrame, attributes: Sequence[Attribute], location: str):
-        leading = [CONSUMER_KEY, "delivery", "record_id", HOUSEHOLD_KEY]
-        records = FeedColumns(feed).select(leading, attributes)
-        super().__init__(records.where("consumer_key IS NOT NULL"), location)
+        values = [HOUSEHOLD_KEY, *convert_packed(FeedColumns(feed), attributes)]
+        super().__init__(keyed_records(feed, values), location)
+        self._packs = packs_of(attributes)
         self._table = KeyedTable(self.spark, self.folder("latest"), self._newest)
 
     @staticmethod
@@ -72,11 +73,11 @@ class LatestAttributes(StreamJob):
         return latest_per_key(records, ["consumer_key"], ["delivery", "record_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(self._newest(batch), batch_id)
+        self._table.upsert(unpack(self._newest(batch), self._packs), batch_id)
 
     def result(self) -> DataFrame:
         stored = self._table.read()
-        return self.empty_batch() if stored is None else stored
+        return unpack(self.empty_batch(), self._packs) if stored is None else stored
 
 
 class LandingMonitor(StreamJob):

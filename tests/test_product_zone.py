@@ -45,7 +45,20 @@ def test_text_is_quoted_exactly_where_it_must_be(spark, tmp_path):
     zone.replace("t", table.coalesce(1))
     records = [f"{field_for(text)}|{field_for(text)}" for text in AWKWARD_TEXTS]
     assert written_text(zone.folder("t")).split("\n") == "\n".join([*records, ""]).split("\n")
-    assert rows(zone.read_records("t", 2)) == sorted(zip(records))
+    assert rows(zone.read_records("t", table.schema)) == sorted(zip(records))
+
+
+def test_packed_numbers_are_written_as_the_csv_writer_writes_columns(spark, tmp_path):
+    zone = ProductZone(spark, f"{tmp_path}/zone")
+    values = [(Decimal("0.5"), -7), (None, None), (Decimal("-0.01"), None)]
+    records = [(text, *pair, text, pair[1], text) for text in AWKWARD_TEXTS[:80] for pair in values]
+    records += [(None, None, 1, None, None, None)]
+    schema = "a string, b decimal(3,2), c tinyint, d string, e tinyint, f string"
+    table = local_table(spark, records, schema).coalesce(1)
+    zone.replace("t", table.selectExpr("a", "array(b) b", "array(c) c", "d", "array(e, c) e", "f"))
+    columns = table.selectExpr("a", "b", "c", "d", "e", "c AS again", "f")
+    columns.write.options(comment="\n", **zone.dialect.options).csv(f"{tmp_path}/plain")
+    assert written_text(zone.folder("t")) == written_text(tmp_path / "plain")
 
 
 def test_the_lossless_dialect_reads_back_every_value(spark, tmp_path):

@@ -1,3 +1,4 @@
+import json
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.errors import MissingColumnsError, MissingDeliveryError, UnknownTableError
 from feedmill.frames import local_table
+from feedmill.functions.packing import packs_of, unpack
 from feedmill.operators.backfill import backfill, read_backfill
 from feedmill.operators.gate import assess_deliveries, publish_newest_passing
 from feedmill.operators.projection import CastPolicy, Rules
@@ -16,7 +18,7 @@ from feedmill.operators.publishing import (
     serve_requests,
 )
 from feedmill.operators.quarantine import publish_clean_rows, summarize_quarantine
-from feedmill.operators.rejoin import rejoin_subjects
+from feedmill.operators.rejoin import RejoinedSubjects
 from feedmill.operators.resumable import ResumableRun
 from feedmill.operators.snapshots import summarize_snapshot
 from feedmill.sources.product_zone import ProductZone
@@ -93,7 +95,8 @@ def test_feeds_of_different_schemas_combine_and_report_what_they_lack(spark, cap
     text = make_feed(spark, [{"name": "Ona", "zip": "1.9"}])
     native = text.selectExpr("1.9D AS src_zip", "address_link", "consumer_link")
     lenient = Rules(allow_missing_sources=True)
-    table = combine_feeds({"text": text, "native": native}, PERSON, START, lenient)
+    packed = combine_feeds({"text": text, "native": native}, PERSON, START, lenient)
+    table = unpack(packed, packs_of(PERSON.attributes))
     assert rows(table, "feed", "name", "zip") == [("native", None, 1), ("text", "Ona", None)]
     assert "native lacks ['src_name']" in caplog.text
 
@@ -120,7 +123,7 @@ def test_a_lossy_row_is_quarantined_only_for_the_subject_at_fault(spark, product
     assert rows(summarize_quarantine(quarantine)) == [
         ("area", 1, "bad", 2, 3, "share_pct,a flag,same_flag")
     ]
-    assert quarantine.first().raw_values == {"src_share": "N/A", "src_flag": "Y"}
+    assert json.loads(quarantine.first().raw_values) == {"src_share": "N/A", "src_flag": "Y"}
     assert snapshot(product, AREA) == [(None,), ("blank",)]
     assert len(snapshot(product, PERSON)) == 4
 
@@ -176,7 +179,8 @@ def test_rejoining_drops_only_null_and_ambiguous_keys(spark, product):
         ],
     )
     publish_current(zone_of(feed), BOTH, product)
-    profiles, ambiguous_keys = rejoin_subjects(product, BOTH)
+    rejoined = RejoinedSubjects(product, BOTH)
+    profiles, ambiguous_keys = rejoined.profiles(), rejoined.ambiguous_keys()
     assert rows(profiles) == [("twice", "a", None, 1, 1, "Ona", None)]
     assert profiles.schema["share_pct"].dataType == AREA.schema["share_pct"].dataType
     assert rows(ambiguous_keys) == [("moved", "area"), ("moved", "person"), ("torn", "person")]
