@@ -59,7 +59,8 @@ def _publish(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
-    result = job(start_session(), options.data, **({"output_dir": options.output} if writes else {}))
+    output = {"output_dir": options.output} if writes else {}
+    result = job(start_session(), options.data, **output)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -89,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = publish.add_mutually_exclusive_group(required=True)
     tables.add_argument("--table", action="append", help="exact table name; may be repeated")
     tables.add_argument("--all", action="store_true", help="every table in the dictionary")
-    option("--load-time", type=_utc_time, help="ISO time, UTC unless it says otherwise; default now")
+    option("--load-time", type=_utc_time, help="ISO time, UTC if it has no zone; default: now")
     option("--run-id", help="keep a journal, so that a launch with this id finishes a stopped run")
     option("--direct", action="store_true", help="overwrite <product>/<table>/ without staging")
     option("--corrected-types", action="store_true", help="use the dictionary's corrected types")

@@ -62,7 +62,8 @@ class FeedColumns:
         for types, neighbours in groupby(attributes, self._types_of):
             run = list(neighbours)
             cells = array_of(self.cell(attribute).raw for attribute in run)
-            each = expression(Cell("cell", *types, name_of("cell_no", run), f"{first_no} + cell_no"))
+            label, place = name_of("cell_no", run), f"{first_no} + cell_no"
+            each = expression(Cell("cell", *types, label, place))
             # A lambda pays for each parameter on every element, used or not.
             parameters = "(cell, cell_no)" if "cell_no" in each else "cell"
             arrays.append(f"transform({cells}, {parameters} -> {each})")

@@ -33,7 +33,7 @@ class ShareVectors:
     """Consumers' area shares, with values that are missing or outside 0 to 1 set to the mean."""
 
     rows: DataFrame
-    """``consumer_key``, and the same numbers as the array ``shares`` and the vector ``features``."""
+    """``consumer_key``, and the numbers as the array ``shares`` and the vector ``features``."""
     consumers: int
     means: np.ndarray
     total_variance: float

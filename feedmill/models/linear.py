@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,8 +18,6 @@ from feedmill.frames import collect_bounded, local_table
 from feedmill.functions.sql import doubles
 from feedmill.workspace import save_table
 
-logger = logging.getLogger(__name__)
-
 # Each weight is pulled toward 0 as if by this much evidence, which matters less as data grows.
 RESPONSE_PRIOR = 10.0
 REGRESSION_PRIOR = 30.0
@@ -28,7 +25,7 @@ REGRESSION_PRIOR = 30.0
 
 @dataclass(frozen=True)
 class FlagModel:
-    """An intercept plus a weight per set flag. Flags are known by name, so their order may change."""
+    """An intercept plus a weight per set flag. Flags go by name, so their order may change."""
 
     intercept: float
     weights: Mapping[str, float]
@@ -36,7 +33,8 @@ class FlagModel:
     def value(self, flags: Sequence[Attribute]) -> Column:
         """The model's value for the column ``flags``, which numbers the given attributes."""
         weights = doubles(self.weights.get(flag.name, 0.0) for flag in flags)
-        return self.intercept + F.expr(f"aggregate(flags, 0D, (sum, flag) -> sum + {weights}[flag])")
+        total = F.expr(f"aggregate(flags, 0D, (sum, flag) -> sum + {weights}[flag])")
+        return self.intercept + total
 
     def probability(self, flags: Sequence[Attribute]) -> Column:
         return 1 / (1 + F.exp(-self.value(flags)))
@@ -63,7 +61,7 @@ def fit_classifier(examples: DataFrame, flags: Sequence[Attribute]) -> FlagModel
 
 
 def fit_regression(examples: DataFrame, flags: Sequence[Attribute], default: float) -> FlagModel:
-    """Ridge regression of ``label``, solved in one pass. Without examples it predicts ``default``."""
+    """Ridge regression of ``label`` in one pass. Without examples it predicts ``default``."""
     training = examples.where("NOT is_holdout AND label IS NOT NULL")
     count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if not spread:
@@ -84,25 +82,23 @@ def _fit(
     )
     tokens = training.selectExpr("double(label) AS label", "cast(flags AS array<string>) AS flags")
     fitted = estimator.fit(encoder.transform(tokens))
-    weights = zip((flag.name for flag in flags), fitted.coefficients.toArray().tolist(), strict=True)
-    return FlagModel(fitted.intercept, dict(weights))
+    weights = zip(flags, fitted.coefficients.toArray().tolist(), strict=True)
+    return FlagModel(fitted.intercept, {flag.name: weight for flag, weight in weights})
 
 
-def holdout_auc(scored: DataFrame) -> float | None:
-    """Log and return the chance that ``score`` ranks a held-out 1 above a held-out 0."""
+def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
+    """On the held-out labels: ``auc``, the chance that ``score`` ranks a 1 above a 0."""
     holdout = scored.where("is_holdout AND label IS NOT NULL")
     count, classes = holdout.agg(F.count("*"), F.count_distinct("label")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    auc = evaluator.evaluate(holdout) if classes == 2 else None
-    logger.info("area under the ROC curve on %d held-out consumers: %s", count, auc)
-    return auc
-
-
-def holdout_rmse(predicted: DataFrame) -> float | None:
-    """Log and return the root mean squared error of ``prediction`` on the held-out labels."""
-    holdout = predicted.where("is_holdout AND label IS NOT NULL")
-    count, error, spread = holdout.agg(
-        F.count("*"), F.expr("sqrt(avg(pow(prediction - label, 2)))"), F.stddev_pop("label")
-    ).first()
-    logger.info("error on %d held-out consumers: %s, against a spread of %s", count, error, spread)
-    return error
+    return {"held_out": count, "auc": evaluator.evaluate(holdout) if classes == 2 else None}
+
+
+def prediction_error(predicted: DataFrame) -> dict[str, float | None]:
+    """On the held-out labels: the ``rmse`` of ``prediction``, and that of the best constant."""
+    errors = predicted.where("is_holdout AND label IS NOT NULL").selectExpr(
+        "count(*) AS held_out",
+        "sqrt(avg(pow(prediction - label, 2))) AS rmse",
+        "stddev_pop(label) AS rmse_of_constant",
+    )
+    return errors.first().asDict()

@@ -27,7 +27,9 @@ class Components(NamedTuple):
     """``consumer_key`` and the centred scores ``component_1``, ``component_2`` and so on."""
 
 
-def principal_components(delivery: DataFrame, shares: Sequence[Attribute], count: int) -> Components:
+def principal_components(
+    delivery: DataFrame, shares: Sequence[Attribute], count: int
+) -> Components:
     """Spark sums the covariance matrix; only that, one row per share, is decomposed locally."""
     spark = delivery.sparkSession
     vectors = ShareVectors.of(delivery, shares)

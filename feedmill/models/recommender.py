@@ -6,7 +6,6 @@ Steck, "Embarrassingly shallow autoencoders for sparse data", 2019.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.matrices import best_unset_flags, flag_cooccurrence
 
-logger = logging.getLogger(__name__)
-
 # Each weight is pulled toward 0 as if by this many baskets.
 RIDGE = 300.0
 
@@ -52,10 +49,8 @@ class Recommender:
         """Add ``picks``: the likeliest items that aren't in ``flags``, best first."""
         return best_unset_flags(baskets, self.weights, self.base, picks)
 
-    def hit_rate(self, baskets: DataFrame, picks: int) -> float | None:
-        """Log and return how often the ``hidden`` item is among the picks."""
+    def quality(self, baskets: DataFrame, picks: int) -> dict[str, float | None]:
+        """How often the ``hidden`` item is among the picks."""
         tested = self.recommend(baskets.where("hidden IS NOT NULL"), picks)
-        is_hit = F.expr("int(array_contains(picks, hidden))")
-        count, rate = tested.agg(F.count("*"), F.avg(is_hit)).first()
-        logger.info("hit rate on %d hidden purchases: %s", count, rate)
-        return rate
+        hit_rate = "avg(int(array_contains(picks, hidden))) AS hit_rate"
+        return tested.selectExpr("count(*) AS held_out", hit_rate).first().asDict()

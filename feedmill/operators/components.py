@@ -39,8 +39,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> str:
         return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS leader)"
 
+    better_end = f"least({ranked('a')}, {ranked('b')}) AS best"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) best")
+        edges.selectExpr("explode(array(a, b)) AS node", better_end)
         .groupBy("node")
         .agg(F.min("best")["leader"].alias("component"))
     )

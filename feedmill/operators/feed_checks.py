@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute, Dictionary, describe_attributes
@@ -20,10 +20,12 @@ from feedmill.functions.columns import (
 from feedmill.functions.sql import array_of, instant_by_name, quoted
 from feedmill.operators.cells import cell_slices, converted_text, explode_slices
 from feedmill.operators.consumers import keyed_records
-from feedmill.operators.grouping import with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, with_group_totals
 from feedmill.sources.pointer import Pointer
 from feedmill.workspace import materialize
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def compare_schema(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
     """One row per column that the delivery has or the dictionary needs, with its null count."""
@@ -109,7 +111,7 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
             records,
             key="consumer",
             spread_by="record_id",
-            records=(F.sum, F.lit(1)),
+            records=GROUP_SIZE,
             kept_record_id=(F.max, "record_id"),
         )
         .where("records > 1")
@@ -139,6 +141,43 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     )
 
 
+def miscased_links(feed: DataFrame) -> DataFrame:
+    """Links that aren't in upper case, with how many rows have them and their upper-case form.
+
+    Keys are compared with case, so each of these splits a consumer or a household in two.
+    """
+    both_links = "stack(2, 'consumer', consumer_key, 'address', addr_lnk_key) AS (link_kind, link)"
+    links = materialize(
+        feed.selectExpr(CONSUMER_KEY, ADDRESS_KEY)
+        .selectExpr(both_links)
+        .groupBy("link_kind", "link")
+        .agg(F.count("*").alias("row_count")),
+        "links",
+    )
+    miscased = links.withColumn("proper_link", F.upper("link")).where("link <> proper_link")
+    proper = links.toDF("link_kind", "proper_link", "proper_rows")
+    return miscased.join(proper, ["link_kind", "proper_link"], "left").selectExpr(
+        "link_kind", "link", "row_count", "proper_link", "coalesce(proper_rows, 0) AS proper_rows"
+    )
+
+
+def landing_progress(feed: DataFrame, pointer: Pointer) -> DataFrame:
+    """How complete each announced delivery is if publishing waits a number of whole days.
+
+    There is a row for each wait that brings more rows; 0 days stands for the announcement itself.
+    """
+    announced_at = instant_by_name("delivery", pointer.announced_at)
+    days_late = f"(unix_micros(landed_at) - unix_micros({announced_at})) / {_MICROS_PER_DAY}"
+    delivery, rows = Window.partitionBy("delivery"), F.sum("new_rows")
+    landed_share = rows.over(delivery.orderBy("days_waited")) / rows.over(delivery)
+    return (
+        feed.where(F.col("delivery").isin(list(pointer.announced_at)))
+        .groupBy("delivery", F.expr(f"int(greatest(ceil({days_late}), 0)) AS days_waited"))
+        .agg(F.count("*").alias("new_rows"))
+        .withColumn("landed_share", landed_share)
+    )
+
+
 def reconcile(feed: DataFrame, pointer: Pointer) -> DataFrame:
     """One row per delivery that was announced or has landed, with its standing."""
     announced_at = pointer.announced_at

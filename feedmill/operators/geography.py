@@ -13,7 +13,7 @@ from feedmill.dictionary import Attribute, Dictionary
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
 from feedmill.functions.sql import quoted
 from feedmill.operators.consumers import consumers, latest_cells
-from feedmill.operators.grouping import with_group_totals, with_running_total
+from feedmill.operators.grouping import GROUP_SIZE, with_group_totals, with_running_total
 from feedmill.workspace import materialize
 
 
@@ -112,6 +112,6 @@ def factor_out_profiles(delivery: DataFrame, attributes: Sequence[Attribute]) ->
         key="digest",
         spread_by="consumer_key",
         profile_key=(F.min, "consumer_key"),
-        profile_size=(F.sum, F.lit(1)),
+        profile_size=GROUP_SIZE,
     ).select("consumer_key", "profile_key", "profile_size", "filled_attributes")
     return ProfileDimension(profiles, links)

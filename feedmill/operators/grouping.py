@@ -11,8 +11,9 @@ from feedmill.functions.sql import struct_of
 
 SALTS = 4096
 
-# An aggregate that gives the same result when applied to its own partial results, and its input.
-Total = tuple[Callable[[Column | str], Column], Column | str]
+# An aggregate that can be applied to its own partial results, and the SQL that it aggregates.
+Total = tuple[Callable[[Column], Column], str]
+GROUP_SIZE: Total = (F.sum, "1")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,11 +35,11 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     partial = salted.groupBy(key, "salt").agg(
-        *(aggregate(values).alias(name) for name, (aggregate, values) in totals.items())
+        *(aggregate(F.expr(value)).alias(name) for name, (aggregate, value) in totals.items())
     )
     group = Window.partitionBy(key)
     complete = partial.withColumns(
-        {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
+        {name: aggregate(F.col(name)).over(group) for name, (aggregate, _) in totals.items()}
     )
     return salted.join(complete, [key, "salt"]).drop("salt")
 

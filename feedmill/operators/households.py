@@ -41,7 +41,7 @@ class PresenceBand(NamedTuple):
 def roll_up_flags(
     delivery: DataFrame, dictionary: Dictionary, flags: Sequence[Attribute]
 ) -> DataFrame:
-    """Per household: its size, its head, and each flag as 1 if any member's is, else 0, else null."""
+    """Per household: size, head, and each flag: 1 if any member's is, else 0 if any is."""
     columns = FeedColumns(delivery)
     values = [
         ADDRESS_KEY,

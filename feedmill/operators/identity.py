@@ -6,7 +6,10 @@ connects the same keys as linking all pairs would, with one edge per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import attributes as names
@@ -14,7 +17,7 @@ from feedmill.dictionary import Dictionary
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
 from feedmill.operators.components import connected_components
 from feedmill.operators.consumers import keyed_records
-from feedmill.operators.grouping import Total, with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, Total, with_group_totals
 from feedmill.workspace import materialize
 
 _SMALLEST_KEY = (F.min, "consumer_key")
@@ -28,18 +31,18 @@ def resolve_people(feed: DataFrame, dictionary: Dictionary) -> DataFrame:
     birth = [names.BIRTH_YEAR, names.BIRTH_MONTH, names.BIRTH_DAY]
     details = dictionary.pick(names.FIRST_NAME, names.LAST_NAME, *birth)
 
-    def evidence(kind: str, detail: str) -> str:
-        is_complete = " AND ".join(
-            f"{part} IS NOT NULL" for part in (names.FIRST_NAME, *birth, detail)
-        )
-        parts = f"lower({names.FIRST_NAME}) name, {', '.join(birth)}, '{kind}' kind, {detail} detail"
-        return f"if({is_complete}, struct({parts}), NULL)"
+    def evidence(kind: str, detail: Column) -> Column:
+        parts = [F.lower(names.FIRST_NAME), *map(F.col, birth), detail]
+        is_complete = reduce(operator.and_, (part.isNotNull() for part in parts))
+        fields = (part.alias(f"part_{place}") for place, part in enumerate(parts))
+        return F.when(is_complete, F.struct(F.lit(kind).alias("kind"), *fields))
 
-    by_surname = evidence("surname", f"lower({names.LAST_NAME})")
-    by_address = evidence("address", "addr_lnk_key")
+    either = F.array(
+        evidence("surname", F.lower(names.LAST_NAME)), evidence("address", F.col("addr_lnk_key"))
+    )
     claims = materialize(
         keyed_records(feed, [ADDRESS_KEY, *FeedColumns(feed).converted(details)])
-        .selectExpr("consumer_key", f"explode(array({by_surname}, {by_address})) AS evidence")
+        .select("consumer_key", F.explode(either).alias("evidence"))
         .distinct(),
         "identity-claims",
     )
@@ -47,7 +50,7 @@ def resolve_people(feed: DataFrame, dictionary: Dictionary) -> DataFrame:
         claims.where("evidence IS NOT NULL"), "evidence", "consumer_key", anchor=_SMALLEST_KEY
     )
     keys = claims.select("consumer_key").distinct()
-    return _cluster(keys, anchored, person_key=_SMALLEST_KEY, cluster_size=(F.sum, F.lit(1)))
+    return _cluster(keys, anchored, person_key=_SMALLEST_KEY, cluster_size=GROUP_SIZE)
 
 
 def address_networks(feed: DataFrame, max_residents: int) -> DataFrame:
@@ -55,16 +58,15 @@ def address_networks(feed: DataFrame, max_residents: int) -> DataFrame:
 
     Consumers are connected by any address that at most ``max_residents`` of them have ever had.
     """
-    stays = materialize(
-        keyed_records(feed, [ADDRESS_KEY]).select("consumer_key", "addr_lnk_key").distinct(), "stays"
-    )
+    records = keyed_records(feed, [ADDRESS_KEY])
+    stays = materialize(records.select("consumer_key", "addr_lnk_key").distinct(), "stays")
     private = materialize(
         with_group_totals(
             stays.where("addr_lnk_key IS NOT NULL"),
             key="addr_lnk_key",
             spread_by="consumer_key",
             anchor=_SMALLEST_KEY,
-            residents=(F.sum, F.lit(1)),
+            residents=GROUP_SIZE,
         )
         .where(F.col("residents") <= max_residents)
         .select("consumer_key", "anchor"),
@@ -80,7 +82,7 @@ def address_networks(feed: DataFrame, max_residents: int) -> DataFrame:
         keys,
         private,
         network_key=_SMALLEST_KEY,
-        network_size=(F.sum, F.lit(1)),
+        network_size=GROUP_SIZE,
         network_addresses=(F.sum, "addresses"),
     )
 

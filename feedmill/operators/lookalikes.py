@@ -50,7 +50,7 @@ def nearest_seeds(people: DataFrame, trees: int = 8, branch_size: int = 16) -> D
 
 
 def _on_paths(rows: DataFrame, trees: int) -> DataFrame:
-    """One row per ``branch`` on the paths of ``flags``. A closing -1 gives each set its own leaf."""
+    """One row per ``branch`` on the paths of ``flags``. A final -1 gives each set a leaf."""
     shuffled = "sort_array(transform(flags, flag -> xxhash64(tree, flag)))"
     return (
         rows.selectExpr("*", f"explode(sequence(1, {trees})) AS tree")

@@ -8,7 +8,7 @@ is that of Li, Deng, Wang and Feng, "Pass-Join", 2011, with more segments for a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from feedmill.dictionary import Dictionary
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
 from feedmill.functions.sql import array_of
 from feedmill.operators.consumers import consumers
-from feedmill.operators.grouping import with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, with_group_totals
 from feedmill.workspace import materialize
 
 MAX_EDITS = 2
@@ -30,7 +30,7 @@ Alignment = tuple[int, int, int, int]
 
 
 def near_duplicate_consumers(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Pairs of consumers with one address and birth month whose names are two edits apart or less."""
+    """Pairs of consumers with one address and birth month, and names at most two edits apart."""
     block = ["addr_lnk_key", names.BIRTH_YEAR, names.BIRTH_MONTH]
     details = dictionary.pick(names.FIRST_NAME, names.LAST_NAME, *block[1:])
     people = (
@@ -49,13 +49,15 @@ def near_duplicate_consumers(delivery: DataFrame, dictionary: Dictionary) -> Dat
 def similar_names(people: DataFrame) -> DataFrame:
     """All pairs of ``key`` within a ``block`` whose ``name`` is at most two edits apart."""
     people = materialize(people, "names")
-    accompanied = with_group_totals(people, "block", "key", size=(F.sum, F.lit(1))).where("size > 1")
-    people = materialize(accompanied.drop("size"), "names")
+    # Most people are alone in their block, and need no signatures.
+    sized = with_group_totals(people, "block", "key", block_size=GROUP_SIZE)
+    people = materialize(sized.where("block_size > 1").drop("block_size"), "names")
 
     spellings = people.select("block", "name").distinct()
     unmoved = [alignment for alignment in _alignments() if alignment[2:] == (0, 0)]
     shorter = _with_signatures(spellings, unmoved)
-    longer = _with_signatures(spellings, list(_alignments())).withColumnRenamed("name", "other_name")
+    longer = _with_signatures(spellings, _alignments()).withColumnRenamed("name", "other_name")
+    # Spark doesn't foresee how signatures multiply the rows, and might broadcast them.
     matches = (
         shorter.join(longer.hint("merge"), ["signature", "block"])
         .where("length(name) < length(other_name) OR name <= other_name")
@@ -87,7 +89,7 @@ def _alignments() -> Iterator[Alignment]:
                 yield first, second, shift, growth
 
 
-def _with_signatures(spellings: DataFrame, alignments: list[Alignment]) -> DataFrame:
+def _with_signatures(spellings: DataFrame, alignments: Iterable[Alignment]) -> DataFrame:
     """Per alignment, a hash of the undamaged text before, between and after the two segments."""
     options = array_of(f"struct{alignment}" for alignment in alignments)
     original_length = "(length(name) - growth)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.dictionary import Attribute, attribute_table, describe_attributes
 from feedmill.frames import local_table
 from feedmill.functions.columns import FeedColumns
-from feedmill.operators.cells import raw_value_counts
+from feedmill.operators.cells import cell_slices, converted_text, explode_slices, raw_value_counts
 from feedmill.operators.consumers import consumers
 from feedmill.sources.raw_zone import delivery_sizes
 
@@ -74,6 +74,40 @@ def code_lists(delivery: DataFrame, codes: Sequence[Attribute]) -> DataFrame:
     )
 
 
+def redundancies(delivery: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """The attributes that are empty, or that equal an earlier one on every row.
+
+    Columns aren't compared in pairs. Each is reduced to the sum of a 64-bit hash of its filled
+    cells and their record ids, which unequal columns share only by a negligible chance.
+    """
+    cells = explode_slices(cell_slices(delivery, attributes, ["record_id"]))
+    fingerprints = (
+        describe_attributes(cells.where("raw IS NOT NULL"), attributes)
+        .withColumn("value", F.expr(converted_text(attributes)))
+        .groupBy("attribute_no")
+        .agg(
+            F.count("value").alias("non_null"),
+            F.sum(
+                F.expr("cast(if(value IS NULL, NULL, xxhash64(record_id, value)) AS decimal(28))")
+            ).alias("fingerprint"),
+        )
+    )
+    alike = Window.partitionBy("fingerprint").orderBy("attribute_no")
+    return (
+        attribute_table(delivery.sparkSession, attributes)
+        .join(fingerprints, "attribute_no", "left")
+        .withColumn("first_alike", F.first("output_name").over(alike))
+        .where("fingerprint IS NULL OR first_alike <> output_name")
+        .selectExpr(
+            "output_name",
+            "subject",
+            "if(fingerprint IS NULL, 'empty', 'copy') AS finding",
+            "if(fingerprint IS NULL, NULL, first_alike) AS copy_of",
+            "coalesce(non_null, 0) AS non_null",
+        )
+    )
+
+
 def drift(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     """The total variation distance of each attribute's values from the delivery before."""
     sizes = delivery_sizes(feed)

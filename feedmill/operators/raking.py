@@ -50,7 +50,8 @@ def _fit_locally(cells: list[Row], dimension_count: int, passes: int) -> list[tu
 
     def categories(dimension: int) -> np.ndarray:
         numbers: dict[object, int] = {}
-        return np.array([numbers.setdefault(row.cell[dimension], len(numbers)) for row in cells], int)
+        values = (row.cell[dimension] for row in cells)
+        return np.fromiter((numbers.setdefault(value, len(numbers)) for value in values), int)
 
     weights = np.ones(len(cells))
     for category in [categories(dimension) for dimension in range(dimension_count)] * passes:
@@ -68,8 +69,8 @@ def _fit_in_spark(cells: DataFrame, dimensions: Sequence[str], passes: int) -> D
             key="category",
             spread_by="cell",
             target=(F.sum, "population"),
-            reached=(F.sum, F.expr("weight * members")),
+            reached=(F.sum, "weight * members"),
         )
-        scaled = margins.withColumn("weight", F.expr("if(members > 0, weight * target / reached, 0)"))
-        cells = materialize(scaled.select(*cells.columns), "raking")
+        scaled = F.expr("if(members > 0, weight * target / reached, 0)")
+        cells = materialize(margins.withColumn("weight", scaled).select(*cells.columns), "raking")
     return cells

@@ -1,4 +1,4 @@
-"""Checks that values make sense together: shares that add up, and birth dates that exist."""
+"""Checks that values make sense together: shares, birth dates and postal addresses."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from feedmill.dictionary import Attribute, Dictionary
 from feedmill.functions.columns import FeedColumns
 from feedmill.functions.sql import literal
 from feedmill.operators.consumers import consumers
+from feedmill.workspace import materialize
 
 EARLIEST_BIRTH = date(1900, 1, 1)
 
@@ -75,3 +76,34 @@ def birth_dates(delivery: DataFrame, dictionary: Dictionary, today: date) -> Dat
             (F.abs(age - F.col(names.AGE_CODE)) <= 2).alias("code_agrees"),
         )
     )
+
+
+def misplaced_consumers(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Consumers whose city and state, case aside, aren't what most in their postal code have."""
+    address = dictionary.pick(names.POSTAL_CODE, names.STATE, names.CITY)
+    values = FeedColumns(delivery).converted(attribute.corrected() for attribute in address)
+    place = F.struct(F.upper(names.STATE).alias("state"), F.upper(names.CITY).alias("city"))
+    people = materialize(consumers(delivery, values).dropna().withColumn("place", place), "places")
+    majorities = materialize(
+        people.groupBy(names.POSTAL_CODE, "place")
+        .agg(F.count("*").alias("residents"))
+        .groupBy(names.POSTAL_CODE)
+        .agg(
+            F.max_by("place", "residents").alias("usual"),
+            F.expr("max(residents) / sum(residents) AS usual_share"),
+        )
+        .where("usual_share > 0.5 AND usual_share < 1"),
+        "usual-places",
+    )
+    # Both sides are stored, which lets adaptive execution split a crowded postal code.
+    return (
+        people.join(majorities, names.POSTAL_CODE)
+        .where("place <> usual")
+        .selectExpr(
+            "consumer_key",
+            *(attribute.column for attribute in address),
+            "usual.state AS usual_state",
+            "usual.city AS usual_city",
+            "usual_share",
+        )
+    )

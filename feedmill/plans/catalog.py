@@ -17,11 +17,11 @@ from feedmill.plans.publishing import jobs as publishing
 from feedmill.plans.quality import jobs as quality
 from feedmill.streaming import jobs as streaming
 
-_MODULES = publishing, previews, exports, quality, history, marketing, identity, modelling, streaming
+_AREAS = publishing, previews, exports, quality, history, marketing, identity, modelling, streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in _MODULES
+    for module in _AREAS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -29,7 +29,9 @@ PRESENCE_FAMILIES = (
 PRESENCE_GENDERS = ("M", "F", "U")
 
 
-def household_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def household_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the interests with one row per household instead of one per person."""
     tables = FeedTables(spark, data_dir, output_dir)
     interests = tables.dictionary.subject(INTERESTS).attributes
@@ -48,9 +50,9 @@ def household_mailing_list(
     """Export one addressee per household of mail buyers with an interest, in better-off areas."""
     tables = FeedTables(spark, data_dir, output_dir)
     interests = tables.dictionary.in_groups(interest_group)
-    audience = households.mailing_list(tables.current_rows, tables.dictionary, interests, min_income)
-    tables.product.replace("mailing_list", audience)
-    return tables.product.read("mailing_list", audience.schema)
+    chosen = households.mailing_list(tables.current_rows, tables.dictionary, interests, min_income)
+    tables.product.replace("mailing_list", chosen)
+    return tables.product.read("mailing_list", chosen.schema)
 
 
 def age_gender_presence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Train on the current delivery and score it. Predictive jobs log their held-out quality."""
+"""Train on the current delivery and score it. Predictive jobs report held-out quality."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import attributes as names
+from feedmill.frames import local_table
 from feedmill.functions.columns import FeedColumns, name_of
 from feedmill.models import linear
 from feedmill.models.examples import ShareVectors, flag_examples
@@ -17,6 +20,8 @@ from feedmill.plans.as_of import AS_OF
 from feedmill.sources.tables import INTERESTS, POPULATION, PURCHASES, SHARES, FeedTables
 from feedmill.workspace import save_table
 
+logger = logging.getLogger(__name__)
+
 
 def mail_response_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -32,13 +37,15 @@ def mail_response_model(
     model.save(spark, tables.output("response_model"))
     score = model.probability(interests).alias("score")
     scored = examples.select("consumer_key", "label", "is_holdout", score)
-    linear.holdout_auc(scored)
+    _report(tables, "response_model_quality", linear.ranking_quality(scored))
     return scored
 
 
-def impute_birth_year(spark: SparkSession, data_dir: str, this_year: int = AS_OF.year) -> DataFrame:
+def impute_birth_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, this_year: int = AS_OF.year
+) -> DataFrame:
     """Estimate every consumer's birth year from their interests and purchases."""
-    tables = FeedTables(spark, data_dir)
+    tables = FeedTables(spark, data_dir, output_dir)
     flags = tables.dictionary.subject(INTERESTS).flags + tables.dictionary.subject(PURCHASES).flags
     delivered = FeedColumns(tables.feed).converted([tables.dictionary[names.BIRTH_YEAR]])
     year, first_year = F.col(names.BIRTH_YEAR).cast("int"), EARLIEST_BIRTH.year
@@ -49,7 +56,7 @@ def impute_birth_year(spark: SparkSession, data_dir: str, this_year: int = AS_OF
     model = linear.fit_regression(examples, flags, default=(first_year + this_year) / 2)
     prediction = F.least(F.greatest(model.value(flags), F.lit(first_year)), F.lit(this_year))
     predicted = examples.withColumn("prediction", prediction)
-    linear.holdout_rmse(predicted)
+    _report(tables, "birth_year_quality", linear.prediction_error(predicted))
     return predicted.selectExpr(
         "consumer_key", "label AS known_year", "is_holdout", "prediction AS predicted_year"
     )
@@ -81,17 +88,25 @@ def population_components(
     return loadings
 
 
-def recommend_purchase_categories(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFrame:
+def recommend_purchase_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, picks: int = 5
+) -> DataFrame:
     """Recommend to each buyer the purchase categories that they are most likely to add."""
-    tables = FeedTables(spark, data_dir)
+    tables = FeedTables(spark, data_dir, output_dir)
     purchases = tables.dictionary.subject(PURCHASES).flags
     buyers = flag_examples(tables.current_rows, purchases).where("size(flags) > 0")
     baskets = hide_one_purchase(buyers).select("consumer_key", "flags", "hidden")
 
     model = Recommender.fit(baskets, len(purchases))
-    model.hit_rate(baskets, picks)
-    return (
-        model.recommend(baskets, picks)
-        .selectExpr("consumer_key", "posexplode(picks) AS (place, pick)")
-        .selectExpr("consumer_key", "place + 1 pick_rank", f"{name_of('pick', purchases)} output_name")
+    _report(tables, "recommendation_quality", model.quality(baskets, picks))
+    picked = model.recommend(baskets, picks).selectExpr("*", "posexplode(picks) AS (place, pick)")
+    return picked.selectExpr(
+        "consumer_key", "place + 1 AS pick_rank", f"{name_of('pick', purchases)} AS output_name"
     )
+
+
+def _report(tables: FeedTables, name: str, measures: dict[str, float | None]) -> None:
+    """Log the measures, and store them under ``name`` beside the job's other output."""
+    logger.info("%s: %s", name, measures)
+    report = local_table(tables.spark, measures.items(), "measure string, value double")
+    save_table(report.coalesce(1), tables.output(name))

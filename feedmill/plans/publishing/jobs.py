@@ -16,11 +16,18 @@ from feedmill.functions.folding import fold_numbers, joined_texts
 from feedmill.functions.sql import quoted
 from feedmill.operators.backfill import backfill, read_backfill
 from feedmill.operators.gate import publish_newest_passing
-from feedmill.operators.projection import Rules
-from feedmill.operators.publishing import combine_feeds, publish, publish_current, serve_requests
+from feedmill.operators.projection import DEFAULT_RULES, CastPolicy, Rules
+from feedmill.operators.publishing import (
+    combine_feeds,
+    publish,
+    publish_current,
+    publish_table,
+    serve_requests,
+)
 from feedmill.operators.quarantine import publish_clean_rows, summarize_quarantine
 from feedmill.plans.as_of import AS_OF
 from feedmill.sources.delimited import numbers_as_text, text_fields
+from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import Delivery, FolderZone
 from feedmill.sources.tables import (
     AGES,
@@ -31,6 +38,7 @@ from feedmill.sources.tables import (
     SHARES,
     FeedTables,
 )
+from feedmill.workspace import fresh_folder
 
 AFFLUENCE_GROUPS = ("income_amount", "income_source", "investing", "travel", "card_count")
 # The prefixes of the feed's two large families of coded columns.
@@ -80,6 +88,27 @@ def publish_individual(
     return _publish_typed(tables, tables.dictionary.subject(INDIVIDUAL), load_time)
 
 
+def publish_from_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_time: datetime = AS_OF,
+    table: str = INDIVIDUAL,
+) -> DataFrame:
+    """Publish a table the whole way from a pointer file and delivery folders to a plain folder.
+
+    The raw zone is laid out first, with the columns that the table needs.
+    """
+    tables = FeedTables(spark, data_dir, output_dir)
+    subject = tables.dictionary.subject(table)
+    sources = {*DEFAULT_RULES.links, *(attribute.source for attribute in subject.attributes)}
+    feed = tables.feed.select("delivery", *sorted(sources))
+    raw = FolderZone.lay_out(feed, tables.pointer, fresh_folder(spark, "raw"))
+    product = ProductZone(spark, tables.product.location, staged=False)
+    publish_table(raw, product, table, tables.dictionary, load_time)
+    return product.read(table, subject.schema)
+
+
 def publish_corrected_individual(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = AS_OF
 ) -> DataFrame:
@@ -107,6 +136,17 @@ def publish_typed_individual(
     return tables.product.read(subject.name, subject.schema)
 
 
+def publish_legacy_individual(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = AS_OF
+) -> DataFrame:
+    """Publish the typed delivery's individuals with wrapping casts, as older loads did."""
+    tables = FeedTables(spark, data_dir, output_dir)
+    subject = tables.dictionary.subject(INDIVIDUAL)
+    rules = Rules(cast_policy=CastPolicy.LEGACY)
+    publish(Delivery("typed_feed", tables.typed_feed), subject, tables.product, load_time, rules)
+    return tables.product.read(subject.name, subject.schema)
+
+
 def publish_typed_shares(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = AS_OF
 ) -> DataFrame:
@@ -151,8 +191,9 @@ def publish_all_with_metrics(
             + (rows_read, load.rows_written, load.null_keys, load.null_cells)
             for load in loads
         ],
-        "subject string, delivery string, cret_ts timestamp, input_columns int, output_columns int, "
-        "rows_read bigint, rows_written bigint, null_keys bigint, null_cells bigint",
+        "subject string, delivery string, cret_ts timestamp, "
+        "input_columns int, output_columns int, rows_read bigint, rows_written bigint, "
+        "null_keys bigint, null_cells bigint",
     )
 
 
@@ -191,12 +232,10 @@ def backfill_deliveries(
     return fold_numbers(read_backfill(subject, tables.product), subject.numbers)
 
 
-def scan_current_delivery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scan_current_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the feed out as delivery folders with a pointer file, and read the current folder."""
-    tables = FeedTables(spark, data_dir, output_dir)
-    zone = FolderZone.lay_out(tables.feed, tables.pointer, tables.output("raw"))
+    tables = FeedTables(spark, data_dir)
+    zone = FolderZone.lay_out(tables.feed, tables.pointer, fresh_folder(spark, "raw"))
     rows = zone.current().rows
     names = sorted(rows.columns)
     return rows.selectExpr(

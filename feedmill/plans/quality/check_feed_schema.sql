@@ -1,13 +1,13 @@
 WITH offered AS (
     SELECT 'consumer_feed' AS feed, column_name, column_type, null_rows
     FROM (DESCRIBE consumer_feed) JOIN (
-        UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL) FROM consumer_feed)
+        UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM consumer_feed)
         ON COLUMNS(*) INTO NAME column_name VALUE null_rows
     ) USING (column_name)
     UNION ALL
     SELECT 'typed_feed', column_name, column_type, null_rows
     FROM (DESCRIBE typed_feed) JOIN (
-        UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL) FROM typed_feed)
+        UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM typed_feed)
         ON COLUMNS(*) INTO NAME column_name VALUE null_rows
     ) USING (column_name)
 ),

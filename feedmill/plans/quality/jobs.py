@@ -52,6 +52,23 @@ def reconcile_pointer(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.reconcile(tables.feed, tables.pointer)
 
 
+def check_link_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List links delivered in the wrong case, which split one consumer or household into two."""
+    return feed_checks.miscased_links(FeedTables(spark, data_dir).feed)
+
+
+def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each delivery has landed by each day after it was announced."""
+    tables = FeedTables(spark, data_dir)
+    return feed_checks.landing_progress(tables.feed, tables.pointer)
+
+
+def check_postal_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find consumers whose city or state doesn't fit their postal code, and suggest the repair."""
+    tables = FeedTables(spark, data_dir)
+    return value_checks.misplaced_consumers(tables.current_rows, tables.dictionary)
+
+
 def check_share_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that shares add up, and spot deliveries that switch from fractions to percent."""
     distributions = {
@@ -74,6 +91,12 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.drop("subject")
 
 
+def lost_value_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """List the values that each attribute of the current delivery loses most, for the supplier."""
+    tables = FeedTables(spark, data_dir)
+    return conversion_audits.commonest_losses(tables.current_rows, tables.dictionary.numbers, top)
+
+
 def type_fit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the narrowest type that holds 99% of each numeric attribute's delivered values."""
     tables = FeedTables(spark, data_dir)
@@ -99,6 +122,12 @@ def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_lists(tables.current_rows, codes)
 
 
+def redundant_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find attributes that are empty or copy another, which points to mistakes in the mapping."""
+    tables = FeedTables(spark, data_dir)
+    return profiles.redundancies(tables.current_rows, tables.dictionary.attributes)
+
+
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each attribute's values and fill shift from one delivery to the next."""
     tables = FeedTables(spark, data_dir)
@@ -124,7 +153,8 @@ def approx_audience_reach(
 ) -> DataFrame:
     """Store a sketch of each interest's households per delivery, and estimate reach from those."""
     tables = FeedTables(spark, data_dir, output_dir)
-    sketches = estimates.reach_sketches(tables.feed, tables.dictionary.subject(INTERESTS).attributes)
+    interests = tables.dictionary.subject(INTERESTS).attributes
+    sketches = estimates.reach_sketches(tables.feed, interests)
     return estimates.estimate_reach(save_table(sketches, tables.output("reach_sketches")))
 
 

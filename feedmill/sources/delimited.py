@@ -54,7 +54,7 @@ class Dialect:
         options = {**self.options, "comment": "\n"}
         pairs = ", ".join(literal(text) for option in options.items() for text in option)
         fields = f"to_csv({struct_of(columns)}, map({pairs}))"
-        # The encoder takes a lone null for an empty line and gives nothing, which would drop a field.
+        # The encoder takes a lone null for an empty line and gives no field at all.
         return fields if len(columns) > 1 else f"if({quoted(columns[0])} IS NULL, '', {fields})"
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -57,8 +57,8 @@ class ProductZone:
         """
         observation = Observation()
         observed = rows.observe(observation, *metrics) if metrics else rows
-        record = F.expr(self.dialect.record(rows.schema)).alias("record")
-        written = self.replace_together(observed.select(F.lit(table).alias("table"), record), [table])
+        records = observed.selectExpr(f"{self.dialect.record(rows.schema)} AS record")
+        written = self.replace_together(records.withColumn("table", F.lit(table)), [table])
         return {"rows_written": written[table], **(observation.get if metrics else {})}
 
     def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:

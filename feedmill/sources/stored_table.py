@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sources import storage
 
-_COMMIT = re.compile(r"(?P<kind>full|changes)-(?P<label>.+)")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class _Commit(NamedTuple):
+    label: str
+    is_full: bool
+    folder: str
 
 
 class StoredTable:
@@ -27,42 +34,40 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         live = self._live_commits()
-        return live[-1]["label"] if live else None
-
-    def has(self, label: str) -> bool:
-        """Whether the commit of this label, or a later one, has been made."""
-        last = self.last_label()
-        return last is not None and label <= last
+        return live[-1].label if live else None
 
     def commit(self, label: str, rows: DataFrame, full: bool = True) -> None:
-        if not self.has(label):
-            name = f"{'full' if full else 'changes'}-{label}"
-            rows.write.mode("overwrite").parquet(storage.join(self.location, name))
+        last = self.last_label()
+        if last is None or label > last:
+            name = f"{'full' if full else 'changes'}-{quote(label, safe='')}"
+            writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
+            writer.parquet(storage.join(self.location, name))
 
     def read(self) -> DataFrame | None:
         """The rows of the last full commit and of all changes since; None before the first."""
-        folders = [storage.join(self.location, commit[0]) for commit in self._live_commits()]
+        folders = [commit.folder for commit in self._live_commits()]
         return self.spark.read.parquet(*folders) if folders else None
 
     def expired(self) -> list[str]:
         """The folders of commits that a later full commit has made unnecessary."""
         live = self._live_commits()
-        return [
-            storage.join(self.location, commit[0])
-            for commit in self._attempts()
-            if live and commit["label"] < live[0]["label"]
-        ]
-
-    def _attempts(self) -> list[re.Match]:
-        matches = map(_COMMIT.fullmatch, storage.list_names(self.spark, self.location))
-        return sorted(filter(None, matches), key=lambda commit: commit["label"])
-
-    def _live_commits(self) -> list[re.Match]:
+        return [old.folder for old in self._attempts() if live and old.label < live[0].label]
+
+    def _attempts(self) -> list[_Commit]:
+        attempts = []
+        for name in storage.list_names(self.spark, self.location):
+            kind, _, label = name.partition("-")
+            if kind in ("full", "changes"):
+                folder = storage.join(self.location, name)
+                attempts.append(_Commit(unquote(label), kind == "full", folder))
+        return sorted(attempts)
+
+    def _live_commits(self) -> list[_Commit]:
         live = []
         for commit in reversed(self._attempts()):
-            if storage.exists(self.spark, storage.join(self.location, commit[0], "_SUCCESS")):
+            if storage.exists(self.spark, storage.join(commit.folder, "_SUCCESS")):
                 live.append(commit)
-                if commit["kind"] == "full":
+                if commit.is_full:
                     break
         return live[::-1]
 

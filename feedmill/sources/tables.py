@@ -21,6 +21,9 @@ SHARES = "hshld_pct_dtl"
 AGES = "age_dtl"
 INDIVIDUAL = "indiv_dtl"
 
+# A backlog is worked off in batches of this size, so that a stop costs one batch at most.
+MAX_FILES_PER_BATCH = 10_000
+
 DICTIONARY_SCHEMA = (
     "output_name string, subject string, col_pos int, source_column string, "
     "target_type string, corrected_type string, attribute_group string"
@@ -101,4 +104,5 @@ class FeedTables:
         if not storage.is_folder(self.spark, path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
             path = storage.join(self.data_dir, f"{{{table}}}.parquet")
-        return self.spark.readStream.schema(schema).parquet(path)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        return reader.schema(schema).parquet(path)

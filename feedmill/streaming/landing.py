@@ -147,7 +147,8 @@ class AddressChanges(StreamJob):
         records = batch
         stored = self._table.read()
         if stored is not None:
-            known = stored.join(batch.select("consumer_key").distinct(), "consumer_key", "left_semi")
+            mentioned = batch.select("consumer_key").distinct()
+            known = stored.join(mentioned, "consumer_key", "left_semi")
             records = batch.unionByName(known.select("consumer_key", F.inline("sightings")))
         rows = self._trace(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._table.upsert(rows, batch_id)

@@ -25,7 +25,7 @@ def test_salted_totals_equal_a_window(skewed):
     keyed = skewed.withColumn("key", F.struct("key"))
     group = Window.partitionBy("key")
     expected = keyed.select("id", F.min("value").over(group), F.count("*").over(group))
-    totals = with_group_totals(keyed, "key", "id", low=(F.min, "value"), size=(F.sum, F.lit(1)))
+    totals = with_group_totals(keyed, "key", "id", low=(F.min, "value"), size=(F.sum, "1"))
     assert rows(totals, "id", "low", "size") == rows(expected)
 
 

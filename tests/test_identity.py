@@ -52,8 +52,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = [(node, node + 1) for node in range(999)]
     hub = [(5000, node) for node in range(2000, 3000)]
     edges = [*chain, *hub, (7000, 7001), (7001, 7000), (9000, 9000)]
+    components = connected_components(local_table(spark, edges, "a int, b int"))
     members = {}
-    for node, component in connected_components(local_table(spark, edges, "a int, b int")).collect():
+    for node, component in components.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [
         list(range(1000)),

@@ -33,7 +33,10 @@ def test_responders_outscore_others_and_the_saved_model_agrees(spark, large_data
     assert scored.score.between(0, 1).all()
     assert (scored.is_holdout == scored.consumer_key.str[-1].isin(list("012"))).all()
     others, responders = (scored.query(f"is_holdout and label == {n}").score.values for n in (0, 1))
-    assert (np.sign(responders[:, None] - others).mean() + 1) / 2 >= 0.66
+    auc = (np.sign(responders[:, None] - others).mean() + 1) / 2
+    assert auc >= 0.66
+    reported = dict(spark.read.parquet(f"{tmp_path}/response_model_quality").collect())
+    assert reported["auc"] == pytest.approx(auc, abs=0.005)
 
     tables = FeedTables(spark, large_data_dir)
     reordered = tables.dictionary.subject("hshld_int_dtl").attributes[::-1]
@@ -69,7 +72,7 @@ def test_models_are_constant_without_anything_to_learn(spark, examples):
     table = local_table(spark, examples, EXAMPLES)
     assert linear.fit_classifier(table, AREA.flags).weights == {}
     assert linear.fit_regression(table, AREA.flags, default=1) == linear.FlagModel(1, {})
-    assert linear.holdout_auc(table.withColumn("score", F.lit(0.5))) is None
+    assert linear.ranking_quality(table.withColumn("score", F.lit(0.5)))["auc"] is None
 
 
 def test_segments_are_tight_and_stable(spark, large_data_dir, dictionary, people, tmp_path):

@@ -52,7 +52,12 @@ def test_consumers_are_reduced_before_their_only_shuffle(spark, data_dir, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["fuzzy_duplicate_consumers", "lookalike_responders", "stratified_mail_sample", "delivery_diff"],
+    [
+        "fuzzy_duplicate_consumers",
+        "lookalike_responders",
+        "stratified_mail_sample",
+        "delivery_diff",
+    ],
 )
 def test_nothing_is_paired_blindly_or_gathered_in_one_task(spark, data_root, job):
     plan = physical_plan(JOBS[job](spark, str(data_root / "sf0.001")))

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from feedmill.errors import MissingColumnsError, MissingDeliveryError, UnknownTableError
 from feedmill.frames import local_table
 from feedmill.functions.packing import packs_of, unpack
+from feedmill.functions.sql import instant
 from feedmill.operators.backfill import backfill, read_backfill
 from feedmill.operators.gate import assess_deliveries, publish_newest_passing
 from feedmill.operators.projection import CastPolicy, Rules
 from feedmill.operators.publishing import (
     combine_feeds,
+    publish,
     publish_current,
     publish_table,
     serve_requests,
@@ -21,9 +24,21 @@ from feedmill.operators.quarantine import publish_clean_rows, summarize_quaranti
 from feedmill.operators.rejoin import RejoinedSubjects
 from feedmill.operators.resumable import ResumableRun
 from feedmill.operators.snapshots import summarize_snapshot
+from feedmill.plans.catalog import JOBS
 from feedmill.sources.product_zone import ProductZone
-from feedmill.sources.raw_zone import TableZone
-from tests.support import AREA, PERSON, SMALL_DICTIONARY, START, make_feed, make_pointer, rows
+from feedmill.sources.raw_zone import Delivery, TableZone
+from feedmill.sources.tables import FeedTables
+from tests.support import (
+    AREA,
+    PERSON,
+    SMALL_DICTIONARY,
+    START,
+    make_feed,
+    make_pointer,
+    rows,
+    settings,
+    written_text,
+)
 
 BOTH = [AREA, PERSON]
 
@@ -116,7 +131,9 @@ def test_a_stopped_run_finishes_from_its_own_delivery_and_load_time(spark, produ
     assert rows(restarted.finished_tables(), "subject", "attempt") == [("area", 1), ("person", 2)]
 
 
-def test_a_lossy_row_is_quarantined_only_for_the_subject_at_fault(spark, product):
+@pytest.mark.parametrize("staged", [True, False])
+def test_a_lossy_row_is_quarantined_only_for_the_subject_at_fault(spark, tmp_path, staged):
+    product = ProductZone(spark, str(tmp_path), staged=staged)
     bad = {"record_id": 1, "key": "bad", "share_pct": "N/A", "a_flag": "Y"}
     feed = make_feed(spark, [bad, bad, {"key": "blank", "share_pct": " "}, {"a_flag": "1"}])
     quarantine = publish_clean_rows(zone_of(feed), BOTH, product, START)
@@ -184,3 +201,35 @@ def test_rejoining_drops_only_null_and_ambiguous_keys(spark, product):
     assert rows(profiles) == [("twice", "a", None, 1, 1, "Ona", None)]
     assert profiles.schema["share_pct"].dataType == AREA.schema["share_pct"].dataType
     assert rows(ambiguous_keys) == [("moved", "area"), ("moved", "person"), ("torn", "person")]
+
+
+@pytest.mark.parametrize(
+    ("feed", "table"),
+    [("typed_feed", "indiv_dtl"), ("typed_feed", "hshld_pct_dtl"), ("consumer_feed", "indiv_dtl")]
+    + [("consumer_feed", name) for name in ("age_dtl", "hshld_purchs_dtl", "poptn_dtl")],
+)
+def test_legacy_snapshots_equal_plain_casts_through_the_csv_writer(
+    spark, data_root, dictionary, product, tmp_path, feed, table
+):
+    delivery = spark.read.parquet(f"{data_root}/sf0.001/{feed}.parquet")
+    subject = dictionary.subject(table)
+    header = ["consumer_link", instant(START), "'VENDOR' a", "'VENDOR' b", "address_link c"]
+    casts = [f"cast({cell.source} AS {cell.type}) {cell.column}" for cell in subject.attributes]
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        plain = delivery.selectExpr(*header, "address_link", "'Y'", *casts)
+        plain.write.csv(f"{tmp_path}/plain", sep="|")
+    publish(Delivery(feed, delivery), subject, product, START, Rules(cast_policy=CastPolicy.LEGACY))
+    published, expected = written_text(product.folder(table)), written_text(tmp_path / "plain")
+    assert published.split("\n") == expected.split("\n")
+
+
+def test_the_legacy_table_differs_from_the_safe_one_just_where_reported(spark, data_dir):
+    def postal_codes(job):
+        return Counter(row.postl_cd for row in JOBS[job](spark, data_dir).collect())
+
+    copies = Counter(row.record_id for row in FeedTables(spark, data_dir).typed_feed.collect())
+    reported = Counter()
+    for cell in JOBS["legacy_cast_differences"](spark, data_dir).collect():
+        reported[cell.legacy_value] += copies[cell.record_id] * (cell.output_name == "postl_cd")
+    wrapped = postal_codes("publish_legacy_individual") - postal_codes("publish_typed_individual")
+    assert wrapped == reported != Counter()

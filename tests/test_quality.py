@@ -1,5 +1,5 @@
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,7 +8,7 @@ from feedmill.dictionary import Attribute
 from feedmill.operators import conversion_audits, estimates, feed_checks, profiles, value_checks
 from feedmill.plans.expected import with_shared_tables
 from feedmill.plans.quality import jobs
-from tests.support import SMALL_DICTIONARY, make_feed, make_pointer, rows, run_sql
+from tests.support import SMALL_DICTIONARY, START, make_feed, make_pointer, rows, run_sql
 
 NAME, ZIP, SHARE, FLAG = SMALL_DICTIONARY.pick("name", "zip", "share_pct", "a flag")
 
@@ -22,6 +22,51 @@ def test_losses_are_told_apart_by_cause(spark):
     ]
 
 
+def test_the_commonest_lost_values_are_listed_first(spark):
+    values = ["Y", " Y", "300", "300", "300", "N", "1", "1", "1", "1", " ", None]
+    feed = make_feed(spark, [{"zip": value} for value in values])
+    assert rows(conversion_audits.commonest_losses(feed, [ZIP, SHARE], top=2)) == [
+        ("zip", "tinyint", "300", 3, 1),
+        ("zip", "tinyint", "Y", 2, 2),
+    ]
+
+
+def test_a_copy_must_agree_row_by_row(spark):
+    records = [{"a_flag": "1", "zip": "0", "name": "1"}, {"a_flag": "00", "zip": "1", "name": "0"}]
+    feed = make_feed(spark, [*records, {"share_pct": "N/A"}])
+    assert rows(profiles.redundancies(feed, SMALL_DICTIONARY.attributes).drop("subject")) == [
+        ("name", "copy", "a flag", 2),
+        ("same_flag", "copy", "a flag", 2),
+        ("share_pct", "empty", None, 0),
+    ]
+
+
+def test_a_miscased_link_is_matched_with_its_own_kind(spark):
+    records = [{"key": "c1", "address": "c1"}, {"key": " C1"}, {"key": "C1"}, {"key": "12"}, {}]
+    assert rows(feed_checks.miscased_links(make_feed(spark, records))) == [
+        ("address", "c1", 1, "C1", 0),
+        ("consumer", "c1", 1, "C1", 2),
+    ]
+
+
+def test_a_row_that_lands_a_moment_late_needs_a_day_more(spark):
+    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=9)]
+    records = [{"landed_at": START + delay} for delay in delays] + [{"delivery": "unannounced"}]
+    assert rows(feed_checks.landing_progress(make_feed(spark, records), make_pointer("d1"))) == [
+        ("d1", 0, 2, 0.5),
+        ("d1", 1, 1, 0.75),
+        ("d1", 8, 1, 1.0),
+    ]
+
+
+def test_only_a_majority_says_where_a_postal_code_lies(spark, dictionary):
+    homes = ["01 XK Vosk", "01 xk VOSK", "01 XK Vosk", "01 QA Vosk", "01  ", "1 XK Ona", "1 QA Bo"]
+    parts = ["postl_cd", "st_cd", "city_nm"]
+    records = [{"key": f"k{n}", **dict(zip(parts, at.split(" ")))} for n, at in enumerate(homes)]
+    found = value_checks.misplaced_consumers(make_feed(spark, records, dictionary), dictionary)
+    assert rows(found) == [("k3", "01", "QA", "Vosk", "XK", "VOSK", 0.75)]
+
+
 def test_a_type_fits_when_it_holds_99_percent(spark):
     common = {"zip": "90210", "share_pct": "1e20", "a_flag": "1"}
     feed = make_feed(spark, [common] * 99 + [{"zip": "9" * 30, "a_flag": "300"}, {"zip": "x"}])
