@@ -35,7 +35,6 @@ class FeedColumns:
 
     def __init__(self, feed: DataFrame, allow_missing: bool = False):
         self.types = {name.lower(): physical for name, physical in feed.dtypes}
-        self._feed = feed
         self._allow_missing = allow_missing
 
     def missing(self, sources: Iterable[str]) -> list[str]:

@@ -57,8 +57,8 @@ class Cell:
         raw = self.raw
         if self.source_type == "string" and is_integer(self.target_type):
             # An overflow costs the cast an exception, and some attributes overflow on most rows.
-            sign_bit = INTEGER_BITS[self.target_type] - 1
-            fits = f"shiftright(try_cast({raw} AS bigint), {sign_bit}) IN (0, -1)"
+            number, limit = f"try_cast({raw} AS bigint)", 2 ** (INTEGER_BITS[self.target_type] - 1)
+            fits = f"{number} <= {limit - 1} AND {number} >= {-limit}"
             # The cast would strip U+007F as if it were padding.
             digits = f"replace({raw}, {_DELETE_CHARACTER}, '?')"
             return f"CASE WHEN octet_length({raw}) = 1 THEN {raw} WHEN {fits} THEN {digits} END"

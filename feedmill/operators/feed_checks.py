@@ -126,12 +126,13 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     spellings = explode_slices(slices.drop("record_id")).distinct()
     disputed = (
         describe_attributes(spellings, compared)
+        .withColumn("value", F.expr(f"coalesce({converted_text(compared)}, '')"))
         .groupBy("kept_record_id", "attribute_no")
-        .agg(F.expr(f"count(DISTINCT coalesce({converted_text(compared)}, '')) AS variants"))
+        .agg(F.expr("min(value) < max(value) AS varies"))
         .groupBy("kept_record_id")
         .agg(
-            F.expr("bool_or(variants > 1 AND attribute_no = 0) AS address_conflict"),
-            F.expr("int(count_if(variants > 1 AND attribute_no > 0)) AS conflicting_attributes"),
+            F.expr("bool_or(varies AND attribute_no = 0) AS address_conflict"),
+            F.expr("int(count_if(varies AND attribute_no > 0)) AS conflicting_attributes"),
         )
     )
     return (

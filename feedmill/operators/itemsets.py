@@ -19,7 +19,7 @@ from feedmill.workspace import materialize
 def frequent_household_sets(
     delivery: DataFrame, flags: Sequence[Attribute], min_support: Fraction, min_households: int
 ) -> DataFrame:
-    """Every set of flags that enough households have, judged by each one's last record."""
+    """Every set of flags that enough households have, going by each one's last record."""
     baskets = materialize(
         latest_flags(delivery, flags, key=HOUSEHOLD_KEY)
         .groupBy(F.col("flags").alias("basket"))

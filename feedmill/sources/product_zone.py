@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,30 +56,22 @@ class ProductZone:
         to the files rather than by a second scan.
         """
         observation = Observation()
-        observed = rows.observe(observation, *metrics) if metrics else rows
-        records = observed.selectExpr(f"{self.dialect.record(rows.schema)} AS record")
-        written = self.replace_together(records.withColumn("table", F.lit(table)), [table])
-        return {"rows_written": written[table], **(observation.get if metrics else {})}
+        observed = rows.observe(observation, F.count("*").alias("rows_written"), *metrics)
+        # With the table's name as a constant right below the write, Spark sees no need to sort.
+        record = F.expr(self.dialect.record(rows.schema)).alias("record")
+        self._write(observed.select(record, F.lit(table).alias("table")), [table])
+        self._clear_empty({table: observation.get["rows_written"]})
+        return observation.get
 
     def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:
         """Replace the tables with each ``record`` routed to its ``table``; return their sizes.
 
         A staged zone computes ``records`` once for all of them.
         """
-        folders = {table: self.folder(table) for table in tables}
         sizes = Observation()
-        counted = records.observe(
-            sizes, *(F.count_if(F.col("table") == table).alias(table) for table in tables)
-        )
-        if not self.staged:
-            for table, folder in folders.items():
-                _text_writer(counted.where(F.col("table") == table).select("record")).save(folder)
-            return sizes.get
-        _staged_writer(counted, ["table"]).save(self.location)
-        for table, folder in folders.items():
-            if sizes.get[table] == 0:
-                # Without a record nothing was staged, so the old snapshot is still there.
-                _text_writer(local_table(self.spark, [], "record string")).save(folder)
+        counts = (F.count_if(F.col("table") == table).alias(table) for table in tables)
+        self._write(records.observe(sizes, *counts), tables)
+        self._clear_empty(sizes.get)
         return sizes.get
 
     def replace_parts(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
@@ -99,6 +91,20 @@ class ProductZone:
         fields = LOSSLESS.read(self.spark, self.folder(table), texts)
         return fields.selectExpr(f"{self.dialect.record(texts)} AS line_text")
 
+    def _write(self, records: DataFrame, tables: Sequence[str]) -> None:
+        folders = {table: self.folder(table) for table in tables}
+        if self.staged:
+            _staged_writer(records, ["table"]).save(self.location)
+            return
+        for table, folder in folders.items():
+            _text_writer(records.where(F.col("table") == table).select("record")).save(folder)
+
+    def _clear_empty(self, sizes: Mapping[str, int]) -> None:
+        """Nothing is staged for a table without records, so its old snapshot is still there."""
+        for table, size in sizes.items():
+            if size == 0:
+                _text_writer(local_table(self.spark, [], "record string")).save(self.folder(table))
+
 
 def _checked(name: str) -> str:
     if not _TABLE_NAME.fullmatch(name):
