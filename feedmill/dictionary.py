@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,7 @@ from feedmill.errors import DefinitionError, UnknownTableError
 from feedmill.frames import collect_bounded, local_table
 from feedmill.functions.types import data_type, is_numeric
 
-# In the order of Attribute's fields.
-DICTIONARY_COLUMNS = (
-    "output_name",
-    "source_column",
-    "target_type",
-    "corrected_type",
-    "subject",
-    "col_pos",
-    "attribute_group",
-)
+REQUIRED_COLUMNS = ("output_name", "subject", "col_pos", "source_column", "target_type")
 
 # The columns between a table's key and its first attribute.
 AUDIT_FIELDS = (
@@ -52,6 +43,24 @@ class Attribute:
         data_type(self.type)
         data_type(self.corrected_type or self.type)
 
+    @classmethod
+    def from_entry(cls, entry: Mapping[str, str | int | None]) -> Attribute:
+        """From a row of a dictionary; ``corrected_type`` and ``attribute_group`` are optional."""
+        missing = [column for column in REQUIRED_COLUMNS if entry.get(column) is None]
+        if missing:
+            raise DefinitionError(f"the dictionary entry {entry} lacks {missing}")
+        if not str(entry["col_pos"]).isdecimal():
+            raise DefinitionError(f"the col_pos of {entry['output_name']} isn't a whole number")
+        return cls(
+            name=entry["output_name"],
+            source=entry["source_column"],
+            type=entry["target_type"],
+            corrected_type=entry.get("corrected_type"),
+            subject=entry["subject"],
+            position=int(entry["col_pos"]),
+            group=entry.get("attribute_group") or "",
+        )
+
     @property
     def column(self) -> str:
         """The name as a column name: spaces become underscores."""
@@ -122,8 +131,8 @@ class Dictionary:
 
     @classmethod
     def from_table(cls, entries: DataFrame) -> Dictionary:
-        rows = collect_bounded(entries.select(*DICTIONARY_COLUMNS), "dictionary entries")
-        return cls(Attribute(*row) for row in rows)
+        rows = collect_bounded(entries, "dictionary entries")
+        return cls(Attribute.from_entry(row.asDict()) for row in rows)
 
     def __getitem__(self, name: str) -> Attribute:
         if name not in self._by_name:

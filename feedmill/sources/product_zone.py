@@ -60,7 +60,7 @@ class ProductZone:
         # With the table's name as a constant right below the write, Spark sees no need to sort.
         record = F.expr(self.dialect.record(rows.schema)).alias("record")
         self._write(observed.select(record, F.lit(table).alias("table")), [table])
-        self._clear_empty({table: observation.get["rows_written"]})
+        self._complete({table: observation.get["rows_written"]})
         return observation.get
 
     def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:
@@ -71,7 +71,7 @@ class ProductZone:
         sizes = Observation()
         counts = (F.count_if(F.col("table") == table).alias(table) for table in tables)
         self._write(records.observe(sizes, *counts), tables)
-        self._clear_empty(sizes.get)
+        self._complete(sizes.get)
         return sizes.get
 
     def replace_parts(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
@@ -99,11 +99,16 @@ class ProductZone:
         for table, folder in folders.items():
             _text_writer(records.where(F.col("table") == table).select("record")).save(folder)
 
-    def _clear_empty(self, sizes: Mapping[str, int]) -> None:
-        """Nothing is staged for a table without records, so its old snapshot is still there."""
+    def _complete(self, sizes: Mapping[str, int]) -> None:
+        """Do what a staged write leaves undone: empty the tables without records, mark the rest."""
+        if not self.staged:
+            return
         for table, size in sizes.items():
+            folder = self.folder(table)
             if size == 0:
-                _text_writer(local_table(self.spark, [], "record string")).save(self.folder(table))
+                _text_writer(local_table(self.spark, [], "record string")).save(folder)
+            else:
+                storage.write_new_file(self.spark, storage.join(folder, "_SUCCESS"), "")
 
 
 def _checked(name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill.dictionary import Dictionary
+from feedmill.errors import DefinitionError
 from feedmill.sources import storage
 from feedmill.sources.pointer import POINTER_SCHEMA, Pointer
 from feedmill.sources.product_zone import ProductZone
@@ -24,20 +25,14 @@ INDIVIDUAL = "indiv_dtl"
 # A backlog is worked off in batches of this size, so that a stop costs one batch at most.
 MAX_FILES_PER_BATCH = 10_000
 
-DICTIONARY_SCHEMA = (
-    "output_name string, subject string, col_pos int, source_column string, "
-    "target_type string, corrected_type string, attribute_group string"
-)
-
 
 def read_dictionary(spark: SparkSession, path: str) -> Dictionary:
     """Load a dictionary from Parquet, or from a ``.csv`` file with a header line."""
-    reader = spark.read.schema(DICTIONARY_SCHEMA)
+    if not storage.exists(spark, path):
+        raise DefinitionError(f"there is no dictionary at {path}")
     if path.endswith(".csv"):
-        entries = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-    else:
-        entries = reader.parquet(path)
-    return Dictionary.from_table(entries)
+        return Dictionary.from_table(spark.read.csv(path, header=True, mode="FAILFAST"))
+    return Dictionary.from_table(spark.read.parquet(path))
 
 
 class FeedTables:

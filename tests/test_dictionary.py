@@ -70,11 +70,19 @@ def test_an_ambiguous_column_order_is_refused():
         Dictionary(Attribute(name, "source", "int", subject="t", position=8) for name in "ab")
 
 
-def test_a_dictionary_can_be_a_csv_file(spark, tmp_path):
+HEADER = "subject,col_pos,source_column,output_name,target_type\n"
+
+
+def test_a_dictionary_can_be_a_csv_file_of_the_required_columns(spark, tmp_path):
     path = tmp_path / "dictionary.csv"
-    path.write_text(
-        "output_name,subject,col_pos,source_column,target_type,corrected_type,attribute_group\n"
-        'b,t,9,y,"decimal(3,2)","decimal(5,2)",g\n'
-        "a,t,8,x,int,int,g\n"
-    )
+    path.write_text(HEADER + 't,10,y,b,"decimal(3,2)"\nt,9,x,a,int\n')
     assert read_dictionary(spark, str(path)).subject("t").schema.names[-2:] == ["a", "b"]
+
+
+@pytest.mark.parametrize("entry", [None, "t,8,,a,int", "t,eighth,x,a,int", "t,8,x,a,number"])
+def test_a_missing_or_incomplete_dictionary_is_refused(spark, tmp_path, entry):
+    path = tmp_path / "dictionary.csv"
+    if entry:
+        path.write_text(HEADER + entry)
+    with pytest.raises(DefinitionError):
+        read_dictionary(spark, str(path))

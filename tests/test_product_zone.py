@@ -84,6 +84,7 @@ def test_a_table_is_replaced_whole_and_alone(spark, tmp_path, staged):
     zone.replace("other", numbers(spark, 9))
     assert zone.replace("t", numbers(spark, 3)) == {"rows_written": 1}
     assert rows(zone.read("t", schema)) == [(3,)]
+    assert Path(zone.folder("t"), "_SUCCESS").exists()
     assert zone.replace("t", numbers(spark)) == {"rows_written": 0}
     assert rows(zone.read("t", schema)) == []
     assert rows(zone.read("other", schema)) == [(9,)]
