@@ -1,4 +1,4 @@
-"""The two steps that run in Python workers, where a matrix product beats exploding pairs."""
+"""The steps that run in Python workers, where a matrix product beats exploding pairs."""
 
 from __future__ import annotations
 
@@ -46,6 +46,39 @@ def flag_cooccurrence(rows: DataFrame, left: range, right: range) -> DataFrame:
     )
 
 
+def scatter_matrix(rows: DataFrame, centre: np.ndarray) -> np.ndarray:
+    """The sum of ``weight`` times the outer product of each row's ``shares`` less the centre.
+
+    Every task reduces its rows to one such matrix, and only their sum is collected.
+    """
+    width = len(centre)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            offsets = _offsets(batch["shares"], centre)
+            total += (offsets.T * batch["weight"].to_numpy()) @ offsets
+        yield pa.record_batch([np.arange(total.size), total.ravel()], ["place", "value"])
+
+    partial = rows.select("shares", "weight").mapInArrow(add_up, "place bigint, value double")
+    entries = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    return entries.sort_by("place")["value"].to_numpy().reshape(width, width)
+
+
+def project(rows: DataFrame, centre: np.ndarray, axes: np.ndarray) -> DataFrame:
+    """Replace ``shares`` by a column per axis, with the row's coordinate along it."""
+    names = [f"axis_{number}" for number in range(len(axes))]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = axes @ _offsets(batch["shares"], centre).T
+            kept = batch.drop_columns("shares")
+            yield pa.record_batch([*kept.columns, *coordinates], [*kept.column_names, *names])
+
+    kept_columns = rows.drop("shares").schema.toNullable().toDDL()
+    return rows.mapInArrow(measure, ", ".join([kept_columns, *(f"{n} double" for n in names)]))
+
+
 def best_unset_flags(
     rows: DataFrame, weights: np.ndarray, base: np.ndarray, picks: int
 ) -> DataFrame:
@@ -67,6 +100,10 @@ def best_unset_flags(
     return rows.mapInArrow(pick, f"{rows.schema.toNullable().toDDL()}, picks array<int>")
 
 
+def _offsets(vectors: pa.ListArray, centre: np.ndarray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, len(centre)) - centre
+
+
 def _indicator_matrix(flags: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(flags), width))
     row_numbers = np.repeat(np.arange(len(flags)), flags.value_lengths().to_numpy())

@@ -30,10 +30,15 @@ def flag_examples(
 
 @dataclass(frozen=True)
 class ShareVectors:
-    """Consumers' area shares, with values that are missing or outside 0 to 1 set to the mean."""
+    """Consumers' area shares, with values that are missing or outside 0 to 1 set to the mean.
 
-    rows: DataFrame
-    """``consumer_key``, and the numbers as the array ``shares`` and the vector ``features``."""
+    Both tables have the numbers as the array ``shares`` and as the vector ``features``.
+    """
+
+    by_consumer: DataFrame
+    distinct: DataFrame
+    """Each vector once, with its consumers as ``weight``. Neighbours have the same shares, so this
+    is the far smaller table to train on."""
     consumers: int
     means: np.ndarray
     total_variance: float
@@ -43,21 +48,28 @@ class ShareVectors:
         converted = latest_cells(delivery, shares, lambda cell: f"double({cell.value})")
         valid = "transform(cells, share -> if(share >= 0 AND share <= 1, share, NULL)) AS shares"
         people = materialize(converted.selectExpr("consumer_key", valid), "shares")
+        distinct = materialize(people.groupBy("shares").agg(F.count("*").alias("weight")), "areas")
 
+        valid_weight = "sum(if(share IS NULL, NULL, weight))"
+        scatter = f"sum(weight * share * share) - pow(sum(weight * share), 2) / {valid_weight}"
         moments = (
-            people.selectExpr("posexplode(shares) AS (place, share)")
+            distinct.selectExpr("weight", "posexplode(shares) AS (place, share)")
             .groupBy("place")
             .agg(
-                F.count("*").alias("consumers"),
-                F.expr("coalesce(avg(share), 0) AS mean"),
-                F.expr("if(min(share) < max(share), var_pop(share) * count(share), 0) AS scatter"),
+                F.sum("weight").alias("consumers"),
+                F.expr(f"coalesce(sum(weight * share) / {valid_weight}, 0) AS mean"),
+                F.expr(f"if(min(share) < max(share), {scatter}, 0) AS scatter"),
             )
         )
-        means, scatter, count = np.zeros(len(shares)), 0.0, 0
+        means, total_scatter, count = np.zeros(len(shares)), 0.0, 0
         for row in collect_bounded(moments, "shares", len(shares)):
-            means[row.place], scatter, count = row.mean, scatter + row.scatter, row.consumers
+            means[row.place], count = row.mean, row.consumers
+            total_scatter += row.scatter
+
+        def filled(rows: DataFrame) -> DataFrame:
+            values = f"zip_with(shares, {doubles(means)}, (share, mean) -> coalesce(share, mean))"
+            rows = rows.withColumn("shares", F.expr(values))
+            return rows.withColumn("features", array_to_vector(F.col("shares")))
 
-        filled = f"zip_with(shares, {doubles(means)}, (share, mean) -> coalesce(share, mean))"
-        rows = people.withColumn("shares", F.expr(filled))
-        rows = rows.withColumn("features", array_to_vector(F.col("shares")))
-        return cls(rows, count, means, scatter / max(count - 1, 1))
+        variance = total_scatter / max(count - 1, 1)
+        return cls(filled(people), filled(distinct), count, means, variance)

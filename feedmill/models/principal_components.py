@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute
 from feedmill.frames import local_table
+from feedmill.functions.matrices import project, scatter_matrix
 from feedmill.models.examples import ShareVectors
 
 _LOADINGS_SCHEMA = (
@@ -35,19 +35,17 @@ def principal_components(
     vectors = ShareVectors.of(delivery, shares)
     score_names = [f"component_{number}" for number in range(1, count + 1)]
     if vectors.total_variance == 0:
-        scores = vectors.rows.select("consumer_key", *map(F.lit(0.0).alias, score_names))
+        scores = vectors.by_consumer.select("consumer_key", *map(F.lit(0.0).alias, score_names))
         return Components(local_table(spark, [], _LOADINGS_SCHEMA), scores)
 
-    model = PCA(k=count, inputCol="features", outputCol="projected").fit(vectors.rows)
-    axes = model.pc.toArray().T
+    covariance = scatter_matrix(vectors.distinct, vectors.means) / (vectors.consumers - 1)
+    eigenvalues, eigenvectors = np.linalg.eigh(covariance)
+    variances, axes = eigenvalues[::-1][:count].clip(min=0), eigenvectors.T[::-1][:count]
     loadings = [
-        (number, share.name, loading, explained * vectors.total_variance, explained)
-        for number, (axis, explained) in enumerate(zip(axes, model.explainedVariance), start=1)
+        (number, share.name, loading, variance, variance / covariance.trace())
+        for number, (axis, variance) in enumerate(zip(axes, variances, strict=True), start=1)
         for share, loading in zip(shares, axis, strict=True)
     ]
-    projected, centre = vector_to_array(F.col("projected")), (axes @ vectors.means).tolist()
-    scores = model.transform(vectors.rows).select(
-        "consumer_key",
-        *((projected[place] - centre[place]).alias(name) for place, name in enumerate(score_names)),
-    )
+    projected = project(vectors.by_consumer.select("consumer_key", "shares"), vectors.means, axes)
+    scores = projected.toDF("consumer_key", *score_names)
     return Components(local_table(spark, loadings, _LOADINGS_SCHEMA), scores)

@@ -22,21 +22,19 @@ class Segmentation(NamedTuple):
 
 
 def segment_consumers(vectors: ShareVectors, segment_count: int, seed: int) -> Segmentation:
+    areas, people = vectors.distinct, vectors.by_consumer
     if vectors.total_variance > 0:
-        k_means = KMeans(k=segment_count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(vectors.rows).transform(vectors.rows)
+        k_means = KMeans(k=segment_count, seed=seed, maxIter=50, tol=1e-3, weightCol="weight")
+        model = k_means.setPredictionCol("segment").fit(areas)
+        areas, people = model.transform(areas), model.transform(people)
     else:
-        assigned = vectors.rows.withColumn("segment", F.lit(0))
-
-    segments = materialize(
-        assigned.groupBy("segment").agg(
-            F.count("*").alias("consumers"),
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_vector"),
-        ),
-        "segments",
-    )
+        areas, people = (rows.withColumn("segment", F.lit(0)) for rows in (areas, people))
+
+    mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
+    totals = F.sum("weight").alias("consumers"), mean.alias("mean_vector")
+    segments = materialize(areas.groupBy("segment").agg(*totals), "segments")
     squares = "zip_with(shares, mean_vector, (share, mean) -> (share - mean) * (share - mean))"
-    members = assigned.join(F.broadcast(segments), "segment").selectExpr(
+    members = people.join(F.broadcast(segments), "segment").selectExpr(
         "consumer_key",
         "segment",
         f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS squared_distance",

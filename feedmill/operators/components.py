@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)), "leaders")
+        leaders = materialize(_choose_leaders(edges, pass_no=len(passes)), "leaders")
         edges = materialize(_contract(edges, leaders), "edges")
         passes.append(leaders)
 
@@ -35,9 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     def ranked(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS leader)"
+        # The first pass goes by value, which collapses every star around its smallest node at once.
+        rank = f"xxhash64({pass_no}, {node})" if pass_no else "0L"
+        return f"struct({rank} AS rank, {node} AS leader)"
 
     better_end = f"least({ranked('a')}, {ranked('b')}) AS best"
     return (

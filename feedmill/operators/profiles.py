@@ -77,20 +77,26 @@ def code_lists(delivery: DataFrame, codes: Sequence[Attribute]) -> DataFrame:
 def redundancies(delivery: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     """The attributes that are empty, or that equal an earlier one on every row.
 
-    Columns aren't compared in pairs. Each is reduced to the sum of a 64-bit hash of its filled
-    cells and their record ids, which unequal columns share only by a negligible chance.
+    Columns aren't compared in pairs. Each is reduced to a sum of 64-bit hashes of which records
+    hold which value, which unequal columns share only by a negligible chance.
     """
-    cells = explode_slices(cell_slices(delivery, attributes, ["record_id"]))
+
+    def hash_sum(columns: str) -> str:
+        return f"sum(cast(xxhash64({columns}) AS decimal(28)))"
+
+    spellings = (
+        explode_slices(cell_slices(delivery, attributes, ["record_id"]))
+        .groupBy("attribute_no", "raw")
+        .agg(F.count("*").alias("rows"), F.expr(f"{hash_sum('record_id')} AS records"))
+    )
     fingerprints = (
-        describe_attributes(cells.where("raw IS NOT NULL"), attributes)
+        describe_attributes(spellings, attributes)
         .withColumn("value", F.expr(converted_text(attributes)))
+        .where("value IS NOT NULL")
+        .groupBy("attribute_no", "value")
+        .agg(F.sum("rows").alias("rows"), F.sum("records").alias("records"))
         .groupBy("attribute_no")
-        .agg(
-            F.count("value").alias("non_null"),
-            F.sum(
-                F.expr("cast(if(value IS NULL, NULL, xxhash64(record_id, value)) AS decimal(28))")
-            ).alias("fingerprint"),
-        )
+        .agg(F.sum("rows").alias("non_null"), F.expr(f"{hash_sum('value, records')} fingerprint"))
     )
     alike = Window.partitionBy("fingerprint").orderBy("attribute_no")
     return (
