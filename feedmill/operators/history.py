@@ -1,4 +1,4 @@
-"""Consumers across deliveries: merged tables, versions, best known values, moves and retention."""
+"""Consumers across deliveries: their best known values, their moves and their retention."""
 
 from __future__ import annotations
 
@@ -9,103 +9,10 @@ from pyspark.sql import functions as F
 
 from feedmill import attributes as names
 from feedmill.dictionary import Attribute, Dictionary
-from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY, FeedColumns
-from feedmill.functions.sql import array_of, count_true, literal, quoted, struct_of
+from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
+from feedmill.functions.sql import array_of, count_true, literal, quoted
 from feedmill.operators.consumers import keyed_records, sightings
-from feedmill.sources.raw_zone import delivery_names, rows_of
-from feedmill.sources.stored_table import StoredTable
-
-
-def merge_deliveries(
-    feed: DataFrame, attributes: Sequence[Attribute], table: StoredTable, keyless_folder: str
-) -> DataFrame:
-    """Upsert, one at a time, the deliveries newer than the table's last, and return the table.
-
-    Each merge is a commit named after its delivery, so a run that is repeated after a stop goes on
-    where it left off. Rows without a key go to ``keyless_folder``, divided by delivery.
-    """
-    pending = _after(feed, table.last_label())
-    values = [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)]
-    records = pending.selectExpr(CONSUMER_KEY, "delivery", "record_id", *values)
-    keyless = records.where("consumer_key IS NULL").drop("consumer_key")
-    writer = keyless.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("delivery").parquet(keyless_folder)
-
-    keyed = records.where("consumer_key IS NOT NULL")
-    for name in delivery_names(pending):
-        table.commit(name, _merged(table.read(), rows_of(keyed, name)))
-    stored = table.read()
-    return _merged(None, keyed) if stored is None else stored
-
-
-def _merged(stored: DataFrame | None, records: DataFrame) -> DataFrame:
-    """One aggregation both picks a delivery's last record per key and merges it."""
-    values = struct_of(records.drop("consumer_key", "delivery", "record_id").columns)
-    rows = records.withColumnRenamed("delivery", "last_delivery").selectExpr(
-        "*", "last_delivery AS first_delivery", "0 AS deliveries_seen"
-    )
-    if stored is not None:
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    measures = [
-        "min(first_delivery) AS first_delivery",
-        "max(last_delivery) AS last_delivery",
-        "max(deliveries_seen) + int(count(record_id) > 0) AS deliveries_seen",
-        f"max_by({values}, struct(last_delivery, record_id)) AS latest",
-    ]
-    merged = rows.groupBy("consumer_key").agg(*map(F.expr, measures))
-    return merged.select("*", "latest.*").drop("latest")
-
-
-def extend_history(
-    feed: DataFrame, attributes: Sequence[Attribute], table: StoredTable
-) -> DataFrame:
-    """Apply, in one pass, the deliveries newer than the history's last, and return the history."""
-    pending = _after(feed, table.last_label())
-    newest = pending.agg(F.max("delivery")).first()[0]
-    stored = table.read()
-    if newest is None and stored is not None:
-        return stored
-    seen = sightings(pending, [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)])
-    history = add_versions(stored, seen)
-    if newest is None:
-        return history
-    table.commit(newest, history)
-    return table.read()
-
-
-def add_versions(history: DataFrame | None, seen: DataFrame) -> DataFrame:
-    """A type-2 history after later sightings: a change of any value closes and opens a version.
-
-    Closed versions bypass the shuffle, and a consumer's window has a row per delivery at most.
-    """
-    values = f"{struct_of(seen.drop('consumer_key', 'delivery').columns)} AS profile"
-    rows = seen.selectExpr("consumer_key", "1 AS version_no", "delivery AS valid_from", values)
-    if history is not None:
-        current = history.where("curr_rcd_ind = 'Y'")
-        rows = rows.union(current.selectExpr("consumer_key", "version_no", "valid_from", values))
-
-    timeline = Window.partitionBy("consumer_key").orderBy("valid_from")
-    number = F.first("version_no").over(timeline) + F.row_number().over(timeline) - 1
-    versions = (
-        rows.withColumn("is_repeat", F.col("profile").eqNullSafe(F.lag("profile").over(timeline)))
-        .where("NOT is_repeat")
-        .withColumns({"version_no": number, "valid_to": F.lead("valid_from").over(timeline)})
-        .selectExpr(
-            "consumer_key",
-            "version_no",
-            "valid_from",
-            "valid_to",
-            "if(valid_to IS NULL, 'Y', 'N') AS curr_rcd_ind",
-            "profile.*",
-        )
-    )
-    if history is None:
-        return versions
-    return versions.unionByName(history.where("curr_rcd_ind = 'N'"))
-
-
-def _after(feed: DataFrame, delivery: str | None) -> DataFrame:
-    return feed if delivery is None else feed.where(F.col("delivery") > delivery)
+from feedmill.sources.raw_zone import delivery_names
 
 
 def best_known_values(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:

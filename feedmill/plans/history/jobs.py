@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.operators import history
+from feedmill.operators import history, maintenance
 from feedmill.operators.comparison import DeliveryComparison
 from feedmill.sources.stored_table import StoredTable
 from feedmill.sources.tables import INDIVIDUAL, FeedTables
@@ -19,7 +19,7 @@ def upsert_individual(
     tables = FeedTables(spark, data_dir, output_dir)
     attributes = tables.dictionary.subject(INDIVIDUAL).attributes
     table = StoredTable(spark, tables.output("individuals"))
-    return history.merge_deliveries(tables.feed, attributes, table, tables.output("keyless_rows"))
+    return maintenance.merge_deliveries(tables.feed, attributes, table, tables.output("keyless"))
 
 
 def individual_history(
@@ -29,7 +29,7 @@ def individual_history(
     tables = FeedTables(spark, data_dir, output_dir)
     attributes = tables.dictionary.subject(INDIVIDUAL).attributes
     table = StoredTable(spark, tables.output("individual_history"))
-    return history.extend_history(tables.feed, attributes, table)
+    return maintenance.extend_history(tables.feed, attributes, table)
 
 
 def best_known_individual(spark: SparkSession, data_dir: str) -> DataFrame:

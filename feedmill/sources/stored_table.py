@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +38,14 @@ class StoredTable:
     def commit(self, label: str, rows: DataFrame, full: bool = True) -> None:
         last = self.last_label()
         if last is None or label > last:
-            name = f"{'full' if full else 'changes'}-{quote(label, safe='')}"
+            name = f"{'full' if full else 'changes'}-{label}"
             writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
             writer.parquet(storage.join(self.location, name))
 
+    def commit_next(self, rows: DataFrame, full: bool = True) -> None:
+        """Commit under the next number, for a table whose labels are just a count."""
+        self.commit(f"{int(self.last_label() or 0) + 1:06d}", rows, full)
+
     def read(self) -> DataFrame | None:
         """The rows of the last full commit and of all changes since; None before the first."""
         folders = [commit.folder for commit in self._live_commits()]
@@ -59,7 +62,7 @@ class StoredTable:
             kind, _, label = name.partition("-")
             if kind in ("full", "changes"):
                 folder = storage.join(self.location, name)
-                attempts.append(_Commit(unquote(label), kind == "full", folder))
+                attempts.append(_Commit(label, kind == "full", folder))
         return sorted(attempts)
 
     def _live_commits(self) -> list[_Commit]:

@@ -68,5 +68,4 @@ class PointerFollower(StreamJob):
         return "published", _Snapshot(delivery.name, load.rows_written)
 
     def result(self) -> DataFrame:
-        log = self._log.read()
-        return local_table(self.spark, [], _LOG_SCHEMA) if log is None else log
+        return self._log.read() or local_table(self.spark, [], _LOG_SCHEMA)

@@ -76,8 +76,7 @@ class LatestAttributes(StreamJob):
         self._table.upsert(unpack(self._newest(batch), self._packs), batch_id)
 
     def result(self) -> DataFrame:
-        stored = self._table.read()
-        return unpack(self.empty_batch(), self._packs) if stored is None else stored
+        return self._table.read() or unpack(self.empty_batch(), self._packs)
 
 
 class LandingMonitor(StreamJob):
@@ -124,8 +123,7 @@ class LandingMonitor(StreamJob):
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        stored = self._table.read()
-        return self.empty_batch() if stored is None else stored
+        return self._table.read() or self.empty_batch()
 
 
 class AddressChanges(StreamJob):
@@ -174,8 +172,7 @@ class AddressChanges(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        stored = self._table.read()
-        rows = self._trace(self.empty_batch()) if stored is None else stored
+        rows = self._table.read() or self._trace(self.empty_batch())
         return rows.selectExpr("consumer_key", "posexplode(changes) AS (place, change)").selectExpr(
             "consumer_key", "change.*", "place + 1 AS move_no"
         )

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.frames import local_table
-from feedmill.operators import history
+from feedmill.operators import history, maintenance
 from feedmill.operators.comparison import DeliveryComparison
 from feedmill.operators.grouping import latest_per_key
 from feedmill.sources.stored_table import KeyedTable, StoredTable
@@ -27,27 +27,42 @@ def feed(spark):
     return make_feed(spark, [dict(zip(["delivery", "key", "name"], row)) for row in sightings])
 
 
-def test_merging_resumes_and_can_be_repeated(spark, feed, tmp_path):
-    def merge(landed):
-        table = StoredTable(spark, f"{tmp_path}/table")
-        return history.merge_deliveries(landed, NAME_ONLY, table, f"{tmp_path}/aside")
+# What has landed at each run: everything at once, delivery by delivery, or old rows last.
+ARRIVALS = [
+    ["true"],
+    ["false", "delivery <= 'd1'", "delivery <= 'd2'", "delivery <= 'd3'", "true", "true"],
+    ["record_id IN (1, 3, 6)", "record_id <> 4", "true"],
+]
+
 
-    expected = [
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_the_merged_table_is_the_same_however_rows_arrive(spark, feed, tmp_path, arrivals):
+    for landed in map(feed.where, arrivals):
+        table = StoredTable(spark, f"{tmp_path}/table")
+        merged = maintenance.merge_deliveries(landed, NAME_ONLY, table, f"{tmp_path}/aside")
+    assert rows(merged) == [
         ("blanks", "d1", "d2", 2, None, None),
         ("pauses", "d1", "d3", 2, None, "Bo"),
         ("returns", "d1", "d4", 3, None, "Ona"),
     ]
-    assert ("returns", "d1", "d2", 2, None, "ONA") in rows(merge(feed.where("delivery < 'd4'")))
-    assert rows(merge(feed)) == expected
-    assert rows(merge(feed)) == expected
     assert rows(spark.read.parquet(f"{tmp_path}/aside"), "delivery", "name") == [("d3", "keyless")]
 
 
-@pytest.mark.parametrize("loads", [["d4"], ["d1", "d2", "d3", "d4", "d4"]])
-def test_a_history_is_the_same_however_deliveries_are_applied(spark, feed, tmp_path, loads):
-    for newest in loads:
-        landed = feed.where(F.col("delivery") <= newest)
-        versions = history.extend_history(landed, NAME_ONLY, StoredTable(spark, str(tmp_path)))
+@pytest.mark.parametrize("delivery", ["d2", "d4"])
+def test_applying_a_delivery_again_changes_nothing(spark, feed, tmp_path, delivery):
+    def apply(landed):
+        latest, versions = (StoredTable(spark, f"{tmp_path}/{name}") for name in "ab")
+        merged = maintenance.merge_deliveries(landed, NAME_ONLY, latest, f"{tmp_path}/aside")
+        return rows(merged), rows(maintenance.extend_history(landed, NAME_ONLY, versions))
+
+    assert apply(feed) == apply(feed.union(feed.where(F.col("delivery") == delivery)))
+    assert StoredTable(spark, f"{tmp_path}/b").expired()
+
+
+@pytest.mark.parametrize("arrivals", ARRIVALS)
+def test_the_history_is_the_same_however_rows_arrive(spark, feed, tmp_path, arrivals):
+    for landed in map(feed.where, arrivals):
+        versions = maintenance.extend_history(landed, NAME_ONLY, StoredTable(spark, str(tmp_path)))
     assert rows(versions.drop("addr_lnk_key")) == [
         ("blanks", 1, "d1", "d2", "N", "Cy"),
         ("blanks", 2, "d2", None, "Y", None),
