@@ -18,7 +18,7 @@ from feedmill.functions.text import clean_text
 CONSUMER_LINK = "consumer_link"
 ADDRESS_LINK = "address_link"
 # Added to every record when it reaches the raw zone.
-LANDING_COLUMNS = ("record_id", "delivery", "landed_at")
+LANDING_COLUMNS = {"record_id": "bigint", "delivery": "string", "landed_at": "timestamp"}
 
 CONSUMER_KEY = f"{clean_text(CONSUMER_LINK)} AS consumer_key"
 ADDRESS_KEY = f"{clean_text(ADDRESS_LINK)} AS addr_lnk_key"

@@ -1,4 +1,4 @@
-"""A subject table that keeps every announced delivery, each in a folder of its own."""
+"""The table ``<subject>_by_delivery``, which keeps every announced delivery in its own folder."""
 
 from __future__ import annotations
 
@@ -34,9 +34,13 @@ def backfill(
         instant_by_name("delivery", load_times),
         leading=["delivery"],
     )
-    product.replace_parts(subject.name, table, by=["delivery"])
+    product.replace_parts(_table_name(subject), table, by=["delivery"])
 
 
 def read_backfill(subject: Subject, product: ProductZone) -> DataFrame:
-    stored = product.read(subject.name, subject.schema.add("delivery", "string"))
+    stored = product.read(_table_name(subject), subject.schema.add("delivery", "string"))
     return stored.select("delivery", *subject.schema.names)
+
+
+def _table_name(subject: Subject) -> str:
+    return f"{subject.name}_by_delivery"

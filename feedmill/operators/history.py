@@ -61,6 +61,7 @@ def moves_between_states(feed: DataFrame, dictionary: Dictionary) -> DataFrame:
 def cohort_retention(feed: DataFrame) -> DataFrame:
     """How many consumers of each first delivery are present, or back, in each later one."""
     deliveries = f"cast({array_of(map(literal, delivery_names(feed)))} AS array<string>)"
+    # A consumer's set has one name per delivery at most, however many records they have.
     patterns = (
         keyed_records(feed)
         .groupBy("consumer_key")

@@ -26,7 +26,7 @@ from feedmill.operators.publishing import (
 )
 from feedmill.operators.quarantine import publish_clean_rows, summarize_quarantine
 from feedmill.plans.as_of import AS_OF
-from feedmill.sources.delimited import numbers_as_text, text_fields
+from feedmill.sources.delimited import numbers_as_text
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import Delivery, FolderZone
 from feedmill.sources.tables import (
@@ -165,8 +165,10 @@ def publish_across_schemas(
     subject = tables.dictionary.subject(INTERESTS)
     feeds = {"consumer_feed": tables.raw_zone.current().rows, "typed_feed": tables.typed_feed}
     combined = combine_feeds(feeds, subject, load_time, Rules(allow_missing_sources=True))
-    tables.product.replace(subject.name, combined)
-    return _read_folded(tables, subject, "feed")
+    table = f"{subject.name}_combined"
+    tables.product.replace(table, combined)
+    written = tables.product.read(table, numbers_as_text([combined.schema[0], *subject.schema]))
+    return fold_numbers(written, subject.numbers)
 
 
 def publish_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -258,6 +260,6 @@ def _publish_folded(tables: FeedTables, name: str, load_time: datetime) -> DataF
     return _read_folded(tables, subject)
 
 
-def _read_folded(tables: FeedTables, subject: Subject, *leading: str) -> DataFrame:
-    schema = numbers_as_text([*text_fields(leading), *subject.schema])
-    return fold_numbers(tables.product.read(subject.name, schema), subject.numbers)
+def _read_folded(tables: FeedTables, subject: Subject) -> DataFrame:
+    written = tables.product.read(subject.name, numbers_as_text(subject.schema))
+    return fold_numbers(written, subject.numbers)

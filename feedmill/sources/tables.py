@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedmill.dictionary import Dictionary
+from feedmill.dictionary import Attribute, Dictionary
 from feedmill.errors import DefinitionError
+from feedmill.functions.columns import ADDRESS_LINK, CONSUMER_LINK, LANDING_COLUMNS
+from feedmill.functions.sql import quoted
 from feedmill.sources import storage
 from feedmill.sources.pointer import POINTER_SCHEMA, Pointer
 from feedmill.sources.product_zone import ProductZone
@@ -63,7 +66,13 @@ class FeedTables:
     @cached_property
     def feed(self) -> DataFrame:
         """Every landed row of every delivery."""
-        return self.read("consumer_feed")
+        feed = self.read("consumer_feed")
+        delivery = StructField("delivery", StringType())
+        if feed.schema["delivery"].dataType == delivery.dataType:
+            return feed
+        # From partition folders Spark guesses that the names are dates.
+        fields = [delivery if field.name == "delivery" else field for field in feed.schema]
+        return self.spark.read.schema(StructType(fields)).parquet(self.path("consumer_feed"))
 
     @cached_property
     def typed_feed(self) -> DataFrame:
@@ -88,13 +97,17 @@ class FeedTables:
         """The rows of the delivery that the pointer names."""
         return rows_of(self.feed, self.pointer.require_current())
 
-    def feed_stream(self) -> DataFrame:
-        return self._stream("consumer_feed", self.feed.schema)
+    def feed_stream(self, attributes: Iterable[Attribute] = ()) -> DataFrame:
+        """The rows as they land. The schema is declared, so the first file needn't be there yet."""
+        texts = [CONSUMER_LINK, ADDRESS_LINK, *(attribute.source for attribute in attributes)]
+        types = LANDING_COLUMNS | dict.fromkeys(texts, "string")
+        schema = ", ".join(f"{quoted(name)} {physical}" for name, physical in types.items())
+        return self._stream("consumer_feed", schema)
 
     def pointer_stream(self) -> DataFrame:
         return self._stream("feed_pointer", POINTER_SCHEMA)
 
-    def _stream(self, table: str, schema: StructType | str) -> DataFrame:
+    def _stream(self, table: str, schema: str) -> DataFrame:
         path = self.path(table)
         if not storage.is_folder(self.spark, path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.

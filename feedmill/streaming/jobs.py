@@ -24,8 +24,8 @@ def stream_publish_individual(
     """Publish individual records as they land, once each despite resent files and restarts."""
     tables = FeedTables(spark, data_dir, output_dir)
     subject = tables.dictionary.subject(INDIVIDUAL)
-    location = tables.output("individual_stream")
-    return ContinuousPublisher(tables.feed_stream(), subject, location).catch_up()
+    feed = tables.feed_stream(subject.attributes)
+    return ContinuousPublisher(feed, subject, tables.output("individual_stream")).catch_up()
 
 
 def stream_follow_pointer(
@@ -44,7 +44,8 @@ def stream_upsert_interests(
     """Keep each consumer's latest interest flags; a late older row never replaces a newer one."""
     tables = FeedTables(spark, data_dir, output_dir)
     interests = tables.dictionary.subject(INTERESTS).attributes
-    job = LatestAttributes(tables.feed_stream(), interests, tables.output("latest_interests"))
+    feed = tables.feed_stream(interests)
+    job = LatestAttributes(feed, interests, tables.output("latest_interests"))
     return fold_numbers(job.catch_up(), interests)
 
 
@@ -55,7 +56,7 @@ def stream_landing_monitor(
     tables = FeedTables(spark, data_dir, output_dir)
     shares = tables.dictionary.subject(SHARES).attributes
     location = tables.output("landing_monitor")
-    job = LandingMonitor(tables.feed_stream(), tables.pointer, shares, "6 hours", location)
+    job = LandingMonitor(tables.feed_stream(shares), tables.pointer, shares, "6 hours", location)
     return job.catch_up()
 
 

@@ -82,7 +82,8 @@ class LatestAttributes(StreamJob):
 class LandingMonitor(StreamJob):
     """Counts rows, missing keys, late rows and lossy rows per delivery and window of landing time.
 
-    The aggregation's state is one row per window and delivery, whatever the volume.
+    The aggregation's state is one row per window and delivery, whatever the volume. Rows are late
+    by the pointer as it read when the job was started.
     """
 
     output_mode = "update"
@@ -173,6 +174,5 @@ class AddressChanges(StreamJob):
 
     def result(self) -> DataFrame:
         rows = self._table.read() or self._trace(self.empty_batch())
-        return rows.selectExpr("consumer_key", "posexplode(changes) AS (place, change)").selectExpr(
-            "consumer_key", "change.*", "place + 1 AS move_no"
-        )
+        changes = rows.selectExpr("consumer_key", "posexplode(changes) AS (place, change)")
+        return changes.selectExpr("consumer_key", "change.*", "place + 1 AS move_no")

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, against that SQL run by DuckDB."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from feedmill.plans.catalog import JOBS
@@ -12,3 +15,14 @@ def test_job_matches_its_sql(spark, data_dir, name):
     expected = run_sql(data_dir, expected_sql(JOBS[name]))
     assert expected.num_rows > 0
     assert_same_result(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["publish_by_name", "reconcile_pointer", "stream_address_changes"])
+def test_a_feed_partitioned_by_delivery_gives_the_same_result(spark, data_root, tmp_path, name):
+    source = data_root / "sf0.001"
+    for table in ("feed_pointer", "feed_dictionary", "publish_requests"):
+        shutil.copyfile(source / f"{table}.parquet", tmp_path / f"{table}.parquet")
+    feed = pq.read_table(source / "consumer_feed.parquet")
+    pq.write_to_dataset(feed, tmp_path / "consumer_feed.parquet", partition_cols=["delivery"])
+    expected = run_sql(str(source), expected_sql(JOBS[name]))
+    assert_same_result(JOBS[name](spark, str(tmp_path)), expected)

@@ -174,10 +174,11 @@ def test_the_gate_leaves_a_refused_table_untouched(spark, product):
 def test_one_delivery_of_a_backfill_can_be_rerun_alone(spark, product):
     feed = make_feed(spark, [{"delivery": name, "name": "Ona"} for name in ("01", "02", "03")])
     backfill(zone_of(feed, "01", "02", "09"), PERSON, product)
-    untouched = files_in(f"{product.folder('person')}/delivery=01")
+    first_folder = Path(product.folder("person_by_delivery"), "delivery=01")
+    untouched = files_in(first_folder)
     backfill(zone_of(feed.withColumn("src_name", F.lit("Bo")), "01", "02"), PERSON, product, ["02"])
     assert rows(read_backfill(PERSON, product), "delivery", "name") == [("01", "Ona"), ("02", "Bo")]
-    assert files_in(f"{product.folder('person')}/delivery=01") == untouched
+    assert files_in(first_folder) == untouched != []
     with pytest.raises(MissingDeliveryError):
         backfill(zone_of(feed, "01"), PERSON, product, ["03"])
 
