@@ -73,7 +73,7 @@ class FeedColumns:
         """The places of the flags that are set, ascending: a short array for many columns."""
 
         def place_if_set(cell: Cell) -> str:
-            return f"if({cell.equals_digit(value)}, {first_no} + {cell.place}, -1)"
+            return f"if({cell.value} = {value}, {first_no} + {cell.place}, -1)"
 
         return f"array_remove({self.map_cells(flags, place_if_set)}, -1)"
 

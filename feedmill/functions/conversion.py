@@ -27,6 +27,27 @@ _DELETE_CHARACTER = literal("\x7f")
 _WHOLE_PART_AND_FRACTION = literal(r"\A([+-]?)(\d*)\.\d*\z")
 
 
+def _integer_from_text(text: str, target_type: str) -> str:
+    # Most cells are flags, which need no parsing.
+    flags = " ".join(f"WHEN '{flag}' THEN cast({flag} AS {target_type})" for flag in (0, 1))
+    # An overflow would cost the cast an exception, and some attributes overflow on most rows.
+    number, limit = f"try_cast({text} AS bigint)", 2 ** (INTEGER_BITS[target_type] - 1)
+    fits = f"{number} <= {limit - 1} AND {number} >= {-limit}"
+    # The cast would strip U+007F as if it were padding.
+    parsed = f"try_cast(replace({text}, {_DELETE_CHARACTER}, '?') AS {target_type})"
+    return f"CASE {text} {flags} ELSE if({fits}, {parsed}, NULL) END"
+
+
+def _decimal_from_text(text: str, target_type: str) -> str:
+    # The cast would accept digits of any script. ASCII text without an exponent, which is nearly
+    # all of it, needs no pattern match.
+    is_ascii = f"octet_length({text}) = length({text})"
+    is_plain = f"{is_ascii} AND NOT (contains({text}, 'e') OR contains({text}, 'E'))"
+    tamed = f"regexp_replace({text}, {_ZERO_WITH_EXPONENT}, '0')"
+    matched = f"regexp_extract({tamed}, {_DECIMAL_OF_SANE_SIZE}, 0)"
+    return f"try_cast(if({is_plain}, {text}, {matched}) AS {target_type})"
+
+
 @dataclass(frozen=True)
 class Cell:
     """A delivered value: the SQL that yields it, its physical type and the type it should get."""
@@ -49,28 +70,11 @@ class Cell:
         """
         if self.target_type == "string":
             return clean_text(self.raw_text)
-        return f"try_cast({self._screened} AS {self.target_type})"
-
-    @property
-    def _screened(self) -> str:
-        """The raw value, less the text that Spark's cast would misread or be slow to refuse."""
-        raw = self.raw
         if self.source_type == "string" and is_integer(self.target_type):
-            # An overflow costs the cast an exception, and some attributes overflow on most rows.
-            number, limit = f"try_cast({raw} AS bigint)", 2 ** (INTEGER_BITS[self.target_type] - 1)
-            fits = f"{number} <= {limit - 1} AND {number} >= {-limit}"
-            # The cast would strip U+007F as if it were padding.
-            digits = f"replace({raw}, {_DELETE_CHARACTER}, '?')"
-            return f"CASE WHEN octet_length({raw}) = 1 THEN {raw} WHEN {fits} THEN {digits} END"
+            return _integer_from_text(self.raw, self.target_type)
         if self.source_type == "string" and is_decimal(self.target_type):
-            # The cast would accept digits of any script. ASCII text without an exponent, which is
-            # nearly all of it, needs no pattern match.
-            is_ascii = f"octet_length({raw}) = length({raw})"
-            has_exponent = f"contains({raw}, 'e') OR contains({raw}, 'E')"
-            tamed = f"regexp_replace({raw}, {_ZERO_WITH_EXPONENT}, '0')"
-            matched = f"regexp_extract({tamed}, {_DECIMAL_OF_SANE_SIZE}, 0)"
-            return f"if({is_ascii} AND NOT ({has_exponent}), {raw}, {matched})"
-        return raw
+            return _decimal_from_text(self.raw, self.target_type)
+        return f"try_cast({self.raw} AS {self.target_type})"
 
     @property
     def raw_text(self) -> str:
@@ -88,13 +92,6 @@ class Cell:
             return self.raw
         return f"coalesce({self.value_text}, {self.raw_text})"
 
-    def equals_digit(self, digit: int) -> str:
-        """Whether the converted number is this digit. Text of one byte needs no conversion."""
-        converted = f"{self.value} = {digit}"
-        if self.source_type != "string":
-            return converted
-        return f"if(octet_length({self.raw}) > 1, {converted}, {self.raw} = '{digit}')"
-
     @property
     def is_filled(self) -> str:
         if self.source_type == "string":

@@ -11,7 +11,9 @@ _PADDING_SQL = literal(PADDING)
 
 
 def trimmed(text: str) -> str:
-    return f"trim(BOTH {_PADDING_SQL} FROM {text})"
+    # Trimming a set of characters is slow, and most text starts and ends with content.
+    is_bare = f"{text} >= '!' AND substring({text}, -1) >= '!'"
+    return f"if({is_bare}, {text}, trim(BOTH {_PADDING_SQL} FROM {text}))"
 
 
 def clean_text(text: str) -> str:

@@ -24,7 +24,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """
     kept = [quoted(column) for column in records.columns]
     unquoted = f"regexp_replace(substring(field, 2, length(field) - 2), {_ESCAPE}, '$1')"
-    content = clean_text(f"""if(startswith(field, '"'), {unquoted}, field)""")
+    content = f"""if(startswith(field, '"'), {clean_text(unquoted)}, {clean_text("field")})"""
     losses = count_true(
         f"fields[{place}] IS NOT NULL AND {quoted(field.name)} IS NULL"
         for place, field in enumerate(schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from feedmill.functions.folding import joined_numbers
-from feedmill.functions.sql import literal, quoted, struct_of
+from feedmill.functions.sql import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,11 @@ class Dialect:
         return f"concat_ws('|', {', '.join(parts)})"
 
     def _encoded(self, columns: list[str]) -> str:
-        # The encoder quotes a first field that starts with its comment mark, by default "#".
-        options = {**self.options, "comment": "\n"}
-        pairs = ", ".join(literal(text) for option in options.items() for text in option)
-        fields = f"to_csv({struct_of(columns)}, map({pairs}))"
-        # The encoder takes a lone null for an empty line and gives no field at all.
-        return fields if len(columns) > 1 else f"if({quoted(columns[0])} IS NULL, '', {fields})"
+        # The encoder has special rules for the start of a line: it quotes a leading "#" and writes
+        # nothing for a lone null. An empty first field, cut off again, keeps them from applying.
+        fields = ", ".join(["cast(NULL AS string)", *map(quoted, columns)])
+        options = ", ".join(literal(text) for option in self.options.items() for text in option)
+        return f"substring(to_csv(struct({fields}), map({options})), 2)"
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read files of this dialect, failing on a record that doesn't fit the schema."""

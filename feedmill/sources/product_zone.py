@@ -55,13 +55,15 @@ class ProductZone:
         Returns ``rows_written`` and the named aggregates in ``metrics``, all measured on the way
         to the files rather than by a second scan.
         """
-        observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows_written"), *metrics)
+        size, measured = Observation(), Observation()
+        if metrics:
+            rows = rows.observe(measured, *metrics)
+        records = rows.selectExpr(f"{self.dialect.record(rows.schema)} AS record")
+        counted = records.observe(size, F.count("*").alias(table))
         # With the table's name as a constant right below the write, Spark sees no need to sort.
-        record = F.expr(self.dialect.record(rows.schema)).alias("record")
-        self._write(observed.select(record, F.lit(table).alias("table")), [table])
-        self._complete({table: observation.get["rows_written"]})
-        return observation.get
+        self._write(counted.withColumn("table", F.lit(table)), [table])
+        self._complete(size.get)
+        return {"rows_written": size.get[table], **(measured.get if metrics else {})}
 
     def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:
         """Replace the tables with each ``record`` routed to its ``table``; return their sizes.

@@ -104,3 +104,10 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame | None:
         rows = super().read()
         return self._resolve(rows) if len(self._live_commits()) > 1 else rows
+
+    def look_up(self, keys: DataFrame) -> DataFrame | None:
+        """The rows of just these keys, which spares resolving all the others."""
+        rows = super().read()
+        if rows is None:
+            return None
+        return self._resolve(rows.join(keys.distinct(), keys.columns, "left_semi"))

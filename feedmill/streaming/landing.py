@@ -144,10 +144,8 @@ class AddressChanges(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = batch
-        stored = self._table.read()
-        if stored is not None:
-            mentioned = batch.select("consumer_key").distinct()
-            known = stored.join(mentioned, "consumer_key", "left_semi")
+        known = self._table.look_up(batch.select("consumer_key"))
+        if known is not None:
             records = batch.unionByName(known.select("consumer_key", F.inline("sightings")))
         rows = self._trace(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._table.upsert(rows, batch_id)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from feedmill.errors import TooManyRowsError
 from feedmill.frames import collect_bounded
 from feedmill.operators.grouping import latest_per_key, with_group_totals, with_running_total
-from tests.support import rows
+from tests.support import rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,21 @@ def test_bucketed_running_totals_equal_a_window(skewed, keys):
     assert rows(totals, "id", "weight_before", "weight_total") == rows(expected)
 
 
+def test_a_hot_group_is_spread_over_all_tasks(spark, skewed):
+    hot = skewed.where("key = 'hot'")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        for result in (
+            with_group_totals(hot, "key", "id", size=(F.sum, "1")),
+            with_running_total(hot, ["key"], F.expr("id div 8"), ["id"], F.lit(1)),
+        ):
+            tasks = Counter(row[-1] for row in result.select("*", F.spark_partition_id()).collect())
+            assert max(tasks.values()) < tasks.total() / 5
+
+
 def test_a_collection_fails_rather_than_being_cut_short(skewed):
     assert len(collect_bounded(skewed, "rows", bound=5000)) == 5000
     with pytest.raises(TooManyRowsError):
