@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.grouping import lookup
 from feedmill.workspace import materialize
 
 
@@ -16,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node joins the neighbour that a hash ranks first. That removes a constant
     share of the nodes in expectation, so even a long chain takes only logarithmically many passes,
-    each smaller than the last. Every pass is stored, and its joins are between stored tables, so
-    adaptive execution can split the partition of a hub.
+    each smaller than the last. Every pass is stored, and neither the edges of a hub nor the members
+    of a giant component meet in one task.
     """
     edges = materialize(edges.select("a", "b"), "edges")
     passes: list[DataFrame] = []
@@ -29,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop()
     for leaders in reversed(passes):
         later = components.toDF("component", "merged_into")
-        components = leaders.join(later, "component", "left").selectExpr(
+        merged = lookup(leaders, later, "component", spread_by="node", how="left").selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
+        components = materialize(merged, "components")
     return components
 
 
@@ -50,9 +52,9 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    half_moved = lookup(edges, leaders.toDF("a", "leader_a"), "a", spread_by="b")
     return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
+        lookup(half_moved, leaders.toDF("b", "leader_b"), "b", spread_by="a")
         .where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()

@@ -44,6 +44,28 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     return salted.join(complete, [key, "salt"]).drop("salt")
 
 
+def lookup(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per ``key``, however hot a key is in ``rows``.
+
+    The table is broadcast if its files are within the session's broadcast threshold. Otherwise the
+    rows of each key are cut into pieces by a hash of ``spread_by``, and each piece fetches its own
+    copy of the key's row; ``rows`` is then read twice.
+    """
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "salt").distinct().join(stored, key)
+    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.errors import FeedError
+from feedmill.functions.sql import quoted
 from feedmill.sources import storage
 
 
@@ -19,8 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise FeedError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="feedmill-")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,9 +37,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return the stored table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression="zstd")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
