@@ -28,7 +28,6 @@ FEATURE_BITS = 22
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 32 << 20
 _REFITS = 3
-_ODD_RUN = 5
 _NEGLIGIBLE_WEIGHT = 0.05
 
 _PROSE_FORM = re.compile(r"""["'(]?(A?a|A|9)([-'".,](A?a|9))*["')]?[.,;:!?]?""")
@@ -113,36 +112,33 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The text number, slot and value of each feature that a text has.
 
     A word, without case and outer punctuation, has the value 1 however long the text, so that an
-    insult isn't diluted. A word's form has the root of the share of words that have it. Its forms
-    are its shape, or that it repeats the word before, and whether either is odd for prose. A run of
-    odd words counts like a word.
+    insult isn't diluted. A word's form is its shape, or that it equals a neighbour. A form counts
+    likewise, and again by the root of its share of the words, as do all forms unusual for prose.
     """
     words = Words(texts)
     bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, string.punctuation))
     shapes, shape_no = words.shapes()
     forms, form_no = [*map(brief, shapes), "repeated"], shape_no[words.codes]
-    form_no[1:][(words.codes[1:] == words.codes[:-1]) & (np.diff(words.text_no) == 0)] = len(shapes)
-    is_odd = np.array([not _PROSE_FORM.fullmatch(form) for form in forms])[form_no]
+    repeats = np.flatnonzero((np.diff(words.codes) == 0) & (np.diff(words.text_no) == 0))
+    form_no[repeats] = form_no[repeats + 1] = len(shapes)
+    is_unusual = np.array([not _PROSE_FORM.fullmatch(form) for form in forms])[form_no]
 
-    def counted(text_no: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def shares(text_no: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slots = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
         cells = np.sort(text_no << FEATURE_BITS | slots)
         starts = run_starts(cells)
         uses = np.diff(starts, append=len(cells))
         return cells[starts], np.sqrt(uses / words.counts[cells[starts] >> FEATURE_BITS])
 
-    def present(text_no: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells, shares = counted(text_no, hashes)
-        return cells, np.ones_like(shares)
+    def presence(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells, values = shares(words.text_no, hashes)
+        return cells, np.ones_like(values)
 
-    odd_so_far, run_text_no = bounds_of(is_odd), words.text_no[_ODD_RUN - 1 :]
-    ends_odd_run = odd_so_far[_ODD_RUN:] - odd_so_far[:-_ODD_RUN] == _ODD_RUN
-    ends_odd_run &= run_text_no == words.text_no[: len(run_text_no)]
     cells, values = zip(
-        present(words.text_no, hash_strings(python_values(bare))[words.codes]),
-        present(run_text_no[ends_odd_run], hash_strings(["odd run"])),
-        counted(words.text_no, hash_strings([f"form {form}" for form in forms])[form_no]),
-        counted(words.text_no[is_odd], hash_strings(["odd form"])),
+        presence(hash_strings(python_values(bare))[words.codes]),
+        presence(hash_strings([f"has {form}" for form in forms])[form_no]),
+        shares(words.text_no, hash_strings([f"share of {form}" for form in forms])[form_no]),
+        shares(words.text_no[is_unusual], hash_strings(["unusual forms"])),
     )
     return *np.divmod(np.concatenate(cells), 1 << FEATURE_BITS), np.concatenate(values)
 
