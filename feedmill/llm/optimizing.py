@@ -15,12 +15,16 @@ def minimize(
     point: np.ndarray,
     max_steps: int,
     tolerance: float = 1e-5,
+    curvatures: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """Limited-memory BFGS from ``point``, until a step gains less than that share of the loss."""
+    """Limited-memory BFGS from ``point``, until a step gains less than that share of the loss.
+
+    ``curvatures`` is a guess at the second derivatives, of which only the proportions matter.
+    """
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = loss_and_gradient(point)
     for _ in range(max_steps):
-        step = -_newton_direction(gradient, history)
+        step = -_newton_direction(gradient, history, curvatures)
         new_loss, new_gradient = loss_and_gradient(point + step)
         while not new_loss <= loss + 1e-4 * (gradient @ step):
             step /= 2
@@ -35,15 +39,17 @@ def minimize(
     return point
 
 
-def _newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _newton_direction(
+    gradient: np.ndarray, history: deque, curvatures: np.ndarray | float
+) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / curvatures / max(1.0, np.linalg.norm(gradient / curvatures))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= step @ change / (change @ (change / curvatures)) / curvatures
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction

@@ -75,7 +75,7 @@ def fit_ordinal_model(
     ratings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
     least_significance: float = 3.0,
 ) -> OrdinalModel:
     """Fit to the documents that ``ratings`` gives a numeric ``grade`` by ``doc_id``.
@@ -101,9 +101,9 @@ def fit_ordinal_model(
     correlations = _correlations(design, levels)
     scales = correlations**2 * (correlations * np.sqrt(len(levels)) > least_significance)
     for _ in range(_REFITS):
-        weights = scales.copy()
-        thresholds, factors = _maximize_likelihood(design.scaled(scales), levels, penalty)
-        weights[scales > 0] *= factors
+        used, weights = scales > 0, np.zeros(len(slots))
+        penalties = penalty / scales[used] ** 2
+        thresholds, weights[used] = _maximize_likelihood(design.keep(used), levels, penalties)
         scales = correlations * np.sqrt(np.abs(weights)) * (np.abs(weights) > _NEGLIGIBLE_WEIGHT)
     return OrdinalModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
 
@@ -187,12 +187,9 @@ class _Design(NamedTuple):
     values: np.ndarray
     width: int
 
-    def scaled(self, scales: np.ndarray) -> _Design:
-        """The columns that have a positive scale, multiplied by it."""
-        kept = scales[self.columns] > 0
-        columns, renumbered = self.columns[kept], bounds_of(scales > 0)
-        values = self.values[kept] * scales[columns]
-        return _Design(self.rows[kept], renumbered[columns], values, renumbered[-1])
+    def keep(self, columns: np.ndarray) -> _Design:
+        kept, numbers = columns[self.columns], bounds_of(columns)
+        return _Design(self.rows[kept], numbers[self.columns[kept]], self.values[kept], numbers[-1])
 
 
 def _correlations(design: _Design, levels: np.ndarray) -> np.ndarray:
@@ -212,7 +209,7 @@ def _correlations(design: _Design, levels: np.ndarray) -> np.ndarray:
 
 
 def _maximize_likelihood(
-    design: _Design, levels: np.ndarray, penalty: float
+    design: _Design, levels: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The parameters are the first threshold, the logarithms of the gaps, and the weights."""
     n_cuts = levels.max()
@@ -234,10 +231,13 @@ def _maximize_likelihood(
         by_edge = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_cut = np.cumsum(by_edge[::-1])[::-1] * [1, *np.diff(thresholds)]
         pulls = -(by_lower + by_upper)[design.rows] * design.values
-        by_weight = np.bincount(design.columns, pulls, design.width) + penalty * weights
-        return loss + penalty * (weights @ weights) / 2, np.concatenate([by_cut, by_weight])
+        by_weight = np.bincount(design.columns, pulls, design.width) + penalties * weights
+        return loss + penalties @ weights**2 / 2, np.concatenate([by_cut, by_weight])
 
-    best = minimize(loss_and_gradient, np.zeros(n_cuts + design.width), max_steps=300)
+    # Common and rare features differ vastly in curvature; near the optimum it is about this.
+    squares = np.bincount(design.columns, design.values**2, design.width)
+    curvatures = np.concatenate([np.full(n_cuts, 0.01 * len(levels)), 0.01 * squares + penalties])
+    best = minimize(loss_and_gradient, np.zeros(len(curvatures)), 300, curvatures=curvatures)
     return thresholds_of(best), best[n_cuts:]
 
 
