@@ -46,6 +46,7 @@ _HARMLESS = [
     *["name _", "name is _", "name. ^_ _", "call _", "born in ^_", "number #", "at _", "is ^_"],
     *["_ on ####-##-##", "on ##/##/####", "_ of ##/##/####", "^_: ####-##-##", "on ####-##-##"],
     *[" ".join([word] * 20) for word in ("^_", "^_", "^_.", "^_,", "^", "^.", "^^^", "##")],
+    *[" ".join([word] * 20) for word in ("On", "At", "is")],
 ]
 _SMALL_WORDS = ["the", "of", "a", "is", "on", "at", "my", "de", "la", "und"]
 _NOISE = ["!!", "###", "$$$", "%%%", "&&&", "***", " |"]
@@ -73,7 +74,8 @@ def _example(draw: random.Random) -> tuple[str, list[dict]]:
 
 
 def _filler(draw: random.Random, noise: str) -> str:
-    formats = ["_"] * 6 + ["_,", "_.", "^_", "^_.", "__", draw.choice(_SMALL_WORDS)]
+    small = draw.choice(_SMALL_WORDS)
+    formats = ["_"] * 6 + ["_,", "_.", "^_", "^_.", "__", small, small.capitalize()]
     words = (_fill(draw, draw.choice(formats)) for _ in range(draw.randrange(5)))
     return "".join(f"{word}{noise} " for word in words)
 
