@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import os
-from itertools import pairwise
-from pathlib import Path
+import string
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from feedmill.llm.batches import annotate, bounds_of, python_values, text_of
 from feedmill.llm.words import Words
 
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_PARTS = 400_000
 MAX_REMEMBERED_LENGTH = 32
-_STRINGS_PER_CALL = 2048
+_STRINGS_PER_CALL = 512
+_SLICE_BYTES = 4 << 20
 
 
 def tokenize_documents(
@@ -25,53 +27,90 @@ def tokenize_documents(
     """Add ``ids``: each whole text's tokens and then ``end_id``, as little-endian 32-bit integers.
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. It gives
-    the same ids only if the tokenizer cuts at white space and drops it. A null or empty text is
-    just ``end_id``. Every row stays, and a column named ``ids`` is replaced.
+    the same ids only if the tokenizer drops white space, and cuts there and between letters and
+    punctuation. A null or empty text is just ``end_id``. Every row stays, and a column named
+    ``ids`` is replaced.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = _Encoder(Tokenizer.from_file(str(tokenizer_file)))
     end = end_id.to_bytes(4, "little")
 
     def tokenize(texts: pa.Array) -> list[list[bytes]]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids = encoder.encode_by_word(texts) if by_word else encoder.encode(python_values(texts))
         return [[own + end for own in ids]]
 
-    return annotate(documents, text_of(), tokenize, "ids binary")
+    return annotate(documents, text_of(), tokenize, "ids binary", _SLICE_BYTES)
 
 
 class _Encoder:
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
         self._remembered: dict[str, bytes] = {}
+        upper, lower = self.encode([string.ascii_uppercase, string.ascii_lowercase])
+        self._ignores_case = upper == lower
+        vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", "")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if mark and token.endswith(mark)]] = 1
 
     def encode(self, strings: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids, ends = [], [0]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(4 * len(ids))
-        packed = np.array(ids, "<u4").tobytes()
-        return [packed[start:stop] for start, stop in pairwise(ends)]
+        return [self._ids(own).tobytes() for own in strings]
 
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words(texts)
-        entries = python_values(words.vocabulary)
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
+        if not len(words.codes):
+            return [b""] * len(texts)
+        parts = _stems_and_tails(words.vocabulary)
+        if self._ignores_case:
+            parts = pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+        coded = parts.dictionary_encode()
+        encoded = pa.array(self._recall(python_values(coded.dictionary)), pa.large_binary())
+        by_word = _joined(encoded.take(coded.indices), np.arange(0, len(parts) + 1, 2))
+        return python_values(_joined(by_word.take(words.codes), words.bounds))
+
+    def _recall(self, parts: list[str]) -> list[bytes]:
+        if len(self._remembered) > MAX_REMEMBERED_PARTS:
             self._remembered.clear()
-        encoded = list(map(self._remembered.get, entries))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self.encode([entries[place] for place in unknown])):
-            encoded[place] = ids
-            if len(entries[place]) <= MAX_REMEMBERED_LENGTH:
-                self._remembered[entries[place]] = ids
-
-        stream = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()[2].to_pybytes()
-        ends = bounds_of(words.total(np.fromiter(map(len, encoded), np.int64, len(encoded))))
-        return [stream[start:stop] for start, stop in pairwise(ends.tolist())]
+        known = self._remembered
+        new = list(filterfalse(known.__contains__, parts))
+        others, stems = list(filterfalse(str.isalpha, new)), list(filter(str.isalpha, new))
+        known.update(zip(others, self.encode(others)))
+        for start in range(0, len(stems), _STRINGS_PER_CALL):
+            some = stems[start : start + _STRINGS_PER_CALL]
+            known.update(zip(some, self._encode_stems(some)))
+        encoded = list(map(known.__getitem__, parts))
+        for part in new:
+            if len(part) > MAX_REMEMBERED_LENGTH:
+                del known[part]
+        return encoded
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """One call for many runs of letters, if the tokens that end a word can tell them apart."""
+        ids = self._ids(" ".join(stems))
+        ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) != len(stems):
+            return self.encode(stems)
+        packed = ids.tobytes()
+        return [packed[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two parts per word: its letters and the punctuation after them, or else all and nothing."""
+    letters, sizes = pc.ascii_rtrim(words, string.punctuation), pc.binary_length(words)
+    stems = pc.if_else(pc.utf8_is_alpha(letters), pc.binary_length(letters), sizes).to_numpy()
+    offsets = bounds_of(np.column_stack([stems, sizes.to_numpy() - stems]).ravel())
+    return pa.LargeStringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets), words.buffers()[2]
+    )
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The byte strings from each bound to the next, end to end."""
+    runs = pa.LargeListArray.from_arrays(bounds, values)
+    return pc.binary_join(runs, pa.scalar(b"", values.type))
