@@ -5,16 +5,31 @@ from __future__ import annotations
 WORD_BITS = 64
 
 
+def bitset_of(flags: str, flag_count: int) -> str:
+    return f"array({', '.join(_words(flags, flag_count))})"
+
+
 def union_of_flags(flags: str, flag_count: int) -> str:
     """An aggregate: the bit set of every flag number that occurs in a group's arrays."""
-    words = (
-        f"bit_or(aggregate({flags}, 0L, (word, flag) -> "
-        f"if(flag div {WORD_BITS} = {index}, word | shiftleft(1L, flag % {WORD_BITS}), word)))"
-        for index in range((flag_count + WORD_BITS - 1) // WORD_BITS)
-    )
-    return f"array({', '.join(words)})"
+    return f"array({', '.join(f'bit_or({word})' for word in _words(flags, flag_count))})"
+
+
+def count_common(first: str, second: str, flag_count: int) -> str:
+    return " + ".join(f"bit_count({first}[{n}] & {second}[{n}])" for n in _word_numbers(flag_count))
 
 
 def has_flag(bitset: str, flag: int) -> str:
     word, bit = divmod(flag, WORD_BITS)
     return f"(bit_get({bitset}[{word}], {bit}) = 1)"
+
+
+def _words(flags: str, flag_count: int) -> list[str]:
+    return [
+        f"aggregate({flags}, 0L, (word, flag) -> "
+        f"if(flag div {WORD_BITS} = {index}, word | shiftleft(1L, flag % {WORD_BITS}), word))"
+        for index in _word_numbers(flag_count)
+    ]
+
+
+def _word_numbers(flag_count: int) -> range:
+    return range((flag_count + WORD_BITS - 1) // WORD_BITS)

@@ -1,7 +1,8 @@
 """Cheap routine statistics, from summaries whose size doesn't depend on the number of rows.
 
 For a narrow type the smallest such summary is its histogram, which is also exact. Text and wide
-numbers, whose values grow with the feed, get a sketch.
+numbers, whose values grow with the feed, get a sketch. Histograms are first counted by spelling,
+so the shuffle grows with the number of ways in which the supplier writes a value, junk included.
 """
 
 from __future__ import annotations

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute
-from feedmill.frames import union_all
+from feedmill.frames import collect_bounded, union_all
 from feedmill.functions.columns import HOUSEHOLD_KEY, name_of
+from feedmill.functions.sql import array_of
 from feedmill.operators.consumers import latest_flags
+from feedmill.operators.grouping import lookup
 from feedmill.workspace import materialize
 
 
@@ -43,19 +45,28 @@ def frequent_sets(baskets: DataFrame, threshold: int) -> DataFrame:
     baskets and only counts are shuffled. FP-growth would instead gather all the baskets that hold
     an item into one task.
     """
+    singles = baskets.selectExpr("explode(basket) AS item", "weight").groupBy("item").sum("weight")
+    common = collect_bounded(singles.where(F.col("sum(weight)") >= threshold), "frequent items")
+    common_items = f"cast({array_of(item for item, _ in common)} AS array<int>)"
+    occurrences = baskets.selectExpr(
+        "array() AS items", f"array_intersect(basket, {common_items}) AS rest", "weight"
+    )
     levels: list[DataFrame] = []
-    occurrences = baskets.selectExpr("array() AS items", "basket AS rest", "weight")
+    weight = F.sum("weight").alias("weight")
     while True:
         # A frequent set's prefix is frequent too, so only frequent sets are extended.
-        occurrences = occurrences.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+        extended = occurrences.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
             "concat(items, array(item)) AS items",
             "slice(rest, place + 2, size(rest)) AS rest",
             "weight",
         )
-        counts = occurrences.groupBy("items").agg(F.sum("weight").alias("weight"))
+        counts = extended.groupBy("items").agg(weight)
         level = materialize(counts.where(F.col("weight") >= threshold), "frequent-sets")
         levels.append(level)
         # A set of size k + 1 has k + 1 subsets of size k.
         if len(level.take(len(levels) + 1)) <= len(levels):
             return union_all(levels)
-        occurrences = occurrences.join(level, "items", "left_semi")
+        # Merged, a set's occurrences all differ in their rest, which can therefore spread them.
+        merged = extended.where("size(rest) > 0").groupBy("items", "rest").agg(weight)
+        surviving = lookup(merged, level, "items", spread_by="rest", how="left_semi")
+        occurrences = materialize(surviving, "occurrences")

@@ -1,9 +1,9 @@
 """For each consumer, a seed consumer with similar flags, without comparing all pairs.
 
 The index is a forest of prefix trees (Bawa, Condie and Ganesan, "LSH Forest", 2005). Each tree
-sorts a consumer's flags in its own random order, and the more similar two consumers are, the longer
-the path that they are likely to share. A branch splits until it holds few seeds, so every distinct
-seed is in a small branch of every tree, however popular its flags are.
+sorts a set's flags in its own random order, and the more similar two sets are, the longer the path
+that they are likely to share. A branch is crowded while it holds more than a few seeds. Every path
+ends at its last crowded branch, and there meets the seeds of all the small branches right below.
 """
 
 from __future__ import annotations
@@ -11,50 +11,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.bitsets import bitset_of, count_common
+from feedmill.operators.grouping import lookup
 from feedmill.workspace import materialize
 
 
 def nearest_seeds(people: DataFrame, trees: int = 8, branch_size: int = 16) -> DataFrame:
     """The most similar seed found for each other consumer, and their exact Jaccard similarity.
 
-    ``people`` has ``consumer_key``, ``is_seed`` and a non-empty array ``flags``. A consumer meets
-    all seeds of the small branches on its paths, and one seed of each larger branch in case its
-    path ends there. More ``trees`` or a greater ``branch_size`` buy accuracy with work.
+    ``people`` has ``consumer_key``, ``is_seed`` and a non-empty ascending array ``flags``. Each
+    distinct set is searched once, and meets per tree at most ``branch_size`` seeds for each flag
+    that there is. More ``trees`` or a greater ``branch_size`` buy accuracy with work.
     """
     people = materialize(people.select("consumer_key", "is_seed", "flags"), "lookalikes")
-    seeds = people.where("is_seed").groupBy("flags").agg(F.min("consumer_key").alias("seed_key"))
-    placed = _on_paths(seeds, trees).withColumnRenamed("flags", "seed_flags")
-    crowded = materialize(
-        placed.groupBy("branch")
-        .agg(F.count("*").alias("seeds"), F.expr("min(struct(seed_key, seed_flags)) AS stand_in"))
-        .where(F.col("seeds") > branch_size)
-        .select("branch", "stand_in.*"),
-        "crowded-branches",
+    flag_count = 1 + (people.agg(F.max(F.array_max("flags"))).first()[0] or 0)
+    people = people.withColumn("bits", F.expr(bitset_of("flags", flag_count)))
+    distinct = people.groupBy("is_seed", "flags", "bits").agg(F.min("consumer_key").alias("key"))
+    sets = materialize(distinct.withColumn("set_no", F.monotonically_increasing_id()), "flag-sets")
+
+    sizes = _on_paths(sets.where("is_seed"), trees).groupBy("branch", "depth").count()
+    is_crowded = (F.col("count") > branch_size) | (F.col("depth") == 0)
+    crowded = materialize(sizes.where(is_crowded).select("branch"), "crowded-branches")
+    ends = materialize(_path_ends(sets, crowded, trees), "path-ends")
+    pools = materialize(_seed_pools(ends.where("is_seed")), "seed-pools")
+
+    shared = count_common("bits", "seed.bits", flag_count)
+    rated = f"""transform(seeds, seed -> struct(
+        ({shared}) / (size(flags) + seed.size - ({shared})) AS similarity, seed.key AS seed_key))"""
+    best = (
+        lookup(ends.where("NOT is_seed"), pools, "last_crowded", spread_by="set_no")
+        .groupBy("bits")
+        .agg(F.expr(f"max(array_max({rated})) AS best"))
+        .where("best.similarity > 0")
     )
-    index = placed.join(crowded, "branch", "left_anti").unionByName(crowded)
-
-    others = people.where("NOT is_seed").selectExpr("*", "size(flags) AS interests")
-    meetings = (
-        _on_paths(others, trees)
-        .join(index, "branch")
-        .withColumn("shared", F.size(F.array_intersect("flags", "seed_flags")))
-        .withColumn("similarity", F.expr("shared / (interests + size(seed_flags) - shared)"))
+    others = people.where("NOT is_seed")
+    return lookup(others, materialize(best, "best"), "bits", "consumer_key", "left").selectExpr(
+        "consumer_key",
+        "size(flags) AS interests",
+        "best.seed_key",
+        "coalesce(best.similarity, 0D) AS similarity",
     )
-    unmatched = others.withColumn("similarity", F.lit(0.0))
+
+
+_PATH = "sort_array(transform(flags, flag -> xxhash64(tree, flag))) AS path"
+_BRANCH = "xxhash64(tree, slice(path, 1, depth)) AS branch"
+
+
+def _on_paths(sets: DataFrame, trees: int) -> DataFrame:
+    """A narrow row per ``branch`` on each set's paths, from the roots down."""
     return (
-        meetings.unionByName(unmatched, allowMissingColumns=True)
-        .groupBy("consumer_key", "interests")
-        .agg(F.max(F.struct("similarity", "seed_key")).alias("best"))
-        .select("consumer_key", "interests", "best.seed_key", "best.similarity")
+        sets.selectExpr("set_no", "flags", f"explode(sequence(1, {trees})) AS tree")
+        .selectExpr("set_no", "tree", _PATH)
+        .selectExpr("*", "explode(sequence(0, size(path))) AS depth")
+        .selectExpr("set_no", "tree", "depth", _BRANCH)
     )
 
 
-def _on_paths(rows: DataFrame, trees: int) -> DataFrame:
-    """One row per ``branch`` on the paths of ``flags``. A final -1 gives each set a leaf."""
-    shuffled = "sort_array(transform(flags, flag -> xxhash64(tree, flag)))"
-    return (
-        rows.selectExpr("*", f"explode(sequence(1, {trees})) AS tree")
-        .selectExpr("*", f"concat({shuffled}, array(-1L)) AS path")
-        .selectExpr("*", "explode(sequence(1, size(flags) + 1)) AS depth")
-        .selectExpr(*rows.columns, "xxhash64(slice(path, 1, depth)) AS branch")
+def _path_ends(sets: DataFrame, crowded: DataFrame, trees: int) -> DataFrame:
+    """Each set with, per tree, its ``last_crowded`` branch and that branch's ``last_depth``."""
+    ends = (
+        lookup(_on_paths(sets, trees), crowded, "branch", spread_by="set_no")
+        .groupBy("set_no", "tree")
+        .agg(F.max_by("branch", "depth").alias("last_crowded"), F.max("depth").alias("last_depth"))
+    )
+    return sets.join(ends.hint("merge"), "set_no")
+
+
+def _seed_pools(ends: DataFrame) -> DataFrame:
+    """The ``seeds`` of the small branches below each crowded one.
+
+    Where all the branches right below are crowded too, they are those of the nearest that has any.
+    """
+    seeds = F.collect_list(F.struct("bits", F.size("flags").alias("size"), "key")).alias("seeds")
+    pools = ends.groupBy(F.col("last_crowded").alias("pool")).agg(seeds)
+    nearest = (
+        ends.selectExpr("tree", "last_crowded", "last_depth", _PATH)
+        .selectExpr("*", "explode(sequence(0, last_depth)) AS depth")
+        .groupBy(F.expr(_BRANCH))
+        .agg(F.expr("min(struct(last_depth, last_crowded)).last_crowded AS pool"))
     )
+    return nearest.join(pools.hint("merge"), "pool").selectExpr("branch AS last_crowded", "seeds")

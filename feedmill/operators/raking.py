@@ -4,73 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.frames import local_table
-from feedmill.operators.grouping import with_group_totals
+from feedmill.frames import collect_bounded, local_table
+from feedmill.functions.sql import doubles
 from feedmill.workspace import materialize
 
-MAX_LOCAL_CELLS = 100_000
 
-
-def rake(
-    people: DataFrame,
-    dimensions: Sequence[str],
-    passes: int,
-    max_local_cells: int = MAX_LOCAL_CELLS,
-) -> DataFrame:
+def rake(people: DataFrame, dimensions: Sequence[str], passes: int) -> DataFrame:
     """``consumer_key`` and ``weight`` of the people who are ``in_subset``.
 
     Each pass scales the weights to the full population's count in every category of each dimension
-    in turn. People who agree in all dimensions keep equal weights, so the passes work on the cross
-    table: locally while it has at most ``max_local_cells`` cells, and in Spark beyond that.
+    in turn. A weight is therefore a product of one factor per category, and each step is one
+    aggregate over the stored cross table, however many cells that has. A dimension is a code list;
+    one with more categories than a control table may have is refused.
     """
-    people = materialize(
-        people.select("consumer_key", "in_subset", F.struct(*dimensions).alias("cell")), "raking"
-    )
-    cells = people.groupBy("cell").agg(
-        F.count("*").alias("population"), F.count_if("in_subset").alias("members")
-    )
-    collected = cells.take(max_local_cells + 1)
-    if len(collected) <= max_local_cells:
-        fitted = _fit_locally(collected, len(dimensions), passes)
-        schema = f"cell {cells.schema['cell'].dataType.simpleString()}, weight double"
-        weights = F.broadcast(local_table(people.sparkSession, fitted, schema))
-    else:
-        weights = _fit_in_spark(cells, dimensions, passes)
-    return people.where("in_subset").join(weights, "cell").select("consumer_key", "weight")
-
-
-def _fit_locally(cells: list[Row], dimension_count: int, passes: int) -> list[tuple[dict, float]]:
-    population = np.array([row.population for row in cells], float)
-    members = np.array([row.members for row in cells], float)
-    occupied = members > 0
-
-    def categories(dimension: int) -> np.ndarray:
-        numbers: dict[object, int] = {}
-        values = (row.cell[dimension] for row in cells)
-        return np.fromiter((numbers.setdefault(value, len(numbers)) for value in values), int)
+    people = materialize(people.select("consumer_key", "in_subset", *dimensions), "raking")
+    members, targets = people.where("in_subset"), []
+    for place, dimension in enumerate(dimensions):
+        counts = collect_bounded(people.groupBy(dimension).count(), f"categories of {dimension}")
+        targets.append([count for _, count in counts])
+        numbers = local_table(
+            people.sparkSession,
+            ((category, number) for number, (category, _) in enumerate(counts)),
+            f"category {people.schema[dimension].dataType.simpleString()}, no_{place} int",
+        )
+        same_category = members[dimension].eqNullSafe(numbers["category"])
+        members = members.join(F.broadcast(numbers), same_category).drop(numbers["category"])
 
-    weights = np.ones(len(cells))
-    for category in [categories(dimension) for dimension in range(dimension_count)] * passes:
-        target = np.bincount(category, population)[category]
-        reached = np.bincount(category, weights * members)[category]
-        weights[occupied] *= target[occupied] / reached[occupied]
-    return [(row.cell.asDict(), weight) for row, weight in zip(cells, weights, strict=True)]
+    cell = [f"no_{place}" for place in range(len(dimensions))]
+    cells = materialize(members.groupBy(*cell).count(), "raking-cells")
+    factors = [[1.0] * max(len(counts), 1) for counts in targets]
+    for place in [*range(len(dimensions))] * passes:
+        margins = cells.groupBy(cell[place]).agg(F.sum(F.col("count") * _weight(factors)))
+        for number, reached in margins.collect():
+            factors[place][number] *= targets[place][number] / reached
+    return members.select("consumer_key", _weight(factors).alias("weight"))
 
 
-def _fit_in_spark(cells: DataFrame, dimensions: Sequence[str], passes: int) -> DataFrame:
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)), "raking")
-    for dimension in [*dimensions] * passes:
-        margins = with_group_totals(
-            cells.withColumn("category", F.struct(F.col("cell")[dimension])),
-            key="category",
-            spread_by="cell",
-            target=(F.sum, "population"),
-            reached=(F.sum, "weight * members"),
-        )
-        scaled = F.expr("if(members > 0, weight * target / reached, 0)")
-        cells = materialize(margins.withColumn("weight", scaled).select(*cells.columns), "raking")
-    return cells
+def _weight(factors: list[list[float]]) -> Column:
+    return F.expr(" * ".join(f"{doubles(own)}[no_{place}]" for place, own in enumerate(factors)))

@@ -13,6 +13,7 @@ from feedmill.dictionary import Attribute, Dictionary
 from feedmill.functions.columns import FeedColumns
 from feedmill.functions.sql import literal
 from feedmill.operators.consumers import consumers
+from feedmill.operators.grouping import lookup
 from feedmill.workspace import materialize
 
 EARLIEST_BIRTH = date(1900, 1, 1)
@@ -79,25 +80,29 @@ def birth_dates(delivery: DataFrame, dictionary: Dictionary, today: date) -> Dat
 
 
 def misplaced_consumers(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Consumers whose city and state, case aside, aren't what most in their postal code have."""
+    """Consumers whose city and state, case aside, aren't what most in their postal code have.
+
+    A consumer without a city or a state has no vote, and is reported.
+    """
     address = dictionary.pick(names.POSTAL_CODE, names.STATE, names.CITY)
     values = FeedColumns(delivery).converted(attribute.corrected() for attribute in address)
     place = F.struct(F.upper(names.STATE).alias("state"), F.upper(names.CITY).alias("city"))
-    people = materialize(consumers(delivery, values).dropna().withColumn("place", place), "places")
+    addressed = consumers(delivery, values).dropna(subset=names.POSTAL_CODE)
+    people = materialize(addressed.withColumn("place", place), "places")
     majorities = materialize(
-        people.groupBy(names.POSTAL_CODE, "place")
+        people.dropna()
+        .groupBy(names.POSTAL_CODE, "place")
         .agg(F.count("*").alias("residents"))
         .groupBy(names.POSTAL_CODE)
         .agg(
             F.max_by("place", "residents").alias("usual"),
             F.expr("max(residents) / sum(residents) AS usual_share"),
         )
-        .where("usual_share > 0.5 AND usual_share < 1"),
+        .where("usual_share > 0.5"),
         "usual-places",
     )
-    # Both sides are stored, which lets adaptive execution split a crowded postal code.
     return (
-        people.join(majorities, names.POSTAL_CODE)
+        lookup(people, majorities, names.POSTAL_CODE, spread_by="consumer_key")
         .where("place <> usual")
         .selectExpr(
             "consumer_key",

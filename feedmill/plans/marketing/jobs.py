@@ -150,12 +150,14 @@ def rake_responder_weights(spark: SparkSession, data_dir: str, passes: int = 20)
     return rake(people, dimensions, passes)
 
 
-def lookalike_responders(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_responders(
+    spark: SparkSession, data_dir: str, trees: int = 8, branch_size: int = 16
+) -> DataFrame:
     """Find, for every consumer who isn't a known responder, one with very similar interests."""
     tables = FeedTables(spark, data_dir)
     interests = tables.dictionary.subject(INTERESTS).attributes
     people = latest_flags(tables.current_rows, interests, [f"{_is_responder(tables)} AS is_seed"])
-    return nearest_seeds(people.where("size(flags) > 0"))
+    return nearest_seeds(people.where("size(flags) > 0"), trees, branch_size)
 
 
 def _is_responder(tables: FeedTables) -> str:

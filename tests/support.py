@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -15,6 +16,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.dictionary import Attribute, Dictionary
 from feedmill.frames import local_table
@@ -86,6 +88,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def as_if_large(spark: SparkSession):
+    """Plan as for tables too large to broadcast, and with every shuffle partition kept apart."""
+    return settings(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    tasks = Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

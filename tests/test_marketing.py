@@ -87,15 +87,14 @@ def test_the_mail_sample_takes_a_tenth_of_every_state(spark, data_dir):
         assert (found, sampled) == (size, math.ceil(size / 10))
 
 
-@pytest.mark.parametrize("max_local_cells", [1000, 1])
-def test_raking_equals_person_by_person_scaling(spark, max_local_cells):
+def test_raking_equals_person_by_person_scaling(spark):
     chance = random.Random(1)
     people = [
         (f"k{number}", chance.random() < 0.4, chance.choice(["a", "A", None]), chance.randrange(3))
         for number in range(60)
     ] + [("unrepresented", False, "z", 9)]
     weights = {person: 1.0 for person in people if person[1]}
-    for column in [2, 3] * 2:
+    for column in [2, 3] * 20:
         population, reached = Counter(person[column] for person in people), Counter()
         for person, weight in weights.items():
             reached[person[column]] += weight
@@ -103,7 +102,7 @@ def test_raking_equals_person_by_person_scaling(spark, max_local_cells):
             weights[person] *= population[person[column]] / reached[person[column]]
 
     table = local_table(spark, people, "consumer_key string, in_subset boolean, x string, y int")
-    found = dict(rake(table, ["x", "y"], 2, max_local_cells).collect())
+    found = dict(rake(table, ["x", "y"], 20).collect())
     assert found == pytest.approx({person[0]: weight for person, weight in weights.items()})
 
 

@@ -64,7 +64,10 @@ def test_only_a_majority_says_where_a_postal_code_lies(spark, dictionary):
     parts = ["postl_cd", "st_cd", "city_nm"]
     records = [{"key": f"k{n}", **dict(zip(parts, at.split(" ")))} for n, at in enumerate(homes)]
     found = value_checks.misplaced_consumers(make_feed(spark, records, dictionary), dictionary)
-    assert rows(found) == [("k3", "01", "QA", "Vosk", "XK", "VOSK", 0.75)]
+    assert rows(found) == [
+        ("k3", "01", "QA", "Vosk", "XK", "VOSK", 0.75),
+        ("k4", "01", None, None, "XK", "VOSK", 0.75),
+    ]
 
 
 def test_a_type_fits_when_it_holds_99_percent(spark):
