@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from feedmill.dictionary import Attribute, attribute_table, describe_attributes
 from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY
 from feedmill.functions.sql import literal, struct_of
-from feedmill.operators.cells import cell_slices, converted_text
+from feedmill.operators.cells import CELLS_DIGEST, cell_slices, converted_text
+from feedmill.operators.prefilter import BloomFilter
+from feedmill.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -69,12 +71,17 @@ class DeliveryComparison:
     def changed_cells(self) -> DataFrame:
         """One row per continuing consumer and changed attribute, with both values as text.
 
-        Equal raw text converts equally, so only cells whose text differs are converted at all.
+        Equal raw text converts equally. So slices of the records are first compared by digests.
+        Only those that differ are shuffled, and only their differing cells are converted.
         """
         slices = cell_slices(self.rows, self.attributes, self._record_columns)
+        digests = self._old_and_new(slices, CELLS_DIGEST, "first_no")
+        keys = ["consumer_key", "first_no"]
+        unequal = materialize(digests.where("old <> new").select(*keys), "unequal-slices")
+        likely = BloomFilter(unequal, keys).keep_likely(slices)
         differing = "if(cell <=> old[place], NULL, struct(place, old[place] old_raw, cell new_raw))"
         rewritten = (
-            self._old_and_new(slices, "cells", "first_no")
+            self._old_and_new(likely, "cells", "first_no")
             .where("old <> new")
             .selectExpr(
                 "consumer_key",

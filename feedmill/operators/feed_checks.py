@@ -18,9 +18,10 @@ from feedmill.functions.columns import (
     scan_slices,
 )
 from feedmill.functions.sql import array_of, instant_by_name, quoted
-from feedmill.operators.cells import cell_slices, converted_text, explode_slices
+from feedmill.operators.cells import CELLS_DIGEST, cell_slices, converted_text, explode_slices
 from feedmill.operators.consumers import keyed_records
-from feedmill.operators.grouping import GROUP_SIZE, with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, lookup, with_group_totals
+from feedmill.operators.prefilter import BloomFilter
 from feedmill.sources.pointer import Pointer
 from feedmill.workspace import materialize
 
@@ -102,7 +103,8 @@ def key_health(feed: DataFrame) -> DataFrame:
 def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     """Consumers with several records in a delivery, and on how many attributes those disagree.
 
-    The keys alone tell which records are affected; only those are then compared cell by cell.
+    The keys alone tell which records are affected; hardly any others leave the scan. Only the
+    slices whose digests differ within a group are then compared cell by cell.
     """
     group = ["delivery", "consumer_key"]
     records = keyed_records(feed).distinct().withColumn("consumer", F.struct(*group))
@@ -120,10 +122,17 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     )
 
     compared = [Attribute(ADDRESS_LINK, ADDRESS_LINK, "string"), *attributes]
-    slices = cell_slices(feed, compared, ["record_id"]).join(
-        repeated.select("record_id", "kept_record_id"), "record_id"
-    )
-    spellings = explode_slices(slices.drop("record_id")).distinct()
+    likely = BloomFilter(repeated, ["record_id"]).keep_likely(feed)
+    slices = materialize(
+        cell_slices(likely, compared, ["record_id"])
+        .join(repeated.select("record_id", "kept_record_id"), "record_id")
+        .selectExpr("*", "struct(kept_record_id, first_no) AS slice", f"{CELLS_DIGEST} AS digest"),
+        "repeated-records",
+    )
+    spans = slices.groupBy("slice").agg(F.expr("min(digest) < max(digest) AS is_unequal"))
+    unequal = materialize(spans.where("is_unequal").select("slice"), "unequal-slices")
+    suspects = lookup(slices, unequal, "slice", spread_by="record_id")
+    spellings = explode_slices(suspects.select("kept_record_id", "first_no", "cells"))
     disputed = (
         describe_attributes(spellings, compared)
         .withColumn("value", F.expr(f"coalesce({converted_text(compared)}, '')"))
@@ -137,7 +146,8 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     )
     return (
         repeated.where("record_id = kept_record_id")
-        .join(disputed, "kept_record_id")
+        .join(disputed, "kept_record_id", "left")
+        .fillna({"address_conflict": False, "conflicting_attributes": 0})
         .select(*group, "records", "kept_record_id", "address_conflict", "conflicting_attributes")
     )
 
