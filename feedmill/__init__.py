@@ -5,11 +5,12 @@ from feedmill.errors import FeedError
 from feedmill.operators.projection import CastPolicy, Rules, build_subject
 from feedmill.operators.publishing import publish_current, publish_table
 from feedmill.session import start_session
+from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import FolderZone
 from feedmill.sources.tables import read_dictionary
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Attribute",
@@ -17,6 +18,7 @@ __all__ = [
     "Dictionary",
     "FeedError",
     "FolderZone",
+    "LoaderZone",
     "ProductZone",
     "Rules",
     "Subject",

@@ -35,3 +35,11 @@ class ReconciliationError(FeedError):
 
 class TooManyRowsError(FeedError):
     """A control table is larger than the bound under which it may be collected."""
+
+
+class MissingSnapshotError(FeedError):
+    """A table has never been published, or its last replacement didn't finish."""
+
+
+class MismatchedStateError(FeedError):
+    """A stored result was made with other progress or another partitioning than this run's."""

@@ -1,6 +1,6 @@
 """Conversion of delivered values to their published types.
 
-Every expression here gives the same answer with ``spark.sql.ansi.enabled`` on or off.
+Every expression here gives the same answer in every time zone, and with ANSI mode on or off.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ _DECIMAL_OF_SANE_SIZE = _padded(_MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?")
 _DELETE_CHARACTER = literal("\x7f")
 _WHOLE_PART_AND_FRACTION = literal(r"\A([+-]?)(\d*)\.\d*\z")
 
+_WALL_CLOCK_TYPES = ("string", "date", "timestamp_ntz")
+_TIME_WITH_ZONE = literal(r":[\d.]+\s*[A-Za-z+-]")
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def _integer_from_text(text: str, target_type: str) -> str:
     # Most cells are flags, which need no parsing.
@@ -48,6 +52,11 @@ def _decimal_from_text(text: str, target_type: str) -> str:
     return f"try_cast(if({is_plain}, {text}, {matched}) AS {target_type})"
 
 
+def _instant_from_text(text: str) -> str:
+    in_utc = f"string(try_cast({text} AS timestamp_ntz)) || 'Z'"
+    return f"try_cast(if({text} RLIKE {_TIME_WITH_ZONE}, {text}, {in_utc}) AS timestamp)"
+
+
 @dataclass(frozen=True)
 class Cell:
     """A delivered value: the SQL that yields it, its physical type and the type it should get."""
@@ -66,7 +75,7 @@ class Cell:
 
         Text becomes an integer only if it is optionally signed ASCII digits. Decimals also take
         fractions and exponents, and round half away from zero. A native number loses its fraction
-        toward zero on its way to an integer. Nothing wraps around.
+        toward zero on its way to an integer. Nothing wraps around. A time without a zone is UTC.
         """
         if self.target_type == "string":
             return clean_text(self.raw_text)
@@ -74,16 +83,20 @@ class Cell:
             return _integer_from_text(self.raw, self.target_type)
         if self.source_type == "string" and is_decimal(self.target_type):
             return _decimal_from_text(self.raw, self.target_type)
+        if self.source_type in _WALL_CLOCK_TYPES and self.target_type == "timestamp":
+            return _instant_from_text(self.raw_text)
         return f"try_cast({self.raw} AS {self.target_type})"
 
     @property
     def raw_text(self) -> str:
-        return self.raw if self.source_type == "string" else f"cast({self.raw} AS string)"
+        if self.source_type == "timestamp":
+            return f"string(timestampadd(MICROSECOND, unix_micros({self.raw}), {_EPOCH}))"
+        return self.raw if self.source_type == "string" else f"try_cast({self.raw} AS string)"
 
     @property
     def value_text(self) -> str:
         """The converted value as text; equal values have equal text."""
-        return f"cast({self.value} AS string)"
+        return Cell(self.value, self.target_type, "string").raw_text
 
     @property
     def equivalent_text(self) -> str:

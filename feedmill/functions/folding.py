@@ -14,22 +14,27 @@ _BACKSLASH, _QUOTE = literal("\\"), literal('"')
 
 def joined_numbers(*arrays: str) -> str:
     """The numbers of the arrays, one after another."""
-    texts = (f"array_join(cast({array} AS array<string>), '|', '')" for array in arrays)
+    # Unlike cast, try_cast spells small decimals without an exponent in every session.
+    texts = (f"array_join(try_cast({array} AS array<string>), '|', '')" for array in arrays)
     return f"concat_ws('|', {', '.join(texts)})"
 
 
+def in_quotes(text: str) -> str:
+    """The text in double quotes, with a backslash before each inner quote and backslash."""
+    escaped = f"replace({text}, {_BACKSLASH}, {_BACKSLASH} || {_BACKSLASH})"
+    return f"concat({_QUOTE}, replace({escaped}, {_QUOTE}, {_BACKSLASH} || {_QUOTE}), {_QUOTE})"
+
+
 def joined_texts(columns: Iterable[str]) -> str:
     """The texts, each in quotes so that null, empty text and inner pipes stay apart."""
-    escaped = f"replace(cell, {_BACKSLASH}, {_BACKSLASH} || {_BACKSLASH})"
-    escaped = f"replace({escaped}, {_QUOTE}, {_BACKSLASH} || {_QUOTE})"
     cells = array_of(map(quoted, columns))
-    return f"array_join(transform({cells}, cell -> concat({_QUOTE}, {escaped}, {_QUOTE})), '|', '')"
+    return f"array_join(transform({cells}, cell -> {in_quotes('cell')}), '|', '')"
 
 
 def fold_numbers(table: DataFrame, numbers: Sequence[Attribute]) -> DataFrame:
     """A compact view of a wide table: the attributes become the one column ``numeric_values``."""
     folded = [attribute.column for attribute in numbers]
-    texts = array_of(f"cast({quoted(column)} AS string)" for column in folded)
+    texts = array_of(f"try_cast({quoted(column)} AS string)" for column in folded)
     return table.selectExpr(
         *(quoted(column) for column in table.columns if column not in folded),
         f"{joined_numbers(texts)} AS numeric_values",

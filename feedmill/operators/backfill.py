@@ -38,7 +38,7 @@ def backfill(
 
 
 def read_backfill(subject: Subject, product: ProductZone) -> DataFrame:
-    stored = product.read(_table_name(subject), subject.schema.add("delivery", "string"))
+    stored = product.read_parts(_table_name(subject), subject.schema.add("delivery", "string"))
     return stored.select("delivery", *subject.schema.names)
 
 

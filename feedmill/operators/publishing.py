@@ -94,11 +94,12 @@ def publish_current(
     product.require_apart_from(raw.location)
     delivery = raw.current()
     check_sources(delivery.rows, subjects, rules)
-    return run_concurrently(
-        product.spark,
-        lambda subject: publish(delivery, subject, product, load_time, rules, count_nulls),
-        subjects,
-    )
+    with product.release() as zone:
+        return run_concurrently(
+            zone.spark,
+            lambda subject: publish(delivery, subject, zone, load_time, rules, count_nulls),
+            subjects,
+        )
 
 
 def publish_table(

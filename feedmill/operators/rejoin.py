@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.dictionary import AUDIT_FIELDS, Subject
+from feedmill.errors import ReconciliationError
 from feedmill.frames import run_concurrently, union_all
 from feedmill.functions.folding import joined_numbers
 from feedmill.functions.packing import pack_columns, packs_of, unpack
@@ -20,7 +21,8 @@ class RejoinedSubjects:
     """Snapshots joined on their keys without multiplying repeated ones.
 
     Identical rows count once. A key with different rows in any table is left out, because
-    published rows carry nothing to choose by.
+    published rows carry nothing to choose by. A table that is missing or unfinished is refused, and
+    so are tables from different loads, whose profiles would describe nobody.
     """
 
     def __init__(self, product: ProductZone, subjects: Sequence[Subject]):
@@ -30,6 +32,10 @@ class RejoinedSubjects:
             lambda subject: materialize(_one_row_per_key(product, subject), subject.name),
             subjects,
         )
+        loads = union_all(table.selectExpr("explode(load_times) AS at") for table in self._tables)
+        earliest, latest = loads.agg(F.min("at"), F.max("at")).first()
+        if earliest != latest:
+            raise ReconciliationError(f"the tables mix the loads of {earliest} and {latest}")
 
     def profiles(self) -> DataFrame:
         """``consumer_key``, ``addr_lnk_key`` and every attribute as a typed column."""
@@ -58,7 +64,7 @@ class RejoinedSubjects:
         for table in others:
             # Stored, these tables are so well compressed that Spark would broadcast large ones.
             joined = joined.join(table.drop("addr_lnk_key").hint("merge"), "consumer_key")
-        return joined.drop("is_ambiguous")
+        return joined.drop("is_ambiguous", "load_times")
 
 
 def _one_row_per_key(product: ProductZone, subject: Subject) -> DataFrame:
@@ -73,6 +79,7 @@ def _one_row_per_key(product: ProductZone, subject: Subject) -> DataFrame:
         .selectExpr(
             "consumer_key",
             "lowest <> highest AS is_ambiguous",
+            "array(lowest.cret_ts, highest.cret_ts) AS load_times",
             "lowest.addr_lnk_key",
             *(f"lowest.{pack.sql}" for pack in packs_of(subject.attributes)),
         )

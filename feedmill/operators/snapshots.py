@@ -21,6 +21,8 @@ class SnapshotSummary(NamedTuple):
 
 def summarize_snapshot(product: ProductZone, subject: Subject) -> SnapshotSummary:
     """The snapshot's size and load time. Records of several loads mean a broken replacement."""
+    if not product.is_published(subject.name):
+        return SnapshotSummary(0, 0, None)
     snapshot = product.read(subject.name, subject.schema)
     row_count, distinct_keys, earliest, latest = snapshot.agg(
         F.count("*"), F.count_distinct(quoted(subject.key)), F.min("cret_ts"), F.max("cret_ts")

@@ -27,7 +27,7 @@ from feedmill.operators.publishing import (
 from feedmill.operators.quarantine import publish_clean_rows, summarize_quarantine
 from feedmill.plans.as_of import AS_OF
 from feedmill.sources.delimited import numbers_as_text
-from feedmill.sources.product_zone import ProductZone
+from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.raw_zone import Delivery, FolderZone
 from feedmill.sources.tables import (
     AGES,
@@ -104,7 +104,7 @@ def publish_from_folders(
     sources = {*DEFAULT_RULES.links, *(attribute.source for attribute in subject.attributes)}
     feed = tables.feed.select("delivery", *sorted(sources))
     raw = FolderZone.lay_out(feed, tables.pointer, fresh_folder(spark, "raw"))
-    product = ProductZone(spark, tables.product.location, staged=False)
+    product = LoaderZone(spark, tables.product.location)
     publish_table(raw, product, table, tables.dictionary, load_time)
     return product.read(table, subject.schema)
 

@@ -15,9 +15,11 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
-from feedmill.functions.folding import joined_numbers
+from feedmill.functions.folding import in_quotes, joined_numbers
 from feedmill.functions.sql import literal, quoted
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -43,12 +45,20 @@ class Dialect:
         An array of numbers, as in a packed table, gives a field per element. Numbers never need
         quoting, so only the other columns go through the CSV encoder.
         """
-        parts = []
+        parts, columns = [], list(columns)
+        if self.keeps_empty_text and isinstance(columns[0].dataType, StringType):
+            parts.append(self._first_text(columns.pop(0).name))
         for is_array, run in groupby(columns, lambda field: isinstance(field.dataType, ArrayType)):
             names = [field.name for field in run]
             parts.append(joined_numbers(*map(quoted, names)) if is_array else self._encoded(names))
         return f"concat_ws('|', {', '.join(parts)})"
 
+    def _first_text(self, column: str) -> str:
+        """A reader drops U+FEFF at the start of a file, unless a quote comes before it."""
+        text = quoted(column)
+        is_marked = f"startswith({text}, {literal(_BYTE_ORDER_MARK)})"
+        return f"if({is_marked}, {in_quotes(text)}, {self._encoded([column])})"
+
     def _encoded(self, columns: list[str]) -> str:
         # The encoder has special rules for the start of a line: it quotes a leading "#" and writes
         # nothing for a lone null. An empty first field, cut off again, keeps them from applying.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.errors import DefinitionError, OverlappingZonesError
+from feedmill.errors import DefinitionError, MissingSnapshotError, OverlappingZonesError
 from feedmill.frames import local_table
 from feedmill.sources import storage
 from feedmill.sources.delimited import LOSSLESS, STANDARD, Dialect, text_fields
@@ -23,27 +24,29 @@ _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 class ProductZone:
     """Published snapshots under one location.
 
-    A staged zone keeps a table in ``<location>/table=<name>/``. Spark's dynamic partition overwrite
-    swaps the new files in only once every task has succeeded, so a failed write leaves the old
-    snapshot in place. With ``staged=False`` the folder is ``<location>/<name>/`` and is overwritten
-    directly, for loaders with fixed paths and for object-store committers that can't stage.
+    A table is kept in ``<location>/table=<name>/``. Spark's dynamic partition overwrite swaps the
+    new files in only once every task has succeeded, so a failed write leaves the old snapshot in
+    place. That takes one write and cheap renames; ``LoaderZone`` takes two and works anywhere.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, dialect: Dialect = STANDARD, staged: bool = True
-    ):
+    def __init__(self, spark: SparkSession, location: str, dialect: Dialect = STANDARD):
         self.spark = spark
         self.location = location
         self.dialect = dialect
-        self.staged = staged
 
     def folder(self, table: str) -> str:
-        name = _checked(table)
-        return storage.join(self.location, f"table={name}" if self.staged else name)
+        return storage.join(self.location, f"table={checked_name(table)}")
+
+    def is_published(self, table: str) -> bool:
+        return storage.exists(self.spark, storage.join(self.folder(table), "_SUCCESS"))
+
+    def release(self) -> AbstractContextManager[ProductZone]:
+        """A block of replacements that belong together. Here, each takes effect by itself."""
+        return nullcontext(self)
 
     def side_folder(self, kind: str, name: str) -> str:
         """A place for what isn't a snapshot. Readers of the zone skip names that start with _."""
-        return storage.join(self.location, f"_{kind}", _checked(name))
+        return storage.join(self.location, f"_{kind}", checked_name(name))
 
     def require_apart_from(self, raw_location: str) -> None:
         if storage.overlap(self.spark, self.location, raw_location):
@@ -68,7 +71,7 @@ class ProductZone:
     def replace_together(self, records: DataFrame, tables: Sequence[str]) -> dict[str, int]:
         """Replace the tables with each ``record`` routed to its ``table``; return their sizes.
 
-        A staged zone computes ``records`` once for all of them.
+        ``records`` is computed once for all of them.
         """
         sizes = Observation()
         counts = (F.count_if(F.col("table") == table).alias(table) for table in tables)
@@ -82,7 +85,11 @@ class ProductZone:
         _staged_writer(rows.selectExpr(f"{record} AS record", *by), by).save(self.folder(table))
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """The table's snapshot; empty if it has never been published."""
+        """The table's snapshot; raises MissingSnapshotError unless it is there and complete."""
+        return self.dialect.read(self.spark, self._published_folder(table), schema)
+
+    def read_parts(self, table: str, schema: StructType) -> DataFrame:
+        """All that ``replace_parts`` has written to a table, which may be nothing yet."""
         if not storage.exists(self.spark, self.folder(table)):
             return local_table(self.spark, [], schema.toDDL())
         return self.dialect.read(self.spark, self.folder(table), schema)
@@ -90,39 +97,39 @@ class ProductZone:
     def read_records(self, table: str, schema: StructType) -> DataFrame:
         """Each record as ``line_text``, exactly as written, even if it spans several lines."""
         texts = StructType(text_fields(schema.names))
-        fields = LOSSLESS.read(self.spark, self.folder(table), texts)
+        fields = LOSSLESS.read(self.spark, self._published_folder(table), texts)
         return fields.selectExpr(f"{self.dialect.record(texts)} AS line_text")
 
+    def _published_folder(self, table: str) -> str:
+        if not self.is_published(table):
+            raise MissingSnapshotError(f"{self.folder(table)} holds no complete snapshot")
+        return self.folder(table)
+
     def _write(self, records: DataFrame, tables: Sequence[str]) -> None:
-        folders = {table: self.folder(table) for table in tables}
-        if self.staged:
-            _staged_writer(records, ["table"]).save(self.location)
-            return
-        for table, folder in folders.items():
-            _text_writer(records.where(F.col("table") == table).select("record")).save(folder)
+        for table in tables:
+            checked_name(table)
+        _staged_writer(records, ["table"]).save(self.location)
 
     def _complete(self, sizes: Mapping[str, int]) -> None:
         """Do what a staged write leaves undone: empty the tables without records, mark the rest."""
-        if not self.staged:
-            return
         for table, size in sizes.items():
             folder = self.folder(table)
             if size == 0:
-                _text_writer(local_table(self.spark, [], "record string")).save(folder)
+                text_writer(local_table(self.spark, [], "record string")).save(folder)
             else:
                 storage.write_new_file(self.spark, storage.join(folder, "_SUCCESS"), "")
 
 
-def _checked(name: str) -> str:
+def checked_name(name: str) -> str:
     if not _TABLE_NAME.fullmatch(name):
         raise DefinitionError(f"{name!r} can't be used as a folder name")
     return name
 
 
-def _text_writer(records: DataFrame) -> DataFrameWriter:
+def text_writer(records: DataFrame) -> DataFrameWriter:
     writer = records.write.format("text").mode("overwrite")
     return writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
 
 
 def _staged_writer(records: DataFrame, by: Sequence[str]) -> DataFrameWriter:
-    return _text_writer(records).option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+    return text_writer(records).option("partitionOverwriteMode", "dynamic").partitionBy(*by)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.errors import EmptyPointerError, MissingDeliveryError
-from feedmill.frames import collect_bounded
+from feedmill.frames import collect_bounded, run_concurrently
 from feedmill.sources import storage
 from feedmill.sources.pointer import Pointer
 
@@ -66,13 +66,19 @@ class FolderZone(RawZone):
 
     @classmethod
     def lay_out(cls, feed: DataFrame, pointer: Pointer, location: str) -> FolderZone:
-        """Make a new zone from landed rows. The pointer comes last, once its folders are whole."""
-        zone = cls(feed.sparkSession, location)
-        feed.withColumn("folder", F.col("delivery")).write.partitionBy("folder").parquet(location)
-        for written in storage.list_names(zone.spark, location):
-            if written.startswith("folder="):
-                name = unquote(written.removeprefix("folder="))
-                storage.rename(zone.spark, storage.join(location, written), zone._folder(name))
+        """Make a new zone from landed rows."""
+        deliveries = [Delivery(name, rows_of(feed, name)) for name in delivery_names(feed)]
+        return cls.create(feed.sparkSession, deliveries, pointer, location)
+
+    @classmethod
+    def create(
+        cls, spark: SparkSession, deliveries: Iterable[Delivery], pointer: Pointer, location: str
+    ) -> FolderZone:
+        """Write the deliveries side by side. The pointer comes last, once its folders are whole."""
+        zone = cls(spark, location)
+        run_concurrently(
+            spark, lambda own: own.rows.write.parquet(zone._folder(own.name)), deliveries
+        )
         storage.write_new_file(zone.spark, zone.pointer_path, pointer.to_text())
         return zone
 

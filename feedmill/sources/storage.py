@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# The write option that decides whether Spark leaves a ``_SUCCESS`` marker.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def join(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
@@ -42,6 +47,38 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_whole_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that a stop leaves all of it or none."""
+    unfinished = f"{path}-{uuid.uuid4().hex}"
+    write_new_file(spark, unfinished, text)
+    rename(spark, unfinished, path)
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small UTF-8 file, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder that this run has made, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):

@@ -6,16 +6,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.dictionary import Attribute, Subject
 from feedmill.errors import DefinitionError, OverlappingZonesError
 from feedmill.frames import local_table
+from feedmill.operators.projection import pack_subject
 from feedmill.sources.delimited import LOSSLESS
+from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
-from tests.support import rows, settings, written_text
+from tests.support import make_feed, rows, settings, written_text
 
 MOMENT = datetime(2024, 1, 2, 3, 4, 5, 678912, tzinfo=timezone.utc)
 AWKWARD_TEXTS = [
     *("".join(text) for size in range(5) for text in product('a |"\\\n\r#', repeat=size)),
     *(None, "NULL", "\\N", "\x00", "\t", "\xa0", "é垊😀", "\N{LINE SEPARATOR}", 'x|"\\' * 50_000),
+    "\N{BYTE ORDER MARK}a",
 ]
 
 
@@ -69,6 +73,37 @@ def test_the_lossless_dialect_reads_back_every_value(spark, tmp_path):
     assert rows(zone.read("t", table.schema)) == rows(table)
 
 
+@pytest.mark.parametrize("rest", ["", "key", "back\\slash", 'a|"b'])
+def test_a_byte_order_mark_survives_at_the_start_of_a_lossless_file(spark, tmp_path, rest):
+    zone = ProductZone(spark, str(tmp_path), LOSSLESS)
+    table = local_table(spark, [("\N{BYTE ORDER MARK}" + rest, 1)] * 2, "key string, number int")
+    zone.replace("t", table.coalesce(1))
+    assert rows(zone.read("t", table.schema)) == rows(table)
+
+
+@pytest.mark.parametrize(("time_zone", "ansi"), [("UTC", "true"), ("Asia/Kolkata", "false")])
+def test_times_and_small_decimals_are_published_alike_anywhere(spark, tmp_path, time_zone, ansi):
+    cells = {
+        "'2024-01-02 03:04:05'": ("timestamp", "2024-01-02T03:04:05.000Z"),
+        "' 2024-01-02 '": ("timestamp", "2024-01-02T00:00:00.000Z"),
+        "'2024-01-02T03:04:05.5+01:00'": ("timestamp", "2024-01-02T02:04:05.500Z"),
+        "DATE '2024-01-02'": ("timestamp", "2024-01-02T00:00:00.000Z"),
+        "'soon'": ("timestamp", ""),
+        "TIMESTAMP '2024-01-02 03:04:05Z'": ("string", "2024-01-02 03:04:05"),
+        "'0'": ("decimal(10,8)", "0.00000000"),
+        "'1e-8'": ("decimal(10,8)", "0.00000001"),
+    }
+    columns = (f"{sql} AS c{n}" for n, sql in enumerate(cells))
+    delivery = make_feed(spark, [{}]).selectExpr("*", *columns)
+    attributes = (Attribute(f"a{n}", f"c{n}", kind) for n, (kind, _) in enumerate(cells.values()))
+    zone = ProductZone(spark, str(tmp_path))
+    session = {"spark.sql.session.timeZone": time_zone, "spark.sql.ansi.enabled": ansi}
+    with settings(spark, session):
+        zone.replace("t", pack_subject(delivery, Subject("t", tuple(attributes)), MOMENT))
+    fields = written_text(zone.folder("t")).rstrip("\n").split("|")
+    assert fields[7:] == [written for _, written in cells.values()]
+
+
 def test_the_standard_dialect_reads_empty_text_as_null(spark, tmp_path):
     zone = ProductZone(spark, str(tmp_path))
     table = local_table(spark, [(1, ""), (2, None), (3, "NULL")], "id int, text string")
@@ -76,9 +111,9 @@ def test_the_standard_dialect_reads_empty_text_as_null(spark, tmp_path):
     assert rows(zone.read("t", table.schema)) == [(1, None), (2, None), (3, "NULL")]
 
 
-@pytest.mark.parametrize("staged", [True, False])
-def test_a_table_is_replaced_whole_and_alone(spark, tmp_path, staged):
-    zone = ProductZone(spark, str(tmp_path), staged=staged)
+@pytest.mark.parametrize("layout", [ProductZone, LoaderZone])
+def test_a_table_is_replaced_whole_and_alone(spark, tmp_path, layout):
+    zone = layout(spark, str(tmp_path))
     schema = numbers(spark).schema
     zone.replace("t", numbers(spark, 1, 2))
     zone.replace("other", numbers(spark, 9))
@@ -88,11 +123,12 @@ def test_a_table_is_replaced_whole_and_alone(spark, tmp_path, staged):
     assert zone.replace("t", numbers(spark)) == {"rows_written": 0}
     assert rows(zone.read("t", schema)) == []
     assert rows(zone.read("other", schema)) == [(9,)]
-    assert Path(zone.folder("t")).name == ("table=t" if staged else "t")
+    assert Path(zone.folder("t")).name == ("table=t" if layout is ProductZone else "t")
 
 
-def test_a_failed_write_leaves_the_old_snapshot(spark, tmp_path):
-    zone = ProductZone(spark, str(tmp_path))
+@pytest.mark.parametrize("layout", [ProductZone, LoaderZone])
+def test_a_failed_write_leaves_the_old_snapshot(spark, tmp_path, layout):
+    zone = layout(spark, str(tmp_path))
     zone.replace("t", numbers(spark, 1))
     failing = spark.range(1000, numPartitions=4).select(
         F.when(F.col("id") == 999, F.raise_error("failed by the test")).otherwise(F.col("id"))
@@ -105,7 +141,7 @@ def test_a_failed_write_leaves_the_old_snapshot(spark, tmp_path):
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "a*"])
 def test_a_table_name_cannot_lead_out_of_its_folder(spark, name):
     with pytest.raises(DefinitionError):
-        ProductZone(spark, "/product", staged=False).folder(name)
+        LoaderZone(spark, "/product").folder(name)
 
 
 @pytest.mark.parametrize("location", ["raw", "raw/", "raw/inner", ".", "other/../raw", "alias"])

@@ -6,7 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.errors import MissingColumnsError, MissingDeliveryError, UnknownTableError
+from feedmill.errors import (
+    MissingColumnsError,
+    MissingDeliveryError,
+    MissingSnapshotError,
+    ReconciliationError,
+    UnknownTableError,
+)
 from feedmill.frames import local_table
 from feedmill.functions.packing import packs_of, unpack
 from feedmill.functions.sql import instant
@@ -25,6 +31,7 @@ from feedmill.operators.rejoin import RejoinedSubjects
 from feedmill.operators.resumable import ResumableRun
 from feedmill.operators.snapshots import summarize_snapshot
 from feedmill.plans.catalog import JOBS
+from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import Delivery, TableZone
 from feedmill.sources.tables import FeedTables
@@ -131,9 +138,9 @@ def test_a_stopped_run_finishes_from_its_own_delivery_and_load_time(spark, produ
     assert rows(restarted.finished_tables(), "subject", "attempt") == [("area", 1), ("person", 2)]
 
 
-@pytest.mark.parametrize("staged", [True, False])
-def test_a_lossy_row_is_quarantined_only_for_the_subject_at_fault(spark, tmp_path, staged):
-    product = ProductZone(spark, str(tmp_path), staged=staged)
+@pytest.mark.parametrize("layout", [ProductZone, LoaderZone])
+def test_a_lossy_row_is_quarantined_only_for_the_subject_at_fault(spark, tmp_path, layout):
+    product = layout(spark, str(tmp_path))
     bad = {"record_id": 1, "key": "bad", "share_pct": "N/A", "a_flag": "Y"}
     feed = make_feed(spark, [bad, bad, {"key": "blank", "share_pct": " "}, {"a_flag": "1"}])
     quarantine = publish_clean_rows(zone_of(feed), BOTH, product, START)
@@ -156,7 +163,7 @@ def test_the_gate_allows_exactly_its_limits(spark):
     feed = make_feed(spark, first + [{"delivery": "d2"}] * 5 + [{"delivery": "d3"}] * 4)
 
     def verdicts(allowed_loss):
-        return [entry.verdict for entry in assess_deliveries(feed, [PERSON], allowed_loss)]
+        return [entry.verdict for entry in assess_deliveries([feed], [PERSON], allowed_loss)]
 
     assert verdicts(0.3) == ["passed", "passed", "too_few_rows"]
     assert verdicts(0) == ["too_lossy", "passed", "too_few_rows"]
@@ -234,3 +241,16 @@ def test_the_legacy_table_differs_from_the_safe_one_just_where_reported(spark, d
         reported[cell.legacy_value] += copies[cell.record_id] * (cell.output_name == "postl_cd")
     wrapped = postal_codes("publish_legacy_individual") - postal_codes("publish_typed_individual")
     assert wrapped == reported != Counter()
+
+
+def test_missing_unfinished_and_mixed_tables_are_not_rejoined(spark, product):
+    raw = zone_of(make_feed(spark, [{"key": "k"}]))
+    publish_current(raw, [AREA], product, START)
+    with pytest.raises(MissingSnapshotError):
+        RejoinedSubjects(product, BOTH)
+    publish_current(raw, [PERSON], product, START + timedelta(days=1))
+    with pytest.raises(ReconciliationError, match="mix the loads"):
+        RejoinedSubjects(product, BOTH)
+    Path(product.folder("person"), "_SUCCESS").unlink()
+    with pytest.raises(MissingSnapshotError):
+        RejoinedSubjects(product, BOTH)
