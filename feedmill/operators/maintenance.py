@@ -1,12 +1,13 @@
 """Stored tables that follow the deliveries: one with each consumer's latest values, one with all.
 
-Both note how many rows of each delivery they have taken in. A run applies the deliveries that are
-new or have grown by late rows since. Applying one twice changes nothing, so a stop is harmless.
+Both are divided into buckets of consumers, and note a digest of the records that each delivery has
+in each bucket. A run applies what is new, has grown by late rows or was corrected, and rewrites only
+the buckets concerned. Applying something twice changes nothing, so a stop is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,45 +18,97 @@ from feedmill.functions.columns import ADDRESS_KEY, CONSUMER_KEY, FeedColumns
 from feedmill.functions.sql import struct_of
 from feedmill.operators.consumers import sightings
 from feedmill.sources import storage
-from feedmill.sources.raw_zone import delivery_sizes, rows_of
-from feedmill.sources.stored_table import StoredTable
+from feedmill.sources.raw_zone import rows_of
+from feedmill.sources.stored_table import BUCKETS, PART, PartitionedTable, StoredTable, key_bucket
+
+_PROGRESS_SCHEMA = "delivery string, bucket string, last_id bigint, digest decimal(38,0)"
 
 
 class _Progress:
-    def __init__(self, table: StoredTable):
-        self._log = StoredTable(table.spark, storage.join(table.location, "_applied"))
+    """How the feed differs from what a table has taken in, by delivery and bucket.
 
-    def pending(self, feed: DataFrame) -> dict[str, int]:
-        """The sizes of the deliveries that are new or have grown, oldest first."""
-        log = self._log.read()
-        applied = set() if log is None else set(collect_bounded(log, "applied deliveries"))
-        return dict(entry for entry in delivery_sizes(feed).items() if entry not in applied)
+    ``pending`` is all that differs. It is ``corrected`` too unless it has only gained later records.
+    """
 
-    def note(self, sizes: Mapping[str, int]) -> None:
-        entries = local_table(self._log.spark, sizes.items(), "delivery string, row_count bigint")
-        self._log.commit_next(entries, full=False)
+    def __init__(self, feed: DataFrame, table: PartitionedTable, bucket: str):
+        table.require_layout(bucket)
+        self._log = StoredTable(table.spark, storage.join(table.location, "_applied"))
+        log = self._log.read(_PROGRESS_SCHEMA)
+        self.applied = {row[:2]: row[2:] for row in collect_bounded(log, "digests")} if log else {}
+
+        digest = "cast(xxhash64(record_id, consumer_key) AS decimal(28,0))"
+        noted = F.broadcast(self._as_table().withColumnRenamed("last_id", "applied_id"))
+        digests = (
+            feed.selectExpr("delivery", "record_id", CONSUMER_KEY)
+            .withColumn("bucket", F.expr(bucket))
+            .join(noted, ["delivery", "bucket"], "left")
+            .groupBy("delivery", "bucket")
+            .agg(
+                F.max("record_id"),
+                F.expr(f"sum({digest})"),
+                F.expr(f"sum(if(record_id <= applied_id, {digest}, NULL))"),
+            )
+        )
+        found = collect_bounded(digests, "digests")
+        self._landed = {row[:2]: row[2:4] for row in found}
+        self.pending = {key for key, _ in self._landed.items() ^ self.applied.items()}
+        of_old_records = {row[:2]: row[4] for row in found}
+        self.corrected = {
+            key for key, (_, old) in self.applied.items() if of_old_records.get(key) != old
+        }
+
+    def note(self, keys: Collection[tuple[str, str]]) -> None:
+        self.applied = {key: own for key, own in self.applied.items() if key not in keys}
+        self.applied |= {key: own for key, own in self._landed.items() if key in keys}
+        self._log.commit_next(self._as_table().coalesce(1))
+
+    def forget(self, buckets: Collection[str]) -> None:
+        """Make every delivery of these buckets pending again."""
+        self.applied = {key: own for key, own in self.applied.items() if key[1] not in buckets}
+        self.pending = {key for key, _ in self._landed.items() - self.applied.items()}
+        self.note(())
+
+    def _as_table(self) -> DataFrame:
+        entries = [(*key, *own) for key, own in self.applied.items()]
+        return local_table(self._log.spark, entries, _PROGRESS_SCHEMA)
 
 
 def merge_deliveries(
-    feed: DataFrame, attributes: Sequence[Attribute], table: StoredTable, keyless_folder: str
+    feed: DataFrame,
+    attributes: Sequence[Attribute],
+    table: PartitionedTable,
+    keyless_folder: str,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Upsert the pending deliveries one at a time, and return the table.
 
-    A key that a delivery omits stays. Rows without a key go to ``keyless_folder``, by delivery.
+    A key that a delivery omits stays. A correction may withdraw what the table holds, so its buckets
+    are merged anew. Rows without a key go to ``keyless_folder``, by delivery.
     """
-    progress = _Progress(table)
-    pending = progress.pending(feed)
+    bucket = F.expr(key_bucket("consumer_key", buckets))
+    progress = _Progress(feed, table, key_bucket("consumer_key", buckets))
     values = [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)]
     records = feed.selectExpr(CONSUMER_KEY, "delivery", "record_id", *values)
-    keyless = records.where(F.col("consumer_key").isNull() & F.col("delivery").isin(list(pending)))
+    keyed = records.where("consumer_key IS NOT NULL")
+    nothing = merge_delivery(None, keyed.limit(0)).withColumn(PART, bucket)
+
+    if progress.corrected:
+        progress.forget({own for _, own in progress.corrected})
+    unaccounted = {part for part, _ in table.folders()} - {own for _, own in progress.applied}
+    if unaccounted:
+        table.commit_next(nothing, replacing=unaccounted)
+
+    names = sorted({name for name, _ in progress.pending})
+    keyless = records.where(F.col("consumer_key").isNull() & F.col("delivery").isin(names))
     writer = keyless.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("delivery").parquet(keyless_folder)
-
-    keyed = records.where("consumer_key IS NOT NULL")
-    for name, size in pending.items():
-        table.commit_next(merge_delivery(table.read(), rows_of(keyed, name)))
-        progress.note({name: size})
-    merged = table.read() or merge_delivery(None, keyed)
+    for name in names:
+        due = [own for delivery, own in progress.pending if delivery == name]
+        stored = (table.read(due) or nothing).drop(PART)
+        merged = merge_delivery(stored, rows_of(keyed, name).where(bucket.isin(due)))
+        table.commit_next(merged.withColumn(PART, bucket), replacing=due)
+        progress.note({(name, own) for own in due})
+    merged = (table.read() or nothing).drop(PART)
     return merged.selectExpr(
         "consumer_key",
         "array_min(deliveries) AS first_delivery",
@@ -83,16 +136,30 @@ def merge_delivery(stored: DataFrame | None, records: DataFrame) -> DataFrame:
 
 
 def extend_history(
-    feed: DataFrame, attributes: Sequence[Attribute], table: StoredTable
+    feed: DataFrame,
+    attributes: Sequence[Attribute],
+    table: PartitionedTable,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Apply, in one pass, all deliveries from the oldest pending one on; return the history."""
-    progress = _Progress(table)
-    pending = progress.pending(feed)
+    """Apply, in one pass, all deliveries from the oldest pending one on; return the history.
+
+    Open versions are partitioned by bucket, and closed ones by the delivery that closed them. Those
+    are written once, unless that delivery or an earlier one changes.
+    """
+    bucket = F.expr(key_bucket("consumer_key", buckets))
+    progress = _Progress(feed, table, key_bucket("consumer_key", buckets))
     seen = sightings(feed, [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)])
-    if pending:
-        table.commit_next(apply_sightings(table.read(), seen, since=min(pending)))
-        progress.note(pending)
-    return table.read() or apply_sightings(None, seen, since="")
+    if progress.pending:
+        since, due = min(progress.pending)[0], sorted({own for _, own in progress.pending})
+        closed = {part for part, _ in table.folders() if part.startswith("closed-")}
+        parts = {f"open-{own}" for own in due} | {own for own in closed if own >= f"closed-{since}"}
+        stored = (table.read(parts) or apply_sightings(None, seen.limit(0), since)).drop(PART)
+        is_due = bucket.isin(due)
+        versions = apply_sightings(stored.where(is_due), seen.where(is_due), since)
+        part = F.coalesce(F.expr("'closed-' || valid_to"), F.concat(F.lit("open-"), bucket))
+        table.commit_next(versions.unionByName(stored.where(~is_due)).withColumn(PART, part), parts)
+        progress.note(progress.pending)
+    return (table.read() or apply_sightings(None, seen, since="")).drop(PART)
 
 
 def apply_sightings(history: DataFrame | None, seen: DataFrame, since: str) -> DataFrame:

@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators import history, maintenance
 from feedmill.operators.comparison import DeliveryComparison
-from feedmill.sources.stored_table import StoredTable
+from feedmill.sources.stored_table import BUCKETS, PartitionedTable
 from feedmill.sources.tables import INDIVIDUAL, FeedTables
 
 PERSONAL_GROUPS = ("person_name", "gender_birth", "person_codes")
 
 
 def upsert_individual(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge each new delivery into a keyed individual table that keeps consumers who drop out."""
     tables = FeedTables(spark, data_dir, output_dir)
     attributes = tables.dictionary.subject(INDIVIDUAL).attributes
-    table = StoredTable(spark, tables.output("individuals"))
-    return maintenance.merge_deliveries(tables.feed, attributes, table, tables.output("keyless"))
+    table = PartitionedTable(spark, tables.output("individuals"))
+    keyless_folder = tables.output("keyless")
+    return maintenance.merge_deliveries(tables.feed, attributes, table, keyless_folder, buckets)
 
 
 def individual_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Apply new deliveries to a stored history of every version of each individual profile."""
     tables = FeedTables(spark, data_dir, output_dir)
     attributes = tables.dictionary.subject(INDIVIDUAL).attributes
-    table = StoredTable(spark, tables.output("individual_history"))
-    return maintenance.extend_history(tables.feed, attributes, table)
+    table = PartitionedTable(spark, tables.output("individual_history"))
+    return maintenance.extend_history(tables.feed, attributes, table, buckets)
 
 
 def best_known_individual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmill.errors import MismatchedStateError
+from feedmill.frames import collect_bounded, local_table
 from feedmill.sources import storage
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+PART = "part"
+# Enough for a few hundred million consumers. A table keeps the number that it was made with.
+BUCKETS = 16
+
+_INDEX_SCHEMA = "part string, folder string"
 
 
 class _Commit(NamedTuple):
@@ -39,17 +48,21 @@ class StoredTable:
         last = self.last_label()
         if last is None or label > last:
             name = f"{'full' if full else 'changes'}-{label}"
-            writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
+            writer = rows.write.mode("overwrite").option(storage.MARK_SUCCESS, True)
             writer.parquet(storage.join(self.location, name))
 
     def commit_next(self, rows: DataFrame, full: bool = True) -> None:
         """Commit under the next number, for a table whose labels are just a count."""
-        self.commit(f"{int(self.last_label() or 0) + 1:06d}", rows, full)
+        self.commit(self.next_label(), rows, full)
 
-    def read(self) -> DataFrame | None:
+    def next_label(self) -> str:
+        return f"{int(self.last_label() or 0) + 1:06d}"
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
         """The rows of the last full commit and of all changes since; None before the first."""
         folders = [commit.folder for commit in self._live_commits()]
-        return self.spark.read.parquet(*folders) if folders else None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders) if folders else None
 
     def expired(self) -> list[str]:
         """The folders of commits that a later full commit has made unnecessary."""
@@ -75,39 +88,118 @@ class StoredTable:
         return live[::-1]
 
 
-class KeyedTable(StoredTable):
-    """A stored table for frequent small upserts.
+class PartitionedTable:
+    """A table of which a commit writes, and a reader reads, only the partitions that it needs.
+
+    A row's partition is its ``PART``, a text. A commit writes its rows to a folder of its own, and
+    counts once a small stored index names that folder for their partitions. As with the index, a
+    stopped job leaves the table as it was, and committing a label again does nothing.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._index = StoredTable(spark, storage.join(location, "_index"))
+
+    def require_layout(self, layout: str) -> None:
+        """Note how rows are assigned to partitions, and refuse to go on if that has changed."""
+        path = storage.join(self.location, "_layout")
+        noted = storage.read_file(self.spark, path)
+        if noted is None:
+            storage.write_whole_file(self.spark, path, layout)
+        elif noted != layout:
+            raise MismatchedStateError(f"{self.location} is partitioned by {noted}, not {layout}")
+
+    def folders(self) -> list[tuple[str, str]]:
+        """Each partition with each folder, within the location, that holds some of its rows."""
+        index = self._index.read(_INDEX_SCHEMA)
+        return [] if index is None else list(map(tuple, collect_bounded(index, "stored folders")))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The rows of the named partitions, by default of all; None if there are none."""
+        named = [folder for part, folder in self.folders() if parts is None or part in parts]
+        paths = [storage.join(self.location, folder) for folder in named]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, label: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add the rows, in place of all that the partitions in ``replacing`` held."""
+        last = self._index.last_label()
+        if last is not None and label <= last:
+            return
+        commit, entries = storage.join(self.location, f"rows-{label}"), self.folders()
+        placed = rows.withColumn("in_part", F.col(PART)).hint("rebalance", "in_part")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("in_part").parquet(commit)
+        entries = [entry for entry in entries if entry[0] not in replacing]
+        entries += [(unquote(own.partition("=")[2]), own) for own in self._written(f"rows-{label}")]
+        self._index.commit(label, local_table(self.spark, entries, _INDEX_SCHEMA).coalesce(1))
+
+    def commit_next(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        self.commit(self._index.next_label(), rows, replacing)
+
+    def expired(self) -> list[str]:
+        """The folders that no partition uses any longer, and that can be cleared away."""
+        live = {folder for _, folder in self.folders()}
+        names = storage.list_names(self.spark, self.location)
+        written = [own for name in names if name.startswith("rows-") for own in self._written(name)]
+        return [storage.join(self.location, folder) for folder in sorted(set(written) - live)]
+
+    def _written(self, commit: str) -> list[str]:
+        names = storage.list_names(self.spark, storage.join(self.location, commit))
+        return [f"{commit}/{name}" for name in names if name.startswith("in_part=")]
+
+
+def key_bucket(key: str, buckets: int) -> str:
+    """SQL for the partition of a table that is spread by a hash of its key."""
+    return f"string(pmod(xxhash64({key}), {buckets}))"
 
-    ``resolve`` reduces rows to one per key. An upsert writes only its own rows, and every
-    ``compact_every``-th rewrites the table, which bounds the work left to readers.
+
+class KeyedTable:
+    """A stored table for frequent small upserts, partitioned by the SQL ``part`` of a row's key.
+
+    ``resolve`` reduces rows to one per key. An upsert writes only its own rows, except that it
+    rewrites those of its partitions that have ``compact_every`` folders. That bounds the work left
+    to readers, and a batch costs nothing in the partitions that it doesn't touch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
+        part: str,
         resolve: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
     ):
-        super().__init__(spark, location)
+        self.partitions = PartitionedTable(spark, location)
+        self._part = part
         self._resolve = resolve
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch that has one row per key. A replayed batch changes nothing."""
-        label = f"{batch_id:012d}"
-        if len(self._live_commits()) < self._compact_every:
-            self.commit(label, rows, full=False)
-        else:
-            self.commit(label, self._resolve(super().read().unionByName(rows)))
+        self.partitions.require_layout(self._part)
+        folders = Counter(part for part, _ in self.partitions.folders())
+        crowded = {part for part, count in folders.items() if count >= self._compact_every}
+        crowded = crowded and crowded & self._parts_of(rows)
+        if crowded:
+            rows = self._resolve(self.partitions.read(crowded).drop(PART).unionByName(rows))
+        placed = rows.withColumn(PART, F.expr(self._part))
+        self.partitions.commit(f"{batch_id:012d}", placed, replacing=crowded)
 
     def read(self) -> DataFrame | None:
-        rows = super().read()
-        return self._resolve(rows) if len(self._live_commits()) > 1 else rows
+        folders = Counter(part for part, _ in self.partitions.folders())
+        if not folders:
+            return None
+        rows = self.partitions.read().drop(PART)
+        return self._resolve(rows) if max(folders.values()) > 1 else rows
 
     def look_up(self, keys: DataFrame) -> DataFrame | None:
-        """The rows of just these keys, which spares resolving all the others."""
-        rows = super().read()
+        """The rows of just these keys, read from just their partitions."""
+        rows = self.partitions.read(self._parts_of(keys)) if self.partitions.folders() else None
         if rows is None:
             return None
-        return self._resolve(rows.join(keys.distinct(), keys.columns, "left_semi"))
+        return self._resolve(rows.drop(PART).join(keys.distinct(), keys.columns, "left_semi"))
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        parts = rows.selectExpr(self._part).distinct()
+        return {part for (part,) in collect_bounded(parts, "partitions")}

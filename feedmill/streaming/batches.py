@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.errors import MismatchedStateError
 from feedmill.frames import local_table
 from feedmill.sources import storage
 
+_OWNER = "_stream_id"
+
 
 class StreamJob(ABC):
     """A stream that maintains a stored result under ``location``.
 
     Progress is saved there too, so a job made again with the same location resumes. Spark replays
     the batch that was under way at a stop, which is why every ``apply`` must be idempotent.
+
+    Batch numbers mean something only within one run of progress. The result therefore notes whose
+    it is, and a job whose progress was lost or replaced refuses to touch it.
     """
 
     output_mode = "append"
@@ -40,9 +47,10 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Poll at ``interval``, such as "1 minute"; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._require_own_progress()
         return (
             self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_as_owner)
             .option("checkpointLocation", self.folder("_progress"))
             .trigger(**trigger)
             .start()
@@ -53,6 +61,25 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def _progress_id(self) -> str | None:
+        metadata = storage.read_file(self.spark, self.folder("_progress/metadata"))
+        return metadata and json.loads(metadata)["id"]
+
+    def _require_own_progress(self) -> None:
+        owner, progress = storage.read_file(self.spark, self.folder(_OWNER)), self._progress_id()
+        has_result = set(storage.list_names(self.spark, self.location)) - {"_progress"}
+        has_batches = storage.list_names(self.spark, self.folder("_progress/offsets"))
+        if has_result and not has_batches or owner not in (None, progress):
+            raise MismatchedStateError(
+                f"the result in {self.location} wasn't made with the progress that is there now; "
+                "restore its _progress folder, or start in a new location"
+            )
+
+    def _apply_as_owner(self, batch: DataFrame, batch_id: int) -> None:
+        if not storage.exists(self.spark, self.folder(_OWNER)):
+            storage.write_whole_file(self.spark, self.folder(_OWNER), self._progress_id())
+        self.apply(batch, batch_id)
+
     def folder(self, name: str) -> str:
         return storage.join(self.location, name)
 

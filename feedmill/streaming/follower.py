@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import takewhile, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.dictionary import Subject
 from feedmill.errors import MissingDeliveryError
-from feedmill.frames import local_table
+from feedmill.frames import collect_bounded, local_table
 from feedmill.operators.publishing import publish
 from feedmill.sources.pointer import Pointer, PointerLine
 from feedmill.sources.product_zone import ProductZone
@@ -17,7 +18,8 @@ from feedmill.sources.raw_zone import RawZone
 from feedmill.sources.stored_table import StoredTable
 from feedmill.streaming.batches import StreamJob
 
-_LOG_SCHEMA = "line_no bigint, outcome string, snapshot_delivery string, snapshot_rows bigint"
+_OUTCOMES = "line_no bigint, outcome string, snapshot_delivery string, snapshot_rows bigint"
+_LOG_SCHEMA = f"{_OUTCOMES}, line_text string, appended_at timestamp"
 
 
 class _Snapshot(NamedTuple):
@@ -28,8 +30,10 @@ class _Snapshot(NamedTuple):
 class PointerFollower(StreamJob):
     """Handles the pointer's lines in order, rollbacks included, and logs the outcome of each.
 
-    The log is committed after every publish. A stop between the two repeats that one publish,
-    which writes the same snapshot again because its load time is the line's.
+    A line that arrives after a later one is put in its place, and the lines from there on are
+    handled again. The log is committed after every publish, with no outcome for the lines still to
+    come. A stop between the two repeats that one publish, which writes the same snapshot again
+    because its load time is the line's.
     """
 
     def __init__(self, lines: DataFrame, raw: RawZone, subject: Subject, location: str):
@@ -41,19 +45,31 @@ class PointerFollower(StreamJob):
         self._log = StoredTable(self.spark, self.folder("_handled_lines"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.result().orderBy(F.desc("line_no")).first()
-        snapshot = _Snapshot(last.snapshot_delivery, last.snapshot_rows) if last else _Snapshot()
-        lines = Pointer.from_table(batch).lines
-        entries = []
-        for place, line in enumerate(lines, start=1):
-            if last and line.line_no <= last.line_no:
-                continue
+        log = self._read_log()
+        lines = Pointer.from_table(log.select(*batch.columns).union(batch).distinct()).lines
+        logged = {
+            entry.line_no: (entry.outcome, _Snapshot(entry.snapshot_delivery, entry.snapshot_rows))
+            for entry in collect_bounded(log.where("outcome IS NOT NULL"), "pointer lines")
+        }
+        settled = takewhile(logged.__contains__, (line.line_no for line in lines))
+        outcomes = [logged[line_no] for line_no in settled]
+        snapshot = outcomes[-1][1] if outcomes else _Snapshot()
+        for line in lines[len(outcomes) :]:
             outcome, snapshot = self._handle(line, snapshot)
-            entries.append((line.line_no, outcome, *snapshot))
-            if outcome == "published" or place == len(lines):
-                handled = local_table(self.spark, entries, _LOG_SCHEMA).coalesce(1)
-                self._log.commit(f"{batch_id:012d}-{place:06d}", handled, full=False)
-                entries = []
+            outcomes.append((outcome, snapshot))
+            if outcome == "published" or line is lines[-1]:
+                self._commit(lines, outcomes)
+
+    def _commit(self, lines: list[PointerLine], outcomes: list[tuple[str, _Snapshot]]) -> None:
+        paired = zip_longest(lines, outcomes, fillvalue=(None, _Snapshot()))
+        entries = [
+            (line.line_no, outcome, *snapshot, line.text, line.appended_at)
+            for line, (outcome, snapshot) in paired
+        ]
+        self._log.commit_next(local_table(self.spark, entries, _LOG_SCHEMA).coalesce(1))
+
+    def _read_log(self) -> DataFrame:
+        return self._log.read(_LOG_SCHEMA) or local_table(self.spark, [], _LOG_SCHEMA)
 
     def _handle(self, line: PointerLine, snapshot: _Snapshot) -> tuple[str, _Snapshot]:
         if line.delivery is None:
@@ -68,4 +84,4 @@ class PointerFollower(StreamJob):
         return "published", _Snapshot(delivery.name, load.rows_written)
 
     def result(self) -> DataFrame:
-        return self._log.read() or local_table(self.spark, [], _LOG_SCHEMA)
+        return self._read_log().where("outcome IS NOT NULL").drop("line_text", "appended_at")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.folding import fold_numbers
+from feedmill.sources.stored_table import BUCKETS
 from feedmill.sources.tables import INDIVIDUAL, INTERESTS, SHARES, FeedTables
 from feedmill.streaming.follower import PointerFollower
 from feedmill.streaming.landing import (
@@ -39,13 +40,13 @@ def stream_follow_pointer(
 
 
 def stream_upsert_interests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep each consumer's latest interest flags; a late older row never replaces a newer one."""
     tables = FeedTables(spark, data_dir, output_dir)
     interests = tables.dictionary.subject(INTERESTS).attributes
     feed = tables.feed_stream(interests)
-    job = LatestAttributes(feed, interests, tables.output("latest_interests"))
+    job = LatestAttributes(feed, interests, tables.output("latest_interests"), buckets)
     return fold_numbers(job.catch_up(), interests)
 
 
@@ -61,8 +62,8 @@ def stream_landing_monitor(
 
 
 def stream_address_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Maintain a change-of-address feed, corrected when older rows arrive late."""
     tables = FeedTables(spark, data_dir, output_dir)
-    return AddressChanges(tables.feed_stream(), tables.output("movers")).catch_up()
+    return AddressChanges(tables.feed_stream(), tables.output("movers"), buckets).catch_up()

@@ -21,9 +21,12 @@ from feedmill.operators.grouping import latest_per_key
 from feedmill.operators.projection import pack_subject
 from feedmill.sources.pointer import Pointer
 from feedmill.sources.product_zone import ProductZone
-from feedmill.sources.stored_table import KeyedTable
+from feedmill.sources.stored_table import BUCKETS, KeyedTable, key_bucket
 from feedmill.streaming.batches import StreamJob
 
+# Ids rise with landing, so a batch touches the last few such ranges and those of its resends.
+IDS_PER_PARTITION = 1 << 24
+
 
 class ContinuousPublisher(StreamJob):
     """Appends each record once to a delimited table, with its landing time as load time.
@@ -37,16 +40,18 @@ class ContinuousPublisher(StreamJob):
         super().__init__(pack_subject(feed, subject, "landed_at", leading=leading), location)
         self._subject = subject
         self._product = ProductZone(self.spark, location)
-        self._ledger = KeyedTable(self.spark, self.folder("_published_ids"), lambda ids: ids)
+        self._ledger = KeyedTable(
+            self.spark,
+            self.folder("_published_ids"),
+            part=f"string(record_id DIV {IDS_PER_PARTITION})",
+            resolve=lambda ids: ids,
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = latest_per_key(batch, ["record_id"], ["record_id"])
-        published = self._ledger.read()
+        published = self._ledger.look_up(batch.select("record_id"))
         if published is not None:
-            # Ids rise with landing, so this range lets the scan skip most of the ledger.
-            lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
-            nearby = published.where(F.col("record_id").between(lowest, highest))
-            fresh = fresh.join(nearby, "record_id", "left_anti")
+            fresh = fresh.join(published, "record_id", "left_anti")
         fresh = fresh.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             self._product.replace_parts(self._subject.name, fresh, by=["delivery", "batch_id"])
@@ -56,17 +61,24 @@ class ContinuousPublisher(StreamJob):
 
     def result(self) -> DataFrame:
         columns = StructType([*self.rows.schema[:2], *self._subject.schema])
-        return self._product.read(self._subject.name, columns).select(*columns.names)
+        return self._product.read_parts(self._subject.name, columns).select(*columns.names)
 
 
 class LatestAttributes(StreamJob):
     """Keeps each consumer's newest record, by delivery and then record id, never by arrival."""
 
-    def __init__(self, feed: DataFrame, attributes: Sequence[Attribute], location: str):
+    def __init__(
+        self,
+        feed: DataFrame,
+        attributes: Sequence[Attribute],
+        location: str,
+        buckets: int = BUCKETS,
+    ):
         values = [HOUSEHOLD_KEY, *convert_packed(FeedColumns(feed), attributes)]
         super().__init__(keyed_records(feed, values), location)
         self._packs = packs_of(attributes)
-        self._table = KeyedTable(self.spark, self.folder("latest"), self._newest)
+        part = key_bucket("consumer_key", buckets)
+        self._table = KeyedTable(self.spark, self.folder("latest"), part, self._newest)
 
     @staticmethod
     def _newest(records: DataFrame) -> DataFrame:
@@ -109,7 +121,8 @@ class LandingMonitor(StreamJob):
         )
         counts = counts.selectExpr("window.start AS window_start", "*").drop("window")
         super().__init__(counts, location)
-        self._table = KeyedTable(self.spark, self.folder("windows"), self._fullest)
+        part = key_bucket("delivery", BUCKETS)
+        self._table = KeyedTable(self.spark, self.folder("windows"), part, self._fullest)
 
     @staticmethod
     def _fullest(counts: DataFrame) -> DataFrame:
@@ -134,9 +147,10 @@ class AddressChanges(StreamJob):
     A batch rewrites the rows of the consumers it mentions, which withdraws disproved changes.
     """
 
-    def __init__(self, feed: DataFrame, location: str):
+    def __init__(self, feed: DataFrame, location: str, buckets: int = BUCKETS):
         super().__init__(keyed_records(feed, [ADDRESS_KEY]), location)
-        self._table = KeyedTable(self.spark, self.folder("address_changes"), self._last_written)
+        folder, part = self.folder("address_changes"), key_bucket("consumer_key", buckets)
+        self._table = KeyedTable(self.spark, folder, part, self._last_written)
 
     @staticmethod
     def _last_written(rows: DataFrame) -> DataFrame:

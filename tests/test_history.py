@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.errors import MismatchedStateError
 from feedmill.frames import local_table
 from feedmill.operators import history, maintenance
 from feedmill.operators.comparison import DeliveryComparison
 from feedmill.operators.grouping import latest_per_key
-from feedmill.sources.stored_table import KeyedTable, StoredTable
+from feedmill.sources.stored_table import KeyedTable, PartitionedTable, StoredTable
 from tests.support import SMALL_DICTIONARY, make_feed, rows
 
 NAME_ONLY = SMALL_DICTIONARY.pick("name")
@@ -38,7 +39,7 @@ ARRIVALS = [
 @pytest.mark.parametrize("arrivals", ARRIVALS)
 def test_the_merged_table_is_the_same_however_rows_arrive(spark, feed, tmp_path, arrivals):
     for landed in map(feed.where, arrivals):
-        table = StoredTable(spark, f"{tmp_path}/table")
+        table = PartitionedTable(spark, f"{tmp_path}/table")
         merged = maintenance.merge_deliveries(landed, NAME_ONLY, table, f"{tmp_path}/aside")
     assert rows(merged) == [
         ("blanks", "d1", "d2", 2, None, None),
@@ -51,18 +52,19 @@ def test_the_merged_table_is_the_same_however_rows_arrive(spark, feed, tmp_path,
 @pytest.mark.parametrize("delivery", ["d2", "d4"])
 def test_applying_a_delivery_again_changes_nothing(spark, feed, tmp_path, delivery):
     def apply(landed):
-        latest, versions = (StoredTable(spark, f"{tmp_path}/{name}") for name in "ab")
+        latest, versions = (PartitionedTable(spark, f"{tmp_path}/{name}") for name in "ab")
         merged = maintenance.merge_deliveries(landed, NAME_ONLY, latest, f"{tmp_path}/aside")
         return rows(merged), rows(maintenance.extend_history(landed, NAME_ONLY, versions))
 
     assert apply(feed) == apply(feed.union(feed.where(F.col("delivery") == delivery)))
-    assert StoredTable(spark, f"{tmp_path}/b").expired()
+    assert PartitionedTable(spark, f"{tmp_path}/b").expired()
 
 
 @pytest.mark.parametrize("arrivals", ARRIVALS)
 def test_the_history_is_the_same_however_rows_arrive(spark, feed, tmp_path, arrivals):
     for landed in map(feed.where, arrivals):
-        versions = maintenance.extend_history(landed, NAME_ONLY, StoredTable(spark, str(tmp_path)))
+        table = PartitionedTable(spark, str(tmp_path))
+        versions = maintenance.extend_history(landed, NAME_ONLY, table)
     assert rows(versions.drop("addr_lnk_key")) == [
         ("blanks", 1, "d1", "d2", "N", "Cy"),
         ("blanks", 2, "d2", None, "Y", None),
@@ -146,8 +148,49 @@ def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     def greatest(entries):
         return latest_per_key(entries, ["key"], ["value"])
 
-    table = KeyedTable(spark, str(tmp_path), greatest, compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), "'all'", greatest, compact_every=2)
     for batch_id, row in enumerate([("a", 5), ("b", 1), ("a", 2), ("b", 3)]):
         table.upsert(local_table(spark, [row], "key string, value int"), batch_id)
     assert rows(table.read()) == [("a", 5), ("b", 3)]
-    assert len(table.expired()) == 2
+    assert len(table.partitions.expired()) == 2
+
+
+def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "string(id DIV 10)", lambda ids: ids, compact_every=1)
+    table.upsert(spark.range(0, 40, 2), 0)
+    before = set(table.partitions.folders())
+    assert all("in_part=2" in file for file in table.look_up(spark.range(22, 24)).inputFiles())
+    table.upsert(spark.range(23, 24), 1)
+    assert {part for part, _ in before ^ set(table.partitions.folders())} == {"2"}
+    assert table.read().count() == 21
+    with pytest.raises(MismatchedStateError):
+        KeyedTable(spark, str(tmp_path), "string(id)", lambda ids: ids).upsert(spark.range(1), 2)
+
+
+def maintain(spark, folder, *records):
+    """Both tables, and their rows, after a run over these records of id, delivery, key and name."""
+    fields = ["record_id", "delivery", "key", "name"]
+    feed = make_feed(spark, [dict(zip(fields, record)) for record in records])
+    latest, versions = (PartitionedTable(spark, f"{folder}/{name}") for name in "ab")
+    merged = maintenance.merge_deliveries(feed, NAME_ONLY, latest, f"{folder}/aside")
+    history_rows = maintenance.extend_history(feed, NAME_ONLY, versions)
+    found = [rows(table, "consumer_key", "name") for table in (merged, history_rows)]
+    return found, [set(table.folders()) for table in (latest, versions)]
+
+
+def test_a_corrected_delivery_of_the_same_size_changes_both_tables(spark, tmp_path):
+    first = (1, "d1", "k", "Ona")
+    maintain(spark, tmp_path, first, (5, "d2", "k", "Typo"), (6, "d2", "wrong", "Bo"))
+    found, _ = maintain(spark, tmp_path, first, (3, "d2", "k", "Oona"), (6, "d2", "right", "Bo"))
+    assert found[0] == [("k", "Oona"), ("right", "Bo")]
+    assert found[1] == [("k", "Ona"), ("k", "Oona"), ("right", "Bo")]
+    assert maintain(spark, tmp_path, first)[0] == [[("k", "Ona")]] * 2
+
+
+def test_a_small_delivery_rewrites_one_bucket_and_no_closed_version(spark, tmp_path):
+    earlier = [(n, f"d{n // 30}", f"k{n % 30}", f"name {n}") for n in range(60)]
+    _, before = maintain(spark, tmp_path, *earlier)
+    _, after = maintain(spark, tmp_path, *earlier, (60, "d2", "k0", "new"))
+    ((bucket, _),) = before[0] - after[0]
+    assert [part for part, _ in before[1] - after[1]] == [f"open-{bucket}"]
+    assert {part for part, _ in after[1] - before[1]} == {f"open-{bucket}", "closed-d2"}

@@ -7,11 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedmill.errors import MismatchedStateError
+from feedmill.frames import local_table
 from feedmill.plans.expected import expected_sql
+from feedmill.sources.pointer import POINTER_SCHEMA
+from feedmill.sources.raw_zone import TableZone
 from feedmill.sources.stored_table import StoredTable
 from feedmill.streaming import jobs
+from feedmill.streaming.follower import PointerFollower
 from feedmill.streaming.landing import AddressChanges
-from tests.support import assert_same_result, make_feed, rows, run_sql
+from tests.support import PERSON, START, assert_same_result, make_feed, make_pointer, rows, run_sql
 
 STREAMED_TABLES = {
     jobs.stream_publish_individual: "consumer_feed",
@@ -23,12 +28,10 @@ STREAMED_TABLES = {
 
 
 def arrivals(source, table):
-    """The table as three files. Feed rows come in any order, and some of them twice."""
+    """The table as three files. Rows come in any order, and some of the feed's twice."""
     content = pq.read_table(source / f"{table}.parquet")
-    if table == "feed_pointer":
-        parts = np.array_split(np.argsort(content["line_no"].to_numpy()), 3)
-    else:
-        parts = np.array_split(np.random.default_rng(4).permutation(content.num_rows), 3)
+    parts = np.array_split(np.random.default_rng(4).permutation(content.num_rows), 3)
+    if table == "consumer_feed":
         parts[2] = np.concatenate([parts[2], parts[0][:40]])
     return [content.take(part) for part in parts]
 
@@ -65,6 +68,31 @@ def test_stops_and_restarts_lose_and_double_nothing(spark, data_root, tmp_path,
         run()
     assert_same_result(run(), run_sql(str(data), expected_sql(job)))
 
+    reset = tmp_path / "reset"
+    shutil.copytree(tmp_path / "output", reset, ignore=shutil.ignore_patterns("_progress"))
+    files = sorted(reset.rglob("*"))
+    with pytest.raises(MismatchedStateError, match="restore its _progress"):
+        job(spark, str(data), str(reset))
+    assert sorted(reset.rglob("*")) == files
+
+
+def test_a_late_pointer_line_takes_its_place(spark, tmp_path):
+    feed = make_feed(spark, [{"key": "old"}, {"key": "new", "delivery": "d2"}])
+
+    def follow(*lines):
+        landed = local_table(spark, [(*line, START) for line in lines], POINTER_SCHEMA)
+        landed.write.mode("append").parquet(f"{tmp_path}/lines")
+        stream = spark.readStream.schema(POINTER_SCHEMA).parquet(f"{tmp_path}/lines")
+        raw = TableZone(feed, make_pointer(), "/raw")
+        job = PointerFollower(stream, raw, PERSON, f"{tmp_path}/output")
+        log = rows(job.catch_up(), "line_no", "outcome", "snapshot_delivery")
+        return log, rows(job.product.read(PERSON.name, PERSON.schema), PERSON.key)
+
+    follow((1, "d1"), (3, " "))
+    log, snapshot = follow((2, "d2"), (1, "d1"))
+    assert log == [(1, "published", "d1"), (2, "published", "d2"), (3, "blank", "d2")]
+    assert snapshot == [("new",)]
+
 
 def test_late_rows_insert_and_withdraw_address_changes(spark, tmp_path):
     def land(*records):
