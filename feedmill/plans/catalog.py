@@ -13,11 +13,23 @@ from feedmill.plans.identity import jobs as identity
 from feedmill.plans.marketing import jobs as marketing
 from feedmill.plans.modelling import jobs as modelling
 from feedmill.plans.previews import jobs as previews
+from feedmill.plans.privacy import jobs as privacy
 from feedmill.plans.publishing import jobs as publishing
 from feedmill.plans.quality import jobs as quality
 from feedmill.streaming import jobs as streaming
 
-_AREAS = publishing, previews, exports, quality, history, marketing, identity, modelling, streaming
+_AREAS = (
+    publishing,
+    previews,
+    exports,
+    quality,
+    history,
+    marketing,
+    identity,
+    privacy,
+    modelling,
+    streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -14,8 +14,9 @@ from feedmill.operators.consumers import consumers
 from feedmill.operators.grouping import latest_per_key
 from feedmill.operators.parsing import parse_records
 from feedmill.operators.projection import Rules
-from feedmill.operators.publishing import publish_current
+from feedmill.operators.publishing import publish_current, serve_requests
 from feedmill.operators.rejoin import RejoinedSubjects
+from feedmill.operators.snapshot_audit import audit_snapshots
 from feedmill.plans.as_of import AS_OF
 from feedmill.sources.delimited import LOSSLESS
 from feedmill.sources.product_zone import ProductZone
@@ -103,3 +104,13 @@ def rejoin_subject_tables(
     rejoined = RejoinedSubjects(tables.product, subjects)
     save_table(rejoined.ambiguous_keys(), tables.output("ambiguous_keys"))
     return rejoined.folded_profiles()
+
+
+def reconcile_published_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve ``publish_requests``, then audit each table's records against the current delivery."""
+    tables = FeedTables(spark, data_dir, output_dir)
+    requests = tables.read("publish_requests")
+    serve_requests(requests, tables.raw_zone, tables.product, tables.dictionary)
+    return audit_snapshots(tables.raw_zone, tables.dictionary.subjects, tables.product)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.attributes import AREA_INCOME
+from feedmill.functions.folding import fold_numbers
 from feedmill.operators.identity import address_networks, resolve_people
+from feedmill.operators.matching import match_customers, match_rates
 from feedmill.operators.near_duplicates import near_duplicate_consumers
-from feedmill.sources.tables import FeedTables
+from feedmill.sources.tables import INTERESTS, FeedTables
 from feedmill.workspace import save_table
 
 
@@ -29,3 +32,20 @@ def shared_address_networks(
 ) -> DataFrame:
     """Group consumers into extended households through the private addresses they have had."""
     return address_networks(FeedTables(spark, data_dir).feed, max_residents)
+
+
+def match_and_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match the customers in ``typed_feed`` by name and address, and append income and interests.
+
+    The share of customers matched at each level is in the output ``match_rates``.
+    """
+    tables = FeedTables(spark, data_dir, output_dir)
+    dictionary = tables.dictionary
+    income, interests = dictionary.pick(AREA_INCOME), dictionary.subject(INTERESTS).attributes
+    matched = match_customers(tables.typed_feed, tables.current_rows, dictionary, income, interests)
+    enriched = save_table(matched, tables.output("enriched_customers"))
+    save_table(match_rates(enriched), tables.output("match_rates"))
+    if_appended = F.expr("if(match_level IN ('individual', 'household'), numeric_values, NULL)")
+    return fold_numbers(enriched, interests).withColumn("numeric_values", if_appended)
