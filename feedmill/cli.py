@@ -1,25 +1,35 @@
-"""The command line: ``python -m feedmill publish | run | jobs``."""
+"""The command line: ``python -m feedmill publish | onboard | audit | run | jobs``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from feedmill.dictionary import Subject
 from feedmill.errors import FeedError
+from feedmill.operators.onboarding import onboard
 from feedmill.operators.projection import DEFAULT_RULES, CastPolicy, Rules
 from feedmill.operators.publishing import publish_current
+from feedmill.operators.quarantine import publish_clean_rows
 from feedmill.operators.resumable import ResumableRun
+from feedmill.operators.snapshot_audit import audit_snapshots
 from feedmill.plans.catalog import JOBS
 from feedmill.session import start_session
+from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import POINTER_FILE, FolderZone
 from feedmill.sources.tables import read_dictionary
 
 logger = logging.getLogger("feedmill")
 
+_SHOWN_ROWS = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -33,15 +43,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _publish(options: argparse.Namespace) -> None:
+class _Publishing(NamedTuple):
+    raw: FolderZone
+    subjects: list[Subject]
+    product: ProductZone
+    rules: Rules
+
+
+def _publishing(options: argparse.Namespace) -> _Publishing:
     spark = start_session()
     dictionary = read_dictionary(spark, options.dictionary)
     names = dict.fromkeys(options.table or dictionary.subject_names)
     subjects = [dictionary.subject(name) for name in names]
     if options.corrected_types:
         subjects = [subject.corrected() for subject in subjects]
-    raw = FolderZone(spark, options.raw, options.pointer_file)
-    product = ProductZone(spark, options.product, staged=not options.direct)
+    if options.loader_folders:
+        product = LoaderZone(spark, options.product, folders=options.loader_folders)
+    else:
+        product = ProductZone(spark, options.product)
     rules = Rules(
         consumer_id=options.consumer_id,
         address_id=options.address_id,
@@ -50,21 +69,63 @@ def _publish(options: argparse.Namespace) -> None:
         cast_policy=CastPolicy(options.cast_policy),
         allow_missing_sources=options.allow_missing_sources,
     )
+    raw = FolderZone(spark, options.raw, options.pointer_file)
+    return _Publishing(raw, subjects, product, rules)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    raw, subjects, product, rules = _publishing(options)
     if options.run_id:
         ResumableRun(product, options.run_id).publish(raw, subjects, options.load_time, rules)
+    elif options.quarantine:
+        publish_clean_rows(raw, subjects, product, options.load_time, rules)
     else:
         publish_current(raw, subjects, product, options.load_time, rules)
 
 
+def _onboard(options: argparse.Namespace) -> None:
+    raw, subjects, product, rules = _publishing(options)
+    limits = options.allowed_loss, options.delivery
+    _report(onboard(raw, subjects, product, options.load_time, rules, *limits), options)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    _report(audit_snapshots(*_publishing(options)), options)
+
+
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    output = {"output_dir": options.output} if writes else {}
-    result = job(start_session(), options.data, **output)
+    job, moment = JOBS[options.job], options.load_time
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    of_this_run = {
+        "output_dir": options.output,
+        "load_time": moment,
+        "today": moment.date(),
+        "this_year": moment.year,
+    }
+    arguments = {name: value for name, value in of_this_run.items() if name in defaults}
+    arguments |= dict(_setting(text, defaults) for text in options.set)
+    _report(job(start_session(), options.data, **arguments), options)
+
+
+def _setting(text: str, defaults: Mapping[str, object]) -> tuple[str, object]:
+    """Read ``name=value`` as a value of the same type as the parameter's default."""
+    name, _, value = text.partition("=")
+    if name not in defaults:
+        raise FeedError(f"the job has no parameter {name!r}; it has {list(defaults)}")
+    kind = type(defaults[name])
+    readers = {datetime: _utc_time, date: date.fromisoformat, type(None): str}
+    try:
+        return name, readers.get(kind, kind)(value)
+    except ValueError as error:
+        raise FeedError(f"{value!r} is no value for {name}") from error
+
+
+def _report(result: DataFrame, options: argparse.Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:
-        result.show()
+        result.show(_SHOWN_ROWS)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -78,21 +139,64 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument(
+        "--load-time",
+        type=_utc_time,
+        default=datetime.now(timezone.utc),
+        help="ISO time, UTC if it has no zone; default: now",
+    )
+    reporting = argparse.ArgumentParser(add_help=False)
+    reporting.add_argument("--result", help="new Parquet folder for the result; default: show it")
+    zones = _zone_options()
+
     parser = argparse.ArgumentParser(prog="feedmill")
     commands = parser.add_subparsers(required=True)
 
-    publish = commands.add_parser("publish", help="publish tables from the current delivery")
-    publish.set_defaults(command=_publish)
-    option = publish.add_argument
+    def command(name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser):
+        own = commands.add_parser(name, help=purpose, parents=shared)
+        own.set_defaults(command=action)
+        return own
+
+    publish = command("publish", _publish, "publish tables from the current delivery", zones, dated)
+    option = publish.add_mutually_exclusive_group().add_argument
+    option("--run-id", help="keep a journal, so that a launch with this id finishes a stopped run")
+    option("--quarantine", action="store_true", help="set rows aside that would lose a value")
+
+    purpose = "gate, quarantine and store every announced delivery, and publish the newest good one"
+    option = command("onboard", _onboard, purpose, zones, dated, reporting).add_argument
+    option("--allowed-loss", type=float, default=0.01, help="share of cells; default: %(default)s")
+    option("--delivery", action="append", help="write only this delivery; may be repeated")
+
+    command("audit", _audit, "compare published tables with the current delivery", zones, reporting)
+
+    option = command("run", _run, "run a ready-made job", dated, reporting).add_argument
+    option("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
+    option("--data", required=True, help="folder or URI with the input tables")
+    option("--output", help="where the job keeps the tables that it writes, if any")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter")
+
+    command("jobs", _list_jobs, "list the ready-made jobs")
+    return parser
+
+
+def _zone_options() -> argparse.ArgumentParser:
+    zones = argparse.ArgumentParser(add_help=False)
+    option = zones.add_argument
     option("--raw", required=True, help="folder or URI with the deliveries and the pointer file")
     option("--product", required=True, help="folder or URI that gets one folder per table")
     option("--dictionary", required=True, help="the table definitions, as Parquet or .csv")
-    tables = publish.add_mutually_exclusive_group(required=True)
+    tables = zones.add_mutually_exclusive_group(required=True)
     tables.add_argument("--table", action="append", help="exact table name; may be repeated")
     tables.add_argument("--all", action="store_true", help="every table in the dictionary")
-    option("--load-time", type=_utc_time, help="ISO time, UTC if it has no zone; default: now")
-    option("--run-id", help="keep a journal, so that a launch with this id finishes a stopped run")
-    option("--direct", action="store_true", help="overwrite <product>/<table>/ without staging")
+    option(
+        "--loader-folders",
+        "--direct",
+        nargs="?",
+        const="{table}",
+        metavar="PATH",
+        help="keep part-*.csv files in <product>/PATH, with {table} or {TABLE} for the name",
+    )
     option("--corrected-types", action="store_true", help="use the dictionary's corrected types")
     option(
         "--cast-policy",
@@ -106,13 +210,4 @@ def _parser() -> argparse.ArgumentParser:
     option("--address-id", default=DEFAULT_RULES.address_id, help="default: %(default)s")
     option("--household-id", help="default: the address id")
     option("--channel", default=DEFAULT_RULES.channel, help="default: %(default)s")
-
-    run = commands.add_parser("run", help="run a ready-made job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
-    run.add_argument("--data", required=True, help="folder or URI with the input tables")
-    run.add_argument("--output", help="where the job keeps the tables that it writes, if any")
-    run.add_argument("--result", help="new Parquet folder for the result; default: show some rows")
-
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
-    return parser
+    return zones

@@ -1,7 +1,7 @@
 """The moment for which the ready-made jobs are run unless they are told another.
 
-It is fixed so that a rerun gives the same result. The operators, and the ``publish`` command,
-default to the start of the run instead.
+It is fixed so that a rerun gives the same result. The operators and the command line, ``run``
+included, use the start of the run instead.
 """
 
 from datetime import datetime, timezone

@@ -1,9 +1,11 @@
+from datetime import datetime, timezone
+
 import pytest
 
 from feedmill.cli import main
 from feedmill.plans.catalog import JOBS
-from feedmill.sources.raw_zone import FolderZone
-from tests.support import make_feed, make_pointer, written_text
+from feedmill.sources.raw_zone import Delivery, FolderZone
+from tests.support import make_feed, make_pointer, rows, written_text
 
 DICTIONARY = """\
 output_name,subject,col_pos,source_column,target_type,corrected_type,attribute_group
@@ -48,3 +50,66 @@ def test_a_job_runs_by_name(spark, data_dir, tmp_path):
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_a_job_is_stamped_with_its_start_and_takes_parameters(spark, data_root, tmp_path):
+    def run(job: str, *options: str) -> int:
+        places = ["--data", str(data_root / "sf0.001"), "--result", str(tmp_path / job)]
+        return main(["run", job, *places, *options])
+
+    started = datetime.now(timezone.utc).replace(microsecond=0)
+    assert run("publish_individual") == 0
+    ((stamp,),) = set(rows(spark.read.parquet(f"{tmp_path}/publish_individual"), "cret_ts"))
+    assert started <= stamp <= datetime.now(timezone.utc)
+
+    assert run("stratified_mail_sample", "--set", "size=1") == 1
+    assert run("stratified_mail_sample", "--set", "share=1/1") == 0
+    sample = spark.read.parquet(f"{tmp_path}/stratified_mail_sample")
+    assert set(rows(sample, "is_sampled")) == {(True,)}
+
+
+@pytest.fixture
+def on_supplier_folders(spark, tmp_path):
+    """Runs a command on deliveries with the supplier's link names and no landing columns."""
+    records = {"d1": ["1", "1", "1", "x"], "d2": ["2", "x", "x", "x"], "d3": ["3"] * 4}
+    deliveries = [
+        Delivery(
+            name,
+            make_feed(spark, [{"key": "k", "zip": code} for code in codes]).selectExpr(
+                "consumer_link AS WHO", "address_link AS PLACE", "src_zip AS SRC_ZIP"
+            ),
+        )
+        for name, codes in records.items()
+    ]
+    pointer = make_pointer("d1", "lost", "d2", "d3", "d2")
+    FolderZone.create(spark, deliveries, pointer, str(tmp_path / "raw"))
+    (tmp_path / "dictionary.csv").write_text(DICTIONARY)
+    common = f"--raw {tmp_path}/raw --product {tmp_path}/out --dictionary {tmp_path}/dictionary.csv"
+    common += " --table person --consumer-id WHO --address-id PLACE --loader-folders feed/X_{TABLE}"
+    return lambda command: main(f"{command} {common}".split())
+
+
+def published_codes(folder) -> list[str]:
+    return [record.split("|")[-1] for record in written_text(folder).splitlines()]
+
+
+def test_supplier_folders_are_quarantined_and_audited(spark, on_supplier_folders, tmp_path):
+    assert on_supplier_folders("publish --quarantine") == 0
+    assert published_codes(tmp_path / "out/feed/X_PERSON") == ["2"]
+    assert published_codes(tmp_path / "out/feed/X_PERSON_QUARANTINE") == ["d2"] * 3
+    assert on_supplier_folders(f"audit --result {tmp_path}/audit") == 0
+    report = spark.read.parquet(f"{tmp_path}/audit").drop("cret_ts")
+    assert rows(report) == [("person", 1, 4, 1, 3, 0, 1, "incomplete")]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/_audit/person").drop("record")) == [("k", 0, 3)]
+
+
+def test_supplier_folders_are_gated_and_one_can_be_rerun(spark, on_supplier_folders, tmp_path):
+    assert on_supplier_folders(f"onboard --allowed-loss 0.25 --result {tmp_path}/report") == 0
+    assert on_supplier_folders("onboard --allowed-loss 0.25 --delivery d1") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/report").drop("subject")) == [
+        ("d1", 4, 4, 1, "passed", 1, 3, True),
+        ("d2", 4, 4, 3, "too_lossy", 3, 0, False),
+        ("d3", 4, 4, 0, "passed", 0, 4, False),
+    ]
+    assert published_codes(tmp_path / "out/feed/X_PERSON") == ["1"] * 3
+    assert published_codes(tmp_path / "out/_deliveries/d1/table=person") == ["1"] * 3
