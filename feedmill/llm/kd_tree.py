@@ -8,7 +8,7 @@ import numpy as np
 
 from feedmill.llm.batches import run_starts
 
-LEAF_SIZE = 64
+LEAF_SIZE = 128
 # Distances this close count as equal, so rounding can't separate the copies of a point.
 TOLERANCE = 1e-9
 
@@ -62,7 +62,9 @@ class PointIndex:
         cells = KdTree(points, depth_for(len(points), leaf_size)).cells_of(points)
         order = np.argsort(cells, kind="stable")
         starts, ordered = run_starts(cells[order]), points[order]
-        self.rows, self.points = np.split(order, starts[1:]), np.split(ordered, starts[1:])
+        self.rows = np.split(order, starts[1:])
+        # With its squared length appended, a point's distance is one inner product away.
+        self.points = np.split(np.column_stack([ordered, _lengths(ordered)]), starts[1:])
         self.low = np.minimum.reduceat(ordered, starts)
         self.high = np.maximum.reduceat(ordered, starts)
 
@@ -81,22 +83,23 @@ class NearestFirst:
         """The rows of the next ``count`` points and their ties, but none beyond ``within``."""
         while True:
             reach = within
-            if len(self._distances) >= count:
-                reach = min(within, np.partition(self._distances, count - 1)[count - 1])
+            if np.count_nonzero(self._distances <= within) >= count:
+                reach = np.partition(self._distances, count - 1)[count - 1]
             due = np.searchsorted(self._bounds, reach + TOLERANCE, side="right")
             if due <= self._opened:
                 break
             self._open(min(due, 8 * self._opened + 2))
         taken = self._distances <= reach + TOLERANCE
-        rows = self._rows[taken]
-        self._rows, self._distances = self._rows[~taken], self._distances[~taken]
+        rows, waiting = self._rows.take(np.flatnonzero(taken)), np.flatnonzero(~taken)
+        self._rows, self._distances = self._rows.take(waiting), self._distances.take(waiting)
         return rows
 
     def _open(self, up_to: int) -> None:
         leaves, self._opened = self._leaves[self._opened : up_to].tolist(), up_to
         points = np.concatenate([self._index.points[leaf] for leaf in leaves])
         self._rows = np.concatenate([self._rows, *(self._index.rows[leaf] for leaf in leaves)])
-        self._distances = np.concatenate([self._distances, _lengths(points - self._point)])
+        distances = points @ np.append(-2 * self._point, 1) + self._point @ self._point
+        self._distances = np.concatenate([self._distances, distances])
 
 
 def _lengths(offsets: np.ndarray) -> np.ndarray:

@@ -33,6 +33,8 @@ from feedmill.workspace import materialize
 SAMPLE_SIZE = 100_000
 SHARD_SIZE = 16_384
 QUERIES_PER_TASK = 512
+# About as many vectors as stay in a core's cache between being gathered and being multiplied.
+_CACHED_ROWS = 400
 
 _VALID = """exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -236,6 +238,7 @@ class _Searcher:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, space: Space):
         self._ids, self._vectors, self._space = ids, vectors, space
         self._index = PointIndex(space.project(vectors))
+        self._rounded = (vectors / space.radius).astype(np.float32)
 
     def best(
         self, query_id: int, query: np.ndarray, floor: float, k: int
@@ -245,10 +248,12 @@ class _Searcher:
         ids, scores, verified = np.zeros(0, np.int64), np.zeros(0), 0
         length = math.hypot(*query)
         while True:
-            rows = candidates.take(4 * (k + verified), self._space.stopping_distance(length, floor))
+            within = self._space.stopping_distance(length, floor)
+            rows = candidates.take(4 * k + 12 * verified, within)
             if not len(rows):
                 return ids, scores, verified
             verified += len(rows)
+            rows = self._may_reach(rows, query / length, floor / length / self._space.radius)
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
             contends = (exact >= floor) & (self._ids[rows] != query_id)
@@ -259,6 +264,13 @@ class _Searcher:
             if len(ids) == k:
                 floor = scores[-1]
 
+    def _may_reach(self, rows: np.ndarray, direction: np.ndarray, least: float) -> np.ndarray:
+        """Rule rows out in single precision, leaving room for the worst that rounding can do."""
+        rounded, error = direction.astype(np.float32), (len(direction) + 2) * 2.0**-23
+        runs = (rows[start : start + _CACHED_ROWS] for start in range(0, len(rows), _CACHED_ROWS))
+        rough = np.concatenate([self._rounded.take(run, axis=0) @ rounded for run in runs])
+        return rows[rough >= least - error]
+
 
 def _best_overall(found: DataFrame, k: int) -> DataFrame:
     # Spark prunes to the k best per query within each task, before the shuffle.
