@@ -77,9 +77,11 @@ def cheapest_boundary(bundled: DataFrame) -> int:
 
 
 def candidate_bundles(bundled: DataFrame, boundary: int, size_ratio: float) -> DataFrame:
-    """The bundles ``a <= b`` that may hold two sets with two common tokens and sizes that agree.
+    """The pairs of bundles that may hold two sets with two common tokens and sizes that agree.
 
-    Sizes agree if the smaller is at least ``size_ratio`` times the larger.
+    Sizes agree if the smaller is at least ``size_ratio`` times the larger. The ``host`` is the
+    bundle with more sets, and may be its own ``guest``. Both are given as ``n_sets``, ``bundle``
+    and ``greatest_size``.
     """
     light = F.col("width") <= boundary
     subset_lists = _inverted_lists(bundled.where(light), _SUBSETS)
@@ -93,14 +95,14 @@ def candidate_bundles(bundled: DataFrame, boundary: int, size_ratio: float) -> D
         .where("count > 1")
         .drop("count")
     )
-    ordered = both_light.union(either_heavy).selectExpr("least(a, b) a", "greatest(a, b) b")
-    return ordered.distinct()
+    pairs = both_light.union(either_heavy)
+    return pairs.selectExpr("least(a, b) AS guest", "greatest(a, b) AS host").distinct()
 
 
 def _inverted_lists(bundled: DataFrame, keys: str) -> DataFrame:
     return (
         bundled.withColumn("key", F.explode(F.expr(keys)))
-        .groupBy("key", "bundle", "width", "least_size", "greatest_size")
+        .groupBy("key", "bundle", "n_sets", "width", "least_size", "greatest_size")
         .agg(F.count("*").alias("holders"))
     )
 
@@ -113,5 +115,8 @@ def _meetings(probes: DataFrame, lists: DataFrame, size_ratio: float) -> DataFra
         .where("x.bundle <> y.bundle OR x.holders > 1")
         .where(F.col("x.greatest_size") >= F.floor(F.col("y.least_size") * size_ratio))
         .where(F.col("y.greatest_size") >= F.floor(F.col("x.least_size") * size_ratio))
-        .selectExpr("x.bundle AS a", "y.bundle AS b")
+        .selectExpr(
+            "struct(x.n_sets, x.bundle, x.greatest_size) AS a",
+            "struct(y.n_sets, y.bundle, y.greatest_size) AS b",
+        )
     )

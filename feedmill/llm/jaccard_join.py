@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import bounds_of, run_starts
@@ -70,12 +70,11 @@ def similar_groups(
 
     bundled = bundle_sets(nodes.selectExpr("node", "size", "rarest AS tokens"))
     boundary = cheapest_boundary(bundled) if boundary is None else boundary
-    candidates = materialize(candidate_bundles(bundled, boundary, threshold), "candidates")
-    tiles = (
-        _deal_into_tiles(bundled, candidates, tile_sets)
-        .join(nodes.select("node", "members"), "node")
-        .join(sets.where("digest IS NOT NULL").selectExpr("row_id node", "size", "shared"), "node")
-    )
+    candidates = candidate_bundles(bundled, boundary, threshold)
+    visits = materialize(_plan_visits(materialize(candidates, "candidates"), tile_sets), "visits")
+    contents = sets.where("digest IS NOT NULL").selectExpr("row_id AS node", "size", "shared")
+    weighted = bundled.join(nodes.select("node", "members"), "node")
+    tiles = _deal_into_tiles(weighted, visits, tile_sets).join(contents, "node")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, least)
@@ -171,33 +170,51 @@ def _merge_twins(sets: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_tiles(bundled: DataFrame, candidates: DataFrame, tile_sets: int) -> DataFrame:
-    """Cut bundles into parts, and list each node once per pair of parts that it is compared in.
+def _load(n_sets: str, greatest_size: str, tile_sets: int) -> Column:
+    """How many sides of tiles a bundle fills."""
+    return F.col(n_sets) * F.greatest(F.lit(1 / tile_sets), F.col(greatest_size) / TILE_SHINGLES)
+
 
-    Any two nodes meet in one ``tile`` at most, one of them ``on_left`` and the other ``on_right``.
+def _plan_visits(candidates: DataFrame, tile_sets: int) -> DataFrame:
+    """Each ``guest`` and ``host``, the host's ``parts``, and the ``blocks`` of all its guests.
+
+    Guests are pooled, so that a large bundle isn't shipped once for each of many small partners.
     """
-    share_of_part = F.greatest(F.lit(1 / tile_sets), F.col("greatest_size") / TILE_SHINGLES)
-    members = bundled.withColumn("parts", F.ceil(F.col("n_sets") * share_of_part))
-    parts = (
-        members.select("bundle", "parts")
-        .distinct()
-        .selectExpr("bundle", "explode(sequence(0, parts - 1)) AS part")
-    )
-    partners = (
-        candidates.union(candidates.where("a <> b").select("b", "a"))
-        .toDF("bundle", "other_bundle")
-        .join(parts, "bundle")
-        .join(parts.toDF("other_bundle", "other_part"), "other_bundle")
+    loads = candidates.select(
+        F.col("guest.bundle").alias("guest"),
+        F.col("host.bundle").alias("host"),
+        # Whole numbers add up alike in any order, so a task that is run again agrees with the rest.
+        F.ceil(tile_sets * _load("guest.n_sets", "guest.greatest_size", tile_sets)).alias("load"),
+        F.ceil(_load("guest.n_sets", "guest.greatest_size", tile_sets)).alias("guest_parts"),
+        F.ceil(_load("host.n_sets", "host.greatest_size", tile_sets)).alias("parts"),
     )
-    own, other = "array(bundle, part)", "array(other_bundle, other_part)"
+    totals = {"total_load": (F.sum, "load"), "hosts_itself": (F.max, "guest = host")}
+    pooled = with_group_totals(loads, "host", "guest", **totals)
+    return pooled.withColumn("blocks", F.ceil(F.col("total_load") / tile_sets))
+
+
+def _deal_into_tiles(bundled: DataFrame, visits: DataFrame, tile_sets: int) -> DataFrame:
+    """List each node once per ``tile``, a part of a host ``on_left`` and a block ``on_right``."""
+    own_parts = F.ceil(_load("n_sets", "greatest_size", tile_sets))
+    nodes = bundled.withColumn("own_part", F.pmod(F.xxhash64("node"), own_parts))
+    terms = ["host", "parts", "blocks", "hosts_itself"]
+    as_host = visits.selectExpr("host AS bundle", "parts AS own_parts", "true AS on_left", *terms)
+    as_guest = visits.selectExpr("guest", "guest_parts", "false", *terms)
+    duties = as_host.distinct().union(as_guest)
+    duties = duties.withColumn("own_part", F.expr("explode(sequence(0, own_parts - 1))"))
     return (
-        members.selectExpr("node", "bundle", "pmod(xxhash64(node), parts) AS part")
-        .join(partners.hint("merge"), ["bundle", "part"])
+        nodes.join(duties.hint("merge"), ["bundle", "own_part"])
+        .withColumn("own_block", F.expr("pmod(xxhash64(node, host), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, if(on_left, blocks, parts) - 1))"))
+        # In the tile of its own part and its own block, one row of a node serves both sides.
+        .where("on_left OR bundle <> host OR other <> own_part")
         .selectExpr(
             "node",
-            f"concat(least({own}, {other}), greatest({own}, {other})) AS tile",
-            f"{own} <= {other} AS on_left",
-            f"{own} >= {other} AS on_right",
+            "members",
+            "if(on_left, array(host, own_part, other), array(host, other, own_block)) AS tile",
+            "on_left",
+            "NOT on_left OR hosts_itself AND other = own_block AS on_right",
+            "bundle = host AS at_home",
         )
     )
 
@@ -207,7 +224,8 @@ def _verify_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
     sets = [np.frombuffer(shared, np.int64) for shared in tile["shared"].to_pylist()]
     linked = _is_similar(_overlaps(sets, left, right), sizes[left, None] + sizes[right], least)
-    linked &= left[:, None] != right
+    # Two members of the host meet twice, with their sides swapped.
+    linked &= (nodes[left, None] < nodes[right]) | ~tile["at_home"].to_numpy()[right]
 
     adjacent = np.zeros((len(nodes), len(nodes)), bool)
     adjacent[np.ix_(left, right)] = linked
