@@ -26,7 +26,7 @@ from feedmill.llm.personal_patterns import PATTERN_KINDS
 from feedmill.llm.quality_rules import judge_by_rules, with_signals
 from feedmill.llm.sharding import numbered_shards, write_shards
 from feedmill.llm.style_tree import extract_articles
-from feedmill.llm.tokenizing import tokenize_documents
+from feedmill.llm.tokenizing import TextEncoder
 from feedmill.sources import storage
 from feedmill.workspace import fresh_folder
 
@@ -162,9 +162,8 @@ def tokenize_and_pack(
 ) -> DataFrame:
     """The packed pieces of the documents under the word-level vocabulary, with ``ids_crc32``."""
     vocabulary = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    texts = documents.select("doc_id", "text")
-    tokenized = tokenize_documents(texts, vocabulary, END_OF_DOCUMENT, by_word=True)
-    return pack_documents(tokenized, capacity).select(
+    encoder = TextEncoder(vocabulary, END_OF_DOCUMENT, by_word=True)
+    return pack_documents(documents, capacity, encoder=encoder).select(
         "doc_id",
         "start",
         "length",

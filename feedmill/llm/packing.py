@@ -9,7 +9,7 @@ tasks still have open at their end are merged in a second, much smaller step.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm.batches import text_of
 from feedmill.workspace import materialize
 
 ID_BYTES = 4
@@ -34,6 +35,8 @@ _SEQUENCES_PER_TASK = 1 << 32
 _WINDOWS_PER_BATCH = 256
 _ROOM = attrgetter("room")
 
+Encoder = Callable[[pa.Array], Iterable[bytes]]
+
 
 class Piece(NamedTuple):
     """A run of a document's ids, with ``start`` of them before it."""
@@ -108,10 +111,17 @@ class OpenWindows:
 
 
 def pack_documents(
-    tokenized: DataFrame, capacity: int = 2048, open_windows: int = 64, max_padding: int = 4
+    documents: DataFrame,
+    capacity: int = 2048,
+    open_windows: int = 64,
+    max_padding: int = 4,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Pack the ``ids`` of each ``doc_id`` into sequences of at most ``capacity`` tokens.
 
+    With an ``encoder``, the ids are made from ``text`` on the way, which spares each task a second
+    Python worker.
+
     A document is cut only if it is longer than a sequence, or to fill a window that would otherwise
     close more than ``max_padding`` tokens short. One sequence per ``MERGE_FAN_IN`` tasks may be
     shorter. Returns a row per piece: ``doc_id``, ``start`` within the document, ``length``,
@@ -128,7 +138,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         packer = OpenWindows(capacity, open_windows, max_padding, count(first_id))
-        closed = packer.place(_whole_documents(batches))
+        closed = packer.place(_whole_documents(batches, encoder or _stored_ids))
         while some := list(islice(closed, _WINDOWS_PER_BATCH)):
             yield _piece_rows(some, leftover=False)
         yield _piece_rows(packer.windows, leftover=True)
@@ -138,8 +148,8 @@ def pack_documents(
         packer.windows = _reopened(leftovers, capacity)
         return pa.Table.from_batches([_piece_rows(packer.merge(), leftover=False)])
 
-    documents = tokenized.select(F.col("doc_id").cast("long"), "ids")
-    pieces = materialize(documents.mapInArrow(pack, _SCHEMA), "pieces")
+    narrowed = documents.select(F.col("doc_id").cast("long"), text_of() if encoder else "ids")
+    pieces = materialize(narrowed.mapInArrow(pack, _SCHEMA), "pieces")
     merged = (
         pieces.where("leftover")
         .withColumn("merger", F.expr(f"sequence_id DIV {MERGE_FAN_IN * _SEQUENCES_PER_TASK}"))
@@ -163,11 +173,15 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+def _stored_ids(values: pa.Array) -> Iterator[bytes]:
+    return (value.as_py() or b"" for value in values)
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch], ids_of: Encoder) -> Iterator[Piece]:
     for batch in batches:
-        for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-            ids = memoryview(value.as_py() or b"")
-            yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
+        doc_ids, contents = batch.columns
+        for doc_id, ids in zip(doc_ids.to_pylist(), ids_of(contents), strict=True):
+            yield Piece(doc_id, len(ids) // ID_BYTES, 0, memoryview(ids))
 
 
 def _reopened(leftovers: pa.Table, capacity: int) -> list[Window]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterator
 from itertools import filterfalse, pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from feedmill.llm.batches import annotate, bounds_of, python_values, text_of
+from feedmill.llm.batches import annotate, bounds_of, python_values, slices, text_of
 from feedmill.llm.words import Words
 
 MAX_REMEMBERED_PARTS = 400_000
@@ -21,44 +22,43 @@ _STRINGS_PER_CALL = 512
 _SLICE_BYTES = 4 << 20
 
 
-def tokenize_documents(
-    documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False
-) -> DataFrame:
-    """Add ``ids``: each whole text's tokens and then ``end_id``, as little-endian 32-bit integers.
+def tokenize_documents(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Add the ``ids`` of each whole text. Every row stays, and a column so named is replaced."""
+    return annotate(documents, text_of(), lambda texts: [list(encoder(texts))], "ids binary")
+
+
+class TextEncoder:
+    """Gives each text's tokens and then ``end_id``, as little-endian unsigned 32-bit integers.
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. It gives
     the same ids only if the tokenizer drops white space, and cuts there and between letters and
-    punctuation. A null or empty text is just ``end_id``. Every row stays, and a column named
-    ``ids`` is replaced.
+    punctuation. A null or empty text is just ``end_id``.
     """
-    encoder = _Encoder(Tokenizer.from_file(str(tokenizer_file)))
-    end = end_id.to_bytes(4, "little")
-
-    def tokenize(texts: pa.Array) -> list[list[bytes]]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = encoder.encode_by_word(texts) if by_word else encoder.encode(python_values(texts))
-        return [[own + end for own in ids]]
 
-    return annotate(documents, text_of(), tokenize, "ids binary", _SLICE_BYTES)
-
-
-class _Encoder:
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
+        self._end, self._by_word = end_id.to_bytes(4, "little"), by_word
+        tokenizer = Tokenizer.from_file(str(tokenizer_file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._remembered: dict[str, bytes] = {}
-        upper, lower = self.encode([string.ascii_uppercase, string.ascii_lowercase])
+        upper, lower = self._encode([string.ascii_uppercase, string.ascii_lowercase])
         self._ignores_case = upper == lower
         vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", "")
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if mark and token.endswith(mark)]] = 1
 
-    def encode(self, strings: list[str]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for some in slices(texts.fill_null(""), _SLICE_BYTES):
+            ids = self._encode_by_word(some) if self._by_word else self._encode(python_values(some))
+            yield from (own + self._end for own in ids)
+
+    def _encode(self, strings: list[str]) -> list[bytes]:
         return [self._ids(own).tobytes() for own in strings]
 
-    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words(texts)
         if not len(words.codes):
             return [b""] * len(texts)
@@ -76,7 +76,7 @@ class _Encoder:
         known = self._remembered
         new = list(filterfalse(known.__contains__, parts))
         others, stems = list(filterfalse(str.isalpha, new)), list(filter(str.isalpha, new))
-        known.update(zip(others, self.encode(others)))
+        known.update(zip(others, self._encode(others)))
         for start in range(0, len(stems), _STRINGS_PER_CALL):
             some = stems[start : start + _STRINGS_PER_CALL]
             known.update(zip(some, self._encode_stems(some)))
@@ -91,7 +91,7 @@ class _Encoder:
         ids = self._ids(" ".join(stems))
         ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
         if len(ends) != len(stems):
-            return self.encode(stems)
+            return self._encode(stems)
         packed = ids.tobytes()
         return [packed[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from feedmill.frames import local_table
 from feedmill.llm import jobs
 from feedmill.llm.packing import OpenWindows, Piece, assemble_sequences, pack_documents
-from feedmill.llm.tokenizing import tokenize_documents
+from feedmill.llm.tokenizing import TextEncoder, tokenize_documents
 from tests.llm.support import ODD_ROWS, read_rows
 from tests.support import rows
 
@@ -81,7 +81,7 @@ def test_ids_are_packed_once_and_one_sequence_at_most_is_short(spark, open_windo
 )
 def test_odd_texts_get_the_ids_of_the_library(odd_documents, tokenizer_dir, name, by_word):
     encode = library_encoder(tokenizer_dir / name)
-    tokenized = tokenize_documents(odd_documents, tokenizer_dir / name, 1, by_word)
+    tokenized = tokenize_documents(odd_documents, TextEncoder(tokenizer_dir / name, 1, by_word))
     expected = Counter((doc_id, encode(text)) for doc_id, text in ODD_ROWS)
     assert Counter(rows(tokenized, "doc_id", "ids")) == expected
 
