@@ -29,6 +29,8 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     for start, stop in pairwise([0, *cuts.tolist(), len(values)]):
         if stop > start:
             yield values.slice(start, stop - start)
+    # Workers outlive their tasks, and would otherwise keep the most that Arrow ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -58,6 +58,7 @@ def map_with_corpus_counts(
     parts = max(cores, math.ceil((size or 0) / block_bytes))
 
     def tally_of(block: pa.Table) -> Tally:
+        pa.default_memory_pool().release_unused()
         return tally(block.drop_columns("text"), _decompress(block["text"]))
 
     def ask(block: pa.Table) -> pa.Table:
