@@ -211,8 +211,9 @@ def _names(attributes: dict[str, str]) -> list[str]:
 def _role(tag: str, names: list[str]) -> int:
     if tag == "h1":
         return HEADLINE
-    # A heading's id is usually made from its own words, which may be any.
-    words = [] if tag in _HEADINGS else _NAME_WORD.findall(" ".join(names))
+    # A heading's id is made from its own words, and an article's later classes list its features.
+    telling = [] if tag in _HEADINGS else names[:1] if tag in ("article", "main") else names
+    words = _NAME_WORD.findall(" ".join(telling))
     if tag in _FURNITURE or any(word.lower() in _FURNITURE_WORDS for word in words):
         return FURNITURE
     if tag == "article" or any(map(_ARTICLE_NAME.search, names)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 from feedmill.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, PROSE
 
@@ -13,6 +14,7 @@ NOISE_LEVEL = 0.4
 # Shares of a branch's weight: what makes one child the main one, what makes a child that is marked
 # as content count, and how much running text shows that the branch itself is the article.
 DOMINANT, SUBSTANTIAL, OWN_TEXT = 0.6, 0.15, 0.05
+NEARLY_ALL = 0.99
 
 
 class _Branch:
@@ -45,6 +47,8 @@ class _Branch:
         self.headline = self if self.role == HEADLINE and self.chars else next(headlines, None)
         marked = self.role in (MAIN, ARTICLE)
         self.marked_weight = self.weight if marked else sum(p.marked_weight for p in self.parts)
+        self.gross_weight = self.own_weight + sum(child.gross_weight for child in self.children)
+        self.holds_furniture = any(c.role == FURNITURE or c.holds_furniture for c in self.children)
 
 
 def article_nodes(nodes: Sequence[Mapping], noise_level: float = NOISE_LEVEL) -> list[int]:
@@ -54,10 +58,13 @@ def article_nodes(nodes: Sequence[Mapping], noise_level: float = NOISE_LEVEL) ->
         branches[node["parent"]].children.append(branch)
     _unmask_wrappers(branches)
 
-    heaviest = max(_descend(branches[0], 0), key=lambda branch: branch.own_weight)
-    least_importance = noise_level * heaviest.own_importance
-    roots = _article_roots(branches[0], least_importance)
-    return [branch.key for root in roots for branch in _descend(root, least_importance)]
+    roots = _article_roots(branches[0], noise_level * _main_importance(branches[0]))
+    kept = (_descend(root, noise_level * _main_importance(root)) for root in roots)
+    return [branch.key for branch in chain.from_iterable(kept)]
+
+
+def _main_importance(root: _Branch) -> float:
+    return max(_descend(root, 0), key=lambda branch: branch.own_weight).own_importance
 
 
 def _unmask_wrappers(branches: list[_Branch]) -> None:
@@ -65,10 +72,11 @@ def _unmask_wrappers(branches: list[_Branch]) -> None:
     total = sum(branch.own_weight for branch in branches)
     for branch in reversed(branches):
         branch.sum_up()
-        wraps_main = any(child.role == MAIN for child in branch.children)
-        if branch.role == FURNITURE and (branch.headline or wraps_main):
+        if branch.role == FURNITURE:
             body = branch.weight - (branch.headline.weight if branch.headline else 0)
-            if body > total / 2:
+            is_titled = branch.headline or any(child.role == MAIN for child in branch.children)
+            is_whole_page = branch.holds_furniture and branch.gross_weight > NEARLY_ALL * total
+            if body > total / 2 and (is_titled or is_whole_page):
                 branch.role = MAIN
 
 
@@ -91,7 +99,12 @@ def _article_roots(page: _Branch, least_importance: float) -> Iterator[_Branch]:
 
 
 def _main_part(branch: _Branch, least_importance: float) -> _Branch | None:
-    parts = [part for part in branch.parts if part.peak >= least_importance]
+    # A marked article with a headline stays even if its site is nearly all copies of it.
+    parts = [
+        part
+        for part in branch.parts
+        if part.peak >= least_importance or (part.marked_weight and part.headline)
+    ]
     boxes = [part for part in parts if part.role not in (PROSE, HEADLINE)]
     if branch.role == ARTICLE or not boxes:
         return None
@@ -109,8 +122,9 @@ def _main_part(branch: _Branch, least_importance: float) -> _Branch | None:
     titled = (box for box in boxes if box.headline)
     main = next((box for box in titled if _is_story(box, weight)), None)
     main = main or next((box for box in boxes if box.weight > DOMINANT * weight), None)
-    has_fellows = main and main.part and sum(box.part == main.part for box in boxes) > 1
-    return None if has_fellows else main
+    # Boxes of one name are sections of one article, and so are nameless ones under its headline.
+    is_section = main and (main.part or any(part.role == HEADLINE for part in parts))
+    return None if is_section and sum(box.part == main.part for box in boxes) > 1 else main
 
 
 def _is_story(box: _Branch, weight_around: float) -> bool:

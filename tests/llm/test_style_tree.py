@@ -33,6 +33,9 @@ TEMPLATES = {
         <div class=m3w><div class=c>{{a}}</div><div class=c>{{b}}</div></div>
         <p class=u>{FIXED}</p>""",
     "wrapped": "<form id=all><div class=menu>{a}</div><div><h1>{title}</h1>{body}</div></form>",
+    "untitled": "<form><nav>{a}</nav><div><h2>{title}</h2>{body}</div></form>",
+    "featured": f"""<article class="post comments-open"><h1>{{title}}</h1>{{body}}</article>
+        <div id=comments>{{a}} {FIXED}</div>""",
     "sections": """<nav>{a}</nav>
         <div><section><h1>{title}</h1></section><section>{body}</section></div>""",
 }
@@ -53,6 +56,8 @@ def test_the_article_is_all_that_remains_of_each_kind_of_site(spark, broadcast_l
     pages = [page for name in TEMPLATES for page in site(name, 12)]
     pages += [page for name in ("semantic", "named", "wrapped") for page in site(name, 1)]
     pages += pages[:1] * 100
+    copy = "<div>{}</div><article><h1>Same</h1><div><p>old story</p></div></article>"
+    pages += [("//copies.example", copy.format(prose(n, 9)), "Same old story") for n in range(40)]
     table = local_table(spark, [(n, *page[:2]) for n, page in enumerate(pages)], PAGES)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         found = rows(extract_articles(table))
