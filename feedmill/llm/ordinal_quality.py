@@ -27,8 +27,6 @@ from feedmill.llm.words import Words, brief, hash_strings
 FEATURE_BITS = 22
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 32 << 20
-_REFITS = 3
-_NEGLIGIBLE_WEIGHT = 0.05
 
 _PROSE_FORM = re.compile(r"""["'(]?(A?a|A|9)([-'".,](A?a|9))*["')]?[.,;:!?]?""")
 
@@ -75,7 +73,7 @@ def fit_ordinal_model(
     ratings: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
-    penalty: float = 1e-3,
+    penalty: float = 0.025,
     least_significance: float = 3.0,
 ) -> OrdinalModel:
     """Fit to the documents that ``ratings`` gives a numeric ``grade`` by ``doc_id``.
@@ -83,13 +81,13 @@ def fit_ordinal_model(
     The sample is drawn by a hash of the ids, and has at most ``max_examples`` whole texts of
     ``max_example_bytes`` in all. Null grades and unknown ids are skipped; a document with several
     different grades is an example of each. A feature is used if it is correlated with the grades
-    by ``least_significance`` standard errors. It is penalised less the more it is, and in each
-    refit the more weight it had before. That lets a few telling words stand out from the thousands
-    that a long text has by chance.
+    by ``least_significance`` standard errors. Its standardised weight is penalised less the more
+    it is. That lets a few telling words stand out from the thousands that a long text has by chance.
     """
     examples = _sample(documents, ratings, max_examples, max_example_bytes)
-    table = examples.mapInArrow(_featurize, "grade double, slots array<int>, values array<float>")
-    sample = table.toArrow()
+    schema = "doc_id long, grade double, slots array<int>, values array<float>"
+    sample = examples.mapInArrow(_featurize, schema).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
@@ -98,14 +96,11 @@ def fit_ordinal_model(
     slots, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("slots", "values"))
     slots, columns = np.unique(slots, return_inverse=True)
     design = _Design(rows, columns, values, len(slots))
-    correlations = _correlations(design, levels)
-    scales = correlations**2 * (correlations * np.sqrt(len(levels)) > least_significance)
-    for _ in range(_REFITS):
-        used, weights = scales > 0, np.zeros(len(slots))
-        penalties = penalty / scales[used] ** 2
-        thresholds, weights[used] = _maximize_likelihood(design.keep(used), levels, penalties)
-        scales = correlations * np.sqrt(np.abs(weights)) * (np.abs(weights) > _NEGLIGIBLE_WEIGHT)
-    return OrdinalModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
+    correlations, spreads = _correlations(design, levels)
+    used = correlations * np.sqrt(len(levels)) > least_significance
+    penalties = penalty * (spreads[used] / correlations[used] ** 2) ** 2
+    thresholds, weights = _maximize_likelihood(design.keep(used), levels, penalties)
+    return OrdinalModel(grades, thresholds, slots[used], weights)
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,6 +166,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = bounds_of(np.bincount(text_no, minlength=len(texts))).astype(np.int32)
             yield pa.record_batch(
                 {
+                    "doc_id": batch["doc_id"].slice(done, len(texts)),
                     "grade": batch["grade"].slice(done, len(texts)),
                     "slots": pa.ListArray.from_arrays(bounds, slots[order].astype(np.int32)),
                     "values": pa.ListArray.from_arrays(bounds, values[order].astype(np.float32)),
@@ -192,8 +188,8 @@ class _Design(NamedTuple):
         return _Design(self.rows[kept], numbers[self.columns[kept]], self.values[kept], numbers[-1])
 
 
-def _correlations(design: _Design, levels: np.ndarray) -> np.ndarray:
-    """Each column's strongest correlation with having a grade, or with exceeding one."""
+def _correlations(design: _Design, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's strongest correlation with having or exceeding a grade, and its spread."""
 
     def means(values: np.ndarray) -> np.ndarray:
         return np.bincount(design.columns, values, design.width) / len(levels)
@@ -205,7 +201,7 @@ def _correlations(design: _Design, levels: np.ndarray) -> np.ndarray:
             standardized = (event - event.mean()) / event.std()
             covariances = means(design.values * standardized[design.rows])
             strongest = np.maximum(strongest, np.abs(covariances) / spreads)
-    return strongest
+    return strongest, spreads
 
 
 def _maximize_likelihood(
