@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.batches import bounds_of, run_starts
+from feedmill.llm.batches import bounds_of, run_starts, unused_name
 from feedmill.llm.corpus_counts import BLOCK_BYTES, map_with_corpus_counts
 from feedmill.llm.heavy_light import bundle_sets, candidate_bundles, cheapest_boundary
 from feedmill.llm.words import Words, extend_hashes
@@ -54,13 +54,61 @@ def similar_groups(
     links lead to, its own included) and ``n_links`` (the other rows that it links to). Repeated
     rows link like any copies, a null id names no component, and other columns are ignored.
     """
+    rows = _link_rows(documents, shingle_words, threshold, boundary, tile_sets, block_bytes)
+    return rows.selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(n_links, 0L) AS n_links",
+    )
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Keep exactly one row of each similar group, with all its columns: that of the smallest id.
+
+    Rows are told apart by their id and their text, so a text never goes for sharing its id with a
+    copy. A null id comes last, and a hash of the text decides between equal ids. Of rows equal in
+    both, any one stays. Null and wordless texts are in no group, and all stay.
+    """
+    identity = unused_name()
+
+    def identified(text_hash: Column) -> Column:
+        doc_id = F.col("doc_id").cast("long")
+        return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash.alias("text"))
+
+    linked = _link_rows(documents, shingle_words, threshold).where("n_links > 0")
+    members = linked.groupBy("component", identified(F.col("text_hash")).alias(identity)).count()
+    members = materialize(members, "group-members")
+    ranked = with_group_totals(members, "component", identity, first=(F.min, identity))
+    judged = ranked.withColumn("stays_once", F.col(identity) == F.col("first"))
+    affected = judged.where("NOT stays_once OR count > 1").select(identity, "stays_once")
+    affected = materialize(affected, "surplus")
+
+    rows = documents.withColumn(identity, identified(F.xxhash64("text")))
+    repeated = rows.join(affected.where("stays_once"), identity, "left_semi")
+    single = rows.join(affected, identity, "left_anti")
+    return single.union(repeated.dropDuplicates([identity])).drop(identity)
+
+
+def _link_rows(
+    documents: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    boundary: int | None = None,
+    tile_sets: int = TILE_SETS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``size``, and its group's columns if it has one."""
     if not 0.5 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0.5 and at most 1, and shingle_words positive")
     least = Fraction(threshold).limit_denominator(1_000_000)
     counted = map_with_corpus_counts(
-        documents.select(F.col("doc_id").cast("long"), "text"),
+        documents.selectExpr("CAST(doc_id AS long)", "xxhash64(text) AS text_hash", "text"),
         partial(_BlockShingles, shingle_words=shingle_words, least=least),
-        "doc_id long, size long, digest binary, n_shared long, shared binary, rarest array<long>",
+        "doc_id long, text_hash long, size long, digest binary, n_shared long, shared binary, "
+        "rarest array<long>",
         # A count that is too high only keeps a shingle that could have been dropped.
         fingerprint_bytes=4,
         block_bytes=block_bytes,
@@ -83,27 +131,9 @@ def similar_groups(
     groups = materialize(_group_nodes(nodes, materialize(links, "links"), least), "groups")
     # Rows that can't link get keys of their own, which spreads them over the join.
     rows = sets.selectExpr(
-        "row_id", "doc_id", "size", "coalesce(digest, unhex(hex(row_id))) AS digest"
+        "row_id", "doc_id", "text_hash", "size", "coalesce(digest, unhex(hex(row_id))) AS digest"
     )
-    return lookup(rows, groups, "digest", spread_by="row_id", how="left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0L) AS n_links",
-    )
-
-
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """Keep, with all its columns, the document of each similar group that has the smallest id.
-
-    Documents are told apart by ``doc_id``: rows that repeat an id stay or go together, and rows
-    without one stay.
-    """
-    groups = similar_groups(documents, shingle_words, threshold)
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"), "surplus")
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    return lookup(rows, groups, "digest", spread_by="row_id", how="left")
 
 
 def _is_similar(overlap, size_sum, least: Fraction):
@@ -115,7 +145,7 @@ class _BlockShingles:
     """The shingle sets of a block's texts, as pairs of a text's number and a place in ``keys``."""
 
     def __init__(self, documents: pa.Table, texts: pa.Array, shingle_words: int, least: Fraction):
-        self._ids, self._least = documents["doc_id"], least
+        self._documents, self._least = documents, least
         words = Words(pc.ascii_lower(texts))
         hashes = words.hashes()[words.codes]
         words_left = words.bounds[words.text_no + 1] - np.arange(len(hashes))
@@ -133,8 +163,8 @@ class _BlockShingles:
     def result(self, totals: np.ndarray) -> pa.Table:
         """Each text's size and, if it may link at all, its shared shingles, rarest first."""
         is_shared = totals[self._key_no] > 1
-        sizes = np.bincount(self._text_no, minlength=len(self._ids))
-        n_shared = np.bincount(self._text_no[is_shared], minlength=len(self._ids))
+        sizes = np.bincount(self._text_no, minlength=len(self._documents))
+        n_shared = np.bincount(self._text_no[is_shared], minlength=len(self._documents))
         needed = -(-sizes * self._least.numerator // self._least.denominator)
         may_link = (n_shared >= needed) & (sizes > 0)
 
@@ -148,7 +178,8 @@ class _BlockShingles:
             rarest[text] = ordered[: len(ordered) - needed[text] + 2]
         return pa.table(
             {
-                "doc_id": self._ids,
+                "doc_id": self._documents["doc_id"],
+                "text_hash": self._documents["text_hash"],
                 "size": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "n_shared": n_shared,
@@ -261,7 +292,7 @@ def _least_reachable(adjacent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 
 def _group_nodes(nodes: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each ``digest`` whose documents have links."""
+    """The ``component``, its ``component_id`` and the ``n_links`` of each linked ``digest``."""
     edges = links.where("node <> leader").selectExpr("leader AS a", "node AS b")
     twins_link = _is_similar(F.col("n_shared"), 2 * F.col("size"), least)
     to_twins = F.when(twins_link, F.col("members") - 1).otherwise(0)
@@ -279,4 +310,4 @@ def _group_nodes(nodes: DataFrame, links: DataFrame, least: Fraction) -> DataFra
     named = with_group_totals(
         materialize(linked, "linked"), "component", "digest", component_id=(F.min, "least_id")
     )
-    return named.select("digest", "component_id", "n_links")
+    return named.select("digest", "component", "component_id", "n_links")

@@ -82,7 +82,7 @@ def fit_ordinal_model(
     ``max_example_bytes`` in all. Null grades and unknown ids are skipped; a document with several
     different grades is an example of each. A feature is used if it is correlated with the grades
     by ``least_significance`` standard errors. Its standardised weight is penalised less the more
-    it is. That lets a few telling words stand out from the thousands that a long text has by chance.
+    it is, so a few telling words stand out from the thousands that a long text has by chance.
     """
     examples = _sample(documents, ratings, max_examples, max_example_bytes)
     schema = "doc_id long, grade double, slots array<int>, values array<float>"

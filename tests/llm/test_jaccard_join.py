@@ -8,7 +8,7 @@ import pytest
 from feedmill.frames import local_table
 from feedmill.llm import jobs
 from feedmill.llm.heavy_light import bundle_sets, candidate_bundles, cheapest_boundary
-from feedmill.llm.jaccard_join import similar_groups
+from feedmill.llm.jaccard_join import drop_near_duplicates, similar_groups
 from feedmill.plans.expected import expected_sql
 from tests.llm.support import ODD_ROWS, make_documents, prose, words_of
 from tests.support import assert_same_result, rows, run_sql, settings
@@ -75,6 +75,16 @@ def test_a_crowd_of_copies_and_near_copies_loses_no_link(spark):
     assert Counter(found) == brute_force(documents, 3, "0.91")
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e, f = (prose(seed, 100) for seed in range(6))
+    stay = [(1, a), (2, b), (3, c), (None, d), (1, e), (None, f), (7, None), (7, None), (8, " ")]
+    go = [(1, a), (2, a), (None, c), (None, d), (4, f"{c} and more"), (5, e)]
+    documents = make_documents(spark, go + stay)
+    kept = drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    assert Counter(rows(kept, "doc_id", "text")) == Counter(stay)
+
+
 def test_a_list_that_holds_every_set_gives_one_candidate(spark):
     sets = [(node, 100, [1, 2, 3, 1000 + node // 2]) for node in range(3000)]
     bundled = bundle_sets(local_table(spark, sets, "node long, size long, tokens array<long>"))
