@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep,
 with the columns that they got. ``sf_dir`` is the folder of ``documents`` and ``labels``.
+
+In every stage, texts count whole however long they are, and an empty table gives an empty one.
+Columns besides ``doc_id`` and ``text`` decide nothing, whatever their names and even if null.
 """
 
 from __future__ import annotations
@@ -19,23 +22,38 @@ from feedmill.workspace import materialize
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier takes for junk or toxic."""
+    """Drop the documents that the classifier takes for junk or toxic.
+
+    A null text is graded as an empty one, and repeated rows are graded alike. A document without
+    an id is graded but not learned from. Even odds keep a document, and without labels all stay.
+    """
     graded = with_grades(_wrapped(docs), read_table(spark, sf_dir, "labels"))
     return _unwrapped(graded.where("kept"), docs)
 
 
 def keep_by_rule_votes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules vote out."""
+    """Drop the documents that the quality rules vote out.
+
+    Null and empty texts go for being too short. Ids play no part, repeated rows are judged alike,
+    and a tied vote keeps a document.
+    """
     return _unwrapped(with_rule_verdicts(with_signals(_wrapped(docs))).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the one document with the smallest id.
+
+    A null id comes last, and a repeated row stays once. Null and wordless texts all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date."""
+    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or without an id. Null and empty texts stay as they are, and spans
+    that overlap become one mask.
+    """
     masked = mask_personal_data(_wrapped(docs), fit_tagger(starter_examples(spark)))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_masked") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
@@ -44,7 +62,11 @@ def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048, and return the pieces with their ids."""
+    """Pack the documents' tokens into sequences of 2048, and return the pieces with their ids.
+
+    A null or empty text is just the end-of-document id, a null ``doc_id`` stays null, and a
+    repeated row is packed as often as it occurs.
+    """
     return tokenize_and_pack(docs)
 
 
