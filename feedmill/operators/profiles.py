@@ -12,7 +12,9 @@ from feedmill.frames import local_table
 from feedmill.functions.columns import FeedColumns
 from feedmill.operators.cells import cell_slices, converted_text, explode_slices, raw_value_counts
 from feedmill.operators.consumers import consumers
+from feedmill.operators.grouping import lookup
 from feedmill.sources.raw_zone import delivery_sizes
+from feedmill.workspace import materialize
 
 # Wide enough to report any int or two-place decimal attribute.
 REPORTED_NUMBER = "decimal(12,2)"
@@ -55,16 +57,18 @@ def code_lists(delivery: DataFrame, codes: Sequence[Attribute]) -> DataFrame:
         .groupBy("attribute_no", "code_value")
         .agg(F.count("*").alias("consumers"))
     )
+    counts = materialize(counts.withColumn("tier", F.struct("attribute_no", "consumers")), "codes")
     # Stray codes can be countless, but n consumers allow only about sqrt(2n) different counts.
     attribute = Window.partitionBy("attribute_no")
     commoner = attribute.orderBy(F.desc("consumers")).rowsBetween(Window.unboundedPreceding, -1)
     standings = (
-        counts.groupBy("attribute_no", "consumers")
+        counts.groupBy("tier", "attribute_no", "consumers")
         .agg(F.count("*").alias("ties"))
         .withColumn("everyone", F.sum(F.expr("consumers * ties")).over(attribute))
         .withColumn("ahead", F.coalesce(F.sum("ties").over(commoner), F.lit(0)))
+        .select("tier", "everyone", "ahead")
     )
-    ranked = counts.join(standings, ["attribute_no", "consumers"])
+    ranked = lookup(counts, materialize(standings, "standings"), "tier", spread_by="code_value")
     return describe_attributes(ranked, codes).selectExpr(
         "output_name",
         "code_value",

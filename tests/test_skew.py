@@ -9,6 +9,7 @@ from feedmill.operators import components, itemsets
 from feedmill.operators.lookalikes import nearest_seeds
 from feedmill.operators.matching import match_customers
 from feedmill.operators.prefilter import BloomFilter
+from feedmill.operators.profiles import code_lists
 from feedmill.operators.value_checks import misplaced_consumers
 from feedmill.workspace import materialize
 from tests.support import as_if_large, largest_task_share, physical_plan, rows
@@ -70,6 +71,14 @@ def test_the_consumers_of_one_postal_code_are_spread(spark, dictionary):
         assert largest_task_share(misplaced_consumers(feed, dictionary)) < 0.2
 
 
+def test_stray_codes_of_equal_rank_are_spread(spark, dictionary):
+    feed = feed_of(spark, dictionary, 6000, gendr_cd="if(id < 1000, 'F', 'stray' || id)")
+    with as_if_large(spark):
+        ranked = code_lists(feed, dictionary.pick("gendr_cd"))
+        assert largest_task_share(ranked) < 0.2
+        assert rows(ranked.groupBy("frequency_rank").count()) == [(1, 1), (2, 5000)]
+
+
 def test_the_customers_of_a_depot_are_spread_and_matched_level_by_level(spark, dictionary):
     address = {"st_cd": "'XK'", "city_nm": "'Vosk'", "use_num": "7", "gendr_cd": "'F'"}
     names = {"frst_nm": "id", "last_nm": "if(id < 1000, 'Ash', NULL)"}
