@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,24 @@ logger = logging.getLogger("feedmill")
 
 _SHOWN_ROWS = 100
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    program = _Program("feedmill")
+    _add_feed_commands(program)
+    _add_job_commands(program, JOBS)
+    return _execute(program.parser.parse_args(arguments))
+
+
+def run_jobs(name: str, jobs: Jobs, arguments: Sequence[str] | None = None) -> int:
+    """A program with just ``run`` and ``jobs``, for other functions of ``(spark, data_dir)``."""
+    program = _Program(name)
+    _add_job_commands(program, jobs)
+    return _execute(program.parser.parse_args(arguments))
+
+
+def _execute(options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -93,8 +109,8 @@ def _audit(options: argparse.Namespace) -> None:
     _report(audit_snapshots(*_publishing(options)), options)
 
 
-def _run(options: argparse.Namespace) -> None:
-    job, moment = JOBS[options.job], options.load_time
+def _run(jobs: Jobs, options: argparse.Namespace) -> None:
+    job, moment = jobs[options.job], options.load_time
     parameters = list(inspect.signature(job).parameters.values())[2:]
     defaults = {parameter.name: parameter.default for parameter in parameters}
     of_this_run = {
@@ -128,8 +144,8 @@ def _report(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
-def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+def _list_jobs(jobs: Jobs, options: argparse.Namespace) -> None:
+    for name, job in jobs.items():
         print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
 
@@ -138,26 +154,23 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _parser() -> argparse.ArgumentParser:
-    dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument(
-        "--load-time",
-        type=_utc_time,
-        default=datetime.now(timezone.utc),
-        help="ISO time, UTC if it has no zone; default: now",
-    )
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--result", help="new Parquet folder for the result; default: show it")
-    zones = _zone_options()
-
-    parser = argparse.ArgumentParser(prog="feedmill")
-    commands = parser.add_subparsers(required=True)
+class _Program:
+    def __init__(self, name: str):
+        self.parser = argparse.ArgumentParser(prog=name)
+        self._commands = self.parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser):
-        own = commands.add_parser(name, help=purpose, parents=shared)
+    def command(
+        self, name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        own = self._commands.add_parser(name, help=purpose, parents=shared)
         own.set_defaults(command=action)
         return own
 
+
+def _add_feed_commands(program: _Program) -> None:
+    command = program.command
+    zones, dated, reporting = _zone_options(), _time_option(), _result_option()
+
     publish = command("publish", _publish, "publish tables from the current delivery", zones, dated)
     option = publish.add_mutually_exclusive_group().add_argument
     option("--run-id", help="keep a journal, so that a launch with this id finishes a stopped run")
@@ -170,14 +183,33 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit, "compare published tables with the current delivery", zones, reporting)
 
-    option = command("run", _run, "run a ready-made job", dated, reporting).add_argument
-    option("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
+
+def _add_job_commands(program: _Program, jobs: Jobs) -> None:
+    command, shared = program.command, (_time_option(), _result_option())
+    option = command("run", partial(_run, jobs), "run a ready-made job", *shared).add_argument
+    option("job", choices=jobs, metavar="job", help="a name that 'jobs' lists")
     option("--data", required=True, help="folder or URI with the input tables")
     option("--output", help="where the job keeps the tables that it writes, if any")
     option("--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter")
 
-    command("jobs", _list_jobs, "list the ready-made jobs")
-    return parser
+    command("jobs", partial(_list_jobs, jobs), "list the ready-made jobs")
+
+
+def _time_option() -> argparse.ArgumentParser:
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument(
+        "--load-time",
+        type=_utc_time,
+        default=datetime.now(timezone.utc),
+        help="ISO time, UTC if it has no zone; default: now",
+    )
+    return dated
+
+
+def _result_option() -> argparse.ArgumentParser:
+    reporting = argparse.ArgumentParser(add_help=False)
+    reporting.add_argument("--result", help="new Parquet folder for the result; default: show it")
+    return reporting
 
 
 def _zone_options() -> argparse.ArgumentParser:
