@@ -7,22 +7,22 @@ read them, and Spark moves it far more cheaply than an array.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import annotate, python_values, text_of
 from feedmill.llm.merge_transducer import MergeTransducer, Vocabulary
+from feedmill.llm.text_pieces import SPLIT_PATTERN, split_texts
 
-# How the 50,000-token byte-level vocabularies cut a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-MAX_REMEMBERED_PIECES = 200_000
-MAX_REMEMBERED_LENGTH = 32
+# A slice's distinct pieces are encoded once each, so larger slices take less time and more memory.
+_SLICE_BYTES = 4 << 20
 _IDS_PER_FEED = 4096
+_ENCODED, _DECODED = "ids binary, n_tokens long", "decoded string"
 
 
 def encode_documents(
@@ -33,17 +33,8 @@ def encode_documents(
     Each match of the pattern is encoded by itself, and no text is special. A null or empty text has
     no ids. Every row stays, repeated ones too, and columns of the added names are replaced.
     """
-    pieces_of = regex.compile(split_pattern)
-    encoded = _EncodedPieces(MergeTransducer(vocabulary))
-
-    def encode(texts: pa.Array) -> tuple[list[bytes], list[int]]:
-        ids = [
-            b"".join(map(encoded.__getitem__, pieces_of.findall(text)))
-            for text in python_values(texts)
-        ]
-        return ids, [len(own) // 4 for own in ids]
-
-    return annotate(documents, text_of(), encode, "ids binary, n_tokens long")
+    encode = partial(_encode, vocabulary, split_pattern)
+    return annotate(documents, text_of(), encode, _ENCODED, _SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -52,47 +43,61 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null is no ids. An unknown id, and bytes that aren't UTF-8, become U+FFFD.
     """
     decoder = StreamDecoder(vocabulary)
+    return annotate(encoded, F.col("ids"), lambda ids: [_decode(decoder, ids)], _DECODED)
+
+
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker per task."""
+    decoder = StreamDecoder(vocabulary)
+
+    def both_ways(texts: pa.Array) -> list:
+        ids, n_tokens = _encode(vocabulary, split_pattern, texts)
+        return [ids, n_tokens, _decode(decoder, ids)]
+
+    return annotate(documents, text_of(), both_ways, f"{_ENCODED}, {_DECODED}", _SLICE_BYTES)
 
-    def fragments(packed: bytes) -> Iterator[str]:
-        ids = np.frombuffer(packed, "<u4")
-        for start in range(0, len(ids), _IDS_PER_FEED):
-            yield decoder.feed(ids[start : start + _IDS_PER_FEED])
-        yield decoder.finish()
 
-    def decode(values: pa.Array) -> list[list[str]]:
-        return [["".join(fragments(packed or b"")) for packed in python_values(values)]]
+def _encode(vocabulary: Vocabulary, pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    pieces = split_texts(texts, pattern)
+    coded = pieces.flatten().dictionary_encode()
+    by_piece = _transducer_of(vocabulary).encode_each(coded.dictionary).take(coded.indices)
+    by_text = pa.LargeListArray.from_arrays(pieces.offsets, by_piece)
+    ids = pc.binary_join(by_text, pa.scalar(b"", by_piece.type))
+    return ids, pc.binary_length(ids).to_numpy() // 4
 
-    return annotate(encoded, F.col("ids"), decode, "decoded string")
 
+@lru_cache(maxsize=1)
+def _transducer_of(vocabulary: Vocabulary) -> MergeTransducer:
+    """A worker's transducer, so that each of its tasks finds the states of those before."""
+    return MergeTransducer(vocabulary)
 
-class _EncodedPieces(dict):
-    """The transducer's output by piece, with a bounded memory of the short pieces."""
 
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self._transducer = transducer
+def _decode(decoder: StreamDecoder, values: pa.Array) -> list[str]:
+    def fragments(packed: bytes) -> Iterator[str]:
+        ids = np.frombuffer(packed, "<u4")
+        for start in range(0, len(ids), _IDS_PER_FEED):
+            yield decoder.feed(ids[start : start + _IDS_PER_FEED])
+        yield decoder.finish()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= MAX_REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= MAX_REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
+    return ["".join(fragments(packed or b"")) for packed in python_values(values)]
 
 
 class StreamDecoder:
     """Turns ids into text as they arrive. A character that spans tokens waits for its last byte."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokens = np.full(max(vocabulary.ranks.values()) + 2, "�".encode(), object)
+        tokens = ["�".encode()] * (max(vocabulary.ranks.values()) + 2)
         for token, rank in vocabulary.ranks.items():
-            self._tokens[rank] = token
+            tokens[rank] = token
+        self._tokens = pa.array(tokens, pa.binary())
         self._waiting = b""
 
     def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        data = self._waiting + b"".join(self._tokens.take(ids, mode="clip").tolist())
+        spelled = self._tokens.take(np.minimum(np.asarray(ids, np.uint32), len(self._tokens) - 1))
+        data = self._waiting + spelled.buffers()[2][: spelled.total_values_length].to_pybytes()
         # UTF-8 resynchronises within a character, so the last three bytes decide the state.
         state = _BETWEEN_CHARACTERS
         for byte in data[-3:]:

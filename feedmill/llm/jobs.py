@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.errors import FeedError
-from feedmill.llm.byte_pairs import decode_documents, encode_documents
+from feedmill.llm.byte_pairs import encode_and_decode
 from feedmill.llm.jaccard_join import similar_groups
 from feedmill.llm.language_model import score_documents
 from feedmill.llm.merge_transducer import Vocabulary
@@ -61,7 +61,7 @@ def byte_pair_round_trip(
     """Encode and decode every document, and return digests by which both can be audited."""
     vocabulary = Vocabulary.read(rank_file or _tokenizer_file("byte_bpe_50k.tiktoken"))
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(texts, vocabulary).drop("text"), vocabulary).select(
+    return encode_and_decode(texts, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -16,13 +16,24 @@ from collections.abc import Mapping
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from feedmill.llm.batches import bounds_of, python_values
+
 # A guess is the tokens not yet emitted and the bytes read of the token after them. The first guess
 # of a state is that the input ends here, so it has no such bytes.
 Guess = tuple[tuple[int, ...], bytes]
 State = tuple[Guess, ...]
 
 _START: State = (((), b""),)
-MAX_TRANSITIONS = 200_000
+# A transition takes about 500 bytes, with its share of the states.
+MAX_TRANSITIONS = 600_000
+# The machine reads the bytes of a piece and then one more symbol, on which it emits the rest.
+_END_OF_PIECE, _N_SYMBOLS = 256, 257
+# For no more pieces than these, a step on arrays takes longer than a step for each.
+_FEW_PIECES = 64
 
 
 class Vocabulary:
@@ -42,6 +53,12 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Vocabulary) and self.ranks == other.ranks
+
+    def __hash__(self) -> int:
+        return len(self.ranks)
+
     def _halves(self, token: bytes) -> tuple[int, int]:
         parts = [bytes([byte]) for byte in token]
         while len(parts) > 2:
@@ -74,40 +91,89 @@ class Vocabulary:
 class MergeTransducer:
     """Turns bytes into token ids with one table lookup per byte, once a transition is known.
 
-    Beyond ``max_transitions`` the table is forgotten and built anew, which changes no result.
+    States and outputs are numbered. A transition's key is made of a state and a symbol, and its
+    value, a move, has the next state in its upper half and the output in its lower. Beyond
+    ``max_transitions`` the table is forgotten and built anew, which changes no result.
     """
 
     def __init__(self, vocabulary: Vocabulary, max_transitions: int = MAX_TRANSITIONS):
         self._vocabulary, self._max_transitions = vocabulary, max_transitions
-        # A state's number is a multiple of 256, so adding a byte gives a transition's key.
-        self._transitions: dict[int, tuple[int, bytes]] = {}
-        self._states, self._numbers = [_START], {_START: 0}
+        self._outputs: dict[bytes, int] = {}
+        self._forget()
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece's tokens, as little-endian unsigned 32-bit integers."""
-        known, number, ids = self._transitions.get, 0, bytearray()
-        for byte in piece:
-            number, emitted = known(number + byte) or self._add_transition(number, byte)
-            ids += emitted
-        held_back, _ = self._states[number >> 8][0]
-        return bytes(ids) + _packed(held_back)
-
-    def _add_transition(self, number: int, byte: int) -> tuple[int, bytes]:
-        state = self._states[number >> 8]
-        if len(self._transitions) >= self._max_transitions:
-            self._transitions.clear()
-            self._states, self._numbers = [_START], {_START: 0}
-            number = self._number(state)
-        following, emitted = self.advance(state, byte)
-        transition = self._transitions[number + byte] = self._number(following), _packed(emitted)
-        return transition
+        return self.encode_each(pa.array([piece], pa.binary()))[0].as_py()
+
+    def encode_each(self, pieces: pa.Array) -> pa.Array:
+        """The same for many pieces."""
+        if len(self._outputs) > self._max_transitions:
+            self._outputs = {}
+            self._forget()
+        lengths = pc.binary_length(pieces).to_numpy()
+        data = np.frombuffer(b"".join(python_values(pieces)), np.uint8).astype(np.int16)
+        bounds = bounds_of(lengths + 1)
+        moves = self._run(np.insert(data, np.cumsum(lengths), _END_OF_PIECE), bounds[:-1])
+        emitted = pa.array(list(self._outputs), pa.large_binary()).take(moves.astype(np.uint32))
+        by_piece = pa.LargeListArray.from_arrays(bounds, emitted)
+        return pc.binary_join(by_piece, pa.scalar(b"", emitted.type))
+
+    def _run(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The move on each symbol. The pieces go in step, and the few longest finish alone."""
+        moves, numbers = np.empty(len(symbols), np.int64), np.zeros(len(places), np.int64)
+        while len(places) > _FEW_PIECES:
+            if len(self._moves) >= self._max_transitions:
+                numbers = np.array(self._forget(*numbers))
+            read = symbols[places]
+            moves[places] = made = self._look_up(numbers * _N_SYMBOLS + read)
+            goes_on = read != _END_OF_PIECE
+            places, numbers = places[goes_on] + 1, made[goes_on] >> 32
+
+        for place, state in zip(places.tolist(), [self._states[number] for number in numbers]):
+            number, symbol = self._number(state), None
+            while symbol != _END_OF_PIECE:
+                if len(self._moves) >= self._max_transitions:
+                    (number,) = self._forget(number)
+                symbol = symbols.item(place)
+                moves[place] = move = self._move(number * _N_SYMBOLS + symbol)
+                place, number = place + 1, move >> 32
+        return moves
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Many moves at once, from an array in which each slot holds the key that used it last."""
+        held_keys, moves = self._slots.take(keys % len(self._slots), axis=0).T
+        missed = np.flatnonzero(held_keys != keys)
+        absent, key_no = np.unique(keys[missed], return_inverse=True)
+        fetched = np.fromiter(map(self._move, absent.tolist()), np.int64, len(absent))
+        slots, firsts = np.unique(absent % len(self._slots), return_index=True)
+        self._slots[slots] = np.column_stack([absent, fetched])[firsts]
+        moves[missed] = fetched[key_no]
+        return moves
+
+    def _move(self, key: int) -> int:
+        move = self._moves.get(key)
+        if move is None:
+            number, symbol = divmod(key, _N_SYMBOLS)
+            state = self._states[number]
+            ends = symbol == _END_OF_PIECE
+            following, emitted = (_START, state[0][0]) if ends else self.advance(state, symbol)
+            output = self._outputs.setdefault(_packed(emitted), len(self._outputs))
+            move = self._moves[key] = self._number(following) << 32 | output
+        return move
 
     def _number(self, state: State) -> int:
-        number = self._numbers.setdefault(state, len(self._states) << 8)
-        if number >> 8 == len(self._states):
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
             self._states.append(state)
         return number
 
+    def _forget(self, *in_use: int) -> list[int]:
+        """Empty the table, and return new numbers for the states in use."""
+        kept = [self._states[number] for number in in_use]
+        self._states, self._numbers, self._moves = [_START], {_START: 0}, {}
+        self._slots = np.full((3 * self._max_transitions + 1, 2), -1, np.int64)
+        return list(map(self._number, kept))
+
     def advance(self, state: State | None, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the tokens it makes certain. None is the start."""
         vocabulary, read = self._vocabulary, bytes([byte])

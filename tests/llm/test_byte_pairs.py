@@ -3,20 +3,29 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedmill.frames import local_table
 from feedmill.llm import jobs
-from feedmill.llm.byte_pairs import SPLIT_PATTERN, StreamDecoder, decode_documents, encode_documents
+from feedmill.llm.byte_pairs import (
+    StreamDecoder,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+)
 from feedmill.llm.merge_transducer import MergeTransducer, Vocabulary
+from feedmill.llm.text_pieces import SPLIT_PATTERN, split_texts
 from tests.llm.support import ODD_ROWS, read_rows
 from tests.support import rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 UTF8_BORDERS = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
+FRAGMENTS = [*"''   stmdrvleS1²é日🙂.\n\t\0\x1f\x85\xa0\u2003\u0301", "'re", "'ve", "'ll", "'s"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -39,6 +48,35 @@ def test_odd_texts_encode_as_the_library_does_and_decode_again(odd_documents, vo
     for text, ids, n_tokens, decoded, untouched in found:
         assert (ids, 4 * n_tokens) == (expected(text), len(ids))
         assert (decoded, untouched) == (text or "", "theirs")
+    at_once = encode_and_decode(odd_documents, vocabulary)
+    assert rows(at_once, "text", "ids", "n_tokens", "decoded", "kept") == found
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_texts_are_cut_where_the_pattern_matches(texts):
+    expected = [[match.encode() for match in regex.findall(SPLIT_PATTERN, own)] for own in texts]
+    assert split_texts(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_another_pattern_gives_its_whole_matches():
+    pieces = split_texts(pa.array(["", "12345 é"]), r"(\p{N}){1,3}|\P{N}+")
+    assert pieces.to_pylist() == [[], [b"123", b"45", " é".encode()]]
+
+
+def test_a_batch_of_empty_texts_has_no_ids(spark):
+    texts = local_table(spark, [("",), (None,)], "text string").coalesce(1)
+    found = encode_and_decode(texts, Vocabulary(BYTES))
+    assert rows(found, "ids", "n_tokens", "decoded") == [(b"", 0, "")] * 2
+
+
+@pytest.mark.parametrize("max_transitions", [50, 20_000])
+def test_pieces_in_step_encode_alike_however_small_the_table(vocabulary, max_transitions):
+    draw, expected = random.Random(0), library_encoder(vocabulary)
+    lengths = [5000, *draw.choices(range(30), k=2000)]
+    pieces = ["".join(draw.choices("etaoinsh", k=length)) for length in lengths]
+    found = MergeTransducer(vocabulary, max_transitions).encode_each(pa.array(pieces, pa.binary()))
+    assert found.to_pylist() == list(map(expected, pieces))
 
 
 @pytest.mark.parametrize("seed", range(25))
