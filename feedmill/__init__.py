@@ -9,6 +9,7 @@ from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import FolderZone
 from feedmill.sources.tables import read_dictionary
+from feedmill.workspace import scratch_scope
 
 __version__ = "0.2.0"
 
@@ -26,5 +27,6 @@ __all__ = [
     "publish_current",
     "publish_table",
     "read_dictionary",
+    "scratch_scope",
     "start_session",
 ]

@@ -26,6 +26,7 @@ from feedmill.sources.loader_zone import LoaderZone
 from feedmill.sources.product_zone import ProductZone
 from feedmill.sources.raw_zone import POINTER_FILE, FolderZone
 from feedmill.sources.tables import read_dictionary
+from feedmill.workspace import scratch_scope
 
 logger = logging.getLogger("feedmill")
 
@@ -52,7 +53,8 @@ def _execute(options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        options.command(options)
+        with scratch_scope():
+            options.command(options)
     except FeedError as refusal:
         logger.error("refused: %s", refusal)
         return 1

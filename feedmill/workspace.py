@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from feedmill.errors import FeedError
 from feedmill.functions.sql import quoted
 from feedmill.sources import storage
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -34,9 +39,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), "feedmill", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def save_table(
+    rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite"
+) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return the stored table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path, compression="zstd")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
@@ -44,4 +51,19 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage in a way that survives the loss of executors."""
-    return save_table(rows, fresh_folder(rows.sparkSession, purpose))
+    path = fresh_folder(rows.sparkSession, purpose)
+    if removals := _removals.get():
+        removals.callback(storage.OwnFolder(rows.sparkSession, path).remove)
+    return save_table(rows, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends, also by an error.
+
+    Write or fetch results inside the block, since they may read those tables. Outputs stay, and so
+    do the tables of enclosing blocks and of jobs that other threads run meanwhile.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
