@@ -19,11 +19,12 @@ from feedmill.dictionary import Dictionary
 from feedmill.functions.columns import ADDRESS_KEY, FeedColumns
 from feedmill.functions.sql import array_of
 from feedmill.operators.consumers import consumers
-from feedmill.operators.grouping import GROUP_SIZE, with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, SALTS, with_group_totals
 from feedmill.workspace import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 5
+PART_SIZE = 256
 
 # The two damaged segments, and how far the text after each has moved.
 Alignment = tuple[int, int, int, int]
@@ -46,17 +47,24 @@ def near_duplicate_consumers(delivery: DataFrame, dictionary: Dictionary) -> Dat
     return pairs.select("left_key", "right_key", "block.addr_lnk_key", "edit_distance")
 
 
-def similar_names(people: DataFrame) -> DataFrame:
-    """All pairs of ``key`` within a ``block`` whose ``name`` is at most two edits apart."""
+def similar_names(people: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """All pairs of ``key`` within a ``block`` whose ``name`` is at most two edits apart.
+
+    Blocks are cut into parts of about ``part_size`` people, so that many tasks share the pairs of
+    a name that a whole depot bears, such as a placeholder.
+    """
     people = materialize(people, "names")
     # Most people are alone in their block, and need no signatures.
     sized = with_group_totals(people, "block", "key", block_size=GROUP_SIZE)
-    people = materialize(sized.where("block_size > 1").drop("block_size"), "names")
+    part = f"pmod(xxhash64(key), least(ceil(block_size / {part_size}), {SALTS})) AS part"
+    neighbours = sized.where("block_size > 1").selectExpr("key", "block", "name", part)
+    people = materialize(neighbours, "names")
 
-    spellings = people.select("block", "name").distinct()
+    parts = F.sort_array(F.collect_set("part")).alias("parts")
+    spellings = people.groupBy("block", "name").agg(parts)
     unmoved = [alignment for alignment in _alignments() if alignment[2:] == (0, 0)]
     shorter = _with_signatures(spellings, unmoved)
-    longer = _with_signatures(spellings, _alignments()).withColumnRenamed("name", "other_name")
+    longer = _as_other(_with_signatures(spellings, _alignments()))
     # Spark doesn't foresee how signatures multiply the rows, and might broadcast them.
     matches = (
         shorter.join(longer.hint("merge"), ["signature", "block"])
@@ -66,10 +74,11 @@ def similar_names(people: DataFrame) -> DataFrame:
         .drop("signature")
         .distinct()
     )
-    others = people.withColumnsRenamed({"key": "other_key", "name": "other_name"})
     return (
-        matches.join(people, ["block", "name"])
-        .join(others, ["block", "other_name"])
+        matches.withColumn("part", F.explode("parts"))
+        .join(people, ["block", "name", "part"])
+        .withColumn("other_part", F.explode("other_parts"))
+        .join(_as_other(people).hint("merge"), ["block", "other_name", "other_part"])
         .where("name <> other_name OR key < other_key")
         .selectExpr(
             "least(key, other_key) AS left_key",
@@ -80,6 +89,11 @@ def similar_names(people: DataFrame) -> DataFrame:
     )
 
 
+def _as_other(rows: DataFrame) -> DataFrame:
+    one_sided = ("key", "name", "part", "parts")
+    return rows.withColumnsRenamed({column: f"other_{column}" for column in one_sided})
+
+
 def _alignments() -> Iterator[Alignment]:
     """The ways in which two edits can turn a name into one that is at least as long."""
     for first, second in combinations(range(SEGMENTS), 2):
@@ -108,4 +122,4 @@ def _with_signatures(spellings: DataFrame, alignments: Iterable[Alignment]) -> D
     ]
     signature = f"xxhash64({original_length}, first, second, {', '.join(parts)}) AS signature"
     aligned = spellings.selectExpr("*", f"inline({options}) AS (first, second, shift, growth)")
-    return aligned.selectExpr("block", "name", signature)
+    return aligned.selectExpr(*spellings.columns, signature)

@@ -1,6 +1,7 @@
 """Operators on inputs where one key holds most rows, planned as for tables of any size."""
 
 import re
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.operators import components, itemsets
 from feedmill.operators.lookalikes import nearest_seeds
 from feedmill.operators.matching import match_customers
+from feedmill.operators.near_duplicates import similar_names
 from feedmill.operators.prefilter import BloomFilter
 from feedmill.operators.profiles import code_lists
 from feedmill.operators.value_checks import misplaced_consumers
@@ -98,6 +100,18 @@ def test_the_customers_of_a_depot_are_spread_and_matched_level_by_level(spark, d
         ]
 
 
+def test_the_pairs_of_a_placeholder_name_are_spread(spark):
+    name = "if(id < 280, 'the resident', 'the residents') AS name"
+    people = spark.range(300).selectExpr("string(id) AS key", "'depot' AS block", name)
+    with as_if_large(spark):
+        pairs = similar_names(people, part_size=1)
+        assert largest_task_share(pairs) < 0.2
+        assert rows(pairs.groupBy("edit_distance").count()) == [
+            (0, comb(280, 2) + comb(20, 2)),
+            (1, 280 * 20),
+        ]
+
+
 def test_lookalikes_broadcast_nothing_that_was_exploded(spark, monkeypatch):
     plans = watch_stored_tables(monkeypatch, "feedmill.operators.lookalikes", physical_plan)
     flags = "sort_array(array_distinct(transform(sequence(0, 5), n -> pmod(hash(id, n), 100))))"
