@@ -121,7 +121,7 @@ def shard_documents(
 ) -> DataFrame:
     """Write the documents into evenly filled shards, and return where each one went."""
     if output_dir and storage.overlap(spark, output_dir, data_dir):
-        raise FeedError(f"writing shards to {output_dir} would replace their input")
+        raise FeedError(f"writing shards to {output_dir} would mix them with their input")
     documents = read_table(spark, data_dir, "documents")
     folder = output_dir or fresh_folder(spark, "shards")
     written = write_shards(documents, folder, numbered_shards(shards))

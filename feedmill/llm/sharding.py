@@ -16,7 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.errors import FeedError
 from feedmill.frames import local_table
+from feedmill.sources import storage
 from feedmill.workspace import save_table
 
 TABLE_SIZE = 65_537
@@ -71,9 +73,12 @@ def write_shards(
     key: str = "doc_id",
     table_size: int = TABLE_SIZE,
 ) -> DataFrame:
-    """Replace ``path`` by a Parquet folder per shard that has rows, and return what was stored.
+    """Write a Parquet folder per shard that has rows into ``path``, and return what was stored.
 
-    A shard that is too large for one task is written by several.
+    ``path`` must be new or empty; nothing is ever replaced. A shard that is too large for one task
+    is written by several.
     """
+    if storage.list_names(rows.sparkSession, path):
+        raise FeedError(f"{path} is not empty, and shards need a folder of their own")
     placed = assign_shards(rows, shards, key, table_size)
-    return save_table(placed.hint("rebalance", "shard"), path, "shard")
+    return save_table(placed.hint("rebalance", "shard"), path, "shard", mode="append")

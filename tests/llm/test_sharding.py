@@ -49,5 +49,12 @@ def test_the_job_writes_a_folder_per_shard_and_never_over_its_input(spark, data_
     placed = jobs.shard_documents(spark, data_dir, shards=4, output_dir=str(tmp_path))
     assert rows(placed, "doc_id") == sorted(read_rows(data_dir, "documents", "doc_id"))
     assert len(list(tmp_path.glob("shard=*"))) == 4
-    with pytest.raises(FeedError, match="replace their input"):
+    with pytest.raises(FeedError, match="mix them with their input"):
         jobs.shard_documents(spark, str(tmp_path), output_dir=str(tmp_path))
+
+
+def test_a_folder_that_holds_anything_is_refused_and_left_alone(odd_documents, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FeedError, match="not empty"):
+        write_shards(odd_documents, str(tmp_path), numbered_shards(3))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
