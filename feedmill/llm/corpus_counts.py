@@ -9,19 +9,21 @@ shuffle many times the corpus. Instead:
 3. Each block meets its answers.
 
 The numbers of blocks and buckets follow the corpus, so both stay small enough for one task. However
-common an n-gram is, a block mentions it once. Blocks depend on the rows' values alone, so a task
-that is run again gives the same answer.
+common an n-gram is, a block mentions it once, and the repeats of a row are dealt over all blocks.
+Blocks don't depend on the order of a task's rows, so a task that is run again deals them alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,31 @@ class Tally(Protocol):
         """The block's output, given the corpus-wide count of each key."""
 
 
+class BlockDealer:
+    """Deals one task's rows into blocks by their hashes, remembering eight bytes of each.
+
+    The first of equal rows goes where its hash says. The others go to one block after another,
+    from a place that differs between tasks.
+    """
+
+    def __init__(self, blocks: int, task_no: int):
+        self._blocks, self._start = blocks, xxhash.xxh32_intdigest(b"%d" % task_no)
+        self._seen = np.zeros(0, np.int64)
+
+    def deal(self, hashes: np.ndarray) -> np.ndarray:
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        places = np.searchsorted(self._seen, ordered)
+        in_earlier_batches = np.searchsorted(self._seen, ordered, side="right") - places
+        in_this_batch = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+        self._seen = np.insert(self._seen, places, ordered)
+
+        repeats = np.empty_like(order)
+        repeats[order] = in_earlier_batches + in_this_batch
+        steps = np.where(repeats > 0, self._start + repeats, 0)
+        return (hashes % self._blocks + steps) % self._blocks
+
+
 def map_with_corpus_counts(
     documents: DataFrame,
     tally: Callable[[pa.Table, pa.Array], Tally],
@@ -57,6 +84,13 @@ def map_with_corpus_counts(
     cores = documents.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, math.ceil((size or 0) / block_bytes))
 
+    def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        dealer = BlockDealer(parts, TaskContext.get().partitionId())
+        for batch in batches:
+            hashes, texts = batch.flatten()
+            columns = [dealer.deal(hashes.to_numpy()), _compress(texts)]
+            yield pa.StructArray.from_arrays(columns, ["block", "text"])
+
     def tally_of(block: pa.Table) -> Tally:
         pa.default_memory_pool().release_unused()
         return tally(block.drop_columns("text"), _decompress(block["text"]))
@@ -93,13 +127,11 @@ def map_with_corpus_counts(
         totals[np.argsort(own.keys)] = _unpack_numbers(answers.sort_by("bucket")["totals"])
         return own.result(totals)
 
+    hashed = F.struct(F.xxhash64(*documents.columns).alias("hash"), text_of().alias("text"))
+    dealt = F.arrow_udf(deal, "block long, text binary")(hashed)
     # Both uses of the blocks read the same shuffle.
-    blocks = documents.withColumns(
-        {
-            "block": F.pmod(F.xxhash64(*documents.columns), F.lit(parts)),
-            "text": F.arrow_udf(_compress, "binary")(text_of()),
-        }
-    ).groupBy("block")
+    blocks = documents.withColumns({name: dealt[name] for name in ("block", "text")})
+    blocks = blocks.groupBy("block")
     answers = (
         blocks.applyInArrow(ask, "bucket long, asker long, fingerprints binary, counts binary")
         .groupBy("bucket")
