@@ -18,7 +18,7 @@ from feedmill.llm.jobs import read_table, tokenize_and_pack, with_grades, with_r
 from feedmill.llm.personal_data import fit_tagger, mask_personal_data
 from feedmill.llm.personal_examples import starter_examples
 from feedmill.llm.quality_rules import with_signals
-from feedmill.workspace import materialize
+from feedmill.workspace import fresh_folder, save_table, scratch_scope
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result for the next to read."""
+    """Apply the stages to ``documents``, storing each one's result for the next to read.
+
+    A stage's intermediate tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = save_table(stage(spark, docs, sf_dir), fresh_folder(spark, name))
     return docs
 
 

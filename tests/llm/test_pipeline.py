@@ -52,7 +52,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert rows(changed, "doc_id", "text", "n_chars") == [(403, masked, len(masked))]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, corpus_dir, tmp_path):
+def test_an_empty_corpus_gives_no_pieces_and_leaves_only_stage_results(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("feedmill.workspace.shared_folder", lambda spark: str(tmp_path))
     for table in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{corpus_dir}/{table}").limit(0).write.parquet(str(tmp_path / table))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+    left = sorted(path.name.split("-")[0] for path in tmp_path.glob("feedmill/*"))
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES)
