@@ -11,9 +11,6 @@ from feedmill.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, PROSE
 ATTENUATION = 0.9
 # A branch is noise if nothing in it has this share of the importance of the page's main text.
 NOISE_LEVEL = 0.4
-# Shares of a branch's weight: what makes one child the main one, what makes a child that is marked
-# as content count, and how much running text shows that the branch itself is the article.
-DOMINANT, SUBSTANTIAL, OWN_TEXT = 0.6, 0.15, 0.05
 NEARLY_ALL = 0.99
 
 
@@ -22,6 +19,7 @@ class _Branch:
 
     def __init__(self, node: Mapping):
         self.key, self.role, self.part = node["key"], node["role"], node["part"]
+        self.is_main = self.role == MAIN
         self.children: list[_Branch] = []
         # A few pages prove little, so variety is presumed in proportion to the lack of them.
         evidence = (node["pages"] - 1) / (node["pages"] + 0.5)
@@ -45,8 +43,15 @@ class _Branch:
 
         headlines = (child.headline for child in self.children if child.headline)
         self.headline = self if self.role == HEADLINE and self.chars else next(headlines, None)
-        marked = self.role in (MAIN, ARTICLE)
-        self.marked_weight = self.weight if marked else sum(p.marked_weight for p in self.parts)
+        is_marked = self.role in (MAIN, ARTICLE)
+        self.holds_mark = is_marked or any(part.holds_mark for part in self.parts)
+        self.holds_prose = self.role == PROSE or any(part.holds_prose for part in self.parts)
+        has_text = self.own_chars > 0 or any(part.holds_body for part in self.parts)
+        self.holds_body = has_text and self.role != HEADLINE
+        self.is_story = self.headline is not None and self.holds_body
+        self.holds_marked_story = (is_marked and self.is_story) or any(
+            part.holds_marked_story for part in self.parts
+        )
         self.gross_weight = self.own_weight + sum(child.gross_weight for child in self.children)
         self.holds_furniture = any(c.role == FURNITURE or c.holds_furniture for c in self.children)
 
@@ -58,13 +63,14 @@ def article_nodes(nodes: Sequence[Mapping], noise_level: float = NOISE_LEVEL) ->
         branches[node["parent"]].children.append(branch)
     _unmask_wrappers(branches)
 
-    roots = _article_roots(branches[0], noise_level * _main_importance(branches[0]))
-    kept = (_descend(root, noise_level * _main_importance(root)) for root in roots)
-    return [branch.key for branch in chain.from_iterable(kept)]
+    page = branches[0]
+    roots, headline = _find_article(page, noise_level * _main_importance([page]))
+    kept = _descend(roots, noise_level * _main_importance(roots))
+    return [branch.key for branch in chain(kept, _descend([headline] if headline else [], 0))]
 
 
-def _main_importance(root: _Branch) -> float:
-    return max(_descend(root, 0), key=lambda branch: branch.own_weight).own_importance
+def _main_importance(roots: Sequence[_Branch]) -> float:
+    return max(_descend(roots, 0), key=lambda branch: branch.own_weight).own_importance
 
 
 def _unmask_wrappers(branches: list[_Branch]) -> None:
@@ -80,61 +86,77 @@ def _unmask_wrappers(branches: list[_Branch]) -> None:
                 branch.role = MAIN
 
 
-def _article_roots(page: _Branch, least_importance: float) -> Iterator[_Branch]:
-    """Narrow the page down to the article, taking along a headline that stands just outside it."""
-    branch, headline = page, None
+def _find_article(page: _Branch, least_importance: float) -> tuple[list[_Branch], _Branch | None]:
+    """The branches that make up the article, and its headline, which may stand just outside them.
+
+    The page is narrowed to one box only if the markup calls it the article, or if nothing else
+    beside it matters. How long a box is doesn't say whether it belongs to the article.
+    """
+    branch, headline, is_within_main = page, None, False
     while True:
-        headlines = (child.headline for child in branch.children if child.headline)
-        headline = next((own for own in headlines if own.peak >= least_importance), headline)
-        main = _main_part(branch, least_importance)
-        if main is None:
-            break
         # What stands in the page's own header names the site, not the article.
-        if branch is page and not any(part.headline is headline for part in page.parts):
-            headline = None
-        branch = main
-    yield branch
-    if headline and branch is not page:
-        yield headline
-
-
-def _main_part(branch: _Branch, least_importance: float) -> _Branch | None:
-    # A marked article with a headline stays even if its site is nearly all copies of it.
-    parts = [
-        part
-        for part in branch.parts
-        if part.peak >= least_importance or (part.marked_weight and part.headline)
-    ]
-    boxes = [part for part in parts if part.role not in (PROSE, HEADLINE)]
-    if branch.role == ARTICLE or not boxes:
+        around = branch.parts if branch is page else branch.children
+        headlines = (child.headline for child in around if child.headline)
+        headline = next((own for own in headlines if own.peak >= least_importance), headline)
+        if branch.role == ARTICLE:
+            return [branch], headline
+
+        # A marked article with a headline stays even if its site is nearly all copies of it.
+        parts = [
+            part
+            for part in branch.parts
+            if part.peak >= least_importance or (part.holds_mark and part.headline)
+        ]
+        is_within_main = is_within_main or branch.is_main
+        if not is_within_main:
+            parts = _without_comment_lists(parts)
+        boxes = [part for part in parts if part.role not in (PROSE, HEADLINE)]
+        has_own_text = branch.own_chars and branch.own_importance >= least_importance
+        if marked := _marked_article(boxes, is_titled=any(part.headline for part in parts)):
+            branch = marked
+        elif not boxes or has_own_text or any(part.role == PROSE for part in parts):
+            return [branch], headline
+        elif len(parts) > 1:
+            return parts, headline
+        else:
+            branch = boxes[0]
+
+
+def _marked_article(boxes: list[_Branch], is_titled: bool) -> _Branch | None:
+    """The box that, by its markup, holds the whole article: the body and any headline."""
+    marked = [box for box in boxes if box.holds_mark]
+    marked = [box for box in marked if box.holds_marked_story] or marked
+    if len(marked) != 1:
         return None
-    weight = branch.own_weight + sum(part.weight for part in parts)
+    main = marked[0]
+    # Boxes of one name are sections of one article.
+    if main.part and sum(box.part == main.part for box in boxes) > 1:
+        return None
+    return main if main.is_story or (main.role == MAIN and not is_titled) else None
 
-    marked = [box for box in boxes if box.marked_weight]
-    marked = [box for box in marked if box.headline] or marked
-    marked = [box for box in marked if box.headline or box.marked_weight > SUBSTANTIAL * weight]
-    if marked:
-        return marked[0] if len(marked) == 1 else None
 
-    running_text = branch.own_weight + sum(part.weight for part in parts if part.role == PROSE)
-    if running_text > OWN_TEXT * weight:
-        return None
-    titled = (box for box in boxes if box.headline)
-    main = next((box for box in titled if _is_story(box, weight)), None)
-    main = main or next((box for box in boxes if box.weight > DOMINANT * weight), None)
-    # Boxes of one name are sections of one article, and so are nameless ones under its headline.
-    is_section = main and (main.part or any(part.role == HEADLINE for part in parts))
-    return None if is_section and sum(box.part == main.part for box in boxes) > 1 else main
+def _without_comment_lists(parts: list[_Branch]) -> list[_Branch]:
+    """Leave out comment lists that the markup doesn't name. They close the box around a story."""
+    story = next((part for part in parts if part.is_story and part.holds_prose), None)
+    end = len(parts)
+    while story and _is_like_comments(parts[end - 1]):
+        end -= 1
+    # A body can be laid out like comments, so what outweighs all the text before it stays.
+    before, after = (sum(part.weight for part in own) for own in (parts[:end], parts[end:]))
+    return parts if after > before else parts[:end]
 
 
-def _is_story(box: _Branch, weight_around: float) -> bool:
-    """Whether a box with a headline has enough text under it to be more than a title block."""
-    return box.weight - box.headline.weight > max(SUBSTANTIAL * weight_around, box.headline.weight)
+def _is_like_comments(box: _Branch) -> bool:
+    """Whether a box has only entries of one name, each of them bare text."""
+    if box.own_chars or box.holds_prose or box.holds_mark or len(box.parts) < 2:
+        return False
+    name = box.parts[0].part
+    return name != 0 and all(entry.part == name and not entry.parts for entry in box.parts)
 
 
-def _descend(root: _Branch, least_importance: float) -> Iterator[_Branch]:
-    """A branch without its furniture and its noise. Plain paragraphs stay with their box."""
-    waiting = [root]
+def _descend(roots: Sequence[_Branch], least_importance: float) -> Iterator[_Branch]:
+    """Branches without their furniture and their noise. Plain paragraphs stay with their box."""
+    waiting = list(roots)
     while waiting:
         branch = waiting.pop()
         yield branch

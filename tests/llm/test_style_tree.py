@@ -65,6 +65,46 @@ def test_the_article_is_all_that_remains_of_each_kind_of_site(spark, broadcast_l
     assert [n_chars for *_, n_chars in found] == [len(text) for *_, text in pages]
 
 
+# The article is {title}, {first} and {second}, in whatever boxes they stand.
+SPLIT_ARTICLES = {
+    "sections": """<main><section id=intro><h1>{title}</h1><p>{first}</p></section>
+        <section id=details><p>{second}</p></section></main>""",
+    "boxes": """<div class=intro><header><h1>{title}</h1></header><p>{first}</p></div>
+        <div class=details><p>{second}</p></div><p>Imprint</p>Made by us""",
+    "lead": "<div><h1>{title}</h1><div class=lead>{first}</div><div class=text>{second}</div></div>",
+    "list": "<div><h1>{title}</h1><p>{first}</p><ul><li>{second}</ul></div>",
+    "marked": """<div><h1>{title}</h1><div class=lead>{first}</div>
+        <div class=entry-content><p>{second}</p></div></div><div class=x>{a}</div>""",
+    "continued": """<div class=one><h1>{title}</h1><div class=post-text>{first}</div></div>
+        <div class=two><div class=post-text>{second}</div></div>""",
+    "untitled": "<div class=lead><h2>{title}</h2>{first}</div><div class=post-text>{second}</div>",
+    "blocks": """<div class=top><h1>{title}</h1></div>
+        <div class=all><div class=block>{first}</div><div class=block>{second}</div></div>""",
+    "discussed": """<div class=q7z><h1>{title}</h1><p>{first}</p></div><div class=r>{second}</div>
+        <div class=m3w><div class=c>{a}</div><div class=c>{a}</div></div>""",
+}
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [[(40, 160)] * 8, [(60, 140)] * 8, [(6, 400)] * 8, [(400, 6)] * 8]
+    + [[(50, 50)] * 7 + [(50, 20_000)], [(50, 50)] * 7 + [(20_000, 50)]],
+    ids=["a fifth", "a third", "short start", "short end", "one long end", "one long start"],
+)
+def test_every_part_of_an_article_stays_whatever_its_length(spark, lengths):
+    pages, expected = [], []
+    for number, (first, second) in enumerate(lengths):
+        sizes = {"title": 5, "first": first, "second": second, "a": 9}
+        parts = {name: prose(4 * number + n, size) for n, (name, size) in enumerate(sizes.items())}
+        for name, markup in SPLIT_ARTICLES.items():
+            pages.append((len(pages), f"https://{name}.example/{number}", markup.format(**parts)))
+            expected.append(" ".join("{title} {first} {second}".format(**parts).split()))
+    found = rows(extract_articles(local_table(spark, pages, PAGES)))
+    assert len(found) == len(pages)
+    wrong = [url for n, url, text, _ in found if text != expected[n]]
+    assert not wrong, f"{len(wrong)} of {len(pages)} pages"
+
+
 def test_entropy_tells_what_varies_from_what_repeats(spark):
     layouts = ["<p>x</p>", "<p>y</p>", "<ul></ul>", "<ul></ul>"]
     markup = "<div>same</div><div>own {}</div><div>half {}{}</div>"
