@@ -32,6 +32,7 @@ class _Progress:
 
     def __init__(self, feed: DataFrame, table: PartitionedTable, bucket: str):
         table.require_layout(bucket)
+        table.resume()
         self._log = StoredTable(table.spark, storage.join(table.location, "_applied"))
         log = self._log.read(_PROGRESS_SCHEMA)
         self.applied = {row[:2]: row[2:] for row in collect_bounded(log, "digests")} if log else {}
@@ -94,9 +95,9 @@ def merge_deliveries(
 
     if progress.corrected:
         progress.forget({own for _, own in progress.corrected})
-    unaccounted = {part for part, _ in table.folders()} - {own for _, own in progress.applied}
+    unaccounted = table.parts() - {own for _, own in progress.applied}
     if unaccounted:
-        table.commit_next(nothing, replacing=unaccounted)
+        table.replace(unaccounted, nothing)
 
     names = sorted({name for name, _ in progress.pending})
     keyless = records.where(F.col("consumer_key").isNull() & F.col("delivery").isin(names))
@@ -106,7 +107,7 @@ def merge_deliveries(
         due = [own for delivery, own in progress.pending if delivery == name]
         stored = (table.read(due) or nothing).drop(PART)
         merged = merge_delivery(stored, rows_of(keyed, name).where(bucket.isin(due)))
-        table.commit_next(merged.withColumn(PART, bucket), replacing=due)
+        table.replace(due, merged.withColumn(PART, bucket))
         progress.note({(name, own) for own in due})
     merged = (table.read() or nothing).drop(PART)
     return merged.selectExpr(
@@ -151,13 +152,13 @@ def extend_history(
     seen = sightings(feed, [ADDRESS_KEY, *FeedColumns(feed).converted(attributes)])
     if progress.pending:
         since, due = min(progress.pending)[0], sorted({own for _, own in progress.pending})
-        closed = {part for part, _ in table.folders() if part.startswith("closed-")}
+        closed = {part for part in table.parts() if part.startswith("closed-")}
         parts = {f"open-{own}" for own in due} | {own for own in closed if own >= f"closed-{since}"}
         stored = (table.read(parts) or apply_sightings(None, seen.limit(0), since)).drop(PART)
         is_due = bucket.isin(due)
         versions = apply_sightings(stored.where(is_due), seen.where(is_due), since)
         part = F.coalesce(F.expr("'closed-' || valid_to"), F.concat(F.lit("open-"), bucket))
-        table.commit_next(versions.unionByName(stored.where(~is_due)).withColumn(PART, part), parts)
+        table.replace(parts, versions.unionByName(stored.where(~is_due)).withColumn(PART, part))
         progress.note(progress.pending)
     return (table.read() or apply_sightings(None, seen, since="")).drop(PART)
 

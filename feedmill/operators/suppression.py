@@ -74,12 +74,13 @@ def erase(opt_outs: OptOuts, table: PartitionedTable, link: str = "consumer_key"
 
     Only what holds such a row is rewritten, so erasing again changes nothing.
     """
+    table.resume()
     stored = table.read()
     if stored is None:
         return 0
     affected = dict(collect_bounded(opt_outs.among(stored, link).groupBy(PART).count(), "parts"))
     if affected:
-        table.commit_next(opt_outs.without(table.read(affected), link), replacing=affected)
+        table.replace(affected, opt_outs.without(table.read(affected), link))
 
     reader = table.spark.read.schema(stored.drop(PART).schema)
     superseded = table.expired()

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Callable, Collection
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,10 @@ PART = "part"
 # Enough for a few hundred million consumers. A table keeps the number that it was made with.
 BUCKETS = 16
 
-_INDEX_SCHEMA = "part string, folder string"
+# Spark overwrites only partitions that get a row, so an emptied one gets a row with this flag set.
+_FILLER = "_is_filler"
+_FILLER_SCHEMA = f"{PART} string, {_FILLER} boolean"
+_SETTLED = ".settled"
 
 
 class _Commit(NamedTuple):
@@ -89,17 +91,19 @@ class StoredTable:
 
 
 class PartitionedTable:
-    """A table of which a commit writes, and a reader reads, only the partitions that it needs.
+    """A plain Parquet table in the folder ``rows``, partitioned by ``PART``, a text.
 
-    A row's partition is its ``PART``, a text. A commit writes its rows to a folder of its own, and
-    counts once a small stored index names that folder for their partitions. As with the index, a
-    stopped job leaves the table as it was, and committing a label again does nothing.
+    New rows usually derive from those that they replace, so they are stored aside before Spark
+    overwrites their partitions. If a job stops in between, ``resume`` writes them again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        if storage.exists(spark, storage.join(location, "_index")):
+            raise MismatchedStateError(f"{location} has an older format; start in a new location")
         self.spark = spark
         self.location = location
-        self._index = StoredTable(spark, storage.join(location, "_index"))
+        self._rows = storage.join(location, "rows")
+        self._staging = storage.join(location, "_staged")
 
     def require_layout(self, layout: str) -> None:
         """Note how rows are assigned to partitions, and refuse to go on if that has changed."""
@@ -110,43 +114,71 @@ class PartitionedTable:
         elif noted != layout:
             raise MismatchedStateError(f"{self.location} is partitioned by {noted}, not {layout}")
 
-    def folders(self) -> list[tuple[str, str]]:
-        """Each partition with each folder, within the location, that holds some of its rows."""
-        index = self._index.read(_INDEX_SCHEMA)
-        return [] if index is None else list(map(tuple, collect_bounded(index, "stored folders")))
+    def parts(self) -> set[str]:
+        """The partitions that hold rows."""
+        rows = self.read()
+        return set() if rows is None else _distinct(rows, PART)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame | None:
-        """The rows of the named partitions, by default of all; None if there are none."""
-        named = [folder for part, folder in self.folders() if parts is None or part in parts]
-        paths = [storage.join(self.location, folder) for folder in named]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def commit(self, label: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add the rows, in place of all that the partitions in ``replacing`` held."""
-        last = self._index.last_label()
-        if last is not None and label <= last:
-            return
-        commit, entries = storage.join(self.location, f"rows-{label}"), self.folders()
-        placed = rows.withColumn("in_part", F.col(PART)).hint("rebalance", "in_part")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("in_part").parquet(commit)
-        entries = [entry for entry in entries if entry[0] not in replacing]
-        entries += [(unquote(own.partition("=")[2]), own) for own in self._written(f"rows-{label}")]
-        self._index.commit(label, local_table(self.spark, entries, _INDEX_SCHEMA).coalesce(1))
-
-    def commit_next(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        self.commit(self._index.next_label(), rows, replacing)
+        """The rows of the named partitions, by default of all; None before the first write."""
+        if any(StoredTable(self.spark, own).last_label() for own in self._staged(settled=False)):
+            raise MismatchedStateError(f"a write to {self.location} is unfinished; resume its job")
+        names = storage.list_names(self.spark, self._rows)
+        if not any(name.startswith(f"{PART}=") for name in names):
+            return None
+        schema = self.spark.read.parquet(self._rows).drop(PART).schema.add(PART, "string")
+        rows = self.spark.read.schema(schema).parquet(self._rows)
+        if parts is not None:
+            rows = rows.where(F.col(PART).isin(list(parts)) | F.isnull(PART) & F.lit(None in parts))
+        return rows.where(F.isnull(_FILLER)).drop(_FILLER)
+
+    def replace(self, parts: Collection[str], rows: DataFrame) -> None:
+        """Put the rows in place of all that ``parts``, and their own partitions, held."""
+        self.resume()
+        named = local_table(self.spark, [(part, True) for part in parts], _FILLER_SCHEMA)
+        folder = storage.join(self._staging, uuid.uuid4().hex)
+        staged = storage.OwnFolder(self.spark, folder)
+        rows = rows.unionByName(named.coalesce(1), allowMissingColumns=True)
+        StoredTable(self.spark, folder).commit_next(rows)
+        mark = self._settle(folder)
+        # The mark goes last, so that a half-removed copy is never written again.
+        staged.remove()
+        mark.remove()
+
+    def resume(self) -> None:
+        """Finish the write of a job that was stopped. A writer calls this before it reads."""
+        for folder in self._staged(settled=False):
+            self._settle(folder)
 
     def expired(self) -> list[str]:
-        """The folders that no partition uses any longer, and that can be cleared away."""
-        live = {folder for _, folder in self.folders()}
-        names = storage.list_names(self.spark, self.location)
-        written = [own for name in names if name.startswith("rows-") for own in self._written(name)]
-        return [storage.join(self.location, folder) for folder in sorted(set(written) - live)]
-
-    def _written(self, commit: str) -> list[str]:
-        names = storage.list_names(self.spark, storage.join(self.location, commit))
-        return [f"{commit}/{name}" for name in names if name.startswith("in_part=")]
+        """The folders of rows that stopped jobs had stored aside, and that can be cleared away."""
+        return [
+            storage.join(folder, name)
+            for folder in self._staged(settled=True)
+            for name in storage.list_names(self.spark, folder)
+        ]
+
+    def _staged(self, settled: bool) -> list[str]:
+        names = storage.list_names(self.spark, self._staging)
+        return [
+            storage.join(self._staging, name)
+            for name in sorted(names)
+            if not name.endswith(_SETTLED) and (name + _SETTLED in names) == settled
+        ]
+
+    def _settle(self, folder: str) -> storage.OwnFolder:
+        """Write the rows stored aside, unless they are incomplete, and mark them as dealt with."""
+        staged = StoredTable(self.spark, folder).read()
+        if staged is not None:
+            rows, fillers = staged.where(F.isnull(_FILLER)), staged.where(_FILLER)
+            emptied = fillers.join(rows.select(PART).distinct(), PART, "left_anti")
+            writer = rows.unionByName(emptied).hint("rebalance", PART).write.partitionBy(PART)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._rows)
+        return storage.OwnFolder(self.spark, folder + _SETTLED)
+
+
+def _distinct(rows: DataFrame, part: str) -> set[str]:
+    return {own for (own,) in collect_bounded(rows.selectExpr(part).distinct(), "partitions")}
 
 
 def key_bucket(key: str, buckets: int) -> str:
@@ -155,11 +187,10 @@ def key_bucket(key: str, buckets: int) -> str:
 
 
 class KeyedTable:
-    """A stored table for frequent small upserts, partitioned by the SQL ``part`` of a row's key.
+    """A stored table with one row per key, partitioned by the SQL ``part`` of a row's key.
 
-    ``resolve`` reduces rows to one per key. An upsert writes only its own rows, except that it
-    rewrites those of its partitions that have ``compact_every`` folders. That bounds the work left
-    to readers, and a batch costs nothing in the partitions that it doesn't touch.
+    ``resolve`` reduces rows to one per key. An upsert merges and rewrites the partitions of its own
+    rows, and leaves the others alone.
     """
 
     def __init__(
@@ -168,38 +199,33 @@ class KeyedTable:
         location: str,
         part: str,
         resolve: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
     ):
         self.partitions = PartitionedTable(spark, location)
         self._part = part
         self._resolve = resolve
-        self._compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Apply a micro-batch that has one row per key. A replayed batch changes nothing."""
         self.partitions.require_layout(self._part)
-        folders = Counter(part for part, _ in self.partitions.folders())
-        crowded = {part for part, count in folders.items() if count >= self._compact_every}
-        crowded = crowded and crowded & self._parts_of(rows)
-        if crowded:
-            rows = self._resolve(self.partitions.read(crowded).drop(PART).unionByName(rows))
-        placed = rows.withColumn(PART, F.expr(self._part))
-        self.partitions.commit(f"{batch_id:012d}", placed, replacing=crowded)
+        rows.persist()
+        try:
+            if parts := _distinct(rows, self._part):
+                stored = self._rows_in(parts)
+                merged = rows if stored is None else self._resolve(stored.unionByName(rows))
+                self.partitions.replace(parts, merged.withColumn(PART, F.expr(self._part)))
+        finally:
+            rows.unpersist()
 
     def read(self) -> DataFrame | None:
-        folders = Counter(part for part, _ in self.partitions.folders())
-        if not folders:
-            return None
-        rows = self.partitions.read().drop(PART)
-        return self._resolve(rows) if max(folders.values()) > 1 else rows
+        rows = self.partitions.read()
+        return rows and rows.drop(PART)
 
     def look_up(self, keys: DataFrame) -> DataFrame | None:
-        """The rows of just these keys, read from just their partitions."""
-        rows = self.partitions.read(self._parts_of(keys)) if self.partitions.folders() else None
-        if rows is None:
-            return None
-        return self._resolve(rows.drop(PART).join(keys.distinct(), keys.columns, "left_semi"))
-
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        parts = rows.selectExpr(self._part).distinct()
-        return {part for (part,) in collect_bounded(parts, "partitions")}
+        """For the table's writer: the rows of just these keys, read from just their partitions."""
+        rows = self._rows_in(_distinct(keys, self._part))
+        return rows and rows.join(keys.distinct(), keys.columns, "left_semi")
+
+    def _rows_in(self, parts: Collection[str]) -> DataFrame | None:
+        self.partitions.resume()
+        rows = self.partitions.read(parts)
+        return rows and rows.drop(PART)

@@ -44,7 +44,7 @@ class ContinuousPublisher(StreamJob):
             self.spark,
             self.folder("_published_ids"),
             part=f"string(record_id DIV {IDS_PER_PARTITION})",
-            resolve=lambda ids: ids,
+            resolve=lambda ids: ids.distinct(),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +55,7 @@ class ContinuousPublisher(StreamJob):
         fresh = fresh.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             self._product.replace_parts(self._subject.name, fresh, by=["delivery", "batch_id"])
-            self._ledger.upsert(fresh.select("record_id"), batch_id)
+            self._ledger.upsert(fresh.select("record_id"))
         finally:
             fresh.unpersist()
 
@@ -85,7 +85,7 @@ class LatestAttributes(StreamJob):
         return latest_per_key(records, ["consumer_key"], ["delivery", "record_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(unpack(self._newest(batch), self._packs), batch_id)
+        self._table.upsert(unpack(self._newest(batch), self._packs))
 
     def result(self) -> DataFrame:
         return self._table.read() or unpack(self.empty_batch(), self._packs)
@@ -129,12 +129,7 @@ class LandingMonitor(StreamJob):
         return latest_per_key(counts, ["window_start", "delivery"], ["row_count"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store commits only if the batch is computed, also when it is a replay.
-        batch.persist().count()
-        try:
-            self._table.upsert(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self._table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self._table.read() or self.empty_batch()
@@ -162,7 +157,7 @@ class AddressChanges(StreamJob):
         if known is not None:
             records = batch.unionByName(known.select("consumer_key", F.inline("sightings")))
         rows = self._trace(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._table.upsert(rows, batch_id)
+        self._table.upsert(rows)
 
     @staticmethod
     def _trace(records: DataFrame) -> DataFrame:

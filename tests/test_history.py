@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from tests.support import SMALL_DICTIONARY, make_feed, rows
 NAME_ONLY = SMALL_DICTIONARY.pick("name")
 
 
+def files_of(table) -> set[tuple[str, str]]:
+    """Each partition of a table with each of its files."""
+    files = Path(table.location).glob("rows/part=*/*.parquet")
+    return {(file.parent.name.partition("=")[2], file.name) for file in files}
+
+
 @pytest.fixture(scope="module")
 def feed(spark):
     sightings = [
@@ -56,8 +64,9 @@ def test_applying_a_delivery_again_changes_nothing(spark, feed, tmp_path, delive
         merged = maintenance.merge_deliveries(landed, NAME_ONLY, latest, f"{tmp_path}/aside")
         return rows(merged), rows(maintenance.extend_history(landed, NAME_ONLY, versions))
 
-    assert apply(feed) == apply(feed.union(feed.where(F.col("delivery") == delivery)))
-    assert PartitionedTable(spark, f"{tmp_path}/b").expired()
+    once, files = apply(feed), files_of(PartitionedTable(spark, f"{tmp_path}/b"))
+    assert once == apply(feed.union(feed.where(F.col("delivery") == delivery)))
+    assert files - files_of(PartitionedTable(spark, f"{tmp_path}/b"))
 
 
 @pytest.mark.parametrize("arrivals", ARRIVALS)
@@ -144,27 +153,64 @@ def test_a_failed_commit_is_invisible_and_can_be_made_again(spark, tmp_path):
     assert table.expired() == [f"{tmp_path}/full-1"]
 
 
-def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
+def test_upserts_leave_plain_parquet_with_one_row_per_key(spark, tmp_path):
     def greatest(entries):
         return latest_per_key(entries, ["key"], ["value"])
 
-    table = KeyedTable(spark, str(tmp_path), "'all'", greatest, compact_every=2)
-    for batch_id, row in enumerate([("a", 5), ("b", 1), ("a", 2), ("b", 3)]):
-        table.upsert(local_table(spark, [row], "key string, value int"), batch_id)
+    table = KeyedTable(spark, str(tmp_path), "'all'", greatest)
+    for row in [("a", 5), ("b", 1), ("a", 2), ("b", 3), ("b", 3)]:
+        table.upsert(local_table(spark, [row], "key string, value int"))
     assert rows(table.read()) == [("a", 5), ("b", 3)]
-    assert len(table.partitions.expired()) == 2
-
-
-def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "string(id DIV 10)", lambda ids: ids, compact_every=1)
-    table.upsert(spark.range(0, 40, 2), 0)
-    before = set(table.partitions.folders())
-    assert all("in_part=2" in file for file in table.look_up(spark.range(22, 24)).inputFiles())
-    table.upsert(spark.range(23, 24), 1)
-    assert {part for part, _ in before ^ set(table.partitions.folders())} == {"2"}
+    every_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    for stored in (spark.read.parquet(f"{tmp_path}/rows"), every_file):
+        assert rows(stored, "key", "value") == [("a", 5), ("b", 3)]
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "string(id DIV 10)", lambda ids: ids)
+    table.upsert(spark.range(0, 40, 2))
+    before = files_of(table.partitions)
+    (other,) = tmp_path.glob("rows/part=3/*.parquet")
+    content = other.read_bytes()
+    # Damage made up for the test: reading this other partition would fail.
+    other.write_bytes(bytes(len(content)))
+    assert rows(table.look_up(spark.range(22, 24))) == [(22,)]
+    table.upsert(spark.range(23, 24))
+    other.write_bytes(content)
+    assert {part for part, _ in before ^ files_of(table.partitions)} == {"2"}
     assert table.read().count() == 21
     with pytest.raises(MismatchedStateError):
-        KeyedTable(spark, str(tmp_path), "string(id)", lambda ids: ids).upsert(spark.range(1), 2)
+        KeyedTable(spark, str(tmp_path), "string(id)", lambda ids: ids).upsert(spark.range(1))
+
+
+def test_a_stopped_overwrite_is_finished_once(spark, tmp_path, monkeypatch):
+    def entries(*own):
+        return local_table(spark, own, "id int, part string")
+
+    def stop(*_):
+        for file in tmp_path.glob("rows/part=01/*.parquet"):
+            file.unlink()
+        raise RuntimeError("stopped by the test")
+
+    table = PartitionedTable(spark, str(tmp_path))
+    table.replace([], entries((1, "01"), (2, "02"), (3, "03")))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(PartitionedTable, "_settle", stop)
+        table.replace(["01", "02"], table.read(["01"]).union(entries((4, "01"))))
+    with pytest.raises(MismatchedStateError, match="unfinished"):
+        table.read()
+    table.resume()
+    assert rows(table.read()) == [(1, "01"), (3, "03"), (4, "01")]
+    table.replace(["01"], entries((5, "01")))
+    table.resume()
+    assert rows(table.read()) == [(3, "03"), (5, "01")]
+    assert len(table.expired()) == 1
+
+
+def test_a_table_of_the_older_format_is_refused(spark, tmp_path):
+    (tmp_path / "_index").mkdir()
+    with pytest.raises(MismatchedStateError, match="older format"):
+        PartitionedTable(spark, str(tmp_path))
 
 
 def maintain(spark, folder, *records):
@@ -175,7 +221,7 @@ def maintain(spark, folder, *records):
     merged = maintenance.merge_deliveries(feed, NAME_ONLY, latest, f"{folder}/aside")
     history_rows = maintenance.extend_history(feed, NAME_ONLY, versions)
     found = [rows(table, "consumer_key", "name") for table in (merged, history_rows)]
-    return found, [set(table.folders()) for table in (latest, versions)]
+    return found, [files_of(table) for table in (latest, versions)]
 
 
 def test_a_corrected_delivery_of_the_same_size_changes_both_tables(spark, tmp_path):

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from feedmill.frames import local_table
 from feedmill.operators.deidentification import deidentify
@@ -41,6 +42,21 @@ def test_erased_consumers_are_in_no_file_of_any_version(spark, tmp_path):
     assert not [file for file in files if "Gone" in str(pq.ParquetFile(file).read().to_pylist())]
 
 
+def test_erasing_reaches_the_rows_that_a_stopped_job_stored_aside(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    table = PartitionedTable(spark, str(tmp_path))
+    people = local_table(spark, [("Gone", "a"), ("k", "b")], "consumer_key string, part string")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(PartitionedTable, "_settle", stop)
+        table.replace(["a", "b"], people)
+    assert erase(opt_outs_at_start(spark), table) == 1
+    assert rows(table.read()) == [("k", "b")]
+    files = tmp_path.rglob("*.parquet")
+    assert not [file for file in files if "Gone" in str(pq.ParquetFile(file).read().to_pylist())]
+
+
 def test_a_description_is_blurred_only_until_its_group_is_large_enough(spark, dictionary):
     people = [
         *["XK 12345 1981 F"] * 2,
