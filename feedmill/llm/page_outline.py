@@ -10,7 +10,7 @@ from typing import NamedTuple
 import xxhash
 
 # What the markup says that a node is for.
-BOX, PROSE, HEADLINE, MAIN, ARTICLE, FURNITURE = range(6)
+BOX, PROSE, HEADLINE, MAIN, ARTICLE, FURNITURE, PASSAGE = range(7)
 
 # HTML elements, by how they take part in a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,6 +25,7 @@ _BOXES = frozenset(
     """div section article main address center details fieldset figure hgroup ul ol dl table thead
     tbody tfoot tr td th""".split()
 )
+_PASSAGES = frozenset("section details figure".split())
 _BLOCKS = _PROSE | _FURNITURE | _BOXES
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -46,6 +47,12 @@ _FURNITURE_WORDS = frozenset(
     replies reply respond responses search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# Words by which they name a stretch of the article itself.
+_PASSAGE_WORDS = frozenset(
+    """article block blocks body chapter conclusion content copy description detail details intro
+    lead para paragraph paragraphs part passage prose section step steps story summary
+    text""".split()
+)
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)$", re.IGNORECASE)
 # Such classes describe the page's state or topic, not the element.
 _INCIDENTAL = re.compile(r"(^|[-_])(has|no|with|is|tag|category)[-_]")
@@ -220,4 +227,7 @@ def _role(tag: str, names: list[str]) -> int:
         return ARTICLE
     if tag == "main" or "main" in names:
         return MAIN
-    return PROSE if tag in _PROSE else BOX
+    if tag in _PROSE:
+        return PROSE
+    is_passage = tag in _PASSAGES or any(word.lower() in _PASSAGE_WORDS for word in words)
+    return PASSAGE if is_passage else BOX

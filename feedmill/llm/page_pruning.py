@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 
-from feedmill.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, PROSE
+from feedmill.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, PASSAGE, PROSE
 
 # With s styles, a node's importance comes from its children by this to the power of s.
 ATTENUATION = 0.9
@@ -139,17 +139,19 @@ def _without_comment_lists(parts: list[_Branch]) -> list[_Branch]:
     """Leave out comment lists that the markup doesn't name. They close the box around a story."""
     story = next((part for part in parts if part.is_story and part.holds_prose), None)
     end = len(parts)
-    while story and _is_like_comments(parts[end - 1]):
+    while story and _is_like_comments(parts[end - 1], story):
         end -= 1
     # A body can be laid out like comments, so what outweighs all the text before it stays.
     before, after = (sum(part.weight for part in own) for own in (parts[:end], parts[end:]))
     return parts if after > before else parts[:end]
 
 
-def _is_like_comments(box: _Branch) -> bool:
-    """Whether a box has only entries of one name, each of them bare text."""
+def _is_like_comments(box: _Branch, story: _Branch) -> bool:
+    """Whether a box has only bare entries of one name, and no markup that ties it to the story."""
     if box.own_chars or box.holds_prose or box.holds_mark or len(box.parts) < 2:
         return False
+    if PASSAGE in (box.role, box.parts[0].role) or (box.part and box.part == story.part):
+        return False
     name = box.parts[0].part
     return name != 0 and all(entry.part == name and not entry.parts for entry in box.parts)
 

@@ -105,6 +105,32 @@ def test_every_part_of_an_article_stays_whatever_its_length(spark, lengths):
     assert not wrong, f"{len(wrong)} of {len(pages)} pages"
 
 
+ENDINGS = [
+    "<section id=more><div class=c>{}</div><div class=c>{}</div></section>",
+    "<div class=m3w><section>{}</section><section>{}</section></div>",
+    "<div class=text><div class=c>{}</div><div class=c>{}</div></div>",
+    "<div class=m3w><div class=paragraph>{}</div><div class=paragraph>{}</div></div>",
+    "<div class=q7z><div class=c>{}</div><div class=c>{}</div></div>",
+]
+
+
+@pytest.mark.parametrize("leads", [[200] * 8, [10] * 7 + [20_000]], ids=["all long", "one long"])
+def test_an_ending_laid_out_like_comments_stays_if_its_markup_ties_it_to_the_story(spark, leads):
+    story = "<div class=q7z><h1>{}</h1><p>{}</p></div>"
+    comments = "<div class=k1x><div class=c>{}</div><div class=c>{}</div></div>"
+    pages, expected = [], []
+    for number, lead in enumerate(leads):
+        parts = [prose(6 * number + n, size) for n, size in enumerate([5, lead, 30, 30, 6, 6])]
+        for host, ending in enumerate(ENDINGS):
+            markup = (story + ending + comments).format(*parts)
+            pages.append((len(pages), f"https://{host}.example/{number}", markup))
+            expected.append(" ".join(" ".join(parts[:4]).split()))
+    found = rows(extract_articles(local_table(spark, pages, PAGES)))
+    assert len(found) == len(pages)
+    wrong = [url for n, url, text, _ in found if text != expected[n]]
+    assert not wrong, f"{len(wrong)} of {len(pages)} pages"
+
+
 def test_entropy_tells_what_varies_from_what_repeats(spark):
     layouts = ["<p>x</p>", "<p>y</p>", "<ul></ul>", "<ul></ul>"]
     markup = "<div>same</div><div>own {}</div><div>half {}{}</div>"
