@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from feedmill.llm.batches import number_distinct, stable_order
 from feedmill.llm.corpus_counts import BlockDealer, map_with_corpus_counts
 from feedmill.llm.words import Words
 
@@ -46,3 +48,13 @@ def test_a_row_that_is_half_of_the_table_is_spread_and_counted_whole(spark):
 
     final_plan = blocks._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("ArrowEvalPython") == final_plan.count("deal(") == 1
+
+
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+@pytest.mark.parametrize("bits", [0, 3, 48, 64])
+def test_packed_sorts_agree_with_plain_ones(size, bits):
+    draw = np.random.default_rng(0)
+    numbers = draw.choice(draw.integers(0, 2**bits, 300, np.uint64), size)
+    assert np.array_equal(stable_order(numbers), np.argsort(numbers, kind="stable"))
+    for found, expected in zip(number_distinct(numbers), np.unique(numbers, return_inverse=True)):
+        assert np.array_equal(found, expected)

@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm import jobs
-from feedmill.llm.language_model import Smoothing, score_documents
+from feedmill.llm.language_model import Smoothing, _BlockNgrams, score_documents
 from tests.llm.support import ODD_ROWS, make_documents, run_stated_sql, words_of
 from tests.support import assert_same_result, rows
 
@@ -74,3 +76,14 @@ def test_the_job_matches_its_sql_and_beats_word_counts_on_held_out_texts(spark,
     assert_same_result(scored.drop("score"), run_stated_sql(data_dir, "word_count_scores.sql"))
     model, base = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert model > base
+
+
+def test_a_block_is_scored_without_searching_for_arcs(monkeypatch):
+    texts = [text for _, text in few_words_corpus()]
+    model = PlainModel(texts, order=3)
+    documents = pa.table({"doc_id": range(len(texts)), "held_out": [False] * len(texts)})
+    for slow in ("searchsorted", "unique", "argsort"):
+        monkeypatch.delattr(np, slow)
+    block = _BlockNgrams(documents, pa.array(texts), 3, Smoothing(), len(model.vocabulary))
+    scores = block.result(block.counts)["score"].to_pylist()
+    assert scores == pytest.approx([model.score(text) for text in texts], rel=1e-9)
