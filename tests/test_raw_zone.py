@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.errors import EmptyPointerError, MissingDeliveryError
 from feedmill.sources.pointer import Pointer
@@ -73,3 +74,28 @@ def test_a_table_zone_can_be_seen_as_it_was(spark):
         zone.as_of(START).current()
     with pytest.raises(MissingDeliveryError):
         zone.as_of(START + timedelta(days=2)).current()
+
+
+def test_a_feed_is_laid_out_in_one_pass_that_leaves_the_session_alone(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        reads.add(1)
+        return key
+
+    names = ["d1", "d 2", "2024/d3", "d=4%"]
+    feed = make_feed(spark, [{"delivery": name, "key": name} for name in names * 2])
+    feed = feed.withColumn("consumer_link", F.udf(counted).asNondeterministic()("consumer_link"))
+    before = spark.conf.getAll
+    zone = FolderZone.lay_out(feed, make_pointer("d1"), str(tmp_path))
+    assert reads.value == 8
+    assert spark.conf.getAll == before
+    assert not list(tmp_path.glob("_*"))
+    for name in names:
+        assert rows(zone.delivery(name).rows, "delivery", "consumer_link") == [(name, name)] * 2
+
+
+def test_laying_out_never_replaces_a_delivery(spark, raw_folder):
+    with pytest.raises(OSError):
+        FolderZone.lay_out(make_feed(spark, [{}]), make_pointer("d1"), str(raw_folder))
+    assert FolderZone(spark, str(raw_folder)).delivery("d1").rows.count() == 2
