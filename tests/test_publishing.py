@@ -16,6 +16,7 @@ from feedmill.errors import (
 from feedmill.frames import local_table
 from feedmill.functions.packing import packs_of, unpack
 from feedmill.functions.sql import instant
+from feedmill.operators import quarantine as quarantining
 from feedmill.operators.backfill import backfill, read_backfill
 from feedmill.operators.gate import assess_deliveries, publish_newest_passing
 from feedmill.operators.projection import CastPolicy, Rules
@@ -254,3 +255,15 @@ def test_missing_unfinished_and_mixed_tables_are_not_rejoined(spark, product):
     Path(product.folder("person"), "_SUCCESS").unlink()
     with pytest.raises(MissingSnapshotError):
         RejoinedSubjects(product, BOTH)
+
+
+@pytest.mark.parametrize("keep_clean", [True, False])
+def test_clean_rows_are_not_searched_for_lost_cells(spark, tmp_path, monkeypatch, keep_clean):
+    searched = "array(string(raise_error(consumer_key)))"
+    monkeypatch.setattr(quarantining, "_lost_names", lambda *_: searched)
+    feed = make_feed(spark, [{"name": "", "zip": "0"}, {"zip": " 7"}, {}])
+    zone = ProductZone(spark, str(tmp_path))
+    sizes = quarantining.split_lossy_rows(
+        Delivery("d1", feed), PERSON, zone, START, keep_clean=keep_clean
+    )
+    assert sizes == (3 if keep_clean else 0, 0)
