@@ -15,6 +15,9 @@ from feedmill.functions.bitsets import bitset_of, count_common
 from feedmill.operators.grouping import lookup
 from feedmill.workspace import materialize
 
+# About this many searches share one shuffled copy of a pool of seeds.
+SEARCHES_PER_COPY = 1000
+
 
 def nearest_seeds(people: DataFrame, trees: int = 8, branch_size: int = 16) -> DataFrame:
     """The most similar seed found for each other consumer, and their exact Jaccard similarity.
@@ -35,13 +38,16 @@ def nearest_seeds(people: DataFrame, trees: int = 8, branch_size: int = 16) -> D
     ends = materialize(_path_ends(sets, crowded, trees), "path-ends")
     pools = materialize(_seed_pools(ends.where("is_seed")), "seed-pools")
 
+    size = F.size("flags").alias("size")
     shared = count_common("bits", "seed.bits", flag_count)
     rated = f"""transform(seeds, seed -> struct(
-        ({shared}) / (size(flags) + seed.size - ({shared})) AS similarity, seed.key AS seed_key))"""
+        ({shared}) / (size + seed.size - ({shared})) AS similarity, seed.key AS seed_key))"""
     best = (
-        lookup(ends.where("NOT is_seed"), pools, "last_crowded", spread_by="set_no")
+        _with_pools(ends.where("NOT is_seed").select("set_no", "bits", "last_crowded", size), pools)
+        # The aggregate sorts its input, which therefore mustn't hold the pools any more.
+        .selectExpr("bits", f"array_max({rated}) AS best")
         .groupBy("bits")
-        .agg(F.expr(f"max(array_max({rated})) AS best"))
+        .agg(F.max("best").alias("best"))
         .where("best.similarity > 0")
     )
     others = people.where("NOT is_seed")
@@ -91,3 +97,20 @@ def _seed_pools(ends: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(last_depth, last_crowded)).last_crowded AS pool"))
     )
     return nearest.join(pools.hint("merge"), "pool").selectExpr("branch AS last_crowded", "seeds")
+
+
+def _with_pools(searches: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each search with the ``seeds`` of its branch.
+
+    A pool is far wider than a search, so it is copied only as often as its branch is busy.
+    """
+    needed = F.ceil(F.count("*") / SEARCHES_PER_COPY).alias("copies")
+    demand = materialize(searches.groupBy("last_crowded").agg(needed), "pool-demand")
+    copies = pools.join(demand.hint("merge"), "last_crowded").selectExpr(
+        "last_crowded", "seeds", "explode(sequence(0L, copies - 1)) AS copy_no"
+    )
+    return (
+        lookup(searches, demand, "last_crowded", spread_by="set_no")
+        .withColumn("copy_no", F.expr("pmod(xxhash64(set_no), copies)"))
+        .join(copies.hint("merge"), ["last_crowded", "copy_no"])
+    )

@@ -14,7 +14,7 @@ from feedmill.operators.prefilter import BloomFilter
 from feedmill.operators.profiles import code_lists
 from feedmill.operators.value_checks import misplaced_consumers
 from feedmill.workspace import materialize
-from tests.support import as_if_large, largest_task_share, physical_plan, rows
+from tests.support import as_if_large, largest_task_share, physical_plan, rows, settings
 
 
 def watch_stored_tables(monkeypatch, module, measure) -> list:
@@ -131,3 +131,30 @@ def test_a_bloom_filter_keeps_every_key_and_few_others(spark):
     assert kept.where(F.col("id") % 25 == 0).count() == 4000
     assert kept.count() < 5000
     assert "Exchange hashpartitioning" not in physical_plan(kept)
+
+
+def test_lookalikes_shuffle_a_pool_once_for_many_searches(spark, monkeypatch):
+    def rows_with_pools(frame):
+        frame.collect()
+        waiting, moved = [frame._jdf.queryExecution().executedPlan()], 0
+        while waiting:
+            step = waiting.pop()
+            waiting += [step.children().apply(n) for n in range(step.children().size())]
+            if step.nodeName() == "Exchange" and "seeds#" in step.output().toString():
+                moved += step.metrics().apply("shuffleRecordsWritten").value()
+        return moved
+
+    moved = watch_stored_tables(monkeypatch, "feedmill.operators.lookalikes", rows_with_pools)
+    flags = "sort_array(array_distinct(transform(sequence(0, 5), n -> pmod(hash(id, n), 100))))"
+    people = spark.range(3000).selectExpr(
+        "string(id) AS consumer_key", "id < 16 AS is_seed", f"{flags} AS flags"
+    )
+    with as_if_large(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = dict(rows(nearest_seeds(people, trees=2), "consumer_key", "similarity"))
+    assert max(moved) == 6
+
+    sets = {row.consumer_key: set(row.flags) for row in people.collect()}
+    seeds = [sets.pop(str(key)) for key in range(16)]
+    assert found == {
+        key: max(len(own & seed) / len(own | seed) for seed in seeds) for key, own in sets.items()
+    }
