@@ -23,7 +23,6 @@ _DECIMAL_TEXT = _padded(_MANTISSA + r"(?:[eE][+-]?\d++)?")
 _ZERO_WITH_EXPONENT = _padded(rf"(?=[+-]?[0.]++[eE]|[^eE]++.-0*+\d{{5}}){_MANTISSA}[eE][+-]?\d++")
 _DECIMAL_OF_SANE_SIZE = _padded(_MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?")
 
-_DELETE_CHARACTER = literal("\x7f")
 _WHOLE_PART_AND_FRACTION = literal(r"\A([+-]?)(\d*)\.\d*\z")
 
 _WALL_CLOCK_TYPES = ("string", "date", "timestamp_ntz")
@@ -37,9 +36,9 @@ def _integer_from_text(text: str, target_type: str) -> str:
     # An overflow would cost the cast an exception, and some attributes overflow on most rows.
     number, limit = f"try_cast({text} AS bigint)", 2 ** (INTEGER_BITS[target_type] - 1)
     fits = f"{number} <= {limit - 1} AND {number} >= {-limit}"
-    # The cast would strip U+007F as if it were padding.
-    parsed = f"try_cast(replace({text}, {_DELETE_CHARACTER}, '?') AS {target_type})"
-    return f"CASE {text} {flags} ELSE if({fits}, {parsed}, NULL) END"
+    parsed = f"if({fits}, try_cast({text} AS {target_type}), NULL)"
+    # Malformed text would cost exceptions too, and the cast would strip U+007F like padding.
+    return f"CASE {text} {flags} ELSE if({text} RLIKE {_INTEGER_TEXT}, {parsed}, NULL) END"
 
 
 def _decimal_from_text(text: str, target_type: str) -> str:

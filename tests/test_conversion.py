@@ -125,3 +125,10 @@ def test_any_text_survives_as_a_literal_and_as_a_name(spark):
     text = "it's \\n ${spark.app.name} `é`\n\x00"
     row = spark.range(1).selectExpr(f"{literal(text)} AS {quoted('a `b`.c')}").first()
     assert row["a `b`.c"] == text
+
+
+def test_malformed_integers_never_reach_the_cast(spark):
+    failing = Cell("text", "string", "tinyint").value.replace("try_cast", "cast")
+    texts = local_table(spark, zip(["N/A", "", " ", "1.0", "１", "300", " 7"]), "text string")
+    with settings(spark, {"spark.sql.ansi.enabled": "true"}):
+        assert [row[0] for row in texts.selectExpr(failing).collect()] == [None] * 6 + [7]
