@@ -20,12 +20,14 @@ from feedmill.functions.columns import (
 from feedmill.functions.sql import array_of, instant_by_name, quoted
 from feedmill.operators.cells import CELLS_DIGEST, cell_slices, converted_text, explode_slices
 from feedmill.operators.consumers import keyed_records
-from feedmill.operators.grouping import GROUP_SIZE, lookup, with_group_totals
+from feedmill.operators.grouping import GROUP_SIZE, with_group_totals
 from feedmill.operators.prefilter import BloomFilter
 from feedmill.sources.pointer import Pointer
 from feedmill.workspace import materialize
 
 _MICROS_PER_DAY = 86_400_000_000
+# A consumer with more records is compared in pieces, so that no task gets them all.
+_RECORDS_PER_PIECE = 1000
 
 
 def compare_schema(delivery: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -104,7 +106,8 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     """Consumers with several records in a delivery, and on how many attributes those disagree.
 
     The keys alone tell which records are affected; hardly any others leave the scan. Only the
-    slices whose digests differ within a group are then compared cell by cell.
+    slices whose digests differ within a group are then compared cell by cell. Of what grows with
+    the feed, only a Bloom filter of bounded size is broadcast.
     """
     group = ["delivery", "consumer_key"]
     records = keyed_records(feed).distinct().withColumn("consumer", F.struct(*group))
@@ -123,21 +126,27 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
 
     compared = [Attribute(ADDRESS_LINK, ADDRESS_LINK, "string"), *attributes]
     likely = BloomFilter(repeated, ["record_id"]).keep_likely(feed)
-    slices = materialize(
+    pieces = repeated.selectExpr(
+        "record_id", "kept_record_id", f"ceil(records / {_RECORDS_PER_PIECE}) AS pieces"
+    )
+    piece = "struct(kept_record_id, first_no, pmod(xxhash64(record_id), pieces)) AS piece"
+    same_piece = Window.partitionBy("piece")
+    suspects = (
         cell_slices(likely, compared, ["record_id"])
-        .join(repeated.select("record_id", "kept_record_id"), "record_id")
-        .selectExpr("*", "struct(kept_record_id, first_no) AS slice", f"{CELLS_DIGEST} AS digest"),
-        "repeated-records",
-    )
-    spans = slices.groupBy("slice").agg(F.expr("min(digest) < max(digest) AS is_unequal"))
-    unequal = materialize(spans.where("is_unequal").select("slice"), "unequal-slices")
-    suspects = lookup(slices, unequal, "slice", spread_by="record_id")
-    spellings = explode_slices(suspects.select("kept_record_id", "first_no", "cells"))
+        .join(pieces.hint("merge"), "record_id")
+        .selectExpr("*", piece, f"{CELLS_DIGEST} AS digest")
+        .withColumn("differs", F.min("digest").over(same_piece) < F.max("digest").over(same_piece))
+        .where("differs OR pieces > 1")
+        .select("kept_record_id", "piece", "pieces", "first_no", "cells")
+    )
     disputed = (
-        describe_attributes(spellings, compared)
+        describe_attributes(explode_slices(suspects), compared)
         .withColumn("value", F.expr(f"coalesce({converted_text(compared)}, '')"))
+        .groupBy("piece", "attribute_no", "kept_record_id", "pieces")
+        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        .where("lowest < highest OR pieces > 1")
         .groupBy("kept_record_id", "attribute_no")
-        .agg(F.expr("min(value) < max(value) AS varies"))
+        .agg(F.expr("min(lowest) < max(highest) AS varies"))
         .groupBy("kept_record_id")
         .agg(
             F.expr("bool_or(varies AND attribute_no = 0) AS address_conflict"),
@@ -146,7 +155,7 @@ def key_conflicts(feed: DataFrame, attributes: Sequence[Attribute]) -> DataFrame
     )
     return (
         repeated.where("record_id = kept_record_id")
-        .join(disputed, "kept_record_id", "left")
+        .join(disputed.hint("merge"), "kept_record_id", "left")
         .fillna({"address_conflict": False, "conflicting_attributes": 0})
         .select(*group, "records", "kept_record_id", "address_conflict", "conflicting_attributes")
     )

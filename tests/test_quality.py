@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from decimal import Decimal
@@ -8,7 +9,16 @@ from feedmill.dictionary import Attribute
 from feedmill.operators import conversion_audits, estimates, feed_checks, profiles, value_checks
 from feedmill.plans.expected import with_shared_tables
 from feedmill.plans.quality import jobs
-from tests.support import SMALL_DICTIONARY, START, make_feed, make_pointer, rows, run_sql
+from feedmill.workspace import materialize
+from tests.support import (
+    SMALL_DICTIONARY,
+    START,
+    make_feed,
+    make_pointer,
+    physical_plan,
+    rows,
+    run_sql,
+)
 
 NAME, ZIP, SHARE, FLAG = SMALL_DICTIONARY.pick("name", "zip", "share_pct", "a flag")
 
@@ -240,3 +250,28 @@ def test_reach_estimates_are_near_the_exact_households(spark, data_dir):
         so_far[name] = so_far.get(name, set()) | reached
         assert is_near(reach, len(reached)) and is_near(cumulative, len(so_far[name]))
     assert not truth
+
+
+def test_key_conflicts_broadcast_no_table_of_records(spark, monkeypatch):
+    plans = []
+
+    def store(frame, purpose):
+        plans.append(physical_plan(frame))
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(feed_checks, "materialize", store)
+    feed = materialize(make_feed(spark, [{"key": "k", "zip": "1"}, {"key": "k"}]), "feed")
+    conflicts = feed_checks.key_conflicts(feed, SMALL_DICTIONARY.attributes)
+    plans.append(physical_plan(conflicts))
+    assert rows(conflicts) == [("d1", "k", 2, 2, False, 1)]
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)#", "".join(plans))
+    assert not {"consumer", "record_id", "kept_record_id", "piece"} & set(broadcast_keys)
+
+
+def test_the_pieces_of_a_crowded_key_are_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(feed_checks, "_RECORDS_PER_PIECE", 1)
+    records = [{"zip": "1", "name": "a"}, {"zip": " 01", "name": "a"}, {"zip": "1", "address": "x"}]
+    feed = make_feed(spark, [{"key": f"k{n}", **record} for n in range(30) for record in records])
+    conflicts = feed_checks.key_conflicts(feed, SMALL_DICTIONARY.attributes)
+    found = rows(conflicts, "records", "address_conflict", "conflicting_attributes")
+    assert found == [(3, True, 1)] * 30
