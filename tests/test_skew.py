@@ -151,7 +151,8 @@ def test_lookalikes_shuffle_a_pool_once_for_many_searches(spark, monkeypatch):
     )
     with as_if_large(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = dict(rows(nearest_seeds(people, trees=2), "consumer_key", "similarity"))
-    assert max(moved) == 6
+    # Each tree's one pool moves once to meet its demand, and then as three copies.
+    assert max(moved) == 2 * (1 + 3)
 
     sets = {row.consumer_key: set(row.flags) for row in people.collect()}
     seeds = [sets.pop(str(key)) for key in range(16)]
