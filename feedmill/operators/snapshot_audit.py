@@ -14,7 +14,7 @@ from feedmill.frames import local_table, run_concurrently
 from feedmill.functions.packing import pack_columns
 from feedmill.functions.sql import quoted
 from feedmill.functions.text import clean_text
-from feedmill.operators.grouping import lookup
+from feedmill.operators.prefilter import BloomFilter
 from feedmill.operators.projection import DEFAULT_RULES, Rules, pack_subject
 from feedmill.sources.delimited import STANDARD
 from feedmill.sources.product_zone import ProductZone
@@ -34,7 +34,7 @@ def audit_snapshots(
     Records are equal if all but their load times are, and repeats count. A table is ``absent``,
     ``stale`` if it has records that aren't due, ``incomplete`` if it only lacks some, or
     ``current``. The records that differ go to the zone's ``_audit/<subject>``, with how often each
-    is ``stored`` and ``due``. No table is changed, and only digests of the others are shuffled.
+    is ``stored`` and ``due``. No table is changed. Of nearly all others, only digests are shuffled.
     """
     product.require_apart_from(raw.location)
     delivery = raw.current().rows
@@ -77,9 +77,9 @@ def _compare(records: DataFrame, side_list: str) -> tuple:
     sides = F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("due")
     load_time, stored, due = records.agg(F.max("cret_ts"), *sides).first()
     unequal = materialize(records.groupBy("digest").agg(*sides).where("stored <> due"), "unequal")
-    # Copies of a record are dropped as soon as they are found, so no salt needs to part them.
-    differing = lookup(records, unequal, "digest", spread_by="is_stored")
-    listed = differing.select("consumer_key", "record", "stored", "due").distinct()
+    # All copies of a record pass the filter together, so counting them again is exact.
+    doubtful = BloomFilter(unequal, ["digest"]).keep_likely(records)
+    listed = doubtful.groupBy("consumer_key", "record").agg(*sides).where("stored <> due")
     missing, surplus, keys = save_table(listed, side_list).selectExpr(
         "coalesce(sum(greatest(due - stored, 0)), 0)",
         "coalesce(sum(greatest(stored - due, 0)), 0)",
